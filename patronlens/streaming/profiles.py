@@ -78,11 +78,10 @@ def log_tier_changes(
     )
 
     def log_batch(batch: DataFrame, batch_id: int) -> None:
+        this_batch = f"{batch_id}L AS batch_id"
         arrivals = history.upsert(
             scale.apply(batch.where("NOT is_deleted"), cap_risk=True)
-            .selectExpr(
-                "update_id", "id", "changed_at", "clv_segment AS new_tier", f"{batch_id}L AS batch_id"
-            )
+            .selectExpr("update_id", "id", "changed_at", "clv_segment AS new_tier", this_batch)
             .dropna()
             .distinct()
         )
@@ -91,7 +90,7 @@ def log_tier_changes(
         log.upsert(
             with_previous(steps, ["changed_at", "update_id"], "step", "before", by=["id"])
             .where(f"{batch_id} IN (batch_id, before.batch_id)")
-            .withColumn("old_tier", F.col("before.new_tier"))
+            .selectExpr("update_id", "id", "before.new_tier AS old_tier", "new_tier", this_batch)
         )
 
     def changes() -> DataFrame:

@@ -26,6 +26,15 @@ def customers(spark, **columns):
     return small_table(spark, zip(*values.values()), ddl(CUSTOMER))
 
 
+def profile_updates(spark, changes):
+    """Updates from (update_id, changed_at, is_deleted, id, recency); the rest is ordinary."""
+    rows = (
+        (number, at, at, deleted, *(ORDINARY_CUSTOMER | {"id": key, "recency": recency}).values())
+        for number, at, deleted, key, recency in changes
+    )
+    return small_table(spark, rows, ddl(TABLES["profile_updates"]))
+
+
 def column(table, name, by="id"):
     """One column's values, in the order of another."""
     return [row[name] for row in sorted(table.collect(), key=lambda row: row[by])]
