@@ -67,18 +67,19 @@ def with_nearest(
     table: DataFrame, centres: np.ndarray, name: str, columns: Sequence[str] = Z_COLUMNS
 ) -> DataFrame:
     """Add the index of the nearest centre, the lowest on ties; null where a coordinate is."""
-    distances = ", ".join(
-        " + ".join(f"pow({quote(c)} - {double(value)}, 2)" for c, value in zip(columns, centre))
-        for centre in centres
-    )
-    first_tied = " ".join(
-        f"WHEN _distances[{index}] <= array_min(_distances) + {double(_TIE)} THEN {index}"
-        for index in range(len(centres))
-    )
-    if not first_tied:
+    if not len(centres):
         return table.withColumn(name, F.expr("int(NULL)"))
-    measured = table.withColumn("_distances", F.expr(f"array({distances})"))
-    return computed_once(measured, name, F.expr(f"CASE {first_tied} END")).drop("_distances")
+    # Coordinates that cannot be null spare the generated code a test in each of the many terms.
+    axes = {f"_x{axis}": F.expr(f"coalesce({quote(c)}, double('nan'))") for axis, c in enumerate(columns)}
+    distances = {
+        f"_d{index}": F.expr(" + ".join(f"pow({x} - {double(at)}, 2)" for x, at in zip(axes, centre)))
+        for index, centre in enumerate(centres)
+    }
+    least = f"least({', '.join(distances)}, double('inf')) + {double(_TIE)}"
+    first_tied = " ".join(f"WHEN {d} <= _least THEN {index}" for index, d in enumerate(distances))
+    measured = table.withColumns(axes).withColumns(distances).withColumn("_least", F.expr(least))
+    nearest = computed_once(measured, **{name: F.expr(f"CASE {first_tied} END")})
+    return nearest.drop(*axes, *distances, "_least")
 
 
 def with_centroid_distance(

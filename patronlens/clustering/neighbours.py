@@ -5,6 +5,7 @@ point visits only the tiles inside that bound. The denser the data, the tighter
 """
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,8 @@ from patronlens.clustering.tiles import Tiled, box_of, gap_to_boxes, visits
 from patronlens.operators.ranking import with_position
 from patronlens.sources.workspace import materialize
 
+FIRST_GLANCE = 256
+
 _CANDIDATE = {"id": "bigint", "neighbour": "bigint", "distance": "double", "copies": "bigint"}
 
 
@@ -44,7 +47,7 @@ def search_neighbours(
     points within ``enough`` at home searches no further, and no site looks beyond ``limit``;
     outside that range the distance is therefore only an upper bound.
     """
-    tiled = Tiled.by_location(sites).with_column("bound", "double", lambda tile: _bound(tile, k))
+    tiled = Tiled.by_location(sites).with_column("bound", "double", partial(_bound, k=k, enough=enough))
     boxes = tiled.boxes(lambda tile: [one_row(**box_of(tile))])
 
     def travel(tile: Block) -> Iterator[Block]:
@@ -71,7 +74,7 @@ def search_neighbours(
     kth = closest.where(f"reached >= {k}").selectExpr("id", "distance AS k_distance")
     settled = tiled.rows.where(F.col("bound") <= enough).withColumnRenamed("bound", "k_distance")
     searched = tiled.rows.where(F.col("bound") > enough).drop("bound")
-    found = settled.unionByName(searched.join(kth.hint("shuffle_hash"), "id", "left"))
+    found = settled.unionByName(searched.join(kth, "id", "left"))
     return Neighbourhoods(found, tiled.tiles, closest.select("id", "neighbour", "distance"))
 
 
@@ -85,7 +88,12 @@ def k_distance_curve(points: Points, k: int = 5) -> DataFrame:
     return with_position(materialize(k_distances(points, k)), ["k_distance", "id"], "curve_position")
 
 
-def _bound(tile: Block, k: int) -> np.ndarray:
-    members, distances = nearest(tile["point"], tile["point"], k)
-    reached = np.cumsum(tile["weight"][members], axis=1) >= k
-    return np.where(reached, distances, np.inf).min(axis=1)
+def _bound(tile: Block, k: int, enough: float) -> np.ndarray:
+    """A distance within which each site has k points at home. In a dense tile a glance will do."""
+    bound = np.full(len(tile["id"]), np.inf)
+    for known in (take(tile, tile["id"].argsort()[:FIRST_GLANCE]), tile):
+        unsettled = bound > enough
+        members, distances = nearest(tile["point"][unsettled], known["point"], k)
+        reached = np.cumsum(known["weight"][members], axis=1) >= k
+        bound[unsettled] = np.where(reached, distances, np.inf).min(axis=1)
+    return bound

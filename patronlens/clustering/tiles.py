@@ -45,9 +45,11 @@ class Tiled:
         return cls(dealt.sortWithinPartitions("tile", *then_by), tiles)
 
     @classmethod
-    def by_location(cls, points: Points, column: str = "point", seed: int = 0) -> "Tiled":
+    def by_location(
+        cls, points: Points, column: str = "point", seed: int = 0, tile_rows: int | None = None
+    ) -> "Tiled":
         """Split points, few of which may be equal, into tiles by their position in ``column``."""
-        wanted = min(MAX_TILES, ceil(points.count / TILE_ROWS))
+        wanted = min(MAX_TILES, ceil(points.count / (tile_rows or TILE_ROWS)))
         if wanted <= 1:
             return cls.grouped(points.rows.withColumn("tile", F.expr("0L")), 1)
         tree = _boundaries(points.sample(wanted * SAMPLE_PER_TILE, seed, column))
@@ -154,15 +156,16 @@ def _boundaries(sample: np.ndarray) -> Block:
 
 
 def _best_split(part: np.ndarray) -> tuple[int, float] | None:
-    """The cut that separates two sides best, so that it follows the gaps of count features."""
+    """The cut whose sides are furthest apart, preferring the empty gaps of count features."""
     ordered, size = np.sort(part, axis=0), len(part)
     left = np.arange(1, size)[:, None]
-    separation = np.cumsum(ordered - ordered.mean(axis=0), axis=0)[:-1] ** 2 / (left * (size - left))
-    possible = ordered[:-1] < ordered[1:]
-    balanced = possible & (np.minimum(left, size - left) >= size / 4)
-    for allowed in (balanced, possible):
+    gap = np.diff(ordered, axis=0)
+    apart = np.abs(np.cumsum(ordered - ordered.mean(axis=0), axis=0)[:-1]) / np.sqrt(left * (size - left))
+    balanced = np.minimum(left, size - left) >= max(size / 16, SAMPLE_PER_TILE / 2)
+    for allowed in (balanced & (gap > 0), gap > 0):
         if allowed.any():
-            row, axis = np.unravel_index(np.where(allowed, separation, -1).argmax(), allowed.shape)
+            merit = np.where(allowed, apart * (apart + 2 * gap), -1)
+            row, axis = np.unravel_index(merit.argmax(), merit.shape)
             below, above = ordered[row : row + 2, axis]
             return axis, min((below + above) / 2, np.nextafter(above, below))
     return None

@@ -7,7 +7,7 @@ outside cluster can come between. The survivors are tiled anew until one tile ho
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
@@ -35,6 +35,8 @@ MERGE_COLUMNS = ("right_id", "left_id", "height", "merged_size")
 # A merge is never lower than those below it in the tree, and always larger.
 MERGE_ORDER = ("height", "merged_size", "right_id")
 MICRO_CLUSTERS = 1024
+# Larger than for a neighbour search, since a roomier tile gets further before it needs its neighbours.
+TILE_ROWS = 4096
 
 # A tile looks outside as far as this many times its members' typical merge cost. Looking further
 # copies more clusters per step and looking less far takes more steps; the tree stays the same.
@@ -152,9 +154,10 @@ def nested_clusters(points: Points, ks: Sequence[int] = CLUSTER_COUNTS) -> DataF
 def _merge_sites(sites: Points) -> DataFrame:
     """The merges that join different, weighted points into one cluster."""
     clusters = Points(sites.rows.selectExpr("*", "0D AS height", "point AS anchor"), sites.count)
+    tile_rows = min(TILE_ROWS, max(sites.count // 2, 2 * MICRO_CLUSTERS))
     absorbed = []
     while not absorbed or clusters.count > 1:
-        outcome = materialize(_merge_step(clusters, seed=len(absorbed)))
+        outcome = materialize(_merge_step(clusters, tile_rows, seed=len(absorbed)))
         absorbed.append(outcome.where("left_id != id"))
         survivors = outcome.where("left_id = id").drop("left_id")
         clusters = Points(survivors, survivors.count())
@@ -162,25 +165,22 @@ def _merge_sites(sites: Points) -> DataFrame:
     return merges.select("id", "left_id", "height", "weight").toDF(*MERGE_COLUMNS)
 
 
-def _merge_step(clusters: Points, seed: int) -> DataFrame:
-    tiled = Tiled.by_location(clusters, "anchor", seed)
+def _merge_step(clusters: Points, tile_rows: int, seed: int) -> DataFrame:
+    tiled = Tiled.by_location(clusters, "anchor", seed, tile_rows)
     tiled = Tiled(tiled.rows.drop("anchor"), tiled.tiles)
     if tiled.tiles == 1:
         return tiled.map(lambda tile: _merge_tile(tile, (), np.inf), _OUTCOME)
 
     tiled = tiled.stored()
     boxes = tiled.boxes(_outlook, lightest="bigint", horizon="double")
-    known = np.isfinite(boxes["horizon"])
-    if known.any():
-        boxes["horizon"] = np.where(known, boxes["horizon"], boxes["horizon"][known].max())
+    # A lone cluster has no typical cost of its own, and borrows the nearest horizon of any tile.
+    boxes["horizon"] = np.where(np.isfinite(boxes["horizon"]), boxes["horizon"], boxes["horizon"].min())
     horizons = dict(zip(boxes["tile"].tolist(), boxes["horizon"].tolist()))
 
     def travel(tile: Block) -> Iterator[Block]:
-        def goes(gaps: np.ndarray, hosts: Block, weight: np.ndarray = tile["weight"][:, None]):
-            return _size_factor(weight, hosts["lightest"]) * gaps <= hosts["horizon"]
-
-        near = goes(gap_to_boxes(tile, boxes), boxes, tile["weight"].min())
-        return visits(tile, take(boxes, near & (boxes["tile"] != tile["tile"][0])), goes)
+        near = _within_horizon(gap_to_boxes(tile, boxes), boxes, tile["weight"].min())
+        hosts = take(boxes, near & (boxes["tile"] != tile["tile"][0]))
+        return visits(tile, hosts, partial(_within_horizon, weight=tile["weight"][:, None]))
 
     def merge(tile: Block, visitors: Iterator[Block]) -> Iterator[Block]:
         return _merge_tile(tile, visitors, horizons[tile["tile"][0]])
@@ -189,13 +189,20 @@ def _merge_step(clusters: Points, seed: int) -> DataFrame:
 
 
 def _outlook(tile: Block) -> Iterator[Block]:
-    """A tile's box and its horizon: the merge cost up to which outside clusters must visit it."""
+    """A tile's box and its horizon: the merge cost up to which outside clusters must visit it.
+
+    No horizon is below the cheapest merge of all, so that one is always found.
+    """
     size = len(tile["id"])
     probes = np.arange(0, size, max(1, size // HORIZON_PROBES))
     costs, _ = _cheapest_partners(take(tile, probes), tile, probes)
     yield one_row(**box_of(tile), lightest=tile["weight"].min(), horizon=HORIZON * np.median(costs))
 
 
+def _within_horizon(gaps: np.ndarray, hosts: Block, weight: np.ndarray) -> np.ndarray:
+    return _size_factor(weight, hosts["lightest"]) * gaps <= hosts["horizon"]
+
+
 def _size_factor(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """What turns a squared centroid distance into a merge cost, the squared height."""
     return 2.0 * first * second / (first + second)

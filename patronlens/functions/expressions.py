@@ -27,9 +27,15 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{text} AS {quote(name)}") for name, text in expressions.items()]
 
 
-def computed_once(table: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column behind a generator, so that no later filter is given its own copy of it."""
-    return table.withColumn(name, F.explode(F.array(value)))
+def computed_once(table: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns behind a generator, so that no later filter gets its own copy of them.
+
+    Besides doubling the work, such copies can make the generated Java method too long for the JIT
+    compiler, and the whole stage then runs many times slower.
+    """
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    replaced = ", ".join(quote(name) for name in table.columns if name in columns)
+    return table.select(F.expr(f"* EXCEPT ({replaced})" if replaced else "*"), F.inline(F.array(values)))
 
 
 def two_decimals(expression: str) -> str:

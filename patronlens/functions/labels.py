@@ -43,8 +43,8 @@ SEGMENTS = tuple(rule.name for rule in SEGMENT_RULES)
 TIERS = ("Low Value", "Medium Value", "High Value", "Premium")
 
 
-def _name_at(names: Sequence[str | None], index: str) -> Column:
-    return F.get(constant(list(names), "array<string>"), F.expr(index))
+def _name_at(names: Sequence[str], index: Column) -> Column:
+    return F.get(constant(list(names), "array<string>"), index)
 
 
 def rfm_score() -> Column:
@@ -54,16 +54,18 @@ def rfm_score() -> Column:
 
 def rfm_segment(rules: Sequence[SegmentRule] = SEGMENT_RULES) -> Column:
     """The first rule that the three scores fit, looked up among all 125 cases; null if a score is."""
-    names = [
-        next((rule.name for rule in rules if rule.fits(*scores)), None)
+    first_fits = [
+        next((index for index, rule in enumerate(rules) if rule.fits(*scores)), None)
         for scores in product(range(1, 6), repeat=3)
     ]
-    return _name_at(names, "25 * (r_score - 1) + 5 * (f_score - 1) + m_score - 1")
+    case = F.expr("25 * (r_score - 1) + 5 * (f_score - 1) + m_score - 1")
+    return _name_at([rule.name for rule in rules], F.get(constant(first_fits, "array<int>"), case))
 
 
 def value_tier(inner_edges: Sequence[float | None], tiers: Sequence[str] = TIERS) -> Column:
     """The tier of ``clv``. A value on an edge belongs to the tier below it."""
-    return _name_at(tiers, " + ".join(f"int(clv > {double(edge)})" for edge in inner_edges))
+    edges_below = " + ".join(f"int(clv > {double(edge)})" for edge in inner_edges)
+    return _name_at(tiers, F.expr(edges_below))
 
 
 def tier_number(name: str, tiers: Sequence[str] = TIERS) -> Column:

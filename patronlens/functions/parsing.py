@@ -8,7 +8,18 @@ from pyspark.sql import functions as F
 
 from patronlens.functions.expressions import quote
 
-INTEGER = r"\A[+-]?[0-9]++\z"
+
+def _digits_below(limit: int) -> str:
+    """A pattern for the numbers below ``limit`` that are written with just as many digits."""
+    digits = str(limit)
+    return "|".join(
+        f"{digits[:place]}[0-{int(digit) - 1}][0-9]{{{len(digits) - place - 1}}}"
+        for place, digit in enumerate(digits)
+        if digit != "0"
+    )
+
+
+INTEGER = f"(?:[+-]?+(?:[0-9]{{1,18}}+|0*(?:{_digits_below(2**63)}))|-0*{2**63})"
 NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 DAY_MONTH_YEAR = r"\A([0-9]{1,2})-([0-9]{1,2})-(?!0000)([0-9]{4})\z"
 
@@ -16,7 +27,7 @@ DAY_MONTH_YEAR = r"\A([0-9]{1,2})-([0-9]{1,2})-(?!0000)([0-9]{4})\z"
 def to_integer(name: str) -> Column:
     """Optionally signed ASCII digits that fit 64 bits, without spaces."""
     text = quote(name)
-    return F.expr(f"CASE WHEN {text} RLIKE r'{INTEGER}' THEN try_cast({text} AS BIGINT) END")
+    return F.expr(rf"CASE WHEN {text} RLIKE r'\A{INTEGER}\z' THEN bigint({text}) END")
 
 
 def to_number(name: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.functions import measures
-from patronlens.functions.expressions import named
+from patronlens.functions.expressions import computed_once, named
 from patronlens.functions.labels import TIERS, value_tier
 from patronlens.operators.quantiles import (
     cuts_constant,
@@ -73,7 +73,7 @@ class ValueScale:
         Set ``cap_risk`` for newer records, whose recency may exceed the fitted greatest one.
         """
         valued = _valued(customers, self.greatest_recency, cap_risk)
-        return valued.withColumn("clv_segment", value_tier(self.edges[1:-1]))
+        return computed_once(valued, clv_segment=value_tier(self.edges[1:-1]))
 
     def bounds(self, spark: SparkSession) -> DataFrame:
         """The lower and upper edge of each tier. Equal edges count once, leaving fewer tiers."""

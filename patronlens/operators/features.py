@@ -1,9 +1,11 @@
 """From cleaned customers to points: behavioural features and their z-scores."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.functions import measures
@@ -11,9 +13,16 @@ from patronlens.functions.expressions import double, named, quote
 from patronlens.functions.parsing import to_day
 from patronlens.operators.cleaning import Cleaning, clean
 from patronlens.operators.profiling import STATISTICS, describe
+from patronlens.operators.quantiles import as_series
 from patronlens.schema import CAMPAIGN_COLUMNS, CHANNEL_COLUMNS, FEATURES, SPEND_COLUMNS
 from patronlens.sources.tables import small_table
 
+_ENGAGEMENT_PARTS = ("total_purchases", "numwebvisitsmonth")
+_FEATURE_INPUTS = (
+    *("income", "recency", "kidhome", "teenhome", "numwebvisitsmonth"),
+    *(*SPEND_COLUMNS, *CHANNEL_COLUMNS, *CAMPAIGN_COLUMNS),
+)
+
 
 def engagement_divisor(cleaned: DataFrame) -> float | None:
     """The greatest number of purchases plus the greatest number of web visits."""
@@ -61,29 +70,23 @@ class Scaler:
     """Each feature's mean and population standard deviation."""
 
     features: Sequence[str]
-    means: Sequence[float | None]
-    deviations: Sequence[float | None]
+    means: Sequence[float]
+    deviations: Sequence[float]
 
     @classmethod
     def fit(cls, table: DataFrame, features: Sequence[str] = FEATURES) -> "Scaler":
-        """Measure the rows that have all the features."""
-        names = [quote(name) for name in features]
-        means = ", ".join(f"avg({name})" for name in names)
-        # Merging partial sums can leave a constant column a tiny, meaningless deviation.
-        deviations = ", ".join(f"IF(min({n}) = max({n}), 0D, stddev_pop({n}))" for n in names)
-        fitted = feature_matrix(table, features).selectExpr(
-            f"array({means}) AS means", f"array({deviations}) AS deviations"
-        )
-        return cls(list(features), *fitted.first())
+        """Measure a table whose features have no nulls."""
+        found = _moments(as_series(table, features))
+        means, deviations, _ = zip(*(found[name] for name in features))
+        return cls(features, means, deviations)
 
-    def apply(self, table: DataFrame, needs: Sequence[str] = ()) -> DataFrame:
-        """Add a ``z_`` column per feature; all null in a row that lacks a feature or a need."""
-        complete = " AND ".join(f"{quote(name)} IS NOT NULL" for name in (*needs, *self.features))
+    def z_scores(self, only_if: str = "true") -> dict[str, Column]:
+        """A ``z_`` column for each feature; all are null in a row that fails ``only_if``."""
         scores = {}
         for name, mean, deviation in zip(self.features, self.means, self.deviations):
             score = f"({quote(name)} - {double(mean)}) / {double(deviation)}" if deviation else "0D"
-            scores[f"z_{name}"] = F.expr(f"IF(_complete, {score}, NULL)")
-        return table.withColumn("_complete", F.expr(complete)).withColumns(scores).drop("_complete")
+            scores[f"z_{name}"] = F.expr(f"IF({only_if}, {score}, NULL)")
+        return scores
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per ``feature`` with its ``mean`` and ``std``."""
@@ -112,7 +115,8 @@ class Scaler:
 
 def standardize(table: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The id and z-scores of the rows that have all the features. A constant feature gives 0."""
-    return Scaler.fit(table, features).apply(feature_matrix(table, features)).drop(*features)
+    matrix = feature_matrix(table, features)
+    return matrix.withColumns(Scaler.fit(matrix, features).z_scores()).drop(*features)
 
 
 @dataclass(frozen=True)
@@ -120,23 +124,31 @@ class FeatureSpace:
     """Every fitted value between a raw customer record and its point."""
 
     cleaning: Cleaning
-    engagement_divisor: float | None
+    engagement_divisor: float
     scaler: Scaler
 
     @classmethod
     def fit(cls, customers: DataFrame) -> "FeatureSpace":
-        """Fit the cleaning, the engagement scale and the z-scores, each on the one before."""
+        """Fit the cleaning, and then the engagement scale and the z-scores in a single pass.
+
+        That works because engagement can be measured undivided and its moments divided afterwards.
+        """
         cleaning = Cleaning.fit(customers)
-        cleaned = clean(customers, cleaning)
-        divisor = engagement_divisor(cleaned)
-        return cls(cleaning, divisor, Scaler.fit(with_features(cleaned, divisor)))
+        undivided = with_features(clean(customers, cleaning), 1)
+        rows = as_series(undivided, [*FEATURES, *_ENGAGEMENT_PARTS], keep=["total_spending"])
+        found = _moments(rows.where(f"total_spending != 0 OR series IN {_ENGAGEMENT_PARTS}"))
+        divisor = sum(found[name].greatest for name in _ENGAGEMENT_PARTS)
+        if divisor:
+            mean, std, _ = found["engagement_score"]
+            found["engagement_score"] = _Moments(mean / divisor, std / abs(divisor))
+        means, deviations, _ = zip(*(found[name] for name in FEATURES))
+        return cls(cleaning, divisor, Scaler(FEATURES, means, deviations))
 
     def members(self, customers: DataFrame) -> DataFrame:
         """The complete customers who spent anything, with their features and z-scores."""
         features = with_features(clean(customers, self.cleaning), self.engagement_divisor)
-        # Cleaning leaves no gap in income, and testing it would parse the text a second time.
-        derived = [name for name in FEATURES if name != "income"]
-        return self.scaler.apply(features.dropna(subset=derived))
+        with_point = features.where(_has_divisors(self.engagement_divisor))
+        return with_point.withColumns(self.scaler.z_scores())
 
     def place(self, records: DataFrame) -> DataFrame:
         """Add features and z-scores to any records, also of a stream, without dropping one.
@@ -144,4 +156,25 @@ class FeatureSpace:
         The z-scores are null where an amount or a count is missing, or nothing was spent.
         """
         features = with_features(self.cleaning.apply(records), self.engagement_divisor)
-        return self.scaler.apply(features, (*SPEND_COLUMNS, *CHANNEL_COLUMNS, *CAMPAIGN_COLUMNS))
+        complete = " AND ".join(f"{name} IS NOT NULL" for name in _FEATURE_INPUTS)
+        has_point = F.expr(complete) & _has_divisors(self.engagement_divisor)
+        flagged = features.withColumn("_has_point", has_point)
+        return flagged.withColumns(self.scaler.z_scores("_has_point")).drop("_has_point")
+
+
+class _Moments(NamedTuple):
+    mean: float = 0.0
+    std: float = 0.0
+    greatest: float = 0.0
+
+
+def _moments(rows: DataFrame) -> defaultdict[str, _Moments]:
+    # Merging partial sums can leave a constant series a tiny, meaningless deviation.
+    std = "IF(min(value) = max(value), 0D, stddev_pop(value))"
+    found = rows.groupBy("series").agg(*named(mean="avg(value)", std=std, greatest="max(value)"))
+    return defaultdict(_Moments, {name: _Moments(*figures) for name, *figures in found.collect()})
+
+
+def _has_divisors(engagement: float) -> Column:
+    """Whether a complete record has all features; only a zero divisor can leave one undefined."""
+    return F.expr("total_spending != 0" if engagement else "false")

@@ -6,11 +6,9 @@ model includes its feature preparation, so it scores raw customer records.
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +18,11 @@ from patronlens.operators.quantiles import quantiles
 from patronlens.operators.ranking import with_running_totals
 from patronlens.schema import CAMPAIGN_COLUMNS, CHANNEL_COLUMNS, SPEND_COLUMNS
 from patronlens.sources import store
+from patronlens.sources.workspace import materialize
 
 HOLDOUT_EVERY = 5
 REGULARISATION = 1e-3
-CATEGORY_SLOTS = 256
+CATEGORY_SLOTS = 128
 # Keeps the forecast finite for a profile far outside anything seen in training.
 MAX_LOG_SPEND = 30
 
@@ -65,14 +64,14 @@ def predict_spend(model: PipelineModel, customers: DataFrame, name: str) -> Data
 
 def fit_chance(examples: DataFrame, outcome: str, categories: Sequence[str] = ()) -> PipelineModel:
     """Logistic regression of a boolean ``outcome`` on the profile and any ``categories``."""
-    learner = LogisticRegression(family="binomial", regParam=REGULARISATION, maxIter=50, tol=1e-4)
+    # Newton steps need a handful of passes over the data, where gradient steps would need dozens.
+    learner = GeneralizedLinearRegression(family="binomial", regParam=REGULARISATION, maxIter=8, tol=1e-2)
     return _fit(examples, f"double({outcome})", learner, categories)
 
 
 def predict_chance(model: PipelineModel, customers: DataFrame, name: str) -> DataFrame:
     """Add the probability of the outcome."""
-    chance = vector_to_array(F.col("probability"))[1]
-    return model.transform(customers).select(*customers.columns, chance.alias(name))
+    return model.transform(customers).select(*customers.columns, F.col("prediction").alias(name))
 
 
 def spend_error(scored: DataFrame, actual: str, predicted: str) -> DataFrame:
@@ -131,6 +130,7 @@ def _fit(
             )
         )
         inputs.append("_slots")
-    stages += [VectorAssembler(inputCols=inputs, outputCol="features"), learner]
-    training = examples.where("NOT is_holdout").withColumn("label", F.expr(label))
-    return Pipeline(stages=stages).fit(training)
+    stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
+    training = PipelineModel(stages).transform(examples.where("NOT is_holdout"))
+    fitted = learner.fit(materialize(training.selectExpr("features", f"{label} AS label")))
+    return PipelineModel([*stages, fitted])

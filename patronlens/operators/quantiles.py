@@ -187,11 +187,11 @@ def cuts_passed(cuts: str, count: int, value: str, tie: str = "0") -> str:
 
 
 def require_distinct_edges(edges: Sequence[float | None], measure: str) -> None:
-    """Refuse bins that would be empty because their edges coincide."""
-    if len(set(edges)) < len(edges):
+    """Refuse bins whose edges coincide. A measure without values has no edges, and passes."""
+    if None not in edges and len(set(edges)) < len(edges):
         raise ValueError(
             f"Cannot split {measure} into {len(edges) - 1} bins: the bin edges {list(edges)}"
-            " are not all different. Too many customers share a value, or too few have one."
+            " are not all different, because too many customers share a value."
         )
 
 

@@ -126,7 +126,7 @@ def box_stats(table: DataFrame, label: str, columns: Sequence[str]) -> DataFrame
     return (
         as_series(table, columns, [label])
         .withColumnRenamed("series", "metric")
-        .join(quartiles, [label, "metric"])
+        .join(F.broadcast(quartiles), [label, "metric"])
         .groupBy(label, "metric")
         .agg(
             *named(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.functions import labels, measures
-from patronlens.functions.expressions import constant, named
+from patronlens.functions.expressions import computed_once, constant, named
 from patronlens.operators.joins import join_with_nulls, lookup_join
 from patronlens.operators.quantiles import (
     Cut,
@@ -168,7 +168,7 @@ def _with_scores(table: DataFrame, rules: Sequence[labels.SegmentRule]) -> DataF
         "m_score": F.expr(f"1 + {cuts_passed('_monetary_cuts', cuts, 'monetary', 'id')}"),
     }
     return (
-        table.withColumns(scores)
+        computed_once(table, **scores)
         .withColumns({"rfm_score": labels.rfm_score(), "segment": labels.rfm_segment(rules)})
         .drop(*(f"_{metric}_cuts" for metric in METRICS))
     )

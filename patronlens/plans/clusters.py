@@ -13,7 +13,7 @@ from patronlens.schema import Z_COLUMNS
 from patronlens.session import run_together
 from patronlens.sources.store import write_table
 from patronlens.sources.tables import load
-from patronlens.sources.workspace import output_folder
+from patronlens.sources.workspace import materialize, output_folder
 
 
 def kmeans_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -50,7 +50,8 @@ def kmeans_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_from_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters grown from the RFM segments' centres, which keep the segments' familiar names."""
     members = Study.of(score_rfm(load(spark, data_dir, "customer_profiles"))).members
-    refined = kmeans.kmeans_from_labels(members, "segment", "cluster_name")
+    points = materialize(members.select("id", "segment", *Z_COLUMNS))
+    refined = kmeans.kmeans_from_labels(points, "segment", "cluster_name")
     return refined.select("id", "segment", "cluster_name", "centroid_distance")
 
 
@@ -69,9 +70,8 @@ def score_export_clusters(
             ClusterModel.of(study.space, kmeans.kmeans(study.points)).save(spark, f"{folder}/model")
         return ClusterModel.load(spark, model_path or f"{folder}/model")
 
-    model, export = run_together(
-        spark, saved_model, lambda: parse_customers(load(spark, data_dir, "export_lines"))
-    )
+    lines = load(spark, data_dir, "export_lines")
+    model, export = run_together(spark, saved_model, lambda: materialize(parse_customers(lines)))
     return write_table(model.score(export).select("id", *SCORE_COLUMNS), f"{folder}/scored")
 
 

@@ -1,8 +1,9 @@
-"""What all streaming jobs share: a checkpoint beside their output, and two ways to run."""
+"""What the streaming jobs share: how they are run and resumed, and how they drop copies."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -32,3 +33,18 @@ class StreamJob:
         finally:
             query.stop()
         return self.result()
+
+
+def first_sightings(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Pass each row of a stream once, however late its copies come; equal keys mean equal rows.
+
+    Spark's stream deduplication has no map-side phase, so one row copied millions of times would
+    flood a single task. Copies within each Arrow batch are therefore dropped before the shuffle.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema.toNullable()).dropDuplicates(list(key))

@@ -11,7 +11,6 @@ from patronlens.schema import CUSTOMER, Layout, ddl
 from patronlens.session import run_together
 from patronlens.sources.csv_files import number_lines, stream_lines
 from patronlens.sources.store import read_parts, write_part_once
-from patronlens.sources.workspace import materialize
 from patronlens.streaming.job import StreamJob
 
 _COUNTS = ("line_count", *ingest.STATUSES)
@@ -35,15 +34,15 @@ def land_lines(
     Each batch is one part of each table, and a replayed batch writes only the parts it had not
     finished. The result is the tally.
     """
-
-    def valid_lines(checked: DataFrame) -> DataFrame:
-        return checked.where("status = 'loaded'").drop("line_text", "status", "bad_column")
-
-    tables = {"landing": valid_lines, "quarantine": ingest.rejected_lines, "tally": ingest.tally_lines}
+    tables = {
+        "landing": partial(ingest.loaded_customers, layout=layout, keep=ingest.PLACE),
+        "quarantine": partial(ingest.rejected_lines, layout=layout),
+        "tally": ingest.tally_lines,
+    }
 
     def land(batch: DataFrame, batch_id: int) -> None:
         spark, part = batch.sparkSession, f"batch-{batch_id}"
-        checked = materialize(ingest.check_lines(prepare(batch), layout))
+        checked = ingest.check_lines(prepare(batch), layout)
         writes = (
             partial(write_part_once, spark, f"{folder}/{name}", part, partial(build, checked))
             for name, build in tables.items()

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronlens.clustering.kmeans import with_nearest
 from patronlens.clustering.model import SCORE_COLUMNS, ClusterModel
 from patronlens.functions.labels import tier_number
 from patronlens.operators.clv import ValueScale
@@ -15,7 +16,7 @@ from patronlens.sources import store
 from patronlens.sources.customer_table import CustomerTable
 from patronlens.sources.keyed_table import KeyedTable
 from patronlens.sources.tables import small_table
-from patronlens.streaming.job import StreamJob
+from patronlens.streaming.job import StreamJob, first_sightings
 
 _TIER = {"update_id": "bigint", "id": "bigint", "new_tier": "string", "batch_id": "bigint"}
 _CENTROIDS = {
@@ -124,7 +125,7 @@ def follow_centroids(
     def learn(batch: DataFrame, batch_id: int) -> None:
         saved = store.read_table(spark, path).toPandas().sort_values("cluster_no")
         centroids = saved[list(Z_COLUMNS)].to_numpy(float)
-        scored = ClusterModel(model.space, centroids, model.sizes).score(batch)
+        scored = with_nearest(batch, centroids, "cluster_no")
         tallies = scored.groupBy("cluster_no").agg(F.count("*"), *map(F.sum, Z_COLUMNS)).collect()
         # The batch has been read in any case, because its deduplication state must be completed.
         if (saved.batch_id >= batch_id).all():
@@ -139,19 +140,16 @@ def follow_centroids(
 
     if not store.finished_versions(spark, path):
         save(model.centroids, np.array(model.sizes, float), np.zeros(len(model.sizes), int), -1)
-    writer = _changed_records(updates).writeStream.foreachBatch(learn)
+    points = model.space.place(updates.where("NOT is_deleted")).select("update_id", *Z_COLUMNS)
+    writer = first_sightings(points, ["update_id"]).writeStream.foreachBatch(learn)
     return StreamJob(writer, folder, lambda: store.read_table(spark, path).drop("batch_id"))
 
 
-def _changed_records(updates: DataFrame) -> DataFrame:
-    return updates.where("NOT is_deleted").dropDuplicates(["update_id"])
-
-
 def _append_scores(
     updates: DataFrame, score: Callable[[DataFrame], DataFrame], columns: Sequence[str], folder: str
 ) -> StreamJob:
     """Score first, so that only narrow rows are shuffled; the file sink commits a batch once."""
-    scored = score(updates).select("is_deleted", "update_id", "id", *columns)
-    scores, path = _changed_records(scored).drop("is_deleted"), f"{folder}/scores"
-    writer = scores.writeStream.format("parquet").option("path", path)
-    return StreamJob(writer, folder, lambda: updates.sparkSession.read.schema(scores.schema).parquet(path))
+    spark, path = updates.sparkSession, f"{folder}/scores"
+    scored = score(updates.where("NOT is_deleted")).select("update_id", "id", *columns)
+    writer = first_sightings(scored, ["update_id"]).writeStream.format("parquet").option("path", path)
+    return StreamJob(writer, folder, lambda: spark.read.schema(scored.schema).parquet(path))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from patronlens.functions.expressions import named
 from patronlens.operators.joins import lookup_join
 from patronlens.sources.keyed_table import KeyedTable
-from patronlens.streaming.job import StreamJob
+from patronlens.streaming.job import StreamJob, first_sightings
 
 _RECEIPT_TOTALS = {"receipts": "count_if(is_receipt)", "amount_cents": "coalesce(sum(cents), 0)"}
 
@@ -34,7 +34,7 @@ def segment_revenue(
         past_lines: Stored lines that show which cards are too busy for a shuffled join.
     """
     by_card = segments.selectExpr("id AS customer_id", "segment")
-    labelled = lookup_join(lines, by_card, ["customer_id"], typical_facts=past_lines).withColumns(
+    labelled = lookup_join(lines, by_card, ["customer_id"], "left", segments.count(), past_lines).withColumns(
         {"purchase_date": F.to_date("purchased_at"), "segment": F.expr("coalesce(segment, 'Unknown')")}
     )
     key = ("purchase_date", "segment")
@@ -45,13 +45,10 @@ def segment_revenue(
 def monthly_visits(visits: DataFrame, folder: str) -> StreamJob:
     """Each signed-in customer's distinct visits per calendar month."""
     key = ("customer_id", "month_start")
-    counts = (
-        visits.where("customer_id IS NOT NULL")
-        .selectExpr("visit_id", "customer_id", "trunc(date(visited_at), 'MONTH') AS month_start")
-        .dropDuplicates(["visit_id"])
-        .groupBy(*key)
-        .agg(*named(visits="count(*)"))
+    signed_in = visits.where("customer_id IS NOT NULL").selectExpr(
+        "visit_id", "customer_id", "trunc(date(visited_at), 'MONTH') AS month_start"
     )
+    counts = first_sightings(signed_in, ["visit_id"]).groupBy(*key).agg(*named(visits="count(*)"))
     return _keep_stored(counts, key, folder)
 
 
@@ -65,7 +62,7 @@ def _new_facts(lines: DataFrame, *key: str) -> DataFrame:
         "stack(2, false, line_id, date(purchased_at), amount_cents, true, receipt_id, NULL, NULL)"
         " AS (is_receipt, number, day, cents)",
     )
-    return facts.dropDuplicates([*key, "is_receipt", "number"])
+    return first_sightings(facts, [*key, "is_receipt", "number"])
 
 
 def _keep_stored(totals: DataFrame, key: tuple[str, ...], folder: str) -> StreamJob:

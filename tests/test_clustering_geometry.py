@@ -42,6 +42,7 @@ def cloud(request):
 @pytest.fixture
 def small_tiles(monkeypatch):
     monkeypatch.setattr(tiles, "TILE_ROWS", 50)
+    monkeypatch.setattr(ward, "TILE_ROWS", 50)
 
 
 @pytest.fixture
@@ -76,7 +77,7 @@ def test_ward_tree(spark, cloud, small_tiles):
 
 
 def test_ward_breaks_exact_ties_by_lowest_ids(spark, monkeypatch):
-    monkeypatch.setattr(tiles, "TILE_ROWS", 16)
+    monkeypatch.setattr(ward, "TILE_ROWS", 16)
     points = np.arange(64.0)[:, None]
     assert_same_tree(merge_list(points_of(spark, points)), brute_force.ward(points), range(1, 65))
 

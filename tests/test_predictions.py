@@ -1,4 +1,4 @@
-"""The fitted models, judged on held-out customers."""
+"""The fitted models, measured on held-out customers."""
 
 import numpy as np
 import pytest
