@@ -128,7 +128,7 @@ def _components_at_home(tile: Block, reach: float) -> np.ndarray:
         name = names[frontier[0]]
         while len(frontier) and len(unreached):
             touched = np.zeros(len(unreached), dtype=bool)
-            for _, close in within(points[frontier], points[unreached], reach):
+            for close in within(points[frontier], points[unreached], reach):
                 touched |= close.any(axis=0)
             frontier, unreached = unreached[touched], unreached[~touched]
             names[frontier] = name
@@ -168,7 +168,7 @@ def _links(tiled: Tiled, eps: float, reach: float, scouts: int | None) -> DataFr
         pairs = np.empty((0, 2), dtype=np.int64)
         for block in visitors:
             close = within(block["point"], hosts["point"], reach)
-            touches = np.vstack([np.logical_or.reduceat(part, starts, axis=1) for _, part in close])
+            touches = np.vstack([np.logical_or.reduceat(part, starts, axis=1) for part in close])
             visitor, host = np.nonzero(touches)
             met = np.column_stack([block["component"][visitor], names[host]])
             pairs = np.unique(np.vstack([pairs, met]), axis=0)

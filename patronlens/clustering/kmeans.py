@@ -1,22 +1,22 @@
 """K-Means with restarts, all sharing the same passes over the data.
 
-Fitting ten starts for each of nine cluster counts one after the other would read the points
-thousands of times. Here one pass advances every unfinished run, and returns only per-cluster sums.
-The starts come from k-means++ (Arthur and Vassilvitskii, 2007) on a sample that depends on the ids
-alone, so the result does not change with partitioning; the fit itself uses every point.
+Fitting ten starts for each of nine cluster counts one after the other, as MLlib would, reads the
+points thousands of times. Here one pass advances every unfinished run. The starts come from
+k-means++ (Arthur and Vassilvitskii, 2007) on a weighted sample that is drawn by hashed id, so the
+result does not change with partitioning; the fit itself uses every point.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.clustering.blocks import Block, collect_block, map_blocks
-from patronlens.clustering.distances import chunks, squared_distance
+from patronlens.clustering.blocks import Block
+from patronlens.clustering.distances import squared_distance
+from patronlens.clustering.lloyd import TIE, Run, Split, converge, refine
 from patronlens.clustering.points import Points
-from patronlens.functions.expressions import computed_once, constant, double, named, quote
+from patronlens.functions.expressions import computed_once, constant, double, quote
 from patronlens.operators.sampling import SEED
 from patronlens.schema import Z_COLUMNS
 from patronlens.sources.tables import collect_summary
@@ -24,43 +24,49 @@ from patronlens.sources.tables import collect_summary
 CLUSTERS = 5
 CLUSTER_COUNTS = range(2, 11)
 STARTS = 10
-MAX_PASSES = 300
 TOLERANCE = 0.004
 SEEDING_SAMPLE = 2048
-MAX_COLLECTED_PARTITIONS = 64
 
-# Centres whose squared distances differ by less than this are tied, and the first one wins.
-_TIE = 1e-12
-_NO_ID = np.iinfo(np.int64).max
 
+def kmeans(points: Points, k: int = CLUSTERS, starts: int = STARTS, seed: int = SEED) -> Split:
+    """The split of least inertia among ``starts`` runs; fewer clusters only for want of points."""
+    return kmeans_for_each(points, [k], starts, seed)[k]
 
-@dataclass(frozen=True)
-class KMeansFit:
-    """A split of the points. All arrays have one entry per cluster, in the same order.
 
-    Attributes:
-        anchors: The centres of the last assignment; a point belongs to the nearest.
-        centroids: The means of the members. They equal the anchors once no point moves any more.
-    """
+def kmeans_for_each(
+    points: Points, ks: Iterable[int] = CLUSTER_COUNTS, starts: int = STARTS, seed: int = SEED
+) -> dict[int, Split]:
+    """The same for several cluster counts at once. Each split is the one it would be alone."""
+    sample = points.coreset(SEEDING_SAMPLE, seed)
+    runs = [run for k in ks for run in _runs(points.top_up(sample, k), k, starts, seed)]
+    return refine(points, runs, TOLERANCE)
 
-    anchors: np.ndarray
-    centroids: np.ndarray
-    sizes: np.ndarray
-    first_ids: np.ndarray
-    inertia: float
 
-    @property
-    def numbers(self) -> np.ndarray:
-        """Each cluster's number: from 0, in order of its lowest member id."""
-        return self.first_ids.argsort().argsort()
+def kmeans_from_labels(
+    table: DataFrame, label: str, name: str, columns: Sequence[str] = Z_COLUMNS
+) -> DataFrame:
+    """Run K-Means from the centres of existing groups until no point moves.
+
+    Adds the final cluster as ``name``, called after the group that it started from, and the
+    ``centroid_distance``. Nothing is random.
+    """
+    means = table.dropna(subset=label).groupBy(label).agg(F.array(*map(F.avg, columns)))
+    groups = dict(sorted(collect_summary(means, "labels")))
+    centres = np.array(list(groups.values())).reshape(len(groups), len(columns))
+    anchors, centroids = converge(Points.of(table, columns), centres)
+    assigned = with_nearest(table, anchors, name, columns)
+    measured = with_centroid_distance(assigned, centroids, name, columns)
+    names = constant(list(groups), f"array<{dict(table.dtypes)[label]}>")
+    return measured.withColumn(name, F.get(names, F.col(name)))
+
 
-    def label(
-        self, table: DataFrame, name: str = "cluster_no", columns: Sequence[str] = Z_COLUMNS
-    ) -> DataFrame:
-        """Add each point's cluster number."""
-        numbers = constant(self.numbers.tolist(), "array<int>")
-        assigned = with_nearest(table, self.anchors, name, columns)
-        return assigned.withColumn(name, F.get(numbers, F.col(name)))
+def with_cluster(
+    table: DataFrame, split: Split, name: str = "cluster_no", columns: Sequence[str] = Z_COLUMNS
+) -> DataFrame:
+    """Add each point's cluster number in a fitted split."""
+    numbers = constant(split.numbers.tolist(), "array<int>")
+    assigned = with_nearest(table, split.anchors, name, columns)
+    return assigned.withColumn(name, F.get(numbers, F.col(name)))
 
 
 def with_nearest(
@@ -70,14 +76,14 @@ def with_nearest(
     if not len(centres):
         return table.withColumn(name, F.expr("int(NULL)"))
     # Coordinates that cannot be null spare the generated code a test in each of the many terms.
-    axes = {f"_x{axis}": F.expr(f"coalesce({quote(c)}, double('nan'))") for axis, c in enumerate(columns)}
+    axes = {f"_x{n}": F.expr(f"coalesce({quote(c)}, double('nan'))") for n, c in enumerate(columns)}
     distances = {
-        f"_d{index}": F.expr(" + ".join(f"pow({x} - {double(at)}, 2)" for x, at in zip(axes, centre)))
-        for index, centre in enumerate(centres)
+        f"_d{n}": F.expr(" + ".join(f"pow({x} - {double(at)}, 2)" for x, at in zip(axes, centre)))
+        for n, centre in enumerate(centres)
     }
-    least = f"least({', '.join(distances)}, double('inf')) + {double(_TIE)}"
+    least = F.expr(f"least({', '.join(distances)}, double('inf')) + {double(TIE)}")
     first_tied = " ".join(f"WHEN {d} <= _least THEN {index}" for index, d in enumerate(distances))
-    measured = table.withColumns(axes).withColumns(distances).withColumn("_least", F.expr(least))
+    measured = table.withColumns(axes).withColumns(distances).withColumn("_least", least)
     nearest = computed_once(measured, **{name: F.expr(f"CASE {first_tied} END")})
     return nearest.drop(*axes, *distances, "_least")
 
@@ -87,176 +93,40 @@ def with_centroid_distance(
 ) -> DataFrame:
     """Add ``centroid_distance``, the distance to the centroid that column ``index`` points at."""
     own = F.get(constant(centroids.tolist(), "array<array<double>>"), F.col(index))
-    squares = (f"pow({quote(name)} - _own[{axis}], 2)" for axis, name in enumerate(columns))
+    squares = (f"pow({quote(name)} - get(_own, {axis}), 2)" for axis, name in enumerate(columns))
     distance = F.expr(f"sqrt({' + '.join(squares)})")
     return table.withColumn("_own", own).withColumn("centroid_distance", distance).drop("_own")
 
 
-def kmeans(points: Points, k: int = CLUSTERS, starts: int = STARTS, seed: int = SEED) -> KMeansFit:
-    """The fit of least inertia among ``starts`` runs; fewer clusters only for want of points."""
-    return kmeans_for_each(points, [k], starts, seed)[k]
-
-
-def kmeans_for_each(
-    points: Points, ks: Iterable[int] = CLUSTER_COUNTS, starts: int = STARTS, seed: int = SEED
-) -> dict[int, KMeansFit]:
-    """The same for several cluster counts at once. Each fit is the one it would be alone."""
-    sample = points.sample(SEEDING_SAMPLE, seed)
-    runs = []
-    for k in ks:
-        pool = with_different(sample, points, k)
-        seeded = (_seed(pool, k, np.random.default_rng([seed, k, start])) for start in range(starts))
-        # Starts that settle on the same centres would go on as identical runs.
-        runs += [(k, centres, pool) for centres in {c.tobytes(): c for c in seeded}.values()]
-    fits = refine(points, [run[1] for run in runs], TOLERANCE, spares=[run[2] for run in runs])
-    best: dict[int, KMeansFit] = {}
-    for (k, _, _), fit in zip(runs, fits):
-        # The margin keeps summation order from choosing between equally good fits.
-        if k not in best or fit.inertia < best[k].inertia * (1 - 1e-9):
-            best[k] = fit
-    return best
-
-
-def kmeans_from_labels(
-    table: DataFrame, label: str, name: str, columns: Sequence[str] = Z_COLUMNS
-) -> DataFrame:
-    """Run K-Means from the centres of existing groups until no point moves.
-
-    Adds the final cluster as ``name``, called after the group that it started from, and the
-    ``centroid_distance``. Nothing is random.
-    """
-    centre = F.array(*map(F.avg, columns))
-    groups = sorted(collect_summary(table.dropna(subset=label).groupBy(label).agg(centre), "labels"))
-    centres = np.array([centre for _, centre in groups]).reshape(len(groups), len(columns))
-    (fit,) = refine(Points.of(table, columns), [centres], tolerance=0)
-    assigned = with_nearest(table, fit.anchors, name, columns)
-    names = constant([group for group, _ in groups], f"array<{dict(table.dtypes)[label]}>")
-    measured = with_centroid_distance(assigned, fit.centroids, name, columns)
-    return measured.withColumn(name, F.get(names, F.col(name)))
+def _runs(sample: Block, k: int, starts: int, seed: int) -> list[Run]:
+    """Starts that have settled on the sample, so that the full passes begin close to the end."""
+    spares = sample["point"]
+    if not len(spares):
+        return [Run(k, spares)]
+    drawn = [
+        Run(n, _spread_out(sample, k, np.random.default_rng([seed, k, n]), farthest=n == 1), spares)
+        for n in range(starts)
+    ]
+    settled = (np.unique(split.centroids, axis=0) for split in refine(sample, drawn).values())
+    # Starts that settled on the same centres would go on as identical runs.
+    different = {centres.tobytes(): centres for centres in settled}
+    return [Run(k, centres, spares) for centres in different.values()]
 
 
-def refine(
-    points: Points,
-    starts: Sequence[np.ndarray],
-    tolerance: float,
-    max_passes: int = MAX_PASSES,
-    spares: Sequence[np.ndarray] | None = None,
-) -> list[KMeansFit]:
-    """Lloyd's iteration on all points, from each of several sets of centres.
+def _spread_out(sample: Block, k: int, random: np.random.Generator, farthest: bool) -> np.ndarray:
+    """Greedy k-means++: each next centre is the best of a few points drawn by their cost.
 
-    A run ends when no more than the fraction ``tolerance`` of the points has another centroid
-    nearer than its own. An emptied cluster keeps its centre, or restarts at the most remote of
-    its run's ``spares``.
+    One start takes the ``farthest`` point instead, and so tries a cluster for each outlier.
     """
-    fits = [_fit(c, np.zeros((len(c), c.shape[1] + 2)), np.full(len(c), _NO_ID)) for c in starts]
-    active = {run: (centres, None) for run, centres in enumerate(starts) if len(centres)}
-    for _ in range(max_passes):
-        if not active:
-            break
-        for run, (fit, moved) in zip(list(active), _assign_all(points, list(active.values()))):
-            if moved <= tolerance * points.count and (spares is None or fits[run].sizes.all()):
-                del active[run]
-            else:
-                fits[run] = fit
-                centres = fit.centroids if spares is None else _refilled(fit, spares[run])
-                active[run] = (centres, fit.anchors)
-    return fits
-
-
-def with_different(sample: np.ndarray, points: Points, wanted: int) -> np.ndarray:
-    """Top up a sample that copies dominate, so that it has ``wanted`` different points if it can."""
-    if len(np.unique(sample, axis=0)) >= wanted or len(sample) == points.count:
-        return sample
-    others = collect_block(points.sites.rows.orderBy("id").limit(wanted))["point"]
-    return np.vstack([sample.reshape(-1, others.shape[1]), others])
-
-
-def assign(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The index of each point's nearest centre, by the rule of :func:`with_nearest`."""
-    norms = np.square(centres).sum(axis=1, keepdims=True)
-    countdown = np.arange(len(centres), 0, -1, dtype=np.int32)[:, None]
-    labels = np.empty(len(points), dtype=np.int64)
-    for rows in chunks(len(points), len(centres)):
-        scores = (-2 * centres) @ points[rows].T
-        scores += norms
-        labels[rows] = len(centres) - ((scores <= scores.min(axis=0) + _TIE) * countdown).max(axis=0)
-    return labels
-
-
-def _terms(points: np.ndarray) -> np.ndarray:
-    """What is summed per cluster, one row each: the coordinates, the squared norm and 1."""
-    return np.array([*points.T, np.square(points).sum(axis=1), np.ones(len(points))])
-
-
-def _sums(terms: Iterable[np.ndarray], labels: np.ndarray, k: int) -> np.ndarray:
-    return np.column_stack([np.bincount(labels, term, k) for term in terms])
-
-
-def _fit(anchors: np.ndarray, sums: np.ndarray, first_ids: np.ndarray) -> KMeansFit:
-    totals, squares, sizes = sums[:, :-2], sums[:, -2], sums[:, -1:]
-    centroids = np.where(sizes > 0, totals / np.maximum(sizes, 1), anchors)
-    inertia = max(0.0, float(squares.sum() - (totals * centroids).sum()))
-    return KMeansFit(anchors, centroids, sizes[:, 0].astype(np.int64), first_ids, inertia)
-
-
-def _assign_all(
-    points: Points, runs: list[tuple[np.ndarray, np.ndarray | None]]
-) -> Iterator[tuple[KMeansFit, float]]:
-    """One pass: per run, the split by its centres and how many points the earlier ones put elsewhere."""
-    offsets = np.cumsum([0, *(len(centres) for centres, _ in runs)])
-    width = runs[0][0].shape[1] + 3
-
-    def merged(tally: Block) -> Block:
-        sums, first_ids = np.zeros((offsets[-1], width)), np.full(offsets[-1], _NO_ID)
-        np.add.at(sums, tally["slot"], tally["sums"].reshape(-1, width))
-        np.minimum.at(first_ids, tally["slot"], tally["first_id"])
-        return {"slot": np.arange(offsets[-1]), "sums": sums, "first_id": first_ids}
-
-    def tally_partition(blocks: Iterator[Block]) -> Iterator[Block]:
-        sums, first_ids = np.zeros((offsets[-1], width)), np.full(offsets[-1], _NO_ID)
-        for block in blocks:
-            terms = _terms(block["point"])
-            for offset, (centres, earlier) in zip(offsets, runs):
-                labels = assign(block["point"], centres)
-                moved = labels != (-1 if earlier is None else assign(block["point"], earlier))
-                sums[offset : offset + len(centres)] += _sums([*terms, moved], labels, len(centres))
-                np.minimum.at(first_ids, offset + labels, block["id"])
-        yield {"slot": np.arange(offsets[-1]), "sums": sums, "first_id": first_ids}
-
-    layout = {"slot": "bigint", "sums": "array<double>", "first_id": "bigint"}
-    tallies = map_blocks(points.spread, tally_partition, layout)
-    if points.spread.rdd.getNumPartitions() > MAX_COLLECTED_PARTITIONS:
-        added = ", ".join(f"sum(sums[{index}])" for index in range(width))
-        tallies = tallies.groupBy("slot").agg(*named(sums=f"array({added})", first_id="min(first_id)"))
-    total = merged(collect_block(tallies))
-    for offset, (centres, _) in zip(offsets, runs):
-        own = slice(offset, offset + len(centres))
-        yield _fit(centres, total["sums"][own, :-1], total["first_id"][own]), total["sums"][own, -1].sum()
-
-
-def _refilled(fit: KMeansFit, spares: np.ndarray) -> np.ndarray:
-    centres, in_use = fit.centroids.copy(), fit.sizes > 0
-    for empty in np.flatnonzero(~in_use):
-        remoteness = squared_distance(spares[:, None], centres[in_use]).min(axis=1)
-        centres[empty], in_use[empty] = spares[remoteness.argmax()], True
-    return centres
-
-
-def _seed(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ centres, settled on the sample so that the full passes start close."""
-    if not len(sample):
-        return sample
-    centres = sample[random.integers(len(sample), size=1)]
-    remoteness = squared_distance(sample, centres)
-    while len(centres) < k and remoteness.any():
-        tried = random.choice(sample, 2 + int(np.log(k)), p=remoteness / remoteness.sum())
-        outcomes = np.minimum(remoteness, squared_distance(tried[:, None], sample))
+    points, weights = sample["point"], sample["weight"]
+    centres = random.choice(points, 1, p=weights / weights.sum())
+    costs = weights * squared_distance(points, centres)
+    while len(centres) < k and costs.any():
+        if farthest:
+            tried = points[[np.argmax(costs / weights)]]
+        else:
+            tried = random.choice(points, 2 + int(np.log(k)), p=costs / costs.sum())
+        outcomes = np.minimum(costs, weights * squared_distance(tried[:, None], points))
         best = outcomes.sum(axis=1).argmin()
-        centres, remoteness = np.vstack([centres, tried[best]]), outcomes[best]
-    terms = _terms(sample)
-    for _ in range(MAX_PASSES):
-        labels = assign(sample, centres)
-        centres, before = _fit(centres, _sums(terms, labels, len(centres)), labels).centroids, centres
-        if np.array_equal(centres, before):
-            break
-    return centres[np.lexsort(centres.T)]
+        centres, costs = np.vstack([centres, tried[best]]), outcomes[best]
+    return centres

@@ -8,10 +8,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.clustering.blocks import collect_block
-from patronlens.functions.expressions import quote
+from patronlens.clustering.blocks import Block, collect_block, concat, take
+from patronlens.functions.expressions import double, quote
 from patronlens.operators.joins import lookup_join
-from patronlens.operators.sampling import lucky
+from patronlens.operators.sampling import draw, lucky
 from patronlens.schema import Z_COLUMNS
 from patronlens.sources.workspace import materialize
 
@@ -58,8 +58,30 @@ class Points:
 
     def sample(self, size: int, seed: int, column: str = "point") -> np.ndarray:
         """Collect about ``size`` of the points, the same ones however the rows are stored."""
-        block = collect_block(self.rows.where(lucky(size, self.count, seed)).select("id", column))
-        return block[column][block["id"].argsort()]
+        drawn = self.rows.where(lucky(size, self.count, seed))
+        return _collect_by_id(drawn.select("id", column))[column]
+
+    def coreset(self, size: int, seed: int) -> Block:
+        """Collect about ``size`` points, each with the ``weight`` of points that it stands for.
+
+        Half of a point's chance grows with its squared distance from the mean (Bachem et al.,
+        2018), so the rare outliers that make up much of the variance are not missed.
+        """
+        axes = self.rows.select(F.posexplode("point")).groupBy("pos")
+        moments = axes.agg(F.avg("col"), F.var_pop("col")).collect()
+        squares = (f"pow(point[{axis}] - {double(mean)}, 2)" for axis, mean, _ in sorted(moments))
+        variance = sum(row[2] for row in moments) or 1
+        remoteness = f"({' + '.join(squares) or 0}) / {double(variance)}"
+        chance = f"least(1, {double(size / max(self.count, 1))} * (1 + {remoteness}) / 2)"
+        weighted = self.rows.select("id", "point", F.expr(f"1 / {chance} AS weight"))
+        return _collect_by_id(weighted.where(F.pmod(draw(seed), 2**52) * F.col("weight") < 2**52))
+
+    def top_up(self, sample: Block, different: int) -> Block:
+        """Add to a sample that copies dominate, so that it has that many different points."""
+        if len(np.unique(sample["point"], axis=0)) >= different or len(sample["id"]) == self.count:
+            return sample
+        first = self.sites.rows.orderBy("id").limit(different).withColumn("weight", F.lit(1.0))
+        return concat(block for block in (sample, _collect_by_id(first)) if len(block["id"]))
 
     def copies(self, sites: DataFrame) -> DataFrame:
         """The ``id`` of every point that has an equal, with the further columns of its site."""
@@ -71,3 +93,8 @@ class Points:
         """Give every point's ``id`` the ``columns`` that were found for its site."""
         copies = self.copies(sites.select("id", "weight", "point", *columns))
         return sites.where("weight = 1").select("id", *columns).unionByName(copies)
+
+
+def _collect_by_id(rows: DataFrame) -> Block:
+    block = collect_block(rows)
+    return take(block, block["id"].argsort())

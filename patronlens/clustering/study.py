@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.clustering import dbscan, kmeans, ward
+from patronlens.clustering.lloyd import Split
 from patronlens.clustering.points import Points
 from patronlens.functions.expressions import double
 from patronlens.operators.features import FeatureSpace
@@ -44,7 +45,7 @@ class Study:
         k: int = kmeans.CLUSTERS,
         eps: float = dbscan.EPS,
         min_samples: int = dbscan.MIN_SAMPLES,
-        fit: kmeans.KMeansFit | None = None,
+        fit: Split | None = None,
     ) -> DataFrame:
         """The members with the columns of ``ALGORITHMS``. Pass a K-Means ``fit`` to reuse it."""
         points = self.points
@@ -55,7 +56,7 @@ class Study:
             lambda: fit or kmeans.kmeans(points, k),
         )
         return (
-            fit.label(self.members, ALGORITHMS["K-Means"])
+            kmeans.with_cluster(self.members, fit, ALGORITHMS["K-Means"])
             .join(by_ward.toDF("id", ALGORITHMS["Hierarchical"]), "id")
             .join(by_dbscan.toDF("id", ALGORITHMS["DBSCAN"]), "id")
         )

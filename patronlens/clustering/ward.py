@@ -16,14 +16,8 @@ from pyspark.sql import functions as F
 from patronlens.clustering.blocks import Block, map_blocks, one_row, take
 from patronlens.clustering.components import connected_components
 from patronlens.clustering.distances import screen, squared_distance
-from patronlens.clustering.kmeans import (
-    CLUSTER_COUNTS,
-    CLUSTERS,
-    KMeansFit,
-    assign,
-    refine,
-    with_different,
-)
+from patronlens.clustering.kmeans import CLUSTER_COUNTS, CLUSTERS
+from patronlens.clustering.lloyd import Run, Split, assign, refine
 from patronlens.clustering.points import Points
 from patronlens.clustering.tiles import Tiled, box_of, gap_to_boxes, visits
 from patronlens.operators.ranking import with_position
@@ -114,15 +108,15 @@ def cut_heights(merges: DataFrame, ks: Sequence[int] = CLUSTER_COUNTS) -> DataFr
     return small_table(merges.sparkSession, rows, "k int, cut_height double, inertia double")
 
 
-def micro_tree(points: Points, seed: int = SEED) -> tuple[KMeansFit, DataFrame]:
+def micro_tree(points: Points, seed: int = SEED) -> tuple[Split, DataFrame]:
     """About ``MICRO_CLUSTERS`` small K-Means clusters, and the Ward merges above them.
 
     As in BIRCH (Zhang et al., 1996), this approximates the top of the tree in a fixed number of
     passes, without shuffling the points.
     """
-    sample = points.sample(MICRO_CLUSTERS, seed)
-    centres = np.unique(with_different(sample, points, MICRO_CLUSTERS // 2), axis=0)
-    (fit,) = refine(points, [centres], tolerance=0, max_passes=3)
+    sample = points.top_up(points.coreset(MICRO_CLUSTERS, seed), MICRO_CLUSTERS // 2)
+    centres = np.unique(sample["point"], axis=0)
+    (fit,) = refine(points, [Run(0, centres)], max_passes=3).values()
     micro = zip(fit.first_ids.tolist(), fit.sizes.tolist(), fit.centroids.tolist())
     filled = [cluster for cluster in micro if cluster[1]]
     rows = small_table(points.rows.sparkSession, filled, "id bigint, weight bigint, point array<double>")

@@ -131,6 +131,8 @@ def _fit(
         )
         inputs.append("_slots")
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
-    training = PipelineModel(stages).transform(examples.where("NOT is_holdout"))
-    fitted = learner.fit(materialize(training.selectExpr("features", f"{label} AS label")))
-    return PipelineModel([*stages, fitted])
+    prepared = PipelineModel(stages).transform(examples.where("NOT is_holdout"))
+    training = materialize(prepared.selectExpr("features", f"{label} AS label"))
+    if training.isEmpty():
+        raise ValueError("There are no customers outside the holdout to learn from.")
+    return PipelineModel([*stages, learner.fit(training)])

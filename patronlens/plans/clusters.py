@@ -22,7 +22,8 @@ def kmeans_clusters(spark: SparkSession, data_dir: str, output_dir: str | None =
     fit = kmeans.kmeans(study.points)
     model = ClusterModel.of(study.space, fit)
     model.save(spark, f"{output_folder(spark, output_dir, 'kmeans')}/model")
-    measured = kmeans.with_centroid_distance(fit.label(study.members), model.centroids, "cluster_no")
+    clustered = kmeans.with_cluster(study.members, fit)
+    measured = kmeans.with_centroid_distance(clustered, model.centroids, "cluster_no")
     return measured.select("id", "cluster_no", "centroid_distance")
 
 
@@ -156,4 +157,4 @@ def _study(spark: SparkSession, data_dir: str) -> Study:
 
 def _kmeans_members(spark: SparkSession, data_dir: str) -> DataFrame:
     study = _study(spark, data_dir)
-    return kmeans.kmeans(study.points).label(study.members)
+    return kmeans.with_cluster(study.members, kmeans.kmeans(study.points))

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from patronlens.clustering import kmeans, tuning
+from patronlens.clustering import kmeans, lloyd, tuning
 from patronlens.clustering.points import Points
 from patronlens.sources.tables import small_table
 from tests import brute_force
@@ -19,7 +19,7 @@ def separated_blobs(count):
 def test_recovers_separated_blobs(spark):
     points, truth = separated_blobs(5)
     fit = kmeans.kmeans(points_of(spark, points))
-    labels = fit.numbers[kmeans.assign(points, fit.anchors)]
+    labels = fit.numbers[lloyd.assign(points, fit.anchors)]
     assert labels.tolist() == brute_force.numbered_by_first_member(truth)
     assert fit.inertia == pytest.approx(brute_force.inertia(points, truth))
 
@@ -28,7 +28,7 @@ def test_fit_does_not_depend_on_partitioning(spark, monkeypatch):
     monkeypatch.setattr(kmeans, "SEEDING_SAMPLE", 100)
     points = points_of(spark, np.random.default_rng(2).normal(size=(600, 3)))
     first = kmeans.kmeans(points, 4, starts=3)
-    monkeypatch.setattr(kmeans, "MAX_COLLECTED_PARTITIONS", 2)
+    monkeypatch.setattr(lloyd, "MAX_COLLECTED_PARTITIONS", 2)
     second = kmeans.kmeans(Points.stored(points.rows.repartition(7)), 4, starts=3)
     assert second.centroids == pytest.approx(first.centroids)
     assert second.first_ids.tolist() == first.first_ids.tolist()
@@ -40,6 +40,13 @@ def test_finds_rare_points_beside_a_mass_of_copies(spark, monkeypatch):
     assert sorted(fit.sizes) == [1, 1, 1, 1, 3000]
 
 
+def test_a_few_remote_points_get_their_own_cluster(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "SEEDING_SAMPLE", 50)
+    points = np.random.default_rng(4).normal(size=(5000, 3))
+    points[[17, 4000]] = [[0, 0, 90], [0, 95, 0]]
+    assert sorted(kmeans.kmeans(points_of(spark, points), 3).sizes) == [1, 1, 4998]
+
+
 @pytest.mark.parametrize(("points", "sizes"), [([], []), ([2, 2, 2], [3]), ([1, 2, 2], [1, 2])])
 def test_fewer_different_points_than_clusters(spark, points, sizes):
     assert sorted(kmeans.kmeans(points_of(spark, points)).sizes) == sizes
@@ -47,8 +54,8 @@ def test_fewer_different_points_than_clusters(spark, points, sizes):
 
 def test_an_emptied_cluster_restarts_only_if_asked(spark):
     points, start = points_of(spark, [0, 1, 10, 11]), np.array([[5.0], [100.0]])
-    (kept,) = kmeans.refine(points, [start], tolerance=0)
-    (restarted,) = kmeans.refine(points, [start], tolerance=0, spares=[np.array([[0.0], [10.0]])])
+    runs = [lloyd.Run(0, start), lloyd.Run(1, start, spares=np.array([[0.0], [10.0]]))]
+    kept, restarted = lloyd.refine(points, runs).values()
     assert kept.centroids.tolist() == [[5.5], [100.0]]
     assert restarted.centroids.tolist() == [[10.5], [0.5]]
 
@@ -57,10 +64,12 @@ def test_ties_go_to_the_first_centre(spark):
     table = small_table(spark, [(1, 0.2), (2, 0.25), (3, None)], "id bigint, x double")
     centres = np.array([[0.1], [0.3]])
     assert column(kmeans.with_nearest(table, centres, "nearest", ["x"]), "nearest") == [0, 1, None]
-    assert kmeans.assign(np.array([[0.2], [0.25]]), centres).tolist() == [0, 1]
+    assert lloyd.assign(np.array([[0.2], [0.25]]), centres).tolist() == [0, 1]
 
 
-def test_clusters_from_labels_follow_plain_lloyd_iteration(spark):
+@pytest.mark.parametrize("collected_border", [0, 10_000])
+def test_clusters_from_labels_follow_plain_lloyd_iteration(spark, monkeypatch, collected_border):
+    monkeypatch.setattr(lloyd, "MAX_COLLECTED_BORDER", collected_border)
     random = np.random.default_rng(3)
     points, names = random.normal(size=(1500, 2)), random.choice(list("abcd"), 1500)
     rows = ((number, name, *point) for number, (name, point) in enumerate(zip(names, points)))
