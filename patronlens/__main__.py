@@ -56,10 +56,14 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.command == "job":
         job = table_jobs()[options.name]
         stores = "output_dir" in inspect.signature(job).parameters
-        result = job(spark, options.data_dir, **({"output_dir": options.output_dir} if stores else {}))
+        result = job(
+            spark, options.data_dir, **({"output_dir": options.output_dir} if stores else {})
+        )
         return write_table(result, f"{options.output_dir}/result") if options.output_dir else result
 
-    layout = layout_from_header(spark, options.input_dir) if options.layout_from_header else CUSTOMER
+    layout = layout_from_header(
+        spark, options.input_dir
+    ) if options.layout_from_header else CUSTOMER
     files = (spark, options.input_dir, options.output_dir, layout)
     if options.command == "clustering":
         return runs.run_clustering(*files, options.clusters, options.eps, options.min_samples)

@@ -68,7 +68,9 @@ def dbscan(
         .agg(*named(cluster_no="min(cluster_no)", is_core="false"))
     )
     members = numbered.withColumn("is_core", F.lit(True)).unionByName(borders)
-    sites = points.sites.rows.join(members, "id", "left").fillna({"cluster_no": NOISE, "is_core": False})
+    sites = points.sites.rows.join(members, "id", "left").fillna(
+        {"cluster_no": NOISE, "is_core": False}
+    )
     return points.from_sites(materialize(sites), ["cluster_no", "is_core"])
 
 
@@ -95,14 +97,18 @@ def sweep_radius(
         .agg(*named(member_from="min(greatest(distance, k_distance))"))
     )
     kinds = ("core", "border", "noise")
-    kind = "CASE WHEN k_distance <= eps THEN 'core' WHEN member_from <= eps THEN 'border' ELSE 'noise' END"
+    kind = """CASE WHEN k_distance <= eps THEN 'core' WHEN member_from <= eps THEN 'border'
+        ELSE 'noise' END"""
     counts = (
         found.sites.join(member_from, "id", "left")
         .withColumn("eps", F.explode(constant(sorted(set(radii)), "array<double>")))
         .groupBy("eps")
-        .agg(*named(**{f"{name}_count": f"sum(IF({kind} = '{name}', weight, 0))" for name in kinds}))
+        .agg(
+            *named(**{f"{name}_count": f"sum(IF({kind} = '{name}', weight, 0))" for name in kinds})
+        )
     )
-    return small_table(spark, clusters, "eps double, cluster_count int").join(counts, "eps", "left").fillna(0)
+    by_radius = small_table(spark, clusters, "eps double, cluster_count int")
+    return by_radius.join(counts, "eps", "left").fillna(0)
 
 
 def _connect_cores(found: Neighbourhoods, eps: float, reach: float) -> DataFrame:
@@ -155,7 +161,9 @@ def _links(tiled: Tiled, eps: float, reach: float, scouts: int | None) -> DataFr
         return in_reach & (gaps.argsort(axis=0).argsort(axis=0) < scouts) if scouts else in_reach
 
     def travel(tile: Block) -> Iterator[Block]:
-        near = take(boxes, (gap_to_boxes(tile, boxes) <= eps**2) & (boxes["tile"] != tile["tile"][0]))
+        near = take(
+            boxes, (gap_to_boxes(tile, boxes) <= eps**2) & (boxes["tile"] != tile["tile"][0])
+        )
         for name, (own,) in runs([take(tile, tile["component"].argsort())], "component"):
             lower = take(near, near["component"] < name)
             gaps = gap_to_boxes(own, lower)

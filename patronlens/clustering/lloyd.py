@@ -214,7 +214,9 @@ def _tally(blocks: Iterable[Block], steps: Sequence[Step]) -> Block:
             labels = assign(points, centres)
             before = -1 if earlier is None else assign(points, earlier)
             tally["moved"][own.start] += np.count_nonzero(labels != before)
-            tally["sums"][own] += np.transpose([np.bincount(labels, t, len(centres)) for t in terms])
+            tally["sums"][own] += np.transpose(
+                [np.bincount(labels, t, len(centres)) for t in terms]
+            )
             np.minimum.at(tally["first_id"][own], labels, block["id"])
     return tally
 

@@ -47,7 +47,9 @@ def search_neighbours(
     points within ``enough`` at home searches no further, and no site looks beyond ``limit``;
     outside that range the distance is therefore only an upper bound.
     """
-    tiled = Tiled.by_location(sites).with_column("bound", "double", partial(_bound, k=k, enough=enough))
+    tiled = Tiled.by_location(sites).with_column(
+        "bound", "double", partial(_bound, k=k, enough=enough)
+    )
     boxes = tiled.boxes(lambda tile: [one_row(**box_of(tile))])
 
     def travel(tile: Block) -> Iterator[Block]:
@@ -85,7 +87,9 @@ def k_distances(points: Points, k: int = 5) -> DataFrame:
 
 def k_distance_curve(points: Points, k: int = 5) -> DataFrame:
     """The k-distances with their ``curve_position`` from 1; the curve's knee suggests a radius."""
-    return with_position(materialize(k_distances(points, k)), ["k_distance", "id"], "curve_position")
+    return with_position(
+        materialize(k_distances(points, k)), ["k_distance", "id"], "curve_position"
+    )
 
 
 def _bound(tile: Block, k: int, enough: float) -> np.ndarray:

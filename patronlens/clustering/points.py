@@ -30,14 +30,18 @@ class Points:
 
     @classmethod
     def of(cls, table: DataFrame, columns: Sequence[str] = Z_COLUMNS) -> "Points":
-        """Take the points from coordinate columns that have no nulls."""
+        """Take the points from coordinate columns, which must hold finite numbers."""
         return cls.stored(table.select(F.expr("bigint(id) AS id"), point_column(columns)))
 
     @classmethod
     def stored(cls, rows: DataFrame) -> "Points":
         """Store and count rows that have an ``id`` and a ``point`` already."""
         rows = materialize(rows)
-        return cls(rows, rows.count())
+        finite = "forall(point, x -> (abs(x) < double('inf')) IS TRUE)"
+        count, unusable = rows.selectExpr("count(*)", f"count_if(NOT {finite})").first()
+        if unusable:
+            raise ValueError(f"{unusable} points have a coordinate that is missing or not finite.")
+        return cls(rows, count)
 
     @cached_property
     def spread(self) -> DataFrame:

@@ -31,7 +31,7 @@ BOX: Layout = {"tile": "bigint", "low": "array<double>", "high": "array<double>"
 
 @dataclass(frozen=True)
 class Tiled:
-    """Rows with a ``tile`` number below ``tiles``; those of one tile are together in a partition."""
+    """Rows with a ``tile`` number below ``tiles``; a tile's rows lie together in one partition."""
 
     rows: DataFrame
     tiles: int
@@ -134,7 +134,9 @@ def visits(
     points = block["point"][:, None]
     for part in chunks(len(boxes["tile"]), points.size):
         hosts = take(boxes, part)
-        row, host = np.nonzero(goes(squared_gap(points, points, hosts["low"], hosts["high"]), hosts))
+        row, host = np.nonzero(
+            goes(squared_gap(points, points, hosts["low"], hosts["high"]), hosts)
+        )
         yield {**take(block, row), "tile": hosts["tile"][host]}
 
 
@@ -160,7 +162,8 @@ def _best_split(part: np.ndarray) -> tuple[int, float] | None:
     ordered, size = np.sort(part, axis=0), len(part)
     left = np.arange(1, size)[:, None]
     gap = np.diff(ordered, axis=0)
-    apart = np.abs(np.cumsum(ordered - ordered.mean(axis=0), axis=0)[:-1]) / np.sqrt(left * (size - left))
+    pull = np.cumsum(ordered - ordered.mean(axis=0), axis=0)[:-1]
+    apart = np.abs(pull) / np.sqrt(left * (size - left))
     balanced = np.minimum(left, size - left) >= max(size / 16, SAMPLE_PER_TILE / 2)
     for allowed in (balanced & (gap > 0), gap > 0):
         if allowed.any():

@@ -26,10 +26,9 @@ from patronlens.sources.tables import small_table
 from patronlens.sources.workspace import materialize
 
 MERGE_COLUMNS = ("right_id", "left_id", "height", "merged_size")
-# A merge is never lower than those below it in the tree, and always larger.
-MERGE_ORDER = ("height", "merged_size", "right_id")
+MERGE_ORDER = ("height", "left_id", "right_id")
 MICRO_CLUSTERS = 1024
-# Larger than for a neighbour search, since a roomier tile gets further before it needs its neighbours.
+# Larger than for a neighbour search: a roomier tile gets further before it needs the others.
 TILE_ROWS = 4096
 
 # A tile looks outside as far as this many times its members' typical merge cost. Looking further
@@ -37,15 +36,15 @@ TILE_ROWS = 4096
 HORIZON = 4.0
 HORIZON_PROBES = 128
 
-_CLUSTER = {
+# After a step, a cluster whose left_id is another one has been absorbed and records that merge.
+_OUTCOME = {
     "id": "bigint",
+    "left_id": "bigint",
     "weight": "bigint",
     "point": "array<double>",
     "height": "double",
     "anchor": "array<double>",
 }
-# After a step, a cluster whose left_id is another one has been absorbed and records that merge.
-_OUTCOME = {**_CLUSTER, "left_id": "bigint"}
 _FIRST_ID, _LAST_ID = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 
@@ -73,7 +72,9 @@ def number_merges(merges: DataFrame, at_most: int | None = None) -> DataFrame:
 def cut_tree(members: DataFrame, merges: DataFrame, k: int = CLUSTERS) -> DataFrame:
     """Give each member's ``id`` its ``cluster_no`` among ``k``, numbered by lowest member id."""
     founders = [merge.right_id for merge in highest_merges(merges, k - 1)]
-    kept = merges.where(~F.col("right_id").isin(founders)).selectExpr("left_id AS a", "right_id AS b")
+    kept = merges.where(~F.col("right_id").isin(founders)).selectExpr(
+        "left_id AS a", "right_id AS b"
+    )
     rooted = connected_components(kept).rename(members.selectExpr("id", "id AS root"), "root")
     number = " + ".join(["0", *(f"int(root >= {founder})" for founder in founders)])
     return rooted.selectExpr("id", f"{number} AS cluster_no")
@@ -119,7 +120,9 @@ def micro_tree(points: Points, seed: int = SEED) -> tuple[Split, DataFrame]:
     (fit,) = refine(points, [Run(0, centres)], max_passes=3).values()
     micro = zip(fit.first_ids.tolist(), fit.sizes.tolist(), fit.centroids.tolist())
     filled = [cluster for cluster in micro if cluster[1]]
-    rows = small_table(points.rows.sparkSession, filled, "id bigint, weight bigint, point array<double>")
+    rows = small_table(
+        points.rows.sparkSession, filled, "id bigint, weight bigint, point array<double>"
+    )
     return fit, _merge_sites(Points(rows, len(filled)))
 
 
@@ -134,7 +137,9 @@ def nested_clusters(points: Points, ks: Sequence[int] = CLUSTER_COUNTS) -> DataF
         number = {founder: place for place, founder in enumerate(founders, 1)}
         for merge in last_first[k - 1 :]:
             number[merge.right_id] = number.get(merge.left_id, 0)
-        numbers[f"cluster_{k}"] = np.array([number.get(i, 0) for i in fit.first_ids], dtype=np.int32)
+        numbers[f"cluster_{k}"] = np.array(
+            [number.get(i, 0) for i in fit.first_ids], dtype=np.int32
+        )
     anchors = fit.anchors
 
     def label(blocks: Iterator[Block]) -> Iterator[Block]:
@@ -168,7 +173,9 @@ def _merge_step(clusters: Points, tile_rows: int, seed: int) -> DataFrame:
     tiled = tiled.stored()
     boxes = tiled.boxes(_outlook, lightest="bigint", horizon="double")
     # A lone cluster has no typical cost of its own, and borrows the nearest horizon of any tile.
-    boxes["horizon"] = np.where(np.isfinite(boxes["horizon"]), boxes["horizon"], boxes["horizon"].min())
+    boxes["horizon"] = np.where(
+        np.isfinite(boxes["horizon"]), boxes["horizon"], boxes["horizon"].min()
+    )
     horizons = dict(zip(boxes["tile"].tolist(), boxes["horizon"].tolist()))
 
     def travel(tile: Block) -> Iterator[Block]:
@@ -253,7 +260,8 @@ def _merge_tile(tile: Block, visitors: Iterable[Block], horizon: float) -> Itera
         wins_tie = (cost == outside["cost"]) & (ids[partner] < outside["id"])
         safe = (cost < outside["cost"]) | wins_tie
         other = partner[alive]
-        left = alive[(partner[other] == alive) & (ids[alive] < ids[other]) & safe[alive] & safe[other]]
+        mutual = (partner[other] == alive) & safe[alive] & safe[other]
+        left = alive[mutual & (ids[alive] < ids[other])]
         if not len(left):
             break
         right = partner[left]
@@ -264,7 +272,9 @@ def _merge_tile(tile: Block, visitors: Iterable[Block], horizon: float) -> Itera
         point[left] += (point[right] - point[left]) * (b / (a + b))[:, None]
         outside["anchor"][left] = point[left]
         weight[left] = weight[right] = a + b
-        height[left] = height[right] = np.max([np.sqrt(cost[left]), height[left], height[right]], 0)
+        # Whatever the rounding, a merge must sort after the merges that formed its two sides.
+        floor = np.nextafter(np.maximum(height[left], height[right]), np.inf)
+        height[left] = height[right] = np.maximum(np.sqrt(cost[left]), floor)
         left_id[right] = ids[left]
         alive = alive[left_id[alive] == ids[alive]]
         # A merge never makes a cheaper partner, so only those who lost theirs must look again.

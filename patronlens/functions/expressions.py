@@ -35,7 +35,9 @@ def computed_once(table: DataFrame, **columns: Column) -> DataFrame:
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
     replaced = ", ".join(quote(name) for name in table.columns if name in columns)
-    return table.select(F.expr(f"* EXCEPT ({replaced})" if replaced else "*"), F.inline(F.array(values)))
+    return table.select(
+        F.expr(f"* EXCEPT ({replaced})" if replaced else "*"), F.inline(F.array(values))
+    )
 
 
 def two_decimals(expression: str) -> str:

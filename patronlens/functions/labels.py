@@ -53,7 +53,7 @@ def rfm_score() -> Column:
 
 
 def rfm_segment(rules: Sequence[SegmentRule] = SEGMENT_RULES) -> Column:
-    """The first rule that the three scores fit, looked up among all 125 cases; null if a score is."""
+    """The first rule that the scores fit, looked up among all 125 cases; null if a score is."""
     first_fits = [
         next((index for index, rule in enumerate(rules) if rule.fits(*scores)), None)
         for scores in product(range(1, 6), repeat=3)

@@ -183,7 +183,9 @@ def _receipts(lines: DataFrame, **periods: str) -> DataFrame:
     cents = {
         name: f"sum(IF(category = {code}, cents, 0))" for code, name in enumerate(SPEND_COLUMNS, 1)
     }
-    used = {name: f"max(IF(channel = {code}, 1, 0))" for code, name in enumerate(CHANNEL_COLUMNS, 1)}
+    used = {
+        name: f"max(IF(channel = {code}, 1, 0))" for code, name in enumerate(CHANNEL_COLUMNS, 1)
+    }
     coded = _customer_rows(
         lines,
         "receipt_id",

@@ -140,7 +140,9 @@ def value_concentration(valued: DataFrame, parts: int = 10) -> DataFrame:
     return (
         rows.withColumn("cuts", cuts_constant(cuts, "double"))
         .groupBy(*named(decile=decile))
-        .agg(*named(customers="count(*)", clv_sum="sum(clv)", clv_min="min(clv)", clv_max="max(clv)"))
+        .agg(
+            *named(customers="count(*)", clv_sum="sum(clv)", clv_min="min(clv)", clv_max="max(clv)")
+        )
         .selectExpr(
             "*",
             f"try_divide(clv_sum, {total}) AS clv_share",

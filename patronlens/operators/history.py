@@ -25,7 +25,7 @@ def backfill_segments(lines: DataFrame, path: str) -> DataFrame:
     a rerun keeps the finished months and redoes only those that are missing or got late lines.
     """
     spark = lines.sparkSession
-    # With a customer's months in one partition, each month's totals are complete before its shuffle.
+    # With a customer's months in one partition, the totals are complete before each shuffle.
     activity = materialize(monthly_activity(lines).repartition("id"))
     counts = dict(sorted(collect_summary(activity.groupBy("month_start").sum("lines"), "months")))
     parts = {

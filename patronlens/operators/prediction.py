@@ -65,7 +65,9 @@ def predict_spend(model: PipelineModel, customers: DataFrame, name: str) -> Data
 def fit_chance(examples: DataFrame, outcome: str, categories: Sequence[str] = ()) -> PipelineModel:
     """Logistic regression of a boolean ``outcome`` on the profile and any ``categories``."""
     # Newton steps need a handful of passes over the data, where gradient steps would need dozens.
-    learner = GeneralizedLinearRegression(family="binomial", regParam=REGULARISATION, maxIter=8, tol=1e-2)
+    learner = GeneralizedLinearRegression(
+        family="binomial", regParam=REGULARISATION, maxIter=8, tol=1e-2
+    )
     return _fit(examples, f"double({outcome})", learner, categories)
 
 
@@ -126,7 +128,10 @@ def _fit(
         names = list(categories)
         stages.append(
             FeatureHasher(
-                numFeatures=CATEGORY_SLOTS, inputCols=names, categoricalCols=names, outputCol="_slots"
+                numFeatures=CATEGORY_SLOTS,
+                inputCols=names,
+                categoricalCols=names,
+                outputCol="_slots",
             )
         )
         inputs.append("_slots")

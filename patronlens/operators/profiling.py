@@ -124,7 +124,11 @@ def correlation_matrix(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     cells = small_table(
         table.sparkSession,
-        ((x, y, min(i, j), max(i, j)) for i, x in enumerate(columns) for j, y in enumerate(columns)),
+        (
+            (x, y, min(i, j), max(i, j))
+            for i, x in enumerate(columns)
+            for j, y in enumerate(columns)
+        ),
         "feature_x string, feature_y string, i int, j int",
     )
     return cells.join(measured, ["i", "j"], "left").drop("i", "j").fillna(0, "pair_count")

@@ -159,7 +159,9 @@ def order_statistics(
             searches.append(_Search(name, 0, filled, list(wanted(name, found[name]))))
     while True:
         narrowed = [
-            rest for search in searches for rest in _settle(search, found[search.series], rank_error)
+            rest for search in searches for rest in _settle(
+                search, found[search.series], rank_error
+            )
         ]
         if not narrowed:
             return found
@@ -244,7 +246,11 @@ def _split_cells(rows: DataFrame, searches: list[_Search]) -> list[_Search]:
 
 def _histograms(rows: DataFrame, owner: str, *cell_keys: str) -> dict[str | int, list[_Cell]]:
     bounds = named(
-        low="min(value)", low_tie="min(tie)", high="max(value)", high_tie="max(tie)", size="count(*)"
+        low="min(value)",
+        low_tie="min(tie)",
+        high="max(value)",
+        high_tie="max(tie)",
+        size="count(*)",
     )
     counted = rows.groupBy(owner, *map(F.expr, cell_keys)).agg(*bounds)
     columns = counted.selectExpr(owner, *_Cell._fields).toArrow().to_pydict().values()

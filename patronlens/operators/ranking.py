@@ -61,7 +61,9 @@ def with_running_totals(
     )
     carried = {name: f"_past_{name}" for name in totals}
     past = sums.select(
-        _RANGE, *by, *(F.sum(name).over(_earlier_ranges(by)).alias(carried[name]) for name in totals)
+        _RANGE, *by, *(
+            F.sum(name).over(_earlier_ranges(by)).alias(carried[name]) for name in totals
+        )
     ).dropna(subset=list(carried.values()))
     so_far = _own_range(by, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {
@@ -111,7 +113,9 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
 
 def _in_ranges(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     # Stored, because Spark would sample other range boundaries for each use.
-    return materialize(rows.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id()))
+    return materialize(
+        rows.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id())
+    )
 
 
 def _own_range(by: Sequence[str], order: Sequence[str | Column]) -> WindowSpec:

@@ -59,7 +59,9 @@ def group_quantiles(
         "series", F.concat_ws("\0", "series", F.col(label).cast("string"))
     )
     found = series_quantiles(rows, list(fractions.values()))
-    schema = ", ".join([f"metric string, {quote(label)} string", *map("{} double".format, fractions)])
+    schema = ", ".join(
+        [f"metric string, {quote(label)} string", *map("{} double".format, fractions)]
+    )
     rows = ((*name.split("\0", 1), *values) for name, values in found.items())
     as_text = small_table(table.sparkSession, rows, schema)
     return as_text.withColumn(label, F.col(label).cast(table.schema[label].dataType))

@@ -79,7 +79,9 @@ def score_export_clusters(
 def ward_linkage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The full Ward tree; stored as ``linkage``, which ``ward.cut_tree`` can cut at any count."""
     merges = ward.ward_merges(_study(spark, data_dir).points)
-    return write_table(ward.number_merges(merges), f"{output_folder(spark, output_dir, 'ward')}/linkage")
+    return write_table(
+        ward.number_merges(merges), f"{output_folder(spark, output_dir, 'ward')}/linkage"
+    )
 
 
 def ward_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

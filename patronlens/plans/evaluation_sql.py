@@ -14,7 +14,8 @@ members AS MATERIALIZED (
         SELECT id, 'rfm' AS labelling, segment AS label FROM ({RFM_SCORING})
         UNION ALL SELECT id, 'clv', clv_segment FROM ({CLV_TIERING})) USING (id)
     WHERE label IS NOT NULL),
-centroids AS (SELECT labelling, label, count(*) AS size, {_MEAN} AS centroid FROM members GROUP BY ALL),
+centroids AS (
+    SELECT labelling, label, count(*) AS size, {_MEAN} AS centroid FROM members GROUP BY ALL),
 wholes AS (
     SELECT labelling, count(*) AS n, count(DISTINCT label) AS k, {_MEAN} AS centre,
         k BETWEEN 2 AND n - 1 AS defined

@@ -13,7 +13,9 @@ from patronlens.sources.workspace import output_folder
 DRIFT_MEASURES = ("recency", "income", "total_spending", "total_purchases", "campaign_acceptances")
 
 
-def csv_reject_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_reject_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every line that does not reach the customer table, and why; stored as ``quarantine``."""
     checked = ingest.mark_superseded(ingest.check_lines(load(spark, data_dir, "export_lines")))
     folder = output_folder(spark, output_dir, "rejects")

@@ -37,7 +37,9 @@ _TYPED = ", ".join(
 )
 _VALID_LINES = f"""
 SELECT *, row_number() OVER (PARTITION BY id ORDER BY file_name DESC, line_no DESC) = 1 AS is_last
-FROM (SELECT file_name, line_no, line_text, {_TYPED} FROM ({CHECKED_LINES}) WHERE status = 'loaded')"""
+FROM (
+    SELECT file_name, line_no, line_text, {_TYPED}
+    FROM ({CHECKED_LINES}) WHERE status = 'loaded')"""
 
 EXPORTED_CUSTOMERS = f"SELECT {', '.join(CUSTOMER)} FROM ({_VALID_LINES}) WHERE is_last"
 

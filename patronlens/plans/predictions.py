@@ -1,4 +1,4 @@
-"""Fitted alternatives to the formulas. Each stores its ``model``, ``predictions`` and ``quality``."""
+"""Learned forecasts. Each job stores its ``model``, ``predictions`` and holdout ``quality``."""
 
 from collections.abc import Callable
 
@@ -13,7 +13,9 @@ from patronlens.sources.tables import load
 from patronlens.sources.workspace import materialize, output_folder
 
 
-def future_spend_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def future_spend_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each customer's spend in the year after their profile, actual and predicted."""
     revenue = activity.revenue_per_customer(load(spark, data_dir, "purchase_lines"))
     examples = materialize(
@@ -32,10 +34,12 @@ def future_spend_model(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def churn_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Whether each customer bought nothing in the year after their profile, and how likely it was."""
+    """Whether each customer bought nothing in the following year, and how likely that was."""
     lines = load(spark, data_dir, "purchase_lines")
     buyers = lines.selectExpr("customer_id AS id", "false AS churned").distinct()
-    examples = materialize(_profiles(spark, data_dir).join(buyers, "id", "left").fillna({"churned": True}))
+    examples = materialize(
+        _profiles(spark, data_dir).join(buyers, "id", "left").fillna({"churned": True})
+    )
     model = prediction.fit_chance(examples, "churned")
     scored = prediction.predict_chance(model, examples, "churn_probability")
     return _publish(

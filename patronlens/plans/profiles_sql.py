@@ -44,7 +44,8 @@ SELECT id, column_name, CASE
 FROM ({long_form("FROM customer_profiles", list(CUSTOMER)[1:], "VARCHAR")})
 JOIN customer_profiles USING (id) WHERE problem IS NOT NULL"""
 
-TABLE_SHAPE = f"SELECT count(*) AS row_count, {len(CUSTOMER)} AS column_count FROM customer_profiles"
+TABLE_SHAPE = f"""
+SELECT count(*) AS row_count, {len(CUSTOMER)} AS column_count FROM customer_profiles"""
 
 PROFILE_COLUMNS = " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, {number} AS column_no, '{kind}' AS data_type,

@@ -26,13 +26,17 @@ def rebuild_customer_table(
     return write_table(rebuilt, f"{output_folder(spark, output_dir, 'rebuild')}/customers")
 
 
-def rfm_from_purchases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rfm_from_purchases(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Scores and segments straight from the receipt lines; stored as ``rfm``."""
     folder = output_folder(spark, output_dir, "purchase-rfm")
     return write_table(_scored_buyers(spark, data_dir), f"{folder}/rfm")
 
 
-def rfm_monthly_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rfm_monthly_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Growth and turnover of the segments at each month's end; members are stored in ``months``."""
     folder = output_folder(spark, output_dir, "history")
     return backfill_segments(load(spark, data_dir, "purchase_lines"), f"{folder}/months")

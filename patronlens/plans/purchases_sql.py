@@ -47,7 +47,8 @@ LEFT JOIN ({ROLLUP_PURCHASES}) USING (id)"""
 RFM_FROM_PURCHASES = f"SELECT {RFM_COLUMNS} FROM ({with_rfm(f'({ROLLUP_PURCHASES})')})"
 
 _MONTH_ENDS = f"""(
-SELECT month_start, id, max(max(day)) OVER (PARTITION BY month_start) - max(day) AS recency, {_TOTALS}
+SELECT month_start, id, max(max(day)) OVER (PARTITION BY month_start) - max(day) AS recency,
+    {_TOTALS}
 FROM ({_LINES}) JOIN (SELECT DISTINCT month AS month_start FROM ({_LINES})) ON month <= month_start
 GROUP BY month_start, id)"""
 RFM_MONTHLY_HISTORY = f"""
@@ -73,7 +74,8 @@ SELECT clv_segment, count(*) AS customers, count(revenue) AS buyers, avg(clv) AS
     median(coalesce(revenue, 0)) AS revenue_median_cents,
     sum(coalesce(revenue, 0)) / nullif(sum(sum(revenue)) OVER (), 0) AS revenue_share
 FROM ({CLV_TIERING})
-LEFT JOIN (SELECT id, sum(coalesce(amount_cents, 0)) AS revenue FROM ({_LINES}) GROUP BY id) USING (id)
+LEFT JOIN (SELECT id, sum(coalesce(amount_cents, 0)) AS revenue FROM ({_LINES}) GROUP BY id)
+    USING (id)
 WHERE clv_segment IS NOT NULL GROUP BY clv_segment"""
 
 CAMPAIGN_RESPONSE_BY_SEGMENT = f"""

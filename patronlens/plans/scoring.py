@@ -40,7 +40,8 @@ def clv_tiering(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def clv_tier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lifetime values at which each tier starts and ends."""
-    return clv.ValueScale.fit(load(spark, data_dir, "customer_profiles"), strict=False).bounds(spark)
+    scale = clv.ValueScale.fit(load(spark, data_dir, "customer_profiles"), strict=False)
+    return scale.bounds(spark)
 
 
 def clv_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

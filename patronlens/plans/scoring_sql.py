@@ -50,14 +50,16 @@ RFM_SCORING = f"SELECT {RFM_COLUMNS} FROM ({with_rfm('customer_profiles')})"
 
 _MARKETS = "(SELECT *, nullif(lower(trim(market, ' ')), '') AS market_key FROM customer_profiles)"
 RFM_BY_MARKET = f"""
-SELECT id, market_key, r_score, f_score, m_score, segment FROM ({with_rfm(_MARKETS, "market_key")})"""
+SELECT id, market_key, r_score, f_score, m_score, segment
+FROM ({with_rfm(_MARKETS, "market_key")})"""
 
 CLV_TIERING = tiered("customer_profiles")
 
 CLV_TIER_BOUNDS = f"""
 SELECT (row_number() OVER by_edge)::INT AS tier_no, edge AS lower_edge,
     lead(edge) OVER by_edge AS upper_edge
-FROM (SELECT DISTINCT unnest(quantile_cont(clv, [0, 0.25, 0.5, 0.75, 1])) AS edge FROM ({CLV_TIERING}))
+FROM (SELECT DISTINCT unnest(quantile_cont(clv, [0, 0.25, 0.5, 0.75, 1])) AS edge
+    FROM ({CLV_TIERING}))
 WINDOW by_edge AS (ORDER BY edge) QUALIFY upper_edge IS NOT NULL"""
 
 CLV_RANKING = f"""
@@ -69,6 +71,7 @@ SELECT decile, count(*) AS customers, sum(clv) AS clv_sum, min(clv) AS clv_min,
     sum(clv) / nullif(sum(sum(clv)) OVER (), 0) AS clv_share,
     sum(sum(clv)) OVER (ORDER BY decile) / nullif(sum(sum(clv)) OVER (), 0) AS cumulative_share
 FROM (
-    SELECT clv, ceil(10 * row_number() OVER (ORDER BY clv DESC, id) / count(*) OVER ())::INT AS decile
+    SELECT clv,
+        ceil(10 * row_number() OVER (ORDER BY clv DESC, id) / count(*) OVER ())::INT AS decile
     FROM ({CLV_TIERING}) WHERE clv IS NOT NULL)
 GROUP BY decile"""

@@ -83,7 +83,9 @@ def rfm_clv_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's measures and both labels, for the RFM and the value scatter plots."""
     labelled = segment_and_tier(_customers(spark, data_dir))
-    return labelled.select("id", *rfm.METRICS, "campaign_acceptances", "clv", "segment", "clv_segment")
+    return labelled.select(
+        "id", *rfm.METRICS, "campaign_acceptances", "clv", "segment", "clv_segment"
+    )
 
 
 def segment_plot_sample(spark: SparkSession, data_dir: str, size: int = 200) -> DataFrame:

@@ -17,63 +17,85 @@ from patronlens.sources.workspace import output_folder
 from patronlens.streaming import landing, profiles, totals
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Land or quarantine each exported line, and return the tally per file."""
     folder = output_folder(spark, output_dir, "landing")
     return landing.land_lines(load_stream(spark, data_dir, "export_lines"), folder).catch_up()
 
 
-def stream_profile_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_profile_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The customer table, kept current despite late, repeated and unordered updates."""
     folder = output_folder(spark, output_dir, "upsert")
     customers = load(spark, data_dir, "customer_profiles")
     return profiles.upsert_profiles(_updates(spark, data_dir), customers, folder).catch_up()
 
 
-def stream_rfm_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_rfm_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each customer's last purchase date, number of receipts and spend."""
     folder = output_folder(spark, output_dir, "totals")
     return totals.customer_totals(load_stream(spark, data_dir, "purchase_lines"), folder).catch_up()
 
 
-def stream_monthly_visits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_monthly_visits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each customer's web visits per month."""
     folder = output_folder(spark, output_dir, "visits")
     return totals.monthly_visits(load_stream(spark, data_dir, "web_visits"), folder).catch_up()
 
 
-def stream_segment_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_segment_revenue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Receipts and revenue per day and RFM segment."""
     folder = output_folder(spark, output_dir, "revenue")
     path = f"{folder}/segments"
     if not finished_versions(spark, path):
-        write_table(score_rfm(load(spark, data_dir, "customer_profiles")).select("id", "segment"), path)
+        write_table(
+            score_rfm(load(spark, data_dir, "customer_profiles")).select("id", "segment"), path
+        )
     lines, past_lines = (read(spark, data_dir, "purchase_lines") for read in (load_stream, load))
     return totals.segment_revenue(lines, read_table(spark, path), past_lines, folder).catch_up()
 
 
-def stream_clv_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_clv_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The lifetime value and tier of each changed record, on the customer table's scale."""
     folder = output_folder(spark, output_dir, "values")
     scale = _saved_scale(spark, data_dir, folder)
     return profiles.score_values(_updates(spark, data_dir), scale, folder).catch_up()
 
 
-def stream_tier_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_tier_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The updates that move a customer into another value tier, as triggers for retention work."""
     folder = output_folder(spark, output_dir, "tier-changes")
-    customers, scale = load(spark, data_dir, "customer_profiles"), _saved_scale(spark, data_dir, folder)
+    customers, scale = load(spark, data_dir, "customer_profiles"), _saved_scale(
+        spark, data_dir, folder
+    )
     return profiles.log_tier_changes(_updates(spark, data_dir), customers, scale, folder).catch_up()
 
 
-def stream_cluster_assignment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_cluster_assignment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The K-Means cluster of each changed record, by the model of the customer table."""
     folder = output_folder(spark, output_dir, "assignment")
     model = _saved_model(spark, data_dir, folder)
     return profiles.assign_clusters(_updates(spark, data_dir), model, folder).catch_up()
 
 
-def stream_kmeans_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_kmeans_update(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The K-Means centroids after following the updates, and how far each has drifted."""
     folder = output_folder(spark, output_dir, "centroids")
     model = _saved_model(spark, data_dir, folder)

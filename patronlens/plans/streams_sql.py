@@ -27,13 +27,15 @@ SELECT customer_id, date_trunc('month', visited_at)::DATE AS month_start,
 FROM web_visits WHERE customer_id IS NOT NULL GROUP BY ALL"""
 
 STREAM_SEGMENT_REVENUE = f"""
-SELECT purchased_at::DATE AS purchase_date, coalesce(segment, 'Unknown') AS segment, {_RECEIPT_TOTALS}
+SELECT purchased_at::DATE AS purchase_date, coalesce(segment, 'Unknown') AS segment,
+    {_RECEIPT_TOTALS}
 FROM (SELECT DISTINCT * FROM purchase_lines) LEFT JOIN ({RFM_SCORING}) ON id = customer_id
 GROUP BY ALL"""
 
 STREAM_CLV_SCORING = f"""
 SELECT DISTINCT update_id, id,
-    {SPENDING} * (1 + {ACCEPTANCES} / 5) * (1 - if(recency / longest > 1, 1, recency / longest)) AS clv,
+    {SPENDING} * (1 + {ACCEPTANCES} / 5)
+        * (1 - if(recency / longest > 1, 1, recency / longest)) AS clv,
     {TIER} AS clv_segment
 FROM profile_updates, (
     SELECT max(recency) AS longest, quantile_cont(clv, [0.25, 0.5, 0.75]) AS edges
@@ -45,8 +47,8 @@ SELECT update_id, id,
     coalesce(lag(scored.clv_segment) OVER (PARTITION BY id ORDER BY changed_at, update_id),
         stored.clv_segment) AS old_tier,
     scored.clv_segment AS new_tier,
-    if(list_position({list(TIERS)}, new_tier) > list_position({list(TIERS)}, old_tier), 'up', 'down')
-        AS direction
+    if(list_position({list(TIERS)}, new_tier) > list_position({list(TIERS)}, old_tier),
+        'up', 'down') AS direction
 FROM ({STREAM_CLV_SCORING}) AS scored
 JOIN (SELECT DISTINCT update_id, changed_at FROM profile_updates) USING (update_id)
 LEFT JOIN ({CLV_TIERING}) AS stored USING (id)

@@ -35,7 +35,9 @@ def resegment_after_updates(
 
     old, new = run_together(
         spark,
-        lambda: write_table(labels(load(spark, data_dir, "customer_profiles")), f"{folder}/base_labels"),
+        lambda: write_table(
+            labels(load(spark, data_dir, "customer_profiles")), f"{folder}/base_labels"
+        ),
         lambda: labels(materialize(merge_profile_updates(spark, data_dir, folder))),
     )
     changes = write_table(segments.label_changes(old, new), f"{folder}/label_changes")

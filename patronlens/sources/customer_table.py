@@ -7,7 +7,12 @@ from patronlens.schema import CUSTOMER
 from patronlens.sources.keyed_table import KeyedTable
 
 _ORDER = ("changed_at", "update_id")
-_LAYOUT = {**CUSTOMER, "changed_at": "timestamp_ntz", "update_id": "bigint", "is_deleted": "boolean"}
+_LAYOUT = {
+    **CUSTOMER,
+    "changed_at": "timestamp_ntz",
+    "update_id": "bigint",
+    "is_deleted": "boolean",
+}
 
 
 class CustomerTable:

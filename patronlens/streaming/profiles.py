@@ -65,7 +65,9 @@ def log_tier_changes(
         key=("update_id",),
         order=("batch_id",),
     )
-    log = KeyedTable(spark, f"{folder}/log", {**_TIER, "old_tier": "string"}, history.key, history.order)
+    log = KeyedTable(
+        spark, f"{folder}/log", {**_TIER, "old_tier": "string"}, history.key, history.order
+    )
     history.start_with(
         scale.apply(customers)
         .where("clv_segment IS NOT NULL")
@@ -95,7 +97,8 @@ def log_tier_changes(
         )
 
     def changes() -> DataFrame:
-        direction = F.when(tier_number("new_tier") > tier_number("old_tier"), "up").otherwise("down")
+        is_up = tier_number("new_tier") > tier_number("old_tier")
+        direction = F.when(is_up, "up").otherwise("down")
         moves = log.read().where("old_tier != new_tier")
         return moves.select("update_id", "id", "old_tier", "new_tier", direction.alias("direction"))
 
@@ -151,5 +154,6 @@ def _append_scores(
     """Score first, so that only narrow rows are shuffled; the file sink commits a batch once."""
     spark, path = updates.sparkSession, f"{folder}/scores"
     scored = score(updates.where("NOT is_deleted")).select("update_id", "id", *columns)
-    writer = first_sightings(scored, ["update_id"]).writeStream.format("parquet").option("path", path)
+    scores = first_sightings(scored, ["update_id"])
+    writer = scores.writeStream.format("parquet").option("path", path)
     return StreamJob(writer, folder, lambda: spark.read.schema(scored.schema).parquet(path))

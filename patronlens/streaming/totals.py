@@ -20,7 +20,9 @@ _RECEIPT_TOTALS = {"receipts": "count_if(is_receipt)", "amount_cents": "coalesce
 def customer_totals(lines: DataFrame, folder: str) -> StreamJob:
     """Each customer's last purchase date, distinct receipts and spend in cents."""
     facts = _new_facts(lines.where("customer_id IS NOT NULL"), "customer_id")
-    totals = facts.groupBy("customer_id").agg(*named(last_purchase_on="max(day)", **_RECEIPT_TOTALS))
+    totals = facts.groupBy("customer_id").agg(
+        *named(last_purchase_on="max(day)", **_RECEIPT_TOTALS)
+    )
     return _keep_stored(totals, ("customer_id",), folder)
 
 
@@ -34,8 +36,14 @@ def segment_revenue(
         past_lines: Stored lines that show which cards are too busy for a shuffled join.
     """
     by_card = segments.selectExpr("id AS customer_id", "segment")
-    labelled = lookup_join(lines, by_card, ["customer_id"], "left", segments.count(), past_lines).withColumns(
-        {"purchase_date": F.to_date("purchased_at"), "segment": F.expr("coalesce(segment, 'Unknown')")}
+    joined = lookup_join(
+        lines, by_card, ["customer_id"], at_most=segments.count(), typical_facts=past_lines
+    )
+    labelled = joined.withColumns(
+        {
+            "purchase_date": F.to_date("purchased_at"),
+            "segment": F.expr("coalesce(segment, 'Unknown')"),
+        }
     )
     key = ("purchase_date", "segment")
     totals = _new_facts(labelled, *key).groupBy(*key).agg(*named(**_RECEIPT_TOTALS))
@@ -53,7 +61,7 @@ def monthly_visits(visits: DataFrame, folder: str) -> StreamJob:
 
 
 def _new_facts(lines: DataFrame, *key: str) -> DataFrame:
-    """A row the first time that a line is seen under ``key``, and one the first time its receipt is.
+    """One row when a line is first seen under ``key``, and one when its receipt is.
 
     Streams have no distinct count, but one deduplication of both kinds turns it into a plain one.
     """

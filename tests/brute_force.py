@@ -107,7 +107,9 @@ def davies_bouldin(points, labels):
 
 
 def adjusted_rand(first, second):
-    in_first, in_second = (np.array([a == b for a, b in combinations(x, 2)]) for x in (first, second))
+    in_first, in_second = (
+        np.array([a == b for a, b in combinations(x, 2)]) for x in (first, second)
+    )
     expected = in_first.sum() * in_second.mean()
     most = (in_first.sum() + in_second.sum()) / 2
     return ((in_first & in_second).sum() - expected) / (most - expected)

@@ -68,5 +68,7 @@ def assert_same_rows(actual, expected):
     frames = (table.sort_by(order).to_pandas(integer_object_nulls=True) for table in tables)
     left, right = frames
     floats = [name for name, kind in exact_first if pa.types.is_floating(kind)]
-    pd.testing.assert_frame_equal(left.drop(columns=floats), right.drop(columns=floats), check_exact=True)
+    pd.testing.assert_frame_equal(
+        left.drop(columns=floats), right.drop(columns=floats), check_exact=True
+    )
     pd.testing.assert_frame_equal(left[floats], right[floats], rtol=1e-9, atol=1e-9)

@@ -91,24 +91,33 @@ def test_kmeans_sweep(spark, data_dir, points, centroids):
 
 @pytest.mark.parametrize(
     ("job", "measures"),
-    [(clusters.kmeans_cluster_profiles, PROFILE_MEASURES), (clusters.cluster_key_means, KEY_MEASURES)],
+    [
+        (clusters.kmeans_cluster_profiles, PROFILE_MEASURES),
+        (clusters.cluster_key_means, KEY_MEASURES),
+    ],
 )
 def test_cluster_means(spark, data_dir, fitted, job, measures):
     facts = by_id(CLUSTER_FEATURES, data_dir).combine_first(by_id(CLEAN_CUSTOMERS, data_dir))
     members = facts.loc[fitted.index, list(measures)].groupby(fitted.cluster_no)
     found = job(spark, data_dir).toPandas().sort_values("cluster_no")
     assert found.customers.tolist() == members.size().tolist()
-    assert found[[f"{name}_mean" for name in measures]].values == pytest.approx(members.mean().values)
+    assert found[[f"{name}_mean" for name in measures]].values == pytest.approx(
+        members.mean().values
+    )
 
 
 def test_kmeans_from_segments(spark, data_dir, points):
     found = result(clusters.kmeans_from_segments, spark, data_dir)
     segments = by_id(LABELLED, data_dir).segment[found.index]
-    labels = brute_force.lloyd(points, [g.mean(axis=0) for g in brute_force.groups(points, segments)])
+    labels = brute_force.lloyd(
+        points, [g.mean(axis=0) for g in brute_force.groups(points, segments)]
+    )
     means = np.array([group.mean(axis=0) for group in brute_force.groups(points, labels)])
     assert found.segment.equals(segments)
     assert found.cluster_name.tolist() == np.unique(segments)[labels].tolist()
-    assert found.centroid_distance.values == pytest.approx(np.linalg.norm(points - means[labels], axis=1))
+    assert found.centroid_distance.values == pytest.approx(
+        np.linalg.norm(points - means[labels], axis=1)
+    )
 
 
 def assert_placed(found, records, data_dir, centroids):
@@ -129,7 +138,9 @@ def assert_placed(found, records, data_dir, centroids):
             records.kidhome + records.teenhome,
             (purchases + records.numwebvisitsmonth) / divisor,
             (records[list(CHANNEL_COLUMNS)] > 0).sum(axis=1),
-            records[["mntmeatproducts", "mntwines", "mntfruits"]].div(spend.where(spend != 0), axis=0),
+            records[["mntmeatproducts", "mntwines", "mntfruits"]].div(
+                spend.where(spend != 0), axis=0
+            ),
         ]
     )
     scores = (features - matrix.mean().values) / matrix.std(ddof=0).values
@@ -143,7 +154,8 @@ def assert_placed(found, records, data_dir, centroids):
 @pytest.mark.parametrize("reuse_model", [False, True])
 def test_score_export_clusters(spark, data_dir, centroids, model_dir, reuse_model):
     path = f"{model_dir}/model" if reuse_model else None
-    found = clusters.score_export_clusters(spark, data_dir, model_path=path).orderBy("id").toPandas()
+    scored = clusters.score_export_clusters(spark, data_dir, model_path=path)
+    found = scored.orderBy("id").toPandas()
     sql = f"SELECT * REPLACE ({INCOME_VALUE} AS income) FROM ({EXPORTED_CUSTOMERS}) ORDER BY id"
     assert_placed(found, run_sql(sql, data_dir).to_pandas(), data_dir, centroids)
 
@@ -174,16 +186,20 @@ def test_ward_clusters(spark, data_dir, tree):
 
 def test_ward_cut_heights(spark, data_dir, points, tree):
     expected = [
-        (k, tree[1 - k][2], brute_force.inertia(points, brute_force.cut(tree, k))) for k in range(2, 11)
+        (k, tree[1 - k][2], brute_force.inertia(points, brute_force.cut(tree, k)))
+        for k in range(2, 11)
     ]
-    np.testing.assert_allclose(sorted(clusters.ward_cut_heights(spark, data_dir).collect()), expected)
+    np.testing.assert_allclose(
+        sorted(clusters.ward_cut_heights(spark, data_dir).collect()), expected
+    )
 
 
 def test_approx_ward_clusters(spark, data_dir, points, tree):
     found = result(clusters.approx_ward_clusters, spark, data_dir)
     splits = {k: found[f"cluster_{k}"].to_numpy() for k in range(2, 11)}
     for k, labels in splits.items():
-        assert labels.tolist() == brute_force.numbered_by_first_member(labels) and max(labels) == k - 1
+        assert labels.tolist() == brute_force.numbered_by_first_member(labels)
+        assert max(labels) == k - 1
         exact = brute_force.inertia(points, brute_force.cut(tree, k))
         assert brute_force.inertia(points, labels) <= 1.15 * exact
     for coarse, fine in pairwise(splits.values()):
@@ -196,7 +212,9 @@ def test_approx_ward_clusters(spark, data_dir, points, tree):
 def test_sample_and_its_dendrogram(spark, data_dir):
     sample = clusters.sample_customers(spark, data_dir).toPandas().set_index("id").sort_index()
     assert sample.index.nunique() == 50 and (sample.mean().abs() < 1).all()
-    assert sample.values == pytest.approx(by_id(STANDARDIZE_FEATURES, data_dir).loc[sample.index].values)
+    assert sample.values == pytest.approx(
+        by_id(STANDARDIZE_FEATURES, data_dir).loc[sample.index].values
+    )
     tree = brute_force.ward(sample.to_numpy())
     found = sorted(clusters.ward_sample_dendrogram(spark, data_dir).collect())
     expected = [
@@ -225,7 +243,12 @@ def test_approx_dbscan_clusters(spark, data_dir, points):
 def test_dbscan_distribution(spark, data_dir, points):
     labels, _ = brute_force.dbscan(points, 1.5, 5)
     expected = [
-        (n, "Noise" if n < 0 else f"Cluster {n}", labels.count(n), 100 * labels.count(n) / len(labels))
+        (
+            n,
+            "Noise" if n < 0 else f"Cluster {n}",
+            labels.count(n),
+            100 * labels.count(n) / len(labels),
+        )
         + (max(labels) + 1, labels.count(-1))
         for n in sorted(set(labels))
     ]
@@ -294,13 +317,17 @@ def test_compare_clusterings(spark, data_dir, points, fitted, tree):
         index = brute_force.calinski_harabasz(points, labels)
         silhouette = brute_force.silhouette_scores(points, labels).mean()
         ratio = brute_force.davies_bouldin(points, labels)
-        assert row[1:] == pytest.approx((max(labels) + 1, silhouette, index, index / 100, ratio), rel=1e-9)
+        assert row[1:] == pytest.approx(
+            (max(labels) + 1, silhouette, index, index / 100, ratio), rel=1e-9
+        )
 
 
 def test_labelling_agreement(spark, small_dir, few_labelled):
     points, labels = few_labelled
     rows = sorted(evaluation.labelling_agreement(spark, small_dir).collect())
-    assert [row[:3] for row in rows] == [(*pair, len(points)) for pair in combinations(sorted(labels), 2)]
+    assert [row[:3] for row in rows] == [
+        (*pair, len(points)) for pair in combinations(sorted(labels), 2)
+    ]
     for first, second, _, index in rows:
         assert index == pytest.approx(brute_force.adjusted_rand(labels[first], labels[second]))
 

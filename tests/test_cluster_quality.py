@@ -54,7 +54,9 @@ def test_silhouette_over_many_blocks_with_nulls_and_singletons(spark, monkeypatc
         "coarse": [None if i % 7 == 0 else int(x > 0) for i, x in enumerate(positions)],
         "fine": [int(x * 20) for x in positions],
     }
-    found = silhouette.silhouettes(on_a_line(spark, positions, **labellings), list(labellings), ["x"])
+    found = silhouette.silhouettes(
+        on_a_line(spark, positions, **labellings), list(labellings), ["x"]
+    )
     for name, labels in labellings.items():
         kept = [i for i, label in enumerate(labels) if label is not None]
         names = np.array([str(labels[i]) for i in kept])
@@ -85,9 +87,17 @@ def test_closest_label_is_the_first_on_ties(spark):
 
 def test_adjusted_rand(spark):
     a, b = np.random.default_rng(3).integers(4, size=(2, 60)).tolist()
-    labellings = {"a": a, "b": [None, *b[1:]], "c": [9 - x for x in a], "d": [0] * 60, "e": [1] * 60}
+    labellings = {
+        "a": a,
+        "b": [None, *b[1:]],
+        "c": [9 - x for x in a],
+        "d": [0] * 60,
+        "e": [1] * 60,
+    }
     table = on_a_line(spark, range(60), **labellings)
-    found = {x + y: rest for x, y, *rest in quality.adjusted_rand(table, list(labellings)).collect()}
+    found = {
+        x + y: rest for x, y, *rest in quality.adjusted_rand(table, list(labellings)).collect()
+    }
     assert len(found) == 10
     assert found["ab"] == pytest.approx([59, brute_force.adjusted_rand(a[1:], b[1:])])
     assert [found[pair][1] for pair in ("ac", "ad", "de")] == pytest.approx([1, 0, 1])

@@ -5,6 +5,7 @@ import pytest
 
 from patronlens.clustering import components, dbscan, tiles, ward
 from patronlens.clustering.neighbours import k_distance_curve
+from patronlens.clustering.points import Points
 from patronlens.operators import joins, ranking
 from patronlens.sources.tables import small_table
 from tests import brute_force
@@ -64,7 +65,8 @@ def merge_list(points):
 
 def assert_same_tree(found, expected, ids):
     named = {(ids[left], ids[right], size): height for left, right, height, size in expected}
-    assert {(left, right, size): height for left, right, height, size in found} == pytest.approx(named)
+    heights = {(left, right, size): height for left, right, height, size in found}
+    assert heights == pytest.approx(named)
     sizes = dict.fromkeys(ids, 1)
     for left, right, _, size in found:
         sizes[left] += sizes.pop(right)
@@ -73,7 +75,9 @@ def assert_same_tree(found, expected, ids):
 
 def test_ward_tree(spark, cloud, small_tiles):
     ids, points = cloud
-    assert_same_tree(merge_list(points_of(spark, points, ids)), brute_force.ward(points), ids.tolist())
+    assert_same_tree(
+        merge_list(points_of(spark, points, ids)), brute_force.ward(points), ids.tolist()
+    )
 
 
 def test_ward_breaks_exact_ties_by_lowest_ids(spark, monkeypatch):
@@ -103,7 +107,13 @@ def test_ward_by_hand(spark):
 
 @pytest.mark.parametrize(
     ("points", "labels"),
-    [([], []), ([3], [0]), ([1, 1, 1], [0, 1, 2]), ([1] * 7, [0, 0, 0, 1, 2, 3, 4])],
+    [
+        ([], []),
+        ([3], [0]),
+        ([1, 1, 1], [0, 1, 2]),
+        ([1] * 7, [0, 0, 0, 1, 2, 3, 4]),
+        ([1, 1, 1, 1, 2, 2, 2], [0, 0, 0, 1, 2, 3, 4]),
+    ],
 )
 def test_ward_with_too_few_different_points(spark, points, labels):
     assert column(ward.ward_clusters(points_of(spark, points)), "cluster_no") == labels
@@ -183,6 +193,12 @@ def test_k_distance_is_null_without_enough_points(spark):
     assert column(k_distance_curve(points_of(spark, [1, 2, 2, 3])), "k_distance") == [None] * 4
 
 
+@pytest.mark.parametrize("coordinate", ["NULL", "'NaN'", "'-inf'"])
+def test_points_must_be_finite(spark, coordinate):
+    with pytest.raises(ValueError, match="3 points"):
+        Points.of(spark.range(3).selectExpr("id", f"double({coordinate}) AS x"), ["x"])
+
+
 def test_tiles_are_balanced_where_a_third_of_the_points_crowd(spark, monkeypatch):
     monkeypatch.setattr(tiles, "TILE_ROWS", 200)
     points = np.random.default_rng(6).normal(size=(6000, 5))
@@ -196,5 +212,6 @@ def test_contraction_handles_chains_and_hubs(spark, monkeypatch):
     chain = np.random.default_rng(7).permutation(200).tolist()
     edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 600)), (-4, -5), (7, 7)]
     found = components.connected_components(small_table(spark, edges, "a bigint, b bigint"))
-    expected = dict.fromkeys(chain, 0) | dict.fromkeys([999, *range(500, 600)], 500) | {-4: -5, -5: -5}
+    expected = dict.fromkeys(chain, 0) | dict.fromkeys([999, *range(500, 600)], 500)
+    expected |= {-4: -5, -5: -5}
     assert sorted(found.rows.select("node", "component").collect()) == sorted(expected.items())

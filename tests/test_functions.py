@@ -40,7 +40,15 @@ def test_dates(spark):
         "1-1-0001": date(1, 1, 1),
         "10-10-1582": date(1582, 10, 10),
     }
-    bad = ["29-02-1500", "31-02-2023", "01-01-0000", "2012-09-04", "4/9/2012", "4-9-12", "4-9-2012 "]
+    bad = [
+        "29-02-1500",
+        "31-02-2023",
+        "01-01-0000",
+        "2012-09-04",
+        "4/9/2012",
+        "4-9-12",
+        "4-9-2012 ",
+    ]
     expected = good | dict.fromkeys([*bad, "4-9-2012\n", "", None])
     assert parsed(spark, to_day, expected) == expected
 
@@ -83,14 +91,21 @@ def test_a_value_on_an_edge_is_in_the_lower_tier(spark):
 @pytest.mark.parametrize(
     ("row", "caption"),
     [
-        ((52000.5, 1600, 1200, 1003), "$52,000<br>Spending: $1,600<br>Recency: 1200 days<br>Label: Cluster 1003"),
-        ((1001.5, -1234567, 0, -1), "$1,002<br>Spending: $-1,234,567<br>Recency: 0 days<br>Label: Noise"),
+        (
+            (52000.5, 1600, 1200, 1003),
+            "$52,000<br>Spending: $1,600<br>Recency: 1200 days<br>Label: Cluster 1003",
+        ),
+        (
+            (1001.5, -1234567, 0, -1),
+            "$1,002<br>Spending: $-1,234,567<br>Recency: 0 days<br>Label: Noise",
+        ),
         ((-0.4, 0, 1, 0), "$0<br>Spending: $0<br>Recency: 1 days<br>Label: Cluster 0"),
     ],
 )
 def test_captions(spark, row, caption):
     table = small_table(spark, [row], "income double, total_spending bigint, recency bigint, n int")
-    assert table.select(labels.scatter_caption("n", with_noise=True)).first()[0] == f"Income: {caption}"
+    (found,) = table.select(labels.scatter_caption("n", with_noise=True)).first()
+    assert found == f"Income: {caption}"
 
 
 def test_churn_risk_is_capped_only_on_request(spark):

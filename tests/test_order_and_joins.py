@@ -18,17 +18,22 @@ FEW_EXAMPLES = settings(max_examples=12, deadline=None, derandomize=True, databa
 
 
 def cuts_at_every_position(spark, rows, kind):
-    table = small_table(spark, (("x", *row) for row in rows), f"series string, value {kind}, tie bigint")
+    table = small_table(
+        spark, (("x", *row) for row in rows), f"series string, value {kind}, tie bigint"
+    )
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(quantiles, "CELLS_PER_SPLIT", 4)
         return quantiles.order_statistics(table, lambda _, series: range(series.count))["x"].cuts
 
 
 @FEW_EXAMPLES
-@given(st.lists(st.tuples(st.integers(-2, 2) | WHOLE, WHOLE), min_size=10, max_size=60, unique=True))
+@given(
+    st.lists(st.tuples(st.integers(-2, 2) | WHOLE, WHOLE), min_size=10, max_size=60, unique=True)
+)
 def test_cuts_separate_integers_exactly(spark, rows):
     cuts = cuts_at_every_position(spark, rows, "bigint")
-    assert [sum(row <= cuts[p] for row in rows) - 1 for p in range(len(rows))] == [*range(len(rows))]
+    for position in range(len(rows)):
+        assert sum(row <= cuts[position] for row in rows) == position + 1
 
 
 @FEW_EXAMPLES
@@ -62,7 +67,9 @@ def skewed_rows():
     """(id, group, value); one group holds half of the rows and the null group a quarter."""
     random = np.random.default_rng(1)
     groups = ["hot", "hot", None, *(f"g{number}" for number in range(30))]
-    picks = np.where(random.random(400) < 0.75, random.integers(3, size=400), random.integers(33, size=400))
+    picks = np.where(
+        random.random(400) < 0.75, random.integers(3, size=400), random.integers(33, size=400)
+    )
     return [(number, groups[pick], int(random.integers(5))) for number, pick in enumerate(picks)]
 
 
@@ -88,7 +95,9 @@ def test_positions(skewed, skewed_rows, at_most):
 
 
 def test_running_totals_and_previous_values_cross_ranges(skewed, skewed_rows):
-    totals = ranking.with_running_totals(skewed, ["value", "id"], {"total": F.col("value")}, ["name"])
+    totals = ranking.with_running_totals(
+        skewed, ["value", "id"], {"total": F.col("value")}, ["name"]
+    )
     found = ranking.with_previous(totals, ["value", "id"], "id", "before", ["name"])
     assert set(found.collect()) == {
         (*row, sum(other[2] for other in group[: i + 1]), group[i - 1][0] if i else None)
@@ -100,7 +109,9 @@ def test_running_totals_and_previous_values_cross_ranges(skewed, skewed_rows):
 def test_first_and_last_rows_of_each_group(skewed, skewed_rows):
     groups = sorted_groups(skewed_rows)
     top = ranking.top_per_group(skewed, ["name"], ["value"], 3, "place")
-    assert set(top.collect()) == {(*row, n) for group in groups for n, row in enumerate(group[:3], 1)}
+    assert set(top.collect()) == {
+        (*row, n) for group in groups for n, row in enumerate(group[:3], 1)
+    }
     last = ranking.last_per_key(skewed.union(skewed), ["name"], ["value", "id"])
     assert Counter(last.collect()) == Counter(group[-1] for group in groups)
 

@@ -17,7 +17,8 @@ def area_under_roc(outcomes, chances):
 
 def test_future_spend(spark, data_dir, tmp_path):
     found = predictions.future_spend_model(spark, data_dir, str(tmp_path))
-    truth = """SELECT id, id % 5 = 0 AS is_holdout, coalesce(sum(amount_cents), 0) / 100 AS actual_spend
+    truth = """SELECT id, id % 5 = 0 AS is_holdout,
+        coalesce(sum(amount_cents), 0) / 100 AS actual_spend
         FROM customer_profiles LEFT JOIN (SELECT DISTINCT * FROM purchase_lines) ON id = customer_id
         GROUP BY id"""
     assert_same_rows(found.drop("predicted_spend"), run_sql(truth, data_dir))
@@ -26,9 +27,13 @@ def test_future_spend(spark, data_dir, tmp_path):
     error = (held.actual_spend - held.predicted_spend).abs().mean()
     guess = (held.actual_spend - frame.actual_spend[~frame.is_holdout].median()).abs().mean()
     assert np.isfinite(frame.predicted_spend).all() and error < 0.7 * guess
-    assert read_table(spark, f"{tmp_path}/quality").first() == pytest.approx((len(held), error, guess))
+    assert read_table(spark, f"{tmp_path}/quality").first() == pytest.approx(
+        (len(held), error, guess)
+    )
     model = prediction.load_model(spark, f"{tmp_path}/model")
-    again = prediction.predict_spend(model, load(spark, data_dir, "customer_profiles"), "predicted_spend")
+    again = prediction.predict_spend(
+        model, load(spark, data_dir, "customer_profiles"), "predicted_spend"
+    )
     assert_same_rows(again.select("id", "predicted_spend"), found.select("id", "predicted_spend"))
 
 
@@ -40,7 +45,10 @@ ACCEPTED = """SELECT campaign_id, id, id % 5 = 0 AS is_holdout, count(accepted_a
 
 @pytest.mark.parametrize(
     ("job", "truth", "least_area"),
-    [(predictions.churn_model, CHURNED, 0.85), (predictions.campaign_response_model, ACCEPTED, 0.73)],
+    [
+        (predictions.churn_model, CHURNED, 0.85),
+        (predictions.campaign_response_model, ACCEPTED, 0.73),
+    ],
     ids=["churn", "campaign response"],
 )
 def test_chances(spark, data_dir, tmp_path, job, truth, least_area):
@@ -60,13 +68,21 @@ def test_the_holdout_never_shapes_a_prediction_and_extremes_stay_finite(spark):
 
     def predictions_given(holdout_spend):
         examples = profiles.selectExpr("*", f"double(IF(is_holdout, {holdout_spend}, id)) AS spend")
-        return column(prediction.predict_spend(prediction.fit_spend(examples, "spend"), examples, "p"), "p")
+        return column(
+            prediction.predict_spend(prediction.fit_spend(examples, "spend"), examples, "p"), "p"
+        )
 
     first = predictions_given(0)
     assert np.isfinite(first).all() and predictions_given(10**6) == pytest.approx(first)
 
 
 def test_ties_count_half_in_the_area(spark, many_partitions):
-    rows = [(True, True, 0.9), (True, True, 0.5), (True, False, 0.5), (True, False, 0.1), (False, True, 0)]
+    rows = [
+        (True, True, 0.9),
+        (True, True, 0.5),
+        (True, False, 0.5),
+        (True, False, 0.1),
+        (False, True, 0),
+    ]
     scored = small_table(spark, rows, "is_holdout boolean, left boolean, risk double")
     assert prediction.chance_quality(scored, "left", "risk").first() == (4, 0.875, 0.5, 0.5)

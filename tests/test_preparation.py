@@ -70,7 +70,9 @@ def test_capping_raises_values_between_the_quantiles_and_replaces_nulls(spark):
     assert column(capped, "x") == [*range(98), 99, 99, 99, 99]
 
 
-@pytest.mark.parametrize(("known", "gaps"), [(1, 0), (2, 1), (7, 3), (4, 70), (3, 150), (2, 400), (0, 2)])
+@pytest.mark.parametrize(
+    ("known", "gaps"), [(1, 0), (2, 1), (7, 3), (4, 70), (3, 150), (2, 400), (0, 2)]
+)
 def test_cleaning_in_one_search_equals_its_steps_one_by_one(spark, known, gaps):
     incomes = [str(number**3) for number in range(known)] + ["n/a"] * gaps
     table = customers(
@@ -114,7 +116,12 @@ def test_z_scores_use_the_population_deviation(spark):
 
 
 def test_customers_without_spend_or_with_gaps_have_no_point(spark):
-    table = customers(spark, mntwines=[10, 20, -5, 30, 40], acceptedcmp2=[0, 1, 0, None, 0], market=[*"abcd", None])
+    table = customers(
+        spark,
+        mntwines=[10, 20, -5, 30, 40],
+        acceptedcmp2=[0, 1, 0, None, 0],
+        market=[*"abcd", None],
+    )
     space = features.FeatureSpace.fit(table)
     assert column(space.members(table), "id") == [1, 2]
     placed = space.place(table).orderBy("id").select(*Z_COLUMNS).collect()

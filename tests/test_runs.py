@@ -70,7 +70,11 @@ def test_clustering_run(spark, small_dir, files):
 
     sizes = members.groupby("kmeans_cluster").size().tolist()
     own = "algorithm = 'K-Means'"
-    for report in (stored("kmeans_profiles"), stored("kmeans_sweep").where("k = 4"), stored("cluster_sizes").where(own)):
+    for report in (
+        stored("kmeans_profiles"),
+        stored("kmeans_sweep").where("k = 4"),
+        stored("cluster_sizes").where(own),
+    ):
         assert column(report, "customers", "cluster_no") == sizes
     silhouette = brute_force.silhouette_scores(points, members.kmeans_cluster).mean()
     assert stored("comparison").where(own).first().silhouette == pytest.approx(silhouette)

@@ -17,7 +17,8 @@ from tests.support import column, customers, run_sql
 @pytest.mark.parametrize("count", [7, 23, 101, 1234])
 def test_scores_are_the_quintile_bins_of_pandas(spark, count):
     random = np.random.default_rng(count)
-    recency, web, wines = random.permutation(count) // 2 * 3 + 1, *random.integers(6, size=(2, count))
+    recency = random.permutation(count) // 2 * 3 + 1
+    web, wines = random.integers(6, size=(2, count))
     recency[recency.argmin()] = 0
     table = customers(spark, recency=recency, numwebpurchases=web, mntwines=wines).repartition(3)
     found = rfm.score_rfm(table).orderBy("id").toPandas()
@@ -49,7 +50,9 @@ def test_own_segment_rules(spark):
 
 
 @pytest.mark.parametrize("histogram_groups", [200, 0])
-def test_each_group_is_scored_as_if_it_were_alone(spark, monkeypatch, many_partitions, histogram_groups):
+def test_each_group_is_scored_as_if_it_were_alone(
+    spark, monkeypatch, many_partitions, histogram_groups
+):
     monkeypatch.setattr(rfm, "MAX_HISTOGRAM_GROUPS", histogram_groups)
     markets = ["large"] * 90 + [None] * 25 + ["single", "pair", "pair", "dateless", "dateless"]
     recency, wines = np.random.default_rng(1).integers(9, size=(2, 120)).tolist()
@@ -61,7 +64,11 @@ def test_each_group_is_scored_as_if_it_were_alone(spark, monkeypatch, many_parti
 
 def test_lifetime_value_by_hand(spark):
     table = customers(
-        spark, mntwines=[995] * 3, acceptedcmp1=[2] * 3, acceptedcmp2=[None] * 3, recency=[25, 100, None]
+        spark,
+        mntwines=[995] * 3,
+        acceptedcmp1=[2] * 3,
+        acceptedcmp2=[None] * 3,
+        recency=[25, 100, None],
     )
     assert column(clv.with_clv(table), "clv") == [1050, 0, None]
 
@@ -75,7 +82,10 @@ def test_coinciding_value_edges_fail_tiering_but_merge_in_the_bounds(spark):
     table = worth(spark, [0, 0, 0, 0, 1, 2, 3])
     with pytest.raises(ValueError, match="Cannot split lifetime value into 4 bins"):
         clv.tier_customers(table)
-    assert clv.ValueScale.fit(table, strict=False).bounds(spark).collect() == [(1, 0, 1.25), (2, 1.25, 3)]
+    assert clv.ValueScale.fit(table, strict=False).bounds(spark).collect() == [
+        (1, 0, 1.25),
+        (2, 1.25, 3),
+    ]
     assert clv.ValueScale.fit(worth(spark, [0]), strict=False).bounds(spark).collect() == []
 
 
@@ -116,8 +126,12 @@ def test_labels_by_size_then_name(spark):
 
 def test_label_changes_turn_the_old_labels_into_the_new(spark):
     schema = "id bigint, segment string, clv_segment string"
-    old = small_table(spark, [(1, None, None), (2, "a", "x"), (3, None, None), (4, "a", "x")], schema)
-    new = small_table(spark, [(1, None, None), (2, "a", None), (4, "a", "x"), (5, None, None)], schema)
+    old = small_table(
+        spark, [(1, None, None), (2, "a", "x"), (3, None, None), (4, "a", "x")], schema
+    )
+    new = small_table(
+        spark, [(1, None, None), (2, "a", None), (4, "a", "x"), (5, None, None)], schema
+    )
     changes = segments.label_changes(old, new)
     assert column(changes, "change_kind") == ["changed", "removed", "added"]
     twice = segments.apply_label_changes(segments.apply_label_changes(old, changes), changes)
@@ -151,14 +165,18 @@ def test_approx_clv_tiers(spark, data_dir, exact):
     for edge, fraction in zip(edges, (0.25, 0.5, 0.75)):
         assert_near_in_rank(edge, exact.clv, fraction)
     assert found.clv.equals(exact.clv)
-    assert found.clv_segment.tolist() == [None if np.isnan(v) else TIERS[sum(edges < v)] for v in exact.clv]
+    assert found.clv_segment.tolist() == [
+        None if np.isnan(v) else TIERS[sum(edges < v)] for v in exact.clv
+    ]
 
 
 def test_approx_rfm_scoring(spark, data_dir, exact):
     found = scoring.approx_rfm_scoring(spark, data_dir).orderBy("id").toPandas()
     assert found[["id", *rfm.METRICS]].equals(exact[["id", *rfm.METRICS]])
     for fifth in range(1, 5):
-        assert_near_in_rank(found.recency[found.r_score > 5 - fifth].max(), exact.recency, fifth / 5)
+        assert_near_in_rank(
+            found.recency[found.r_score > 5 - fifth].max(), exact.recency, fifth / 5
+        )
     for metric, score in (("frequency", "f_score"), ("monetary", "m_score")):
         assert found.sort_values([metric, "id"])[score].is_monotonic_increasing
         for grade in range(1, 5):

@@ -60,14 +60,19 @@ def test_a_late_update_neither_overwrites_nor_revives(spark, tmp_path):
 
 
 def test_stored_labels_equal_a_full_rescoring_also_after_a_rerun(spark, small_dir, tmp_path):
-    first, second = (updates.resegment_after_updates(spark, small_dir, str(tmp_path)) for _ in range(2))
+    first, second = (
+        updates.resegment_after_updates(spark, small_dir, str(tmp_path)) for _ in range(2)
+    )
     assert_same_rows(second, first)
     merged = f"({MERGE_PROFILE_UPDATES})"
-    sql = f"SELECT id, segment, clv_segment FROM ({with_rfm(merged)}) JOIN ({tiered(merged)}) USING (id)"
+    sql = f"""SELECT id, segment, clv_segment
+        FROM ({with_rfm(merged)}) JOIN ({tiered(merged)}) USING (id)"""
     assert_same_rows(store.read_table(spark, f"{tmp_path}/labels"), run_sql(sql, small_dir))
 
 
-def test_a_member_list_replaces_only_the_earlier_one_of_its_segment(spark, data_dir, small_dir, tmp_path):
+def test_a_member_list_replaces_only_the_earlier_one_of_its_segment(
+    spark, data_dir, small_dir, tmp_path
+):
     segments.segment_members(spark, data_dir, str(tmp_path))
     current = segments.segment_members(spark, small_dir, str(tmp_path))
     assert segments.segment_members(spark, small_dir, str(tmp_path), "at risk").collect() == []
@@ -75,7 +80,9 @@ def test_a_member_list_replaces_only_the_earlier_one_of_its_segment(spark, data_
 
 
 def test_scratch_space_is_the_folder_that_the_session_names(spark):
-    assert workspace.output_folder(spark, None, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert workspace.output_folder(spark, None, "job").startswith(
+        spark.conf.get("spark.checkpoint.dir")
+    )
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
