@@ -19,7 +19,7 @@ from patronlens.clustering.distances import within
 from patronlens.clustering.neighbours import Neighbourhoods, search_neighbours
 from patronlens.clustering.points import Points
 from patronlens.clustering.tiles import Tiled, box_of, gap_to_boxes, visits
-from patronlens.functions.expressions import constant, named
+from patronlens.functions.expressions import constant, double, named
 from patronlens.functions.labels import NOISE
 from patronlens.operators.joins import lookup_join
 from patronlens.operators.ranking import with_position
@@ -53,25 +53,18 @@ def dbscan(
     """
     reach = eps * (1 + slack)
     found = search_neighbours(points.sites, min_samples, enough=reach, limit=eps)
-    cores = materialize(_connect_cores(found, eps, reach).select("id", "component"))
-    clusters = materialize(cores.groupBy("component").agg(F.min("id").alias("first_id")))
-    count = clusters.count()
-    numbers = with_position(clusters, ["first_id"], "place", at_most=count).selectExpr(
-        "component", "int(place - 1) AS cluster_no"
-    )
-    numbered = lookup_join(cores, numbers, ["component"], at_most=count).drop("component")
+    cores = _numbered(materialize(_connect_cores(found, eps, reach)))
+    others = found.sites.where(f"(k_distance <= {double(reach)}) IS NOT TRUE")
     borders = (
         found.nearest.where(F.col("distance") <= reach)
-        .join(cores, "id", "left_anti")
-        .join(numbered.withColumnRenamed("id", "neighbour"), "neighbour")
+        .join(cores.selectExpr("id AS neighbour", "cluster_no"), "neighbour")
         .groupBy("id")
-        .agg(*named(cluster_no="min(cluster_no)", is_core="false"))
-    )
-    members = numbered.withColumn("is_core", F.lit(True)).unionByName(borders)
-    sites = points.sites.rows.join(members, "id", "left").fillna(
-        {"cluster_no": NOISE, "is_core": False}
+        .agg(*named(cluster_no="min(cluster_no)"))
     )
-    return points.from_sites(materialize(sites), ["cluster_no", "is_core"])
+    site = ("id", "point", "weight", f"coalesce(cluster_no, {NOISE}) AS cluster_no")
+    rest = materialize(others.join(borders, "id", "left").selectExpr(*site, "false AS is_core"))
+    sites = cores.selectExpr(*site, "true AS is_core").union(rest)
+    return points.from_sites(sites, ["cluster_no", "is_core"])
 
 
 def sweep_radius(
@@ -96,16 +89,17 @@ def sweep_radius(
         .groupBy("id")
         .agg(*named(member_from="min(greatest(distance, k_distance))"))
     )
-    kinds = ("core", "border", "noise")
     kind = """CASE WHEN k_distance <= eps THEN 'core' WHEN member_from <= eps THEN 'border'
         ELSE 'noise' END"""
+    points_of_kind = {
+        f"{name}_count": f"sum(IF({kind} = '{name}', weight, 0))"
+        for name in ("core", "border", "noise")
+    }
     counts = (
         found.sites.join(member_from, "id", "left")
         .withColumn("eps", F.explode(constant(sorted(set(radii)), "array<double>")))
         .groupBy("eps")
-        .agg(
-            *named(**{f"{name}_count": f"sum(IF({kind} = '{name}', weight, 0))" for name in kinds})
-        )
+        .agg(*named(**points_of_kind))
     )
     by_radius = small_table(spark, clusters, "eps double, cluster_count int")
     return by_radius.join(counts, "eps", "left").fillna(0)
@@ -113,7 +107,7 @@ def sweep_radius(
 
 def _connect_cores(found: Neighbourhoods, eps: float, reach: float) -> DataFrame:
     """The core sites, each with the name of its connected ``component``."""
-    cores = found.sites.where(F.col("k_distance") <= reach).select("tile", "id", "point")
+    cores = found.sites.where(F.col("k_distance") <= reach).drop("k_distance")
     tiled = Tiled.grouped(cores, found.tiles).with_column(
         "component", "bigint", partial(_components_at_home, reach=reach)
     )
@@ -125,6 +119,15 @@ def _connect_cores(found: Neighbourhoods, eps: float, reach: float) -> DataFrame
     return connected_components(_links(tiled, eps, reach, None)).rename(tiled.rows, "component")
 
 
+def _numbered(cores: DataFrame) -> DataFrame:
+    """Add the ``cluster_no`` of each component, from 0 in order of its lowest id."""
+    clusters = materialize(cores.groupBy("component").agg(*named(first_id="min(id)")))
+    count = clusters.count()
+    places = with_position(clusters, ["first_id"], "place", at_most=count)
+    numbers = places.selectExpr("component", "int(place - 1) AS cluster_no")
+    return lookup_join(cores, numbers, ["component"], at_most=count)
+
+
 def _components_at_home(tile: Block, reach: float) -> np.ndarray:
     """Flood-fill a tile's core points. Only the unreached ones are measured, so this ends fast."""
     points, names = tile["point"], tile["id"] * _SHUFFLE
@@ -161,9 +164,8 @@ def _links(tiled: Tiled, eps: float, reach: float, scouts: int | None) -> DataFr
         return in_reach & (gaps.argsort(axis=0).argsort(axis=0) < scouts) if scouts else in_reach
 
     def travel(tile: Block) -> Iterator[Block]:
-        near = take(
-            boxes, (gap_to_boxes(tile, boxes) <= eps**2) & (boxes["tile"] != tile["tile"][0])
-        )
+        elsewhere = boxes["tile"] != tile["tile"][0]
+        near = take(boxes, elsewhere & (gap_to_boxes(tile, boxes) <= eps**2))
         for name, (own,) in runs([take(tile, tile["component"].argsort())], "component"):
             lower = take(near, near["component"] < name)
             gaps = gap_to_boxes(own, lower)

@@ -5,20 +5,30 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.clustering.blocks import Block, collect_block, concat, take
-from patronlens.functions.expressions import double, quote
+from patronlens.functions.expressions import double, named, quote
 from patronlens.operators.joins import lookup_join
-from patronlens.operators.sampling import draw, lucky
+from patronlens.operators.sampling import lucky, one_in
 from patronlens.schema import Z_COLUMNS
 from patronlens.sources.workspace import materialize
 
 
-def point_column(columns: Sequence[str]) -> Column:
-    """The coordinates as one array named ``point``."""
-    return F.expr(f"array({', '.join(f'double({quote(name)})' for name in columns)}) AS point")
+def labelled_points(
+    table: DataFrame, labellings: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """The ``id``, the coordinates as one array ``point``, and the label columns as text."""
+    point = f"array({', '.join(f'double({quote(name)})' for name in columns)})"
+    labels = {name: f"string({quote(name)})" for name in labellings}
+    return table.select(*named(id="bigint(id)", point=point, **labels))
+
+
+def by_label(points: DataFrame, labellings: Sequence[str]) -> DataFrame:
+    """Such points once for each ``labelling`` in which they have a ``label``."""
+    stacked = points.select("point", *labellings).unpivot("point", None, "labelling", "label")
+    return stacked.where("label IS NOT NULL")
 
 
 @dataclass(frozen=True)
@@ -31,7 +41,7 @@ class Points:
     @classmethod
     def of(cls, table: DataFrame, columns: Sequence[str] = Z_COLUMNS) -> "Points":
         """Take the points from coordinate columns, which must hold finite numbers."""
-        return cls.stored(table.select(F.expr("bigint(id) AS id"), point_column(columns)))
+        return cls.stored(labelled_points(table, (), columns))
 
     @classmethod
     def stored(cls, rows: DataFrame) -> "Points":
@@ -78,7 +88,7 @@ class Points:
         remoteness = f"({' + '.join(squares) or 0}) / {double(variance)}"
         chance = f"least(1, {double(size / max(self.count, 1))} * (1 + {remoteness}) / 2)"
         weighted = self.rows.select("id", "point", F.expr(f"1 / {chance} AS weight"))
-        return _collect_by_id(weighted.where(F.pmod(draw(seed), 2**52) * F.col("weight") < 2**52))
+        return _collect_by_id(weighted.where(one_in("weight", seed)))
 
     def top_up(self, sample: Block, different: int) -> Block:
         """Add to a sample that copies dominate, so that it has that many different points."""

@@ -32,3 +32,8 @@ def sample_per_group(
 def lucky(size: int, among: int, seed: int = SEED, key: str = "id") -> Column:
     """True for about ``size`` of ``among`` rows. As a plain filter it needs no sort."""
     return F.pmod(draw(seed, key), F.lit(max(among, 1))) < size
+
+
+def one_in(weight: str, seed: int = SEED, key: str = "id") -> Column:
+    """True with a chance of one in the row's ``weight``, the rows that it then stands for."""
+    return F.pmod(draw(seed, key), 2**52) * F.col(weight) < 2**52

@@ -79,6 +79,19 @@ def test_estimate_enlarges_a_sample_that_is_too_noisy(spark, monkeypatch):
     assert estimate[1:] == pytest.approx((3000, 2, exact), abs=0.02)
 
 
+def test_estimate_samples_the_peers_of_large_groups_only(spark, monkeypatch):
+    monkeypatch.setattr(silhouette, "PEERS_PER_LABEL", 1000)
+    positions = np.random.default_rng(4).normal(size=6000)
+    labellings = {
+        "halves": (positions > 0).astype(int).tolist(),
+        "tails": np.digitize(positions, [-2.5, 1, positions.max()]).tolist(),
+    }
+    table = on_a_line(spark, positions, **labellings)
+    for name, *found in silhouette.estimate_silhouettes(table, list(labellings), ["x"]).collect():
+        exact = brute_force.silhouette_scores(positions[:, None], labellings[name]).mean()
+        assert found == pytest.approx([6000, len(set(labellings[name])), exact], abs=0.02)
+
+
 def test_closest_label_is_the_first_on_ties(spark):
     table = on_a_line(spark, [-1, 1, 9, 11, -11, -9], found=[5, 5, 7, 7, 6, 6])
     closest = quality.davies_bouldin(table, ["found"], ["x"])
