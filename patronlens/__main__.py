@@ -65,13 +65,17 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         spark, options.input_dir
     ) if options.layout_from_header else CUSTOMER
     files = (spark, options.input_dir, options.output_dir, layout)
-    if options.command == "clustering":
-        return runs.run_clustering(*files, options.clusters, options.eps, options.min_samples)
     if options.command == "watch":
         stream = land_files(*files)
         stream.start(options.every).awaitTermination()
         return stream.result()
-    return runs.run_ingest(*files) if options.command == "ingest" else runs.run_rfm_clv(*files)
+    if options.command == "clustering":
+        result = runs.run_clustering(*files, options.clusters, options.eps, options.min_samples)
+    else:
+        result = (runs.run_ingest if options.command == "ingest" else runs.run_rfm_clv)(*files)
+    for table in ("customers", "quarantine"):
+        print(f"{table}: {read_table(spark, f'{options.output_dir}/{table}').count():,} rows")
+    return result
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -6,6 +6,7 @@ every tile learns the cheapest outside partner of its members, and then merges a
 outside cluster can come between. The survivors are tiled anew until one tile holds them all.
 """
 
+import logging
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
 
@@ -45,6 +46,7 @@ _OUTCOME = {
     "height": "double",
     "anchor": "array<double>",
 }
+_LOG = logging.getLogger(__name__)
 _FIRST_ID, _LAST_ID = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 
@@ -160,6 +162,7 @@ def _merge_sites(sites: Points) -> DataFrame:
         absorbed.append(outcome.where("left_id != id"))
         survivors = outcome.where("left_id = id").drop("left_id")
         clusters = Points(survivors, survivors.count())
+        _LOG.info("Ward step %d leaves %d clusters", len(absorbed), clusters.count)
     merges = reduce(DataFrame.union, absorbed)
     return merges.select("id", "left_id", "height", "weight").toDF(*MERGE_COLUMNS)
 

@@ -1,5 +1,6 @@
 """A stored table that takes upserts without being rewritten for each of them."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from patronlens.schema import Layout, ddl
 from patronlens.sources import store
 
 COMPACT_AFTER = 16
+# The snapshot is rewritten only once the changes have grown to this share of it.
+REWRITE_AT = 0.25
 
 
 @dataclass(frozen=True)
@@ -17,6 +20,9 @@ class KeyedTable:
 
     Since the order is part of the rows, changes may be added late or more than once with the same
     result. A deletion is a row too, which keeps an older change from reviving its key.
+
+    The folders ``snapshots``, ``digests`` (changes folded together) and ``changes`` share one
+    numbering, and a snapshot or digest covers the changes that are numbered below it.
     """
 
     spark: SparkSession
@@ -27,23 +33,27 @@ class KeyedTable:
 
     def start_with(self, rows: DataFrame) -> None:
         """Store the first snapshot, one row per key, unless an earlier run did."""
-        if not store.finished_versions(self.spark, self._snapshots):
-            self._write(rows, self._snapshots)
+        if not self._versions("snapshots"):
+            self._write(rows, "snapshots")
 
     def upsert(self, rows: DataFrame) -> DataFrame:
-        """Add changes and return them as stored. Enough of them are folded into a new snapshot."""
-        folder = self._write(rows, self._changes)
-        if len(self._current_folders()[1]) >= COMPACT_AFTER:
-            self._write(self.read(), self._snapshots)
-        return self._scan([folder], None)
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or of those matching the key columns in ``only``.
+        """Add changes and return them as stored. Now and then they are folded together."""
+        folder = self._write(rows, "changes")
+        snapshot, changes = self._current_folders()
+        if len(changes) >= COMPACT_AFTER:
+            if self._scan(changes).count() >= REWRITE_AT * self._scan(snapshot).count():
+                self._write(self.read(), "snapshots")
+            else:
+                self._write(last_per_key(self._scan(changes), self.key, self.order), "digests")
+        return self._scan([folder])
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current row of every key, or of the keys that the filter ``narrow`` leaves.
 
         Only keys that have changed since the snapshot are ranked.
         """
         snapshot_folders, change_folders = self._current_folders()
-        snapshot, changes = self._scan(snapshot_folders, only), self._scan(change_folders, only)
+        snapshot, changes = narrow(self._scan(snapshot_folders)), narrow(self._scan(change_folders))
         if not change_folders:
             return snapshot
         if not snapshot_folders:
@@ -53,29 +63,22 @@ class KeyedTable:
         untouched = snapshot.join(changed, list(self.key), "left_anti")
         return untouched.unionByName(last_per_key(contested, self.key, self.order))
 
-    @property
-    def _snapshots(self) -> str:
-        return f"{self.path}/snapshots"
+    def _write(self, rows: DataFrame, kind: str) -> str:
+        paths = (f"{self.path}/{name}" for name in ("snapshots", "digests", "changes"))
+        version = store.unused_version(self.spark, *paths)
+        store.write_table(rows.select(*self.layout), f"{self.path}/{kind}", version)
+        return store.version_folder(f"{self.path}/{kind}", version)
 
-    @property
-    def _changes(self) -> str:
-        return f"{self.path}/changes"
-
-    def _write(self, rows: DataFrame, path: str) -> str:
-        # One numbering serves both folders, so a snapshot covers the changes numbered below it.
-        version = store.unused_version(self.spark, self._snapshots, self._changes)
-        store.write_table(rows.select(*self.layout), path, version)
-        return store.version_folder(path, version)
+    def _versions(self, kind: str, after: int = 0) -> dict[int, str]:
+        path = f"{self.path}/{kind}"
+        numbers = store.finished_versions(self.spark, path)
+        return {number: store.version_folder(path, number) for number in numbers if number > after}
 
     def _current_folders(self) -> tuple[list[str], list[str]]:
-        snapshot = store.finished_versions(self.spark, self._snapshots)[-1:]
-        covered = max(snapshot, default=0)
-        changes = [n for n in store.finished_versions(self.spark, self._changes) if n > covered]
-        return (
-            [store.version_folder(self._snapshots, number) for number in snapshot],
-            [store.version_folder(self._changes, number) for number in changes],
-        )
-
-    def _scan(self, folders: list[str], only: DataFrame | None) -> DataFrame:
-        rows = self.spark.read.schema(ddl(self.layout)).parquet(*folders)
-        return rows if only is None else rows.join(only, only.columns, "left_semi")
+        snapshots = self._versions("snapshots")
+        digests = self._versions("digests", after=max(snapshots, default=0))
+        changes = self._versions("changes", after=max(snapshots | digests, default=0))
+        return [*snapshots.values()][-1:], [*digests.values()][-1:] + [*changes.values()]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(ddl(self.layout)).parquet(*folders)

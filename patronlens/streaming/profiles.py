@@ -10,6 +10,7 @@ from patronlens.clustering.kmeans import with_nearest
 from patronlens.clustering.model import SCORE_COLUMNS, ClusterModel
 from patronlens.functions.labels import tier_number
 from patronlens.operators.clv import ValueScale
+from patronlens.operators.joins import lookup_join
 from patronlens.operators.ranking import with_previous
 from patronlens.schema import Z_COLUMNS, ddl
 from patronlens.sources import store
@@ -88,7 +89,8 @@ def log_tier_changes(
             .dropna()
             .distinct()
         )
-        affected = history.read(only=arrivals.select("id").distinct())
+        ids, at_most = arrivals.select("id").distinct(), arrivals.count()
+        affected = history.read(lambda rows: lookup_join(rows, ids, ["id"], "inner", at_most))
         steps = affected.withColumn("step", F.struct("new_tier", "batch_id"))
         log.upsert(
             with_previous(steps, ["changed_at", "update_id"], "step", "before", by=["id"])

@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

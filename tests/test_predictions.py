@@ -76,6 +76,19 @@ def test_the_holdout_never_shapes_a_prediction_and_extremes_stay_finite(spark):
     assert np.isfinite(first).all() and predictions_given(10**6) == pytest.approx(first)
 
 
+@pytest.mark.parametrize("outcome", ["false", "mntwines > 4"])
+def test_chances_stay_in_range_when_the_outcome_is_constant_or_certain(spark, outcome):
+    profiles = prediction.with_holdout(customers(spark, mntwines=range(9)))
+    examples = profiles.selectExpr("*", f"{outcome} AS left")
+    scored = prediction.predict_chance(prediction.fit_chance(examples, "left"), examples, "risk")
+    assert all(abs(row.risk - row.left) < 0.5 for row in scored.where("NOT is_holdout").collect())
+
+
+def test_nothing_to_learn_from(spark):
+    with pytest.raises(ValueError, match="outside the holdout"):
+        prediction.fit_spend(prediction.with_holdout(customers(spark, id=[5, 10])), "mntwines")
+
+
 def test_ties_count_half_in_the_area(spark, many_partitions):
     rows = [
         (True, True, 0.9),

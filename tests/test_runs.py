@@ -4,7 +4,11 @@ import pyarrow.csv
 import pytest
 
 from patronlens.__main__ import main
+from patronlens.clustering.study import Study
+from patronlens.operators import rfm
 from patronlens.plans import preparation_sql, profiles_sql, scoring_sql, segments_sql
+from patronlens.schema import Z_COLUMNS
+from patronlens.sources.csv_files import read_customers_csv
 from patronlens.sources.store import read_table
 from tests import brute_force
 from tests.support import assert_same_rows, column, run_sql
@@ -81,6 +85,17 @@ def test_clustering_run(spark, small_dir, files):
     assert stored("sample_dendrogram").count() == 49
 
 
+def test_operators_take_a_csv_with_inferred_types(spark, small_dir, tmp_path):
+    path = tmp_path / "customers.csv"
+    pyarrow.csv.write_csv(run_sql("SELECT * FROM customer_profiles", small_dir), path)
+    customers = read_customers_csv(spark, str(path))
+    summary = customers.transform(rfm.score_rfm).transform(rfm.segment_summary)
+    expected = as_loaded(segments_sql.RFM_SEGMENT_SUMMARY, small_dir)
+    assert_same_rows(summary.toArrow().cast(expected.schema), expected)
+    points = Study.of(customers).members.select("id", *Z_COLUMNS)
+    assert_same_rows(points, as_loaded(preparation_sql.STANDARDIZE_FEATURES, small_dir))
+
+
 def test_table_jobs_from_the_command_line(spark, small_dir, tmp_path, capsys):
     main(["list"])
     assert "rfm_segment_counts" in capsys.readouterr().out

@@ -35,15 +35,19 @@ def test_a_part_is_written_once(spark, tmp_path):
     assert column(store.read_parts(spark, path, "id bigint"), "id") == [0, 1, 10, 11]
 
 
-def test_keyed_table_keeps_the_last_row_through_compactions(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("starting_rows", "folded_into"), [(0, "snapshots"), (50, "digests")])
+def test_keyed_table_keeps_the_last_row_through_compactions(
+    spark, tmp_path, monkeypatch, starting_rows, folded_into
+):
     monkeypatch.setattr(keyed_table, "COMPACT_AFTER", 2)
-    layout = {"key": "string", "age": "int"}
-    table, expected = keyed_table.KeyedTable(spark, str(tmp_path), layout, ("key",), ("age",)), {}
-    for change in [("a", 5), ("b", 1), ("a", 2), ("b", 3), ("b", 3)]:
-        table.upsert(small_table(spark, [change], "key string, age int"))
-        expected[change[0]] = max(expected.get(change[0], 0), change[1])
+    layout, expected = {"key": "int", "age": "int"}, dict.fromkeys(range(starting_rows), 2)
+    table = keyed_table.KeyedTable(spark, str(tmp_path), layout, ("key",), ("age",))
+    table.start_with(small_table(spark, expected.items(), "key int, age int"))
+    for key, age in [(1, 5), (2, 1), (1, 2), (2, 3), (2, 3)]:
+        table.upsert(small_table(spark, [(key, age)], "key int, age int"))
+        expected[key] = max(expected.get(key, 0), age)
         assert sorted(table.read().collect()) == sorted(expected.items())
-    assert len(store.finished_versions(spark, f"{tmp_path}/snapshots")) == 2
+    assert len(store.finished_versions(spark, f"{tmp_path}/{folded_into}")) >= 3
 
 
 def test_a_late_update_neither_overwrites_nor_revives(spark, tmp_path):
