@@ -1,5 +1,6 @@
 """A customer table made ready for clustering, and the three algorithms run on it together."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from patronlens.clustering import dbscan, kmeans, ward
 from patronlens.clustering.lloyd import Split
 from patronlens.clustering.points import Points
-from patronlens.functions.expressions import double
+from patronlens.functions.expressions import double, named
 from patronlens.operators.features import FeatureSpace
 from patronlens.operators.sampling import sample_rows
+from patronlens.schema import Z_COLUMNS
 from patronlens.session import run_together
 
 # The column that holds each algorithm's cluster numbers.
@@ -35,6 +37,18 @@ class Study:
         space = FeatureSpace.fit(customers)
         return cls(space, space.members(customers))
 
+    @classmethod
+    def labelled(
+        cls, customers: DataFrame, label: Callable[[DataFrame], DataFrame], **columns: str
+    ) -> "Study":
+        """Only ids and z-scores, with ``columns`` that ``label`` finds on the whole, raw table."""
+        space, table = run_together(
+            customers.sparkSession, lambda: FeatureSpace.fit(customers), lambda: label(customers)
+        )
+        # Wrapped in a struct, a null label does not make the record incomplete.
+        wrapped = table.select(*customers.columns, F.struct(*named(**columns)).alias("labels"))
+        return cls(space, space.members(wrapped).select("id", *Z_COLUMNS, "labels.*"))
+
     @cached_property
     def points(self) -> Points:
         """The members' z-scores, stored once for all algorithms."""
@@ -45,15 +59,17 @@ class Study:
         k: int = kmeans.CLUSTERS,
         eps: float = dbscan.EPS,
         min_samples: int = dbscan.MIN_SAMPLES,
-        fit: Split | None = None,
+        fit_kmeans: Callable[[Points, int], Split] = kmeans.kmeans,
     ) -> DataFrame:
-        """The members with the columns of ``ALGORITHMS``. Pass a K-Means ``fit`` to reuse it."""
+        """The members with the columns of ``ALGORITHMS``, which run side by side."""
         points = self.points
+        # Taken before the threads start, so that Ward and DBSCAN share them.
+        sites = points.sites
         by_ward, by_dbscan, fit = run_together(
-            points.sites.rows.sparkSession,
+            sites.rows.sparkSession,
             lambda: ward.ward_clusters(points, k),
             lambda: dbscan.dbscan(points, eps, min_samples).drop("is_core"),
-            lambda: fit or kmeans.kmeans(points, k),
+            lambda: fit_kmeans(points, k),
         )
         return (
             kmeans.with_cluster(self.members, fit, ALGORITHMS["K-Means"])

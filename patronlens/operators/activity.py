@@ -7,6 +7,7 @@ the customer table only once they have one row, or a few, per customer.
 
 from collections.abc import Mapping
 from datetime import date
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -173,9 +174,11 @@ def _customer_rows(log: DataFrame, *columns: str) -> DataFrame:
 
 
 def _code(column: str, names: Mapping[str, str]) -> str:
-    """SQL text for the place of typed-in text among ``names``, whatever its case or padding."""
-    known = ", ".join(f"'{name}'" for name in names)
-    return f"tinyint(array_position(array({known}), lower(trim({column}))))"
+    """SQL text for the place of typed-in text among ``names``, in any ASCII case or padding."""
+    known = "array(" + ", ".join(f"'{name}'" for name in names) + ")"
+    tidied = f"translate(trim({column}), '{ascii_uppercase}', '{ascii_lowercase}')"
+    name = f"IF(array_contains({known}, {column}), {column}, {tidied})"
+    return f"tinyint(array_position({known}, {name}))"
 
 
 def _receipts(lines: DataFrame, **periods: str) -> DataFrame:

@@ -136,13 +136,12 @@ def value_concentration(valued: DataFrame, parts: int = 10) -> DataFrame:
     cuts = [series.cuts[position] for position in last_positions(series.count)]
     # With fewer customers than parts, the leading parts are empty and have no cut.
     decile = f"{parts + 1 - len(cuts)} + {cuts_passed('cuts', max(len(cuts), 1), 'value', 'tie')}"
+    figures = {f"clv_{kind}": f"{kind}(clv)" for kind in ("sum", "min", "max")}
     total = "sum(clv_sum) OVER ()"
     return (
         rows.withColumn("cuts", cuts_constant(cuts, "double"))
         .groupBy(*named(decile=decile))
-        .agg(
-            *named(customers="count(*)", clv_sum="sum(clv)", clv_min="min(clv)", clv_max="max(clv)")
-        )
+        .agg(*named(customers="count(*)", **figures))
         .selectExpr(
             "*",
             f"try_divide(clv_sum, {total}) AS clv_share",

@@ -19,8 +19,14 @@ from patronlens.sources.tables import small_table
 
 _ENGAGEMENT_PARTS = ("total_purchases", "numwebvisitsmonth")
 _FEATURE_INPUTS = (
-    *("income", "recency", "kidhome", "teenhome", "numwebvisitsmonth"),
-    *(*SPEND_COLUMNS, *CHANNEL_COLUMNS, *CAMPAIGN_COLUMNS),
+    "income",
+    "recency",
+    "kidhome",
+    "teenhome",
+    "numwebvisitsmonth",
+    *SPEND_COLUMNS,
+    *CHANNEL_COLUMNS,
+    *CAMPAIGN_COLUMNS,
 )
 
 
@@ -150,6 +156,10 @@ class FeatureSpace:
         with_point = features.where(_has_divisors(self.engagement_divisor))
         return with_point.withColumns(self.scaler.z_scores())
 
+    def without_point(self, features: DataFrame) -> DataFrame:
+        """The cleaned customers that :meth:`members` leaves out."""
+        return features.where(~_has_divisors(self.engagement_divisor))
+
     def place(self, records: DataFrame) -> DataFrame:
         """Add features and z-scores to any records, also of a stream, without dropping one.
 

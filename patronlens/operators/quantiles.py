@@ -23,6 +23,7 @@ from patronlens.sources.tables import small_table
 
 CELLS_PER_SPLIT = 4096
 CELLS_PER_PASS = 500_000
+MAX_COLLECTED_CELLS = 4 * CELLS_PER_PASS
 QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
 
 # The first histogram needs no knowledge of the range: its cells widen with the magnitude.
@@ -253,8 +254,10 @@ def _histograms(rows: DataFrame, owner: str, *cell_keys: str) -> dict[str | int,
         size="count(*)",
     )
     counted = rows.groupBy(owner, *map(F.expr, cell_keys)).agg(*bounds)
-    columns = counted.selectExpr(owner, *_Cell._fields).toArrow().to_pydict().values()
+    cells = counted.selectExpr(owner, *_Cell._fields).limit(MAX_COLLECTED_CELLS + 1).toArrow()
+    if len(cells) > MAX_COLLECTED_CELLS:
+        raise ValueError("Too many series for histograms; rank them with ranking.with_position.")
     histograms = defaultdict(list)
-    for name, *cell in zip(*columns):
+    for name, *cell in zip(*cells.to_pydict().values()):
         histograms[name].append(_Cell(*cell))
     return histograms

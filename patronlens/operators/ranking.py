@@ -60,11 +60,8 @@ def with_running_totals(
         *(F.sum(amount).alias(name) for name, amount in totals.items())
     )
     carried = {name: f"_past_{name}" for name in totals}
-    past = sums.select(
-        _RANGE, *by, *(
-            F.sum(name).over(_earlier_ranges(by)).alias(carried[name]) for name in totals
-        )
-    ).dropna(subset=list(carried.values()))
+    earlier = {carried[name]: F.sum(name).over(_earlier_ranges(by)) for name in totals}
+    past = sums.withColumns(earlier).drop(*totals).dropna(subset=list(earlier))
     so_far = _own_range(by, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {
         name: F.sum(amount).over(so_far) + F.coalesce(carried[name], F.lit(0))

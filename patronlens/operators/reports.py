@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from patronlens.functions.expressions import named, quote, two_decimals
 from patronlens.functions.labels import NOISE, cluster_name, scatter_caption
 from patronlens.operators.quantiles import QUARTILES, as_series, series_quantiles
-from patronlens.schema import CHANNEL_COLUMNS, SPEND_COLUMNS
+from patronlens.schema import CHANNEL_COLUMNS, SPEND_COLUMNS, ddl
 from patronlens.sources.tables import small_table
 
 PROFILE_MEASURES = (
@@ -55,14 +55,11 @@ def group_quantiles(
 
     The result is held in the plan: it is meant for a labelling, not for a key of many values.
     """
-    rows = as_series(table.dropna(subset=label), columns, [label]).withColumn(
-        "series", F.concat_ws("\0", "series", F.col(label).cast("string"))
-    )
-    found = series_quantiles(rows, list(fractions.values()))
-    schema = ", ".join(
-        [f"metric string, {quote(label)} string", *map("{} double".format, fractions)]
-    )
-    rows = ((*name.split("\0", 1), *values) for name, values in found.items())
+    values = as_series(table.dropna(subset=label), columns, [label])
+    series = values.withColumn("series", F.concat_ws("\0", "series", F.col(label).cast("string")))
+    found = series_quantiles(series, list(fractions.values()))
+    rows = ((*name.split("\0", 1), *figures) for name, figures in found.items())
+    schema = ddl({"metric": "string", label: "string", **dict.fromkeys(fractions, "double")})
     as_text = small_table(table.sparkSession, rows, schema)
     return as_text.withColumn(label, F.col(label).cast(table.schema[label].dataType))
 

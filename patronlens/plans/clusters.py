@@ -50,9 +50,8 @@ def kmeans_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_from_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters grown from the RFM segments' centres, which keep the segments' familiar names."""
-    members = Study.of(score_rfm(load(spark, data_dir, "customer_profiles"))).members
-    points = materialize(members.select("id", "segment", *Z_COLUMNS))
-    refined = kmeans.kmeans_from_labels(points, "segment", "cluster_name")
+    study = Study.labelled(load(spark, data_dir, "customer_profiles"), score_rfm, segment="segment")
+    refined = kmeans.kmeans_from_labels(materialize(study.members), "segment", "cluster_name")
     return refined.select("id", "segment", "cluster_name", "centroid_distance")
 
 

@@ -63,7 +63,7 @@ def log_tier_changes(
         spark,
         f"{folder}/history",
         {**_TIER, "changed_at": "timestamp_ntz"},
-        key=("update_id",),
+        key=("id", "update_id"),
         order=("batch_id",),
     )
     log = KeyedTable(

@@ -14,6 +14,7 @@ from patronlens.sources.tables import small_table
 from tests.support import column, customers
 
 
+# The texts that are parsed below, well-formed or not, are made up for the test.
 def parsed(spark, parser, texts):
     table = small_table(spark, zip(texts), "text string")
     return dict(table.select("text", parser("text")).collect())
