@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,14 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=table_jobs(), metavar="name")
     job.add_argument("data_dir", help="folder of input tables")
     job.add_argument("output_dir", nargs="?", help="folder for `result` and the job's own tables")
+    job.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        type=_job_option,
+        metavar="NAME=VALUE",
+        help="an option of the job, such as segment=Lost or strict=true",
+    )
     commands.add_parser("show", help="print a stored table").add_argument("path")
     return parser
 
@@ -55,10 +64,10 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         return read_table(spark, options.path)
     if options.command == "job":
         job = table_jobs()[options.name]
-        stores = "output_dir" in inspect.signature(job).parameters
-        result = job(
-            spark, options.data_dir, **({"output_dir": options.output_dir} if stores else {})
-        )
+        chosen = dict(options.set)
+        if "output_dir" in inspect.signature(job).parameters:
+            chosen["output_dir"] = options.output_dir
+        result = job(spark, options.data_dir, **chosen)
         return write_table(result, f"{options.output_dir}/result") if options.output_dir else result
 
     layout = layout_from_header(
@@ -88,5 +97,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         run(build_session(f"patronlens {options.command}"), options).show(SHOWN_ROWS)
 
 
+def _job_option(text: str) -> tuple[str, object]:
+    """A name and its value, which is text unless it reads as a JSON number or truth value."""
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 if __name__ == "__main__":
     main()

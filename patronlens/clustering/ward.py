@@ -72,19 +72,22 @@ def number_merges(merges: DataFrame, at_most: int | None = None) -> DataFrame:
 
 
 def cut_tree(members: DataFrame, merges: DataFrame, k: int = CLUSTERS) -> DataFrame:
-    """Give each member's ``id`` its ``cluster_no`` among ``k``, numbered by lowest member id."""
+    """Add to the tree's members their ``cluster_no`` among ``k``, numbered by lowest ``id``."""
     founders = [merge.right_id for merge in highest_merges(merges, k - 1)]
-    kept = merges.where(~F.col("right_id").isin(founders)).selectExpr(
-        "left_id AS a", "right_id AS b"
-    )
-    rooted = connected_components(kept).rename(members.selectExpr("id", "id AS root"), "root")
-    number = " + ".join(["0", *(f"int(root >= {founder})" for founder in founders)])
-    return rooted.selectExpr("id", f"{number} AS cluster_no")
+    kept = merges.where(~F.col("right_id").isin(founders))
+    branches = connected_components(kept.selectExpr("left_id AS a", "right_id AS b"))
+    rooted = branches.rename(members.withColumn("_root", F.col("id")), "_root")
+    number = " + ".join(["0", *(f"int(_root >= {founder})" for founder in founders)])
+    return rooted.withColumn("cluster_no", F.expr(number)).drop("_root")
 
 
 def ward_clusters(points: Points, k: int = CLUSTERS) -> DataFrame:
-    """Build the tree and cut it into ``k`` clusters."""
-    return cut_tree(points.rows, ward_merges(points), k)
+    """Each point's ``id`` and ``cluster_no`` when the tree is cut into ``k`` clusters."""
+    sites = points.sites
+    if sites.count < k:
+        return cut_tree(points.rows.select("id"), ward_merges(points), k)
+    # The cut does not reach the merges of equal points, so those need not be listed.
+    return points.from_sites(cut_tree(sites.rows, _merge_sites(sites), k), ["cluster_no"])
 
 
 def highest_merges(merges: DataFrame, count: int) -> list[Row]:

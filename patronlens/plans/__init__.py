@@ -1,6 +1,7 @@
-"""Ready-made jobs over a folder of input tables.
+"""Ready-made jobs.
 
-Every public function here, except those in ``runs``, takes ``(spark, data_dir)`` and returns a
-DataFrame. Those that also store something take an ``output_dir``, and otherwise use a new folder
-in the shared scratch space. The ``*_sql`` modules state the same results in plain DuckDB SQL.
+Those in ``runs`` go from a folder of CSV files to a folder of reports. All others, which
+``catalog`` finds by name, take ``(spark, data_dir)`` and return a DataFrame. If they also store
+something they take an ``output_dir``, and otherwise use a new folder in the shared scratch space.
+The ``*_sql`` modules state the same results in plain DuckDB SQL.
 """

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from patronlens.session import build_session
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +43,10 @@ def small_dir():
 @pytest.fixture(scope="session")
 def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)

@@ -86,6 +86,20 @@ def test_ward_breaks_exact_ties_by_lowest_ids(spark, monkeypatch):
     assert_same_tree(merge_list(points_of(spark, points)), brute_force.ward(points), range(1, 65))
 
 
+def test_ward_always_takes_a_cheapest_merge_among_near_ties(spark, small_tiles):
+    points = np.random.default_rng(8).integers(6, size=(250, 3)) * 0.1
+    groups = {number: point[None] for number, point in enumerate(points, 1)}
+    for left, right, height, _ in merge_list(points_of(spark, points)):
+        sizes = np.array([[len(group)] for group in groups.values()])
+        apart = brute_force.distances(np.array([group.mean(axis=0) for group in groups.values()]))
+        heights = np.sqrt(2 * sizes * sizes.T / (sizes + sizes.T)) * apart
+        np.fill_diagonal(heights, np.inf)
+        taken = heights[list(groups).index(left), list(groups).index(right)]
+        assert (height, taken) == pytest.approx((heights.min(), heights.min()), abs=1e-12)
+        groups[left] = np.vstack([groups[left], groups.pop(right)])
+    assert list(groups) == [1]
+
+
 def test_ward_cut_without_shortcuts(spark, no_shortcuts, monkeypatch):
     monkeypatch.setattr(components, "MAX_EDGES_PER_TASK", 150)
     points = blobs_with_copies(np.random.default_rng(2))

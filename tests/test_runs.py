@@ -102,3 +102,11 @@ def test_table_jobs_from_the_command_line(spark, small_dir, tmp_path, capsys):
     main(["job", "rfm_segment_counts", small_dir, str(tmp_path)])
     main(["show", f"{tmp_path}/result"])
     assert capsys.readouterr().out.count("Champions") == 2
+
+
+def test_job_options_from_the_command_line(spark, data_dir, tmp_path):
+    with pytest.raises(ValueError, match="malformed dt_customer"):
+        main(["job", "prepare_customers", data_dir, str(tmp_path), "--set", "strict=true"])
+    sql = f"""SELECT id, dt_customer FROM customer_profiles
+        WHERE dt_customer IS NOT NULL AND {preparation_sql.ENROLLED_ON} IS NULL"""
+    assert_same_rows(read_table(spark, f"{tmp_path}/malformed_dates"), run_sql(sql, data_dir))
