@@ -188,7 +188,8 @@ def _near_borders(points: Points, centres: np.ndarray, margin: float) -> Points
             _, distances = nearest(block["point"], centres, 2)
             yield take(block, distances[:, -1] - distances[:, 0] <= margin)
 
-    border = Points.stored(map_blocks(points.spread, keep, dict(points.rows.dtypes)))
+    kept = map_blocks(points.spread, keep, dict(points.rows.dtypes))
+    border = Points.stored(kept.hint("rebalance", "id"))
     return collect_block(border.rows) if border.count <= MAX_COLLECTED_BORDER else border
 
 

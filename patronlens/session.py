@@ -16,12 +16,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The ids that streams have seen outgrow the heap, so their state is kept in RocksDB.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # The JVM never compiles a longer method, so such a stage is faster operator by operator.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Iterative jobs cycle through more generated classes than the default cache holds.

@@ -4,9 +4,18 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+# The ids that a stream has seen outgrow the heap, so its state is kept in RocksDB.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -16,14 +25,29 @@ class StreamJob:
         result: Reads the stored outcome of everything processed so far.
     """
 
+    spark: SparkSession
     writer: DataStreamWriter
     folder: str
     result: Callable[[], DataFrame]
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Run a batch ``every`` interval, such as ``"1 minute"``, or else until caught up."""
+        """Run a batch ``every`` interval, such as ``"1 minute"``, or else until caught up.
+
+        Unless the session says otherwise, the state gets ``STATE_SETTINGS`` and one partition per
+        core. A stream copies its settings when it starts, so the session is left as it was.
+        """
+        conf, cores = self.spark.conf, self.spark.sparkContext.defaultParallelism
+        wanted = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
+        unset = [name for name in wanted if conf.get(name, None) is None]
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
+        writer = self.writer.trigger(**trigger)
+        try:
+            for name in unset:
+                conf.set(name, wanted[name])
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        finally:
+            for name in unset:
+                conf.unset(name)
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""

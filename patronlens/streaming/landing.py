@@ -54,7 +54,7 @@ def land_lines(
         parts = read_parts(lines.sparkSession, f"{folder}/tally", schema)
         return parts.groupBy("file_name").agg(*named(**{name: f"sum({name})" for name in _COUNTS}))
 
-    return StreamJob(lines.writeStream.foreachBatch(land), folder, tally)
+    return StreamJob(lines.sparkSession, lines.writeStream.foreachBatch(land), folder, tally)
 
 
 def landed_customers(spark: SparkSession, folder: str, layout: Layout = CUSTOMER) -> DataFrame:

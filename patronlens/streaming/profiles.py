@@ -35,7 +35,7 @@ def upsert_profiles(updates: DataFrame, customers: DataFrame, folder: str) -> St
     table = CustomerTable(updates.sparkSession, f"{folder}/customers")
     table.start_with(customers)
     writer = updates.writeStream.foreachBatch(lambda batch, _: table.apply(batch))
-    return StreamJob(writer, folder, table.read)
+    return StreamJob(updates.sparkSession, writer, folder, table.read)
 
 
 def score_values(updates: DataFrame, scale: ValueScale, folder: str) -> StreamJob:
@@ -104,7 +104,7 @@ def log_tier_changes(
         moves = log.read().where("old_tier != new_tier")
         return moves.select("update_id", "id", "old_tier", "new_tier", direction.alias("direction"))
 
-    return StreamJob(updates.writeStream.foreachBatch(log_batch), folder, changes)
+    return StreamJob(spark, updates.writeStream.foreachBatch(log_batch), folder, changes)
 
 
 def follow_centroids(
@@ -147,7 +147,7 @@ def follow_centroids(
         save(model.centroids, np.array(model.sizes, float), np.zeros(len(model.sizes), int), -1)
     points = model.space.place(updates.where("NOT is_deleted")).select("update_id", *Z_COLUMNS)
     writer = first_sightings(points, ["update_id"]).writeStream.foreachBatch(learn)
-    return StreamJob(writer, folder, lambda: store.read_table(spark, path).drop("batch_id"))
+    return StreamJob(spark, writer, folder, lambda: store.read_table(spark, path).drop("batch_id"))
 
 
 def _append_scores(
@@ -158,4 +158,4 @@ def _append_scores(
     scored = score(updates.where("NOT is_deleted")).select("update_id", "id", *columns)
     scores = first_sightings(scored, ["update_id"])
     writer = scores.writeStream.format("parquet").option("path", path)
-    return StreamJob(writer, folder, lambda: spark.read.schema(scored.schema).parquet(path))
+    return StreamJob(spark, writer, folder, lambda: spark.read.schema(scored.schema).parquet(path))

@@ -1,7 +1,7 @@
 """Running totals of purchases and visits.
 
 A copy may arrive any time after its original and no row may be dropped for lateness, so there is
-no watermark: the ids seen so far stay in the state store, which should be RocksDB on a cluster.
+no watermark: the ids seen so far stay in the state store, which keeps them on disk.
 That state is keyed by line or visit, and totals are combined before they are shuffled, so a busy
 card is spread over all tasks. Each batch stores only the totals that it changed.
 """
@@ -81,4 +81,4 @@ def _keep_stored(totals: DataFrame, key: tuple[str, ...], folder: str) -> Stream
         table.upsert(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     writer = totals.writeStream.outputMode("update").foreachBatch(store_changed)
-    return StreamJob(writer, folder, lambda: table.read().drop("batch_id"))
+    return StreamJob(totals.sparkSession, writer, folder, lambda: table.read().drop("batch_id"))
