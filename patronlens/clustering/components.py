@@ -46,9 +46,8 @@ def connected_components(edges: DataFrame, depth: int = 0) -> Components:
     leaders = Components(materialize(ends.groupBy("node").agg(*leader)), 2 * size)
     contracted = leaders.rename(materialize(leaders.rename(edges, "a")), "b")
     smaller = contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    grouped = materialize(
-        connected_components(smaller, depth + 1).rename(leaders.rows, "component")
-    )
+    of_leaders = connected_components(smaller, depth + 1)
+    grouped = materialize(of_leaders.rename(leaders.rows, "component"))
     lowest = grouped.groupBy("component").agg(F.min("node")).toDF("node", "component")
     return Components(Components(lowest, size).rename(grouped, "component"), 2 * size)
 

@@ -24,6 +24,7 @@ from patronlens.sources.tables import collect_summary
 CLUSTERS = 5
 CLUSTER_COUNTS = range(2, 11)
 STARTS = 10
+# A run has converged when at most this share of the points would still change cluster.
 TOLERANCE = 0.004
 SEEDING_SAMPLE = 2048
 

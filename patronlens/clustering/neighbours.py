@@ -19,6 +19,7 @@ from patronlens.clustering.tiles import Tiled, box_of, gap_to_boxes, visits
 from patronlens.operators.ranking import with_position
 from patronlens.sources.workspace import materialize
 
+# How many of its tile's sites a site tries first, before it measures all of them.
 FIRST_GLANCE = 256
 
 _CANDIDATE = {"id": "bigint", "neighbour": "bigint", "distance": "double", "copies": "bigint"}

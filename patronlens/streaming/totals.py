@@ -1,9 +1,9 @@
 """Running totals of purchases and visits.
 
 A copy may arrive any time after its original and no row may be dropped for lateness, so there is
-no watermark: the ids seen so far stay in the state store, which keeps them on disk.
-That state is keyed by line or visit, and totals are combined before they are shuffled, so a busy
-card is spread over all tasks. Each batch stores only the totals that it changed.
+no watermark: the ids seen so far stay in the state store, on disk. That state is keyed by line or
+visit, and totals are combined before they are shuffled, so a busy card is spread over all tasks.
+Each batch stores only the totals that it changed.
 """
 
 from pyspark.sql import DataFrame

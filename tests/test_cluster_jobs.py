@@ -269,6 +269,16 @@ def test_k_distance_curve(spark, data_dir, points):
     assert found.k_distance.values == pytest.approx(np.sort(brute_force.distances(points))[:, 4])
 
 
+def test_choose_cluster_parameters(spark, data_dir, points):
+    advice = {
+        row.method: row for row in clusters.choose_cluster_parameters(spark, data_dir).collect()
+    }
+    counts = sorted(advice[method].value for method in ("elbow", "silhouette", "dendrogram"))
+    assert 2 <= advice["consensus"].value == counts[1] <= 10
+    _, core = brute_force.dbscan(points, advice["k_distance"].value, 5)
+    assert 0.5 < advice["k_distance"].evidence == pytest.approx(np.mean(core), abs=0.001)
+
+
 @pytest.fixture(scope="module")
 def few_labelled(spark, small_dir):
     """The five labellings of the smallest table's points."""

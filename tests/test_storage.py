@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from patronlens.plans import segments, updates
+from patronlens.plans import preparation, segments, updates
+from patronlens.plans.preparation_sql import FEATURE_MATRIX
 from patronlens.plans.scoring_sql import tiered, with_rfm
 from patronlens.plans.updates_sql import MERGE_PROFILE_UPDATES
 from patronlens.sources import keyed_table, store, workspace
@@ -83,6 +84,13 @@ def test_a_member_list_replaces_only_the_earlier_one_of_its_segment(
     assert_same_rows(store.read_table(spark, f"{tmp_path}/members/At+Risk"), current)
 
 
+def test_the_scaler_is_stored_beside_the_points(spark, small_dir, tmp_path):
+    preparation.standardize_features(spark, small_dir, str(tmp_path))
+    sql = f"""SELECT name AS feature, avg(value) AS mean, stddev_pop(value) AS std
+        FROM (UNPIVOT ({FEATURE_MATRIX}) ON COLUMNS(* EXCLUDE id)) GROUP BY name"""
+    assert_same_rows(store.read_table(spark, f"{tmp_path}/scaler"), run_sql(sql, small_dir))
+
+
 def test_scratch_space_is_the_folder_that_the_session_names(spark):
     assert workspace.output_folder(spark, None, "job").startswith(
         spark.conf.get("spark.checkpoint.dir")
