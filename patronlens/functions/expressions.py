@@ -12,6 +12,14 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the ``tables`` has, in any letter case."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def double(value: float | None) -> str:
     """A double constant as SQL text that reads back to the very same value."""
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"

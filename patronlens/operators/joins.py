@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.functions.expressions import quote
+from patronlens.functions.expressions import quote, unused_name
 from patronlens.sources.workspace import materialize
 
 MAX_BROADCAST_ROWS = 500_000
@@ -19,8 +19,9 @@ def lookup_join(
     how: str = "left",
     at_most: int | None = None,
     typical_facts: DataFrame | None = None,
+    row_weight: int = 1,
 ) -> DataFrame:
-    """Add the columns of a narrow ``lookup``, which has one row per key; null is a key too.
+    """Add the columns of ``lookup``, which has one row per key; null is a key too.
 
     A lookup of checked, small size is broadcast. Of a larger one only the rows for the
     ``HOT_KEYS`` most frequent keys are, and the other facts, which no key dominates, are shuffled.
@@ -29,14 +30,17 @@ def lookup_join(
         how: ``left`` or ``inner``.
         at_most: A known upper bound of the lookup's rows. Without one they are counted.
         typical_facts: Where to find the frequent keys when ``facts`` is a stream.
+        row_weight: How many narrow rows the widest lookup row is worth, if it holds arrays.
     """
-    if at_most is None or at_most > MAX_BROADCAST_ROWS:
+    broadcast_rows = MAX_BROADCAST_ROWS // max(row_weight, 1)
+    if at_most is None or at_most > broadcast_rows:
         lookup = materialize(lookup)
         at_most = lookup.count()
-    if at_most <= MAX_BROADCAST_ROWS:
+    if at_most <= broadcast_rows:
         return join_with_nulls(facts, F.broadcast(lookup), on, how)
 
-    hot = F.broadcast(_frequent_keys(facts if typical_facts is None else typical_facts, on))
+    hot_keys = min(HOT_KEYS, max(broadcast_rows, 1))
+    hot = F.broadcast(_frequent_keys(facts if typical_facts is None else typical_facts, on, hot_keys))
     hot_lookup = F.broadcast(materialize(join_with_nulls(lookup, hot, on, "left_semi")))
     hot_facts = join_with_nulls(facts, hot, on, "left_semi")
     other_facts = join_with_nulls(facts, hot, on, "left_anti")
@@ -47,13 +51,13 @@ def lookup_join(
 
 def join_with_nulls(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null matches null, keeping the key columns of ``left``."""
-    renamed = {name: f"_right_{index}" for index, name in enumerate(on)}
+    renamed = {name: unused_name(f"_right_{index}", left, right) for index, name in enumerate(on)}
     condition = " AND ".join(f"{quote(name)} <=> {other}" for name, other in renamed.items())
     joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
     return joined.drop(*renamed.values())
 
 
-def _frequent_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
+def _frequent_keys(facts: DataFrame, on: Sequence[str], count: int) -> DataFrame:
     counts = facts.groupBy(*on).agg(F.expr("count(*) AS _rows"))
     # Stored, so that both halves of the join split the facts on the very same keys.
-    return materialize(counts.orderBy(F.desc("_rows")).limit(HOT_KEYS).select(*on))
+    return materialize(counts.orderBy(F.desc("_rows")).limit(count).select(*on))
