@@ -3,7 +3,10 @@
 import base64
 import json
 import os
-from collections.abc import Callable
+import re
+import string
+from collections.abc import Callable, Iterable
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -16,8 +19,8 @@ from tokenizers import Tokenizer
 from patronlens.llm.batches import ranges, split_words
 
 MAX_VOCABULARY_BYTES = 64 << 20
-MAX_REMEMBERED_BYTES = 80 << 20
-WORDS_AT_ONCE = 4096
+MAX_REMEMBERED_BYTES = 64 << 20
+WORDS_AT_ONCE = 128
 
 # How byte-level BPE splits text. Long runs of white space are taken in strides, which gives the
 # same pieces and keeps the matcher's stack small.
@@ -25,8 +28,26 @@ BYTE_BPE_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
     r"|(?:\s{512}(?=\s\s))*\s+(?!\S)|\s+"
 )
-# How word-level BPE splits text; it keeps no white space.
-_WORD_BPE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+# The steps by which a definition is recognised as word-level BPE.
+_WORD_LEVEL_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORD_LEVEL_SPLITS = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+_WORD_END = "</w>"
+# The Latin-1 letters, on whose class and case all versions of Unicode agree.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_ONLY_LETTERS = f"^[{_LETTERS}]+$"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -51,60 +72,81 @@ def per_worker[T](spark: SparkSession, path: str, make: Callable[[str], T]) -> C
     return encoder
 
 
-class IdEncoder:
-    """Token ids by a ``tokenizers`` JSON definition, with no special tokens added.
+# The ids of several texts in order, and how many of them each text has.
+Encoded = tuple[np.ndarray, np.ndarray]
+
+
+def ids_by_definition(definition: str) -> Callable[[pa.Array], Encoded]:
+    """Token ids by a ``tokenizers`` JSON definition, with no special tokens added."""
+    tokenizer = _whole_text_tokenizer(definition)
+    if _is_word_level(json.loads(definition)):
+        return WordEncoder(tokenizer).encode
+    return lambda texts: _encode_each(tokenizer, texts.to_pylist(), at_once=1)
+
+
+class WordEncoder:
+    """Encodes each different word once and remembers it, within a bounded amount of memory.
 
-    If the definition shows that no token depends on anything beyond its word, each different word
-    is encoded once and remembered. That gives the same ids several times faster.
+    For word-level BPE that gives the very same ids several times faster: it ignores letter case,
+    and no token reaches across white space or from letters into punctuation.
     """
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = _whole_text_tokenizer(definition)
-        self._by_word = _stops_at_white_space(json.loads(definition))
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        vocabulary = tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[id_ for token, id_ in vocabulary.items() if token.endswith(_WORD_END)]] = True
         self._forget()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in order, and how many of them each text has."""
-        if not self._by_word:
-            return self._encode_each(texts, 1)
+    def encode(self, texts: pa.Array) -> Encoded:
+        """The ids of whole texts."""
         words, owner = split_words(texts.cast(pa.string()))
         coded = words.dictionary_encode()
-        ids, lengths = self._encode_distinct(coded.dictionary)
+        ids, lengths = self._encode_words(coded.dictionary)
         word = coded.indices.to_numpy()
-        starts = np.cumsum(lengths) - lengths
         counts = np.bincount(owner, lengths[word], len(texts)).astype(np.int64)
-        return ids[ranges(starts[word], lengths[word])], counts
+        return ids[ranges((np.cumsum(lengths) - lengths)[word], lengths[word])], counts
+
+    def _encode_words(self, words: pa.Array) -> Encoded:
+        """A word of letters and trailing punctuation is looked up as those two parts."""
+        stems = pc.ascii_rtrim(words, string.punctuation)
+        is_plain = pc.match_substring_regex(stems, _ONLY_LETTERS)
+        heads = pc.if_else(is_plain, pc.utf8_lower(stems), words)
+        tails = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), "")
+        parts = pa.concat_arrays([heads, tails]).dictionary_encode()
+        entry = self._entries(parts.dictionary)[parts.indices.to_numpy()].reshape(2, -1).T.ravel()
+        lengths = self._offsets[entry + 1] - self._offsets[entry]
+        return self._ids[ranges(self._offsets[entry], lengths)], lengths[::2] + lengths[1::2]
 
-    def _encode_distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._words.nbytes + self._ids.nbytes + self._offsets.nbytes > MAX_REMEMBERED_BYTES:
+    def _entries(self, parts: pa.Array) -> np.ndarray:
+        """Where each of some different parts is remembered, after learning the new ones."""
+        if self._parts.nbytes + self._ids.nbytes + self._offsets.nbytes > MAX_REMEMBERED_BYTES:
             self._forget()
-        wanted_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_as >= 0)
-        entry = np.full(len(words), -1)
-        entry[wanted_as[known]] = known
+        wanted_as = pc.index_in(self._parts, parts).fill_null(-1).to_numpy()
+        entry = np.full(len(parts), -1)
+        entry[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
         new = np.flatnonzero(entry < 0)
-        entry[new] = len(self._words) + np.arange(len(new))
-
-        ids, lengths = self._encode_each(words.take(new), WORDS_AT_ONCE)
-        self._words, self._ids, self._offsets = (
-            pa.concat_arrays([self._words, words.take(new)]),
-            np.concatenate([self._ids, ids]),
-            np.concatenate([self._offsets, self._offsets[-1] + np.cumsum(lengths)]),
-        )
-        lengths = self._offsets[entry + 1] - self._offsets[entry]
-        return self._ids[ranges(self._offsets[entry], lengths)], lengths
-
-    def _encode_each(self, texts: pa.Array, at_once: int) -> tuple[np.ndarray, np.ndarray]:
-        parts, lengths = [np.zeros(0, np.uint32)], []
-        for start in range(0, len(texts), at_once):
-            batch = texts[start : start + at_once].to_numpy(zero_copy_only=False).tolist()
-            encoded = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            parts.append(np.array([token for one in encoded for token in one.ids], np.uint32))
-            lengths += map(len, encoded)
-        return np.concatenate(parts), np.array(lengths, np.int64)
+        is_stem = np.array(pc.match_substring_regex(parts.take(new), _ONLY_LETTERS))
+        for own, encode in ((new[is_stem], self._encode_stems), (new[~is_stem], self._encode_rest)):
+            ids, lengths = encode(parts.take(own).to_numpy(zero_copy_only=False).tolist())
+            entry[own] = len(self._parts) + np.arange(len(own))
+            self._parts, self._ids, self._offsets = (
+                pa.concat_arrays([self._parts, parts.take(own)]),
+                np.concatenate([self._ids, ids]),
+                np.concatenate([self._offsets, self._offsets[-1] + np.cumsum(lengths)]),
+            )
+        return entry
+
+    def _encode_stems(self, stems: list[str]) -> Encoded:
+        """Many stems are encoded as one text, and told apart by the tokens that end a word."""
+        ids, _ = _encode_each(self._tokenizer, map(" ".join, batched(stems, WORDS_AT_ONCE)), 1)
+        return ids, np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+
+    def _encode_rest(self, parts: list[str]) -> Encoded:
+        return _encode_each(self._tokenizer, parts, WORDS_AT_ONCE)
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
+        self._parts = pa.array([], pa.string())
         self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
 
@@ -150,21 +192,19 @@ def _whole_text_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _stops_at_white_space(definition: dict) -> bool:
-    """Whether every step is of a kind that drops white space or never looks across it."""
-
-    def steps(part: dict | None, members: str) -> list[dict]:
-        return part.get(members, [part]) if part else []
+def _encode_each(tokenizer: Tokenizer, texts: Iterable[str], at_once: int) -> Encoded:
+    parts, lengths = [np.zeros(0, np.uint32)], []
+    for batch in batched(texts, at_once):
+        encoded = tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+        parts.append(np.fromiter(chain.from_iterable(one.ids for one in encoded), np.uint32))
+        lengths += map(len, encoded)
+    return np.concatenate(parts), np.array(lengths, np.int64)
 
-    def is_local(step: dict) -> bool:
-        squeezes_spaces = step == {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-        return squeezes_spaces or step["type"] in ("NFC", "NFD", "Lowercase")
 
-    first, *later = steps(definition["pre_tokenizer"], "pretokenizers") or [{}]
-    keeps_words = {"pattern": {"Regex": _WORD_BPE_PATTERN}, "behavior": "Removed", "invert": True}
+def _is_word_level(definition: dict) -> bool:
     return (
-        all(map(is_local, steps(definition["normalizer"], "normalizers")))
-        and first in ({"type": "Split", **keeps_words}, {"type": "Whitespace"})
-        and all(step["type"] == "ByteLevel" for step in later)
-        and all([token["content"]] == token["content"].split() for token in definition["added_tokens"])
+        (definition["normalizer"] or {}).get("normalizers") == _WORD_LEVEL_NORMALIZERS
+        and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_LEVEL_SPLITS
+        and definition["model"].get("end_of_word_suffix") == _WORD_END
+        and all(re.fullmatch(r"<\|\w+\|>", token["content"]) for token in definition["added_tokens"])
     )

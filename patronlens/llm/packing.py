@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from patronlens.llm.batches import ROW_BYTES, Columns, map_batches, ranges
 from patronlens.llm.columns import or_empty
 from patronlens.llm.differencing import fit
-from patronlens.llm.encoders import IdEncoder, per_worker
+from patronlens.llm.encoders import ids_by_definition, per_worker
 
 ID_BYTES = 4
 # Pieces are not halved below this share of a sequence.
@@ -49,13 +49,13 @@ def pack_documents(
     rows = documents.select(F.col(key).alias("key"), or_empty(text).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
     pooled = rows.withColumn("pool", F.pmod(F.xxhash64("key", "text"), ceil(size / pool_bytes)))
-    encoder = per_worker(documents.sparkSession, tokenizer_path, IdEncoder)
+    encoder = per_worker(documents.sparkSession, tokenizer_path, ids_by_definition)
 
     def pack_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for pool, lots in groupby(_lots(batches, 2 * pool_bytes), lambda lot: lot["pool"][0].as_py()):
             first_sequence = pool << _SEQUENCE_BITS
             for lot in lots:
-                ids, counts = encoder().encode(lot["text"])
+                ids, counts = encoder()(lot["text"])
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 pieces = _pack(ids, counts + 1, capacity, max_padding)
                 pieces["key"] = lot["key"].take(pieces["row"])
