@@ -72,7 +72,7 @@ def _winnow(lines: Column, min_lines: int, min_chars: int) -> Column:
     """The lines that are the minimum of a window, the rightmost among equals.
 
     Each comes with the hashes ``before`` and ``after`` it, nearest first, and with the windows
-    that chose it, as how far they reach ``back`` and ``ahead``.
+    that chose it: how far they reach ``back`` and ``ahead``, and the line ``numbers`` from their start.
     """
 
     def window_from(_: Column, start: Column) -> Column:
@@ -105,8 +105,7 @@ def _winnow(lines: Column, min_lines: int, min_chars: int) -> Column:
                 return F.struct(
                     (at - window["start"]).alias("back"),
                     (window["end"] - at).alias("ahead"),
-                    lines[window["start"]]["number"].alias("first_line"),
-                    lines[window["end"]]["number"].alias("last_line"),
+                    F.slice(lines, window["start"] + 1, min_lines)["number"].alias("numbers"),
                 )
 
             def describe(own: Column) -> Column:
@@ -138,7 +137,13 @@ def _later_windows(anchors: DataFrame) -> DataFrame:
         .withColumns({"agrees_back": agreeing("before"), "agrees_ahead": agreeing("after")})
         .drop("earliest")
     )
-    windows = materialize(extended).select("*", F.inline("windows"))
+    # A window that long lines filled early may match further, so each of its extents is tried.
+    windows = (
+        materialize(extended)
+        .select("*", F.inline("windows"))
+        .withColumn("ahead", F.expr("explode(sequence(ahead, size(numbers) - 1 - back))"))
+        .selectExpr("*", "numbers[0] AS first_line", "numbers[back + ahead] AS last_line")
+    )
     matched = F.expr("back <= agrees_back AND ahead <= agrees_ahead")
 
     # A window that parts from the earliest position may still equal one at another position.
