@@ -125,11 +125,10 @@ def _walk(
 ) -> Iterator[tuple[tuple[int, int, int], int]]:
     """Each candidate of a page with the tag of its class that it follows and the class around it.
 
-    Tags are followed round and round, so a class that repeats has one order, and has it only if every
-    tag always follows the same one. Start tags also report the slot characters of their element.
+    The tag that opens a class follows none, however often the class repeats. So a class has one order
+    exactly if each tag always follows the same. Start tags also report their element's slot text.
     """
-    last_tag = {class_of[t]: t for t in tokens if t in class_of and t & KIND_BITS != TEXT}
-    enclosing, slot_chars = [], 0
+    first_tag, last_tag, enclosing, slot_chars = {}, {}, [], 0
     for token, size in zip(tokens, chars):
         if (own := class_of.get(token)) is None:
             slot_chars += size
@@ -137,7 +136,8 @@ def _walk(
         kind = token & KIND_BITS
         around, outer = enclosing[-1][:2] if enclosing else (NOWHERE, NOWHERE)
         parent = NOWHERE if kind == TEXT else outer if around == own else around
-        place = (token, last_tag[own], parent)
+        opens = kind != TEXT and first_tag.setdefault(own, token) == token
+        place = (token, NOWHERE if opens else last_tag.get(own, NOWHERE), parent)
         if kind == START:
             enclosing.append((own, parent, place, slot_chars))
         else:
