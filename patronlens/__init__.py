@@ -1,3 +1,3 @@
-"""Customer segmentation on Spark: RFM segments, lifetime value tiers and clusters."""
+"""RFM segments, lifetime value tiers and clusters on Spark."""
 
 __version__ = "0.1.0"

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+import patronlens
 from patronlens.clustering import dbscan, kmeans
 from patronlens.plans import runs
 from patronlens.plans.catalog import table_jobs
@@ -21,7 +22,7 @@ SHOWN_ROWS = 20
 
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their arguments."""
-    parser = argparse.ArgumentParser("patronlens", description="Customer segmentation on Spark.")
+    parser = argparse.ArgumentParser("patronlens", description=patronlens.__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
     files = argparse.ArgumentParser(add_help=False)

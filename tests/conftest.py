@@ -35,14 +35,20 @@ def many_partitions(spark):
     spark.conf.unset(setting)
 
 
+def sample_folder(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {scale}.")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
