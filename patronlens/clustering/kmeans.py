@@ -3,10 +3,11 @@
 Fitting ten starts for each of nine cluster counts one after the other, as MLlib would, reads the
 points thousands of times. Here one pass advances every unfinished run. The starts come from
 k-means++ (Arthur and Vassilvitskii, 2007) on a weighted sample that is drawn by hashed id, so the
-result does not change with partitioning; the fit itself uses every point.
+result does not change with partitioning. Every start is then fitted to its end on all points.
 """
 
 from collections.abc import Iterable, Sequence
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -38,9 +39,14 @@ def kmeans_for_each(
     points: Points, ks: Iterable[int] = CLUSTER_COUNTS, starts: int = STARTS, seed: int = SEED
 ) -> dict[int, Split]:
     """The same for several cluster counts at once. Each split is the one it would be alone."""
-    sample = points.coreset(SEEDING_SAMPLE, seed)
+    return {k: _best(splits) for k, splits in fit_starts(points, ks, starts, seed).items()}
+
+
+def fit_starts(points: Points, ks: Iterable[int], starts: int, seed: int) -> dict[int, list[Split]]:
+    """For each cluster count, the split at which each of its starts ends."""
+    ks, sample = list(ks), points.coreset(SEEDING_SAMPLE, seed)
     runs = [run for k in ks for run in _runs(points.top_up(sample, k), k, starts, seed)]
-    return refine(points, runs, TOLERANCE)
+    return dict(zip(ks, map(list, batched(refine(points, runs, TOLERANCE), starts))))
 
 
 def kmeans_from_labels(
@@ -99,19 +105,20 @@ def with_centroid_distance(
     return table.withColumn("_own", own).withColumn("centroid_distance", distance).drop("_own")
 
 
+def _best(splits: Sequence[Split]) -> Split:
+    least = min(split.inertia for split in splits)
+    # The margin keeps summation order from choosing between equally good splits.
+    return next(split for split in splits if split.inertia <= least * (1 + 1e-9))
+
+
 def _runs(sample: Block, k: int, starts: int, seed: int) -> list[Run]:
-    """Starts that have settled on the sample, so that the full passes begin close to the end."""
     spares = sample["point"]
     if not len(spares):
-        return [Run(k, spares)]
-    drawn = [
-        Run(n, _spread_out(sample, k, np.random.default_rng([seed, k, n]), farthest=n == 1), spares)
+        return [Run(spares)] * starts
+    return [
+        Run(_spread_out(sample, k, np.random.default_rng([seed, k, n]), farthest=n == 1), spares)
         for n in range(starts)
     ]
-    settled = (np.unique(split.centroids, axis=0) for split in refine(sample, drawn).values())
-    # Starts that settled on the same centres would go on as identical runs.
-    different = {centres.tobytes(): centres for centres in settled}
-    return [Run(k, centres, spares) for centres in different.values()]
 
 
 def _spread_out(sample: Block, k: int, random: np.random.Generator, farthest: bool) -> np.ndarray:

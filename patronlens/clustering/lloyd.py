@@ -17,8 +17,8 @@ from patronlens.functions.expressions import named
 
 MAX_PASSES = 300
 MAX_COLLECTED_PARTITIONS = 64
-# A run gives up if this many more passes as good as its last would still leave it behind.
-PATIENCE = 10
+# Up to so many centres, a matrix product adds up their members faster than counting does.
+FEW_CENTRES = 16
 # Centres whose squared distances differ by less than this are tied, and the first one wins.
 TIE = 1e-12
 
@@ -66,12 +66,11 @@ class Split:
 
 
 class Run(NamedTuple):
-    """Centres to ``start`` from, in competition with the other runs of the same ``contest``.
+    """Centres to ``start`` from.
 
     An emptied cluster keeps its centre, or restarts at the most remote of the ``spares``.
     """
 
-    contest: int
     start: np.ndarray
     spares: np.ndarray | None = None
 
@@ -110,36 +109,26 @@ def take_steps(points: Points | Block, steps: Sequence[Step]) -> list[tuple[Spli
 
 
 def refine(
-    points: Points | Block,
-    runs: Sequence[Run],
-    tolerance: float = 0.0,
-    max_passes: int = MAX_PASSES,
-) -> dict[int, Split]:
-    """Iterate all runs side by side, and return the split of least inertia of each contest.
+    points: Points, runs: Sequence[Run], tolerance: float = 0.0, max_passes: int = MAX_PASSES
+) -> list[Split]:
+    """Iterate all runs side by side, each to its end, and return the split of each.
 
     A run ends when no more than the fraction ``tolerance`` of the points has another centroid
-    nearer than its own, or when it is too slow to catch up with the leader of its contest.
+    nearer than its own.
     """
-    first_steps = take_steps(points, [Step(run.start) for run in runs])
-    splits = {index: split for index, (split, _) in enumerate(first_steps)}
-    active = list(splits)
+    splits = [split for split, _ in take_steps(points, [Step(run.start) for run in runs])]
+    active = list(range(len(runs)))
     for _ in range(max_passes - 1):
         if not active:
             break
-        leaders = _leaders(runs, splits)
         steps = [Step(_next_centres(splits[i], runs[i].spares), splits[i].anchors) for i in active]
         for index, (split, moved) in zip(list(active), take_steps(points, steps)):
-            before, leader = splits[index], leaders[runs[index].contest]
-            restarted = runs[index].spares is not None and not before.sizes.all()
-            hope = split.inertia - PATIENCE * (before.inertia - split.inertia)
+            restarted = runs[index].spares is not None and not splits[index].sizes.all()
             if moved <= tolerance * split.sizes.sum() and not restarted:
                 active.remove(index)
-            elif before is not leader and hope > leader.inertia:
-                active.remove(index)
-                del splits[index]
             else:
                 splits[index] = split
-    return _leaders(runs, splits)
+    return splits
 
 
 def converge(points: Points, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -168,16 +157,6 @@ def converge(points: Points, centres: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return split.anchors, split.centroids
 
 
-def _leaders(runs: Sequence[Run], splits: dict[int, Split]) -> dict[int, Split]:
-    leaders: dict[int, Split] = {}
-    for index, split in splits.items():
-        leader = leaders.setdefault(runs[index].contest, split)
-        # The margin keeps summation order from choosing between equally good splits.
-        if split.inertia < leader.inertia * (1 - 1e-9):
-            leaders[runs[index].contest] = split
-    return leaders
-
-
 def _furthest_move(before: np.ndarray, after: np.ndarray) -> float:
     return np.sqrt(squared_distance(before, after).max())
 
@@ -215,13 +194,17 @@ def _tally(blocks: Iterable[Block], steps: Sequence[Step]) -> Block:
             labels = assign(points, centres)
             before = -1 if earlier is None else assign(points, earlier)
             tally["moved"][own.start] += np.count_nonzero(labels != before)
-            tally["sums"][own] += np.transpose(
-                [np.bincount(labels, t, len(centres)) for t in terms]
-            )
+            tally["sums"][own] += _sums_by_label(terms, labels, len(centres))
             np.minimum.at(tally["first_id"][own], labels, block["id"])
     return tally
 
 
+def _sums_by_label(terms: np.ndarray, labels: np.ndarray, count: int) -> np.ndarray:
+    if count <= FEW_CENTRES:
+        return (labels == np.arange(count)[:, None]).astype(float) @ terms.T
+    return np.transpose([np.bincount(labels, term, count) for term in terms])
+
+
 def _splits(tallies: Block, steps: Sequence[Step]) -> list[tuple[Split, int]]:
     total, slots = _no_tally(steps)
     for name, merge in (("sums", np.add), ("moved", np.add), ("first_id", np.minimum)):

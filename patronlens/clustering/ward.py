@@ -122,7 +122,7 @@ def micro_tree(points: Points, seed: int = SEED) -> tuple[Split, DataFrame]:
     """
     sample = points.top_up(points.coreset(MICRO_CLUSTERS, seed), MICRO_CLUSTERS // 2)
     centres = np.unique(sample["point"], axis=0)
-    (fit,) = refine(points, [Run(0, centres)], max_passes=3).values()
+    (fit,) = refine(points, [Run(centres)], max_passes=3)
     micro = zip(fit.first_ids.tolist(), fit.sizes.tolist(), fit.centroids.tolist())
     filled = [cluster for cluster in micro if cluster[1]]
     rows = small_table(

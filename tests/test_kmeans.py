@@ -24,6 +24,19 @@ def test_recovers_separated_blobs(spark):
     assert fit.inertia == pytest.approx(brute_force.inertia(points, truth))
 
 
+def test_all_ten_starts_finish_on_all_points_for_every_count(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "SEEDING_SAMPLE", 100)
+    cloud = np.random.default_rng(5).exponential(size=(1000, 3))
+    points = points_of(spark, cloud)
+    finished = kmeans.fit_starts(points, kmeans.CLUSTER_COUNTS, kmeans.STARTS, kmeans.SEED)
+    assert {k: len(splits) for k, splits in finished.items()} == dict.fromkeys(range(2, 11), 10)
+    for split in (split for splits in finished.values() for split in splits):
+        labels = lloyd.assign(cloud, split.anchors)
+        assert split.inertia == pytest.approx(brute_force.inertia(cloud, labels))
+        assert np.mean(lloyd.assign(cloud, split.centroids) != labels) <= kmeans.TOLERANCE
+    assert kmeans.kmeans(points).inertia == pytest.approx(min(s.inertia for s in finished[5]))
+
+
 def test_fit_does_not_depend_on_partitioning(spark, monkeypatch):
     monkeypatch.setattr(kmeans, "SEEDING_SAMPLE", 100)
     points = points_of(spark, np.random.default_rng(2).normal(size=(600, 3)))
@@ -54,8 +67,8 @@ def test_fewer_different_points_than_clusters(spark, points, sizes):
 
 def test_an_emptied_cluster_restarts_only_if_asked(spark):
     points, start = points_of(spark, [0, 1, 10, 11]), np.array([[5.0], [100.0]])
-    runs = [lloyd.Run(0, start), lloyd.Run(1, start, spares=np.array([[0.0], [10.0]]))]
-    kept, restarted = lloyd.refine(points, runs).values()
+    runs = [lloyd.Run(start), lloyd.Run(start, spares=np.array([[0.0], [10.0]]))]
+    kept, restarted = lloyd.refine(points, runs)
     assert kept.centroids.tolist() == [[5.5], [100.0]]
     assert restarted.centroids.tolist() == [[10.5], [0.5]]
 
