@@ -47,6 +47,19 @@ def concat(blocks: Iterable[Block]) -> Block:
     return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 
 
+def gathered(blocks: Iterable[Block], rows: int) -> Iterator[Block]:
+    """The same stream in larger blocks: all but the last have at least so many ``rows``."""
+    held, size = [], 0
+    for block in blocks:
+        held.append(block)
+        size += len(block["id"])
+        if size >= rows:
+            yield concat(held)
+            held, size = [], 0
+    if held:
+        yield concat(held)
+
+
 def one_row(**values: float | np.ndarray) -> Block:
     """A block of a single row."""
     return {name: np.array([value]) for name, value in values.items()}

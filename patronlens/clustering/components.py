@@ -52,17 +52,27 @@ def connected_components(edges: DataFrame, depth: int = 0) -> Components:
     return Components(Components(lowest, size).rename(grouped, "component"), 2 * size)
 
 
+def unite(root: np.ndarray, pairs: np.ndarray) -> None:
+    """In a forest given by each node's parent, join the trees of every column of ``pairs``."""
+    while pairs.size:
+        pairs = find_roots(root, pairs)
+        pairs = pairs[:, pairs[0] != pairs[1]]
+        np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
+
+
+def find_roots(root: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """The lowest node of each node's tree. The paths there are shortened on the way."""
+    while ((above := root[root[nodes]]) != root[nodes]).any():
+        root[nodes] = above
+    return above
+
+
 def _union_find(blocks: Iterator[Block]) -> Iterator[Block]:
     parts = list(blocks)
     if not parts:
         return
     edges = concat(parts)
     nodes, ends = np.unique(np.concatenate([edges["a"], edges["b"]]), return_inverse=True)
-    root, ends = np.arange(len(nodes)), ends.reshape(2, -1)
-    while ends.size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    yield {"node": nodes, "component": nodes[root]}
+    root = np.arange(len(nodes))
+    unite(root, ends.reshape(2, -1))
+    yield {"node": nodes, "component": nodes[find_roots(root, np.arange(len(nodes)))]}

@@ -2,7 +2,7 @@
 
 At a fixed radius the number of neighbour pairs grows with the square of the data. But a point is
 core once a handful of neighbours are known, a non-core point has only a handful, and two groups
-of core points are joined by a single link. So core points are connected within their tiles first,
+of core points are joined by a single link. So core points are connected within their regions first,
 and a point then travels only towards core points that are not yet in its own component.
 """
 
@@ -13,12 +13,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.clustering.blocks import Block, one_row, runs, take
-from patronlens.clustering.components import connected_components
+from patronlens.clustering.blocks import Block, gathered, one_row, runs, take
+from patronlens.clustering.components import connected_components, find_roots, unite
 from patronlens.clustering.distances import within
 from patronlens.clustering.neighbours import Neighbourhoods, search_neighbours
 from patronlens.clustering.points import Points
-from patronlens.clustering.tiles import Tiled, box_of, gap_to_boxes, visits
+from patronlens.clustering.regions import Regions, box_of, gap_to_boxes, visits
+from patronlens.clustering.tiles import Tiles
 from patronlens.functions.expressions import constant, double, named
 from patronlens.functions.labels import NOISE
 from patronlens.operators.joins import lookup_join
@@ -31,10 +32,10 @@ EPS = 1.5
 MIN_SAMPLES = 5
 SWEEP_RADII = (0.75, 1.0, 1.25, 1.5, 1.75)
 
-# With more tiles than this, a few scouts per component link the bulk before all points may travel.
-SCOUT_ABOVE_TILES = 32
+# With more regions than this, a few scouts per component link the bulk before all points may travel.
+SCOUT_ABOVE_REGIONS = 32
 SCOUTS = 16
-BOXES_PER_TILE = 4
+BOXES_PER_REGION = 4
 # Multiplying by an odd number shuffles 64-bit ids without collisions. A component is named by its
 # lowest shuffled id and travels only towards lower names, so the large ones tend to stay at home.
 _SHUFFLE = np.int64(0x2545F4914F6CDD1D)
@@ -49,7 +50,7 @@ def dbscan(
     from 0 by their lowest core id, and a border point joins the lowest-numbered one in reach.
 
     With ``slack``, neighbours up to ``eps * (1 + slack)`` away count as well where they turn up
-    without a search. More is then decided within the tiles, and fewer points travel.
+    without a search. More is then decided within the regions, and fewer points travel.
     """
     reach = eps * (1 + slack)
     found = search_neighbours(points.sites, min_samples, enough=reach, limit=eps)
@@ -108,15 +109,15 @@ def sweep_radius(
 def _connect_cores(found: Neighbourhoods, eps: float, reach: float) -> DataFrame:
     """The core sites, each with the name of its connected ``component``."""
     cores = found.sites.where(F.col("k_distance") <= reach).drop("k_distance")
-    tiled = Tiled.grouped(cores, found.tiles).with_column(
-        "component", "bigint", partial(_components_at_home, reach=reach)
+    regions = Regions.grouped(cores, found.regions).with_column(
+        "component", "bigint", partial(_components_at_home, eps=eps, reach=reach)
     )
-    while tiled.tiles > SCOUT_ABOVE_TILES:
-        merged = connected_components(_links(tiled, eps, reach, SCOUTS))
+    while regions.count > SCOUT_ABOVE_REGIONS:
+        merged = connected_components(_links(regions, eps, reach, SCOUTS))
         if not merged.at_most:
             break
-        tiled = Tiled.grouped(merged.rename(tiled.rows, "component"), tiled.tiles).stored()
-    return connected_components(_links(tiled, eps, reach, None)).rename(tiled.rows, "component")
+        regions = Regions.grouped(merged.rename(regions.rows, "component"), regions.count).stored()
+    return connected_components(_links(regions, eps, reach, None)).rename(regions.rows, "component")
 
 
 def _numbered(cores: DataFrame) -> DataFrame:
@@ -128,60 +129,98 @@ def _numbered(cores: DataFrame) -> DataFrame:
     return lookup_join(cores, numbers, ["component"], at_most=count)
 
 
-def _components_at_home(tile: Block, reach: float) -> np.ndarray:
-    """Flood-fill a tile's core points. Only the unreached ones are measured, so this ends fast."""
-    points, names = tile["point"], tile["id"] * _SHUFFLE
-    unreached = names.argsort()
+def _components_at_home(region: Block, eps: float, reach: float) -> np.ndarray:
+    """Connect a region's core points: first within each tile, then across the tiles."""
+    names = region["id"] * _SHUFFLE
+    by_name = names.argsort()
+    points, nodes = region["point"][by_name], np.arange(len(names))
+    tiles, root = Tiles.of(points), nodes.copy()
+    for _, members in tiles.homes(points):
+        _flood(points, members, root, reach)
+    _join_touching(points, nodes, points, nodes, tiles, root, eps, reach)
+    return names[by_name][find_roots(root, nodes)][by_name.argsort()]
+
+
+def _flood(points: np.ndarray, unreached: np.ndarray, root: np.ndarray, reach: float) -> None:
+    """Flood-fill one tile. Only the unreached points are measured, so this ends fast."""
     while len(unreached):
-        frontier, unreached = unreached[:1], unreached[1:]
-        name = names[frontier[0]]
+        source, frontier, unreached = unreached[0], unreached[:1], unreached[1:]
         while len(frontier) and len(unreached):
             touched = np.zeros(len(unreached), dtype=bool)
             for close in within(points[frontier], points[unreached], reach):
                 touched |= close.any(axis=0)
             frontier, unreached = unreached[touched], unreached[~touched]
-            names[frontier] = name
-    return names
+            root[frontier] = source
+
+
+def _join_touching(
+    guests: np.ndarray,
+    guest_nodes: np.ndarray,
+    hosts: np.ndarray,
+    host_nodes: np.ndarray,
+    tiles: Tiles,
+    root: np.ndarray,
+    eps: float,
+    reach: float,
+) -> None:
+    """Unite the nodes of guests and tiled hosts that are in reach of each other.
+
+    Most hosts of a tile belong to one component, and its own guests skip those. A few guests go
+    first, because they often make all the others its own.
+    """
+
+    def measure(rows: np.ndarray, members: np.ndarray) -> None:
+        for close in within(guests[rows], hosts[members], reach) if len(rows) * len(members) else ():
+            row, member = np.nonzero(close)
+            unite(root, np.stack([guest_nodes[rows[row]], host_nodes[members[member]]]))
+            rows = rows[len(close) :]
+
+    for near, members in tiles.meetings(guests, np.full(len(guests), eps**2)):
+        for rows in (near[:: max(len(near) // SCOUTS, 1)], near):
+            components = find_roots(root, host_nodes[members])
+            bulk = np.sort(components)[len(members) // 2]
+            is_own = find_roots(root, guest_nodes[rows]) == bulk
+            measure(rows[is_own], members[components != bulk])
+            measure(rows[~is_own], members)
 
 
-def _component_boxes(tile: Block) -> Iterator[Block]:
-    """A box for each of a tile's lowest-named components; the last box takes in all others."""
-    names, place = np.unique(tile["component"], return_inverse=True)
-    for slot, name in enumerate(names[:BOXES_PER_TILE]):
-        inside = np.minimum(place, BOXES_PER_TILE - 1) == slot
-        yield one_row(**box_of(take(tile, inside)), component=name)
+def _component_boxes(region: Block) -> Iterator[Block]:
+    """A box for each of a region's lowest-named components; the last box takes in all others."""
+    names, place = np.unique(region["component"], return_inverse=True)
+    for slot, name in enumerate(names[:BOXES_PER_REGION]):
+        inside = np.minimum(place, BOXES_PER_REGION - 1) == slot
+        yield one_row(**box_of(take(region, inside)), component=name)
 
 
-def _links(tiled: Tiled, eps: float, reach: float, scouts: int | None) -> DataFrame:
-    """Pairs ``a``, ``b`` of components that touch across tiles.
+def _links(regions: Regions, eps: float, reach: float, scouts: int | None) -> DataFrame:
+    """Pairs ``a``, ``b`` of components that touch across regions.
 
     All such pairs, unless each component sends only ``scouts`` points to that many nearest boxes.
     """
-    boxes = tiled.boxes(_component_boxes, component="bigint")
+    boxes = regions.boxes(_component_boxes, component="bigint")
 
     def goes(gaps: np.ndarray, _: Block) -> np.ndarray:
         in_reach = gaps <= eps**2
         return in_reach & (gaps.argsort(axis=0).argsort(axis=0) < scouts) if scouts else in_reach
 
-    def travel(tile: Block) -> Iterator[Block]:
-        elsewhere = boxes["tile"] != tile["tile"][0]
-        near = take(boxes, elsewhere & (gap_to_boxes(tile, boxes) <= eps**2))
-        for name, (own,) in runs([take(tile, tile["component"].argsort())], "component"):
+    def travel(region: Block) -> Iterator[Block]:
+        elsewhere = boxes["region"] != region["region"][0]
+        near = take(boxes, elsewhere & (gap_to_boxes(region, boxes) <= eps**2))
+        for name, (own,) in runs([take(region, region["component"].argsort())], "component"):
             lower = take(near, near["component"] < name)
             gaps = gap_to_boxes(own, lower)
             nearest_first = gaps.argsort()[: np.count_nonzero(gaps <= eps**2)]
             yield from visits(own, take(lower, nearest_first[:scouts]), goes)
 
-    def meet(tile: Block, visitors: Iterator[Block]) -> Iterator[Block]:
-        hosts = take(tile, tile["component"].argsort())
-        names, starts = np.unique(hosts["component"], return_index=True)
-        pairs = np.empty((0, 2), dtype=np.int64)
-        for block in visitors:
-            close = within(block["point"], hosts["point"], reach)
-            touches = np.vstack([np.logical_or.reduceat(part, starts, axis=1) for part in close])
-            visitor, host = np.nonzero(touches)
-            met = np.column_stack([block["component"][visitor], names[host]])
-            pairs = np.unique(np.vstack([pairs, met]), axis=0)
-        yield {"a": pairs[:, 0], "b": pairs[:, 1]}
-
-    return tiled.host(tiled.map(travel, tiled.layout), meet, {"a": "bigint", "b": "bigint"})
+    def meet(region: Block, visitors: Iterator[Block]) -> Iterator[Block]:
+        size, tiles = len(region["id"]), Tiles.of(region["point"])
+        for block in gathered(visitors, size):
+            both = np.concatenate([region["component"], block["component"]])
+            names, nodes = np.unique(both, return_inverse=True)
+            root = np.arange(len(names))
+            guests, hosts = (block["point"], nodes[size:]), (region["point"], nodes[:size])
+            _join_touching(*guests, *hosts, tiles, root, eps, reach)
+            linked = root != np.arange(len(names))
+            yield {"a": names[linked], "b": names[root[linked]]}
+
+    return regions.host(regions.map(travel, regions.layout), meet, {"a": "bigint", "b": "bigint"})

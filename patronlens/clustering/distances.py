@@ -40,12 +40,12 @@ def screen(queries: np.ndarray, members: np.ndarray) -> Iterator[tuple[slice, np
         yield rows, left[rows] @ right, 4 * _PRODUCT_ERROR * (left_norms[rows].max() + widest)
 
 
-def measure(queries: np.ndarray, members: np.ndarray) -> Iterator[np.ndarray]:
-    """Per chunk of queries, its distances to all members, good to ten digits."""
+def measure(queries: np.ndarray, members: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Per chunk of queries, its slice and its distances to all members, good to ten digits."""
     for rows, squared, error in screen(queries, members):
         query, member = np.divmod(np.flatnonzero(squared <= 1e9 * error), len(members))
         squared[query, member] = squared_distance(queries[rows][query], members[member])
-        yield np.sqrt(squared, out=squared)
+        yield rows, np.sqrt(squared, out=squared)
 
 
 def within(queries: np.ndarray, members: np.ndarray, radius: float) -> Iterator[np.ndarray]:

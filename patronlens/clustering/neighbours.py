@@ -1,7 +1,7 @@
 """Exact nearest neighbours.
 
 The k-th neighbour within a point's own tile bounds how far its true neighbours can be, so the
-point visits only the tiles inside that bound. The denser the data, the tighter the bound.
+point visits only the regions and tiles inside that bound. The denser the data, the tighter the bound.
 """
 
 from collections.abc import Iterator
@@ -12,10 +12,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.clustering.blocks import Block, one_row, take
+from patronlens.clustering.blocks import Block, gathered, one_row, take
 from patronlens.clustering.distances import nearest
 from patronlens.clustering.points import Points
-from patronlens.clustering.tiles import Tiled, box_of, gap_to_boxes, visits
+from patronlens.clustering.regions import Regions, box_of, gap_to_boxes, visits
+from patronlens.clustering.tiles import Tiles
 from patronlens.operators.ranking import with_position
 from patronlens.sources.workspace import materialize
 
@@ -29,13 +30,13 @@ class Neighbourhoods(NamedTuple):
     """The outcome of a search.
 
     Attributes:
-        sites: The sites, each with its ``tile`` and its ``k_distance``, null if too few were found.
-        tiles: The number of tiles.
+        sites: The sites, each with its ``region`` and its ``k_distance``, null if too few were found.
+        regions: The number of regions.
         nearest: ``id``, ``neighbour`` and ``distance``; at most k rows for each searched site.
     """
 
     sites: DataFrame
-    tiles: int
+    regions: int
     nearest: DataFrame
 
 
@@ -48,37 +49,39 @@ def search_neighbours(
     points within ``enough`` at home searches no further, and no site looks beyond ``limit``;
     outside that range the distance is therefore only an upper bound.
     """
-    tiled = Tiled.by_location(sites).with_column(
+    regions = Regions.by_location(sites).with_column(
         "bound", "double", partial(_bound, k=k, enough=enough)
     )
-    boxes = tiled.boxes(lambda tile: [one_row(**box_of(tile))])
+    boxes = regions.boxes(lambda region: [one_row(**box_of(region))])
 
-    def travel(tile: Block) -> Iterator[Block]:
-        seekers = take(tile, tile["bound"] > enough)
+    def travel(region: Block) -> Iterator[Block]:
+        seekers = take(region, region["bound"] > enough)
         if len(seekers["id"]):
             reach = np.minimum(seekers["bound"], limit)[:, None] ** 2
             near = take(boxes, gap_to_boxes(seekers, boxes) <= reach.max())
             yield from visits(seekers, near, lambda gaps, _: gaps <= reach)
 
-    def answer(tile: Block, visitors: Iterator[Block]) -> Iterator[Block]:
-        for block in visitors:
-            members, distances = nearest(block["point"], tile["point"], k)
-            row, place = np.nonzero(distances <= block["bound"][:, None] * (1 + 1e-9))
+    def answer(region: Block, visitors: Iterator[Block]) -> Iterator[Block]:
+        tiles = Tiles.of(region["point"])
+        for block in gathered(visitors, len(region["id"])):
+            bound = block["bound"] * (1 + 1e-9)
+            members, distances = _nearest(block, region, tiles, k, np.minimum(bound, limit) ** 2)
+            row, place = np.nonzero(np.isfinite(distances) & (distances <= bound[:, None]))
             yield {
                 "id": block["id"][row],
-                "neighbour": tile["id"][members[row, place]],
+                "neighbour": region["id"][members[row, place]],
                 "distance": distances[row, place],
-                "copies": tile["weight"][members[row, place]],
+                "copies": region["weight"][members[row, place]],
             }
 
     reached = "sum(copies) OVER (PARTITION BY id ORDER BY distance, neighbour) AS reached"
-    candidates = tiled.host(tiled.map(travel, tiled.layout), answer, _CANDIDATE)
+    candidates = regions.host(regions.map(travel, regions.layout), answer, _CANDIDATE)
     closest = materialize(candidates.selectExpr("*", reached).where(f"reached - copies < {k}"))
     kth = closest.where(f"reached >= {k}").selectExpr("id", "distance AS k_distance")
-    settled = tiled.rows.where(F.col("bound") <= enough).withColumnRenamed("bound", "k_distance")
-    searched = tiled.rows.where(F.col("bound") > enough).drop("bound")
+    settled = regions.rows.where(F.col("bound") <= enough).withColumnRenamed("bound", "k_distance")
+    searched = regions.rows.where(F.col("bound") > enough).drop("bound")
     found = settled.unionByName(searched.join(kth, "id", "left"))
-    return Neighbourhoods(found, tiled.tiles, closest.select("id", "neighbour", "distance"))
+    return Neighbourhoods(found, regions.count, closest.select("id", "neighbour", "distance"))
 
 
 def k_distances(points: Points, k: int = 5) -> DataFrame:
@@ -93,12 +96,28 @@ def k_distance_curve(points: Points, k: int = 5) -> DataFrame:
     )
 
 
-def _bound(tile: Block, k: int, enough: float) -> np.ndarray:
-    """A distance within which each site has k points at home. In a dense tile a glance will do."""
-    bound = np.full(len(tile["id"]), np.inf)
-    for known in (take(tile, tile["id"].argsort()[:FIRST_GLANCE]), tile):
-        unsettled = bound > enough
-        members, distances = nearest(tile["point"][unsettled], known["point"], k)
-        reached = np.cumsum(known["weight"][members], axis=1) >= k
-        bound[unsettled] = np.where(reached, distances, np.inf).min(axis=1)
+def _bound(region: Block, k: int, enough: float) -> np.ndarray:
+    """A distance within which each site has k points in its tile. In a dense one a glance will do."""
+    points, bound = region["point"], np.full(len(region["id"]), np.inf)
+    for rows, members in Tiles.of(points, region["id"].argsort()).homes(points):
+        for known in (members[:FIRST_GLANCE], members):
+            rows = rows[bound[rows] > enough]
+            found, distances = nearest(points[rows], points[known], k)
+            reached = np.cumsum(region["weight"][known[found]], axis=1) >= k
+            bound[rows] = np.where(reached, distances, np.inf).min(axis=1)
     return bound
+
+
+def _nearest(
+    seekers: Block, region: Block, tiles: Tiles, k: int, reach: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each seeker's ``k`` nearest members and their distances, exact within the squared ``reach``."""
+    shape = len(seekers["id"]), k
+    best, distances = np.zeros(shape, np.int64), np.full(shape, np.inf)
+    for rows, members in tiles.meetings(seekers["point"], reach):
+        found, apart = nearest(seekers["point"][rows], region["point"][members], k)
+        found, apart = np.hstack([best[rows], members[found]]), np.hstack([distances[rows], apart])
+        order = apart.argsort(axis=1)[:, :k]
+        best[rows], distances[rows] = (np.take_along_axis(side, order, 1) for side in (found, apart))
+        reach[rows] = np.minimum(reach[rows], distances[rows, -1] ** 2)
+    return best, distances

@@ -1,170 +1,103 @@
-"""Spatial partitioning: range partitioning by sampled boundaries, in several dimensions.
+"""The second level of spatial partitioning: a task splits its region into tiles of bounded size.
 
-Points are shuffled into tiles of about equal population, so dense areas get small tiles and no
-tile is hot. Work is done within a tile first. Only the points that may matter elsewhere are then
-copied, as visitors, to the tiles whose bounding boxes they come near.
+Distances are only ever measured between points and one tile, and a point finds the tiles near it by
+descending a tree of boxes. So the work per point does not grow with the size of the region.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
-from math import ceil
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from patronlens.clustering.blocks import Block, collect_block, concat, map_blocks, runs, take
-from patronlens.clustering.distances import chunks, squared_gap
-from patronlens.clustering.points import Points
-from patronlens.schema import Layout
-from patronlens.sources.workspace import materialize
+from patronlens.clustering.distances import squared_gap
 
-TILE_ROWS = 2048
-# Bounds the sample, the boundaries and the boxes that are collected and sent to every task.
-# Beyond TILE_ROWS * MAX_TILES points the tiles grow instead, like any other partition.
-MAX_TILES = 65_536
-SAMPLE_PER_TILE = 24
-TILES_PER_TASK = 16
+TILE_ROWS = 1024
 
-BOX: Layout = {"tile": "bigint", "low": "array<double>", "high": "array<double>"}
+# Indexes of some queries, and of the members of the tile that they are to be measured against.
+Meeting = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
-class Tiled:
-    """Rows with a ``tile`` number below ``tiles``; a tile's rows lie together in one partition."""
+class Tiles:
+    """The box around some ``members``, which are one tile or are cut into two ``halves``."""
 
-    rows: DataFrame
-    tiles: int
+    members: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    halves: tuple["Tiles", ...] = ()
+    cut: tuple[int, float] = (0, np.inf)
 
     @classmethod
-    def grouped(cls, rows: DataFrame, tiles: int, *then_by: str) -> "Tiled":
-        """Shuffle rows that have their tile numbers, dealing the tiles out evenly."""
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, tiles), ceil(tiles / TILES_PER_TASK))
-        dealt = rows.repartitionById(tasks, F.expr(f"int(tile % {tasks})"))
-        return cls(dealt.sortWithinPartitions("tile", *then_by), tiles)
-
-    @classmethod
-    def by_location(
-        cls, points: Points, column: str = "point", seed: int = 0, tile_rows: int | None = None
-    ) -> "Tiled":
-        """Split points, few of which may be equal, into tiles by their position in ``column``."""
-        wanted = min(MAX_TILES, ceil(points.count / (tile_rows or TILE_ROWS)))
-        if wanted <= 1:
-            return cls.grouped(points.rows.withColumn("tile", F.expr("0L")), 1)
-        tree = _boundaries(points.sample(wanted * SAMPLE_PER_TILE, seed, column))
-        located = map_blocks(
-            points.rows,
-            lambda blocks: ({**block, "tile": _locate(tree, block[column])} for block in blocks),
-            {**dict(points.rows.dtypes), "tile": "bigint"},
-        )
-        return cls.grouped(located, int(tree["tile"].max()) + 1)
-
-    @property
-    def layout(self) -> Layout:
-        """The columns of the rows."""
-        return dict(self.rows.dtypes)
-
-    def stored(self) -> "Tiled":
-        """The same tiles, computed once."""
-        return replace(self, rows=materialize(self.rows))
-
-    def map(self, work: Callable[[Block], Iterable[Block]], layout: Layout) -> DataFrame:
-        """Run ``work`` on each whole tile, without a shuffle."""
-
-        def on_partition(blocks: Iterator[Block]) -> Iterator[Block]:
-            for _, pieces in runs(blocks, "tile"):
-                yield from work(concat(pieces))
-
-        return map_blocks(self.rows, on_partition, layout)
-
-    def with_column(self, name: str, kind: str, work: Callable[[Block], np.ndarray]) -> "Tiled":
-        """The tiles, stored, with a column that ``work`` computes from each whole tile."""
-        rows = self.map(lambda tile: [{**tile, name: work(tile)}], {**self.layout, name: kind})
-        return replace(self, rows=rows).stored()
-
-    def boxes(self, work: Callable[[Block], Iterable[Block]], **extra: str) -> Block:
-        """Collect the few ``BOX`` rows, with ``extra`` columns, that ``work`` gives per tile."""
-        return collect_block(self.map(work, {**BOX, **extra}))
-
-    def host(
-        self,
-        visitors: DataFrame,
-        work: Callable[[Block, Iterator[Block]], Iterable[Block]],
-        layout: Layout,
-    ) -> DataFrame:
-        """Run ``work`` on each tile and the visitors, of the same columns, that name it.
-
-        Visitors stream past, so a task's memory does not depend on how many a tile attracts.
+    def of(cls, points: np.ndarray, members: np.ndarray | None = None) -> "Tiles":
+        """Split the points, at least one, or those with the indexes ``members``."""
+        members = np.arange(len(points)) if members is None else members
+        if len(members) <= TILE_ROWS:
+            return cls(members, points[members].min(axis=0), points[members].max(axis=0))
+        sample = points[members[:: max(len(members) // 256, 1)]]
+        cut = best_split(sample, len(sample) * TILE_ROWS / len(members) / 3)
+        above = points[members, cut[0]] > cut[1] if cut else np.arange(len(members)) % 2 == 1
+        halves = cls.of(points, members[~above]), cls.of(points, members[above])
+        return cls._around(members, halves, cut or cls.cut)
+
+    def keeping(self, points: np.ndarray, alive: np.ndarray) -> "Tiles | None":
+        """The tiles of the members that are ``alive``, which may have moved. Thin tiles are joined."""
+        members = self.members[alive[self.members]]
+        if len(members) <= TILE_ROWS:
+            return self.of(points, members) if len(members) else None
+        halves = tuple(filter(None, (half.keeping(points, alive) for half in self.halves)))
+        return self._around(members, halves, self.cut) if len(halves) == 2 else halves[0]
+
+    def homes(self, queries: np.ndarray, rows: np.ndarray | None = None) -> Iterator[Meeting]:
+        """The queries, or those with the indexes ``rows``, by the tile on whose side they lie."""
+        rows = np.arange(len(queries)) if rows is None else rows
+        if not len(rows):
+            return
+        if not self.halves:
+            yield rows, self.members
+            return
+        above = queries[rows, self.cut[0]] > self.cut[1]
+        for half, side in zip(self.halves, (~above, above)):
+            yield from half.homes(queries, rows[side])
+
+    def meetings(self, queries: np.ndarray, reach: np.ndarray) -> Iterator[Meeting]:
+        """Each query with its home tile, and then with every other one within its squared ``reach``.
+
+        The caller may lower the reach, in place, as it finds what it is looking for.
         """
+        home = np.empty(len(queries), np.int64)
+        for rows, members in self.homes(queries):
+            home[rows] = members[0]
+            yield rows, members
+        pending = [(half, np.flatnonzero(reach >= 0)) for half in self.halves]
+        while pending:
+            part, rows = pending.pop()
+            if not part.halves:
+                rows = rows[home[rows] != part.members[0]]
+            spots = queries[rows]
+            rows = rows[squared_gap(spots, spots, part.low, part.high) <= reach[rows]]
+            if len(rows) and part.halves:
+                pending += [(half, rows) for half in part.halves]
+            elif len(rows):
+                yield rows, part.members
 
-        def on_partition(blocks: Iterator[Block]) -> Iterator[Block]:
-            for _, pieces in runs(blocks, "tile"):
-                sides = runs(pieces, "_visiting")
-                visiting, members = next(sides)
-                if not visiting:
-                    yield from work(concat(members), (block for _, rest in sides for block in rest))
-
-        both = self.rows.selectExpr("*", "false AS _visiting").unionByName(
-            visitors.selectExpr("*", "true AS _visiting")
-        )
-        return map_blocks(self.grouped(both, self.tiles, "_visiting").rows, on_partition, layout)
-
-
-def box_of(block: Block) -> dict[str, np.ndarray]:
-    """The ``BOX`` values of some rows of one tile."""
-    points = block["point"]
-    return {"tile": block["tile"][0], "low": points.min(axis=0), "high": points.max(axis=0)}
-
-
-def gap_to_boxes(block: Block, boxes: Block) -> np.ndarray:
-    """A lower bound of the squared distance from any of the rows to each box."""
-    own = box_of(block)
-    return squared_gap(own["low"], own["high"], boxes["low"], boxes["high"])
+    @classmethod
+    def _around(cls, members: np.ndarray, halves: tuple["Tiles", ...], cut: tuple[int, float]) -> "Tiles":
+        first, second = halves
+        box = np.minimum(first.low, second.low), np.maximum(first.high, second.high)
+        return cls(members, *box, halves, cut)
 
 
-def visits(
-    block: Block, boxes: Block, goes: Callable[[np.ndarray, Block], np.ndarray]
-) -> Iterator[Block]:
-    """Copies of rows, each addressed to the tile of a box.
+def best_split(part: np.ndarray, least: float) -> tuple[int, float] | None:
+    """The cut whose sides are furthest apart, preferring the empty gaps of count features.
 
-    ``goes`` gets the squared distances from all rows to some boxes, and those boxes, and tells
-    which rows visit which.
+    Where it can, it leaves at ``least`` so many points on either side. None if all points are equal.
     """
-    points = block["point"][:, None]
-    for part in chunks(len(boxes["tile"]), points.size):
-        hosts = take(boxes, part)
-        row, host = np.nonzero(
-            goes(squared_gap(points, points, hosts["low"], hosts["high"]), hosts)
-        )
-        yield {**take(block, row), "tile": hosts["tile"][host]}
-
-
-def _boundaries(sample: np.ndarray) -> Block:
-    """Halve the sample until each part stands for one tile; the splits form a binary tree."""
-    parts, nodes, tiles = [sample], [], 0
-    for part in parts:
-        split = _best_split(part) if len(part) > SAMPLE_PER_TILE * 4 / 3 else None
-        if split is None:
-            nodes.append((0, np.inf, len(nodes), tiles))
-            tiles += 1
-        else:
-            axis, threshold = split
-            nodes.append((axis, threshold, len(parts), -1))
-            above = part[:, axis] > threshold
-            parts += [part[~above], part[above]]
-        parts[len(nodes) - 1] = None
-    return dict(zip(("axis", "threshold", "next", "tile"), map(np.array, zip(*nodes))))
-
-
-def _best_split(part: np.ndarray) -> tuple[int, float] | None:
-    """The cut whose sides are furthest apart, preferring the empty gaps of count features."""
     ordered, size = np.sort(part, axis=0), len(part)
     left = np.arange(1, size)[:, None]
     gap = np.diff(ordered, axis=0)
     pull = np.cumsum(ordered - ordered.mean(axis=0), axis=0)[:-1]
     apart = np.abs(pull) / np.sqrt(left * (size - left))
-    balanced = np.minimum(left, size - left) >= max(size / 16, SAMPLE_PER_TILE / 2)
+    balanced = np.minimum(left, size - left) >= max(size / 16, least)
     for allowed in (balanced & (gap > 0), gap > 0):
         if allowed.any():
             merit = np.where(allowed, apart * (apart + 2 * gap), -1)
@@ -172,10 +105,3 @@ def _best_split(part: np.ndarray) -> tuple[int, float] | None:
             below, above = ordered[row : row + 2, axis]
             return axis, min((below + above) / 2, np.nextafter(above, below))
     return None
-
-
-def _locate(tree: Block, points: np.ndarray) -> np.ndarray:
-    node, rows = np.zeros(len(points), dtype=np.int64), np.arange(len(points))
-    while (tree["tile"][node] < 0).any():
-        node = tree["next"][node] + (points[rows, tree["axis"][node]] > tree["threshold"][node])
-    return tree["tile"][node]

@@ -1,9 +1,10 @@
 """The exact Ward tree (Ward, 1963), built in parallel.
 
 A cluster is just its size and centroid, and two clusters that are each other's cheapest partner
-may merge at once without changing the tree (Murtagh, 1983). In each step the clusters are tiled,
-every tile learns the cheapest outside partner of its members, and then merges all pairs that no
-outside cluster can come between. The survivors are tiled anew until one tile holds them all.
+may merge at once without changing the tree (Murtagh, 1983). In each step the clusters are dealt into
+regions. Every region learns the cheapest outside partner of its members, and then goes on merging
+pairs, with no further shuffle, as long as no outside cluster can come between them. The survivors
+are dealt anew until one region holds them all.
 """
 
 import logging
@@ -14,13 +15,14 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from patronlens.clustering.blocks import Block, map_blocks, one_row, take
+from patronlens.clustering.blocks import Block, gathered, map_blocks, one_row, take
 from patronlens.clustering.components import connected_components
 from patronlens.clustering.distances import screen, squared_distance
 from patronlens.clustering.kmeans import CLUSTER_COUNTS, CLUSTERS
 from patronlens.clustering.lloyd import Run, Split, assign, refine
 from patronlens.clustering.points import Points
-from patronlens.clustering.tiles import Tiled, box_of, gap_to_boxes, visits
+from patronlens.clustering.regions import Regions, box_of, gap_to_boxes, region_rows, visits
+from patronlens.clustering.tiles import Tiles
 from patronlens.operators.ranking import with_position
 from patronlens.operators.sampling import SEED
 from patronlens.sources.tables import small_table
@@ -29,10 +31,8 @@ from patronlens.sources.workspace import materialize
 MERGE_COLUMNS = ("right_id", "left_id", "height", "merged_size")
 MERGE_ORDER = ("height", "left_id", "right_id")
 MICRO_CLUSTERS = 1024
-# Larger than for a neighbour search: a roomier tile gets further before it needs the others.
-TILE_ROWS = 4096
 
-# A tile looks outside as far as this many times its members' typical merge cost. Looking further
+# A region looks outside as far as this many times its members' typical merge cost. Looking further
 # copies more clusters per step and looking less far takes more steps; the tree stays the same.
 HORIZON = 4.0
 HORIZON_PROBES = 128
@@ -46,6 +46,7 @@ _OUTCOME = {
     "height": "double",
     "anchor": "array<double>",
 }
+_CLUSTER = ("id", "weight", "point")
 _LOG = logging.getLogger(__name__)
 _FIRST_ID, _LAST_ID = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
@@ -158,10 +159,9 @@ def nested_clusters(points: Points, ks: Sequence[int] = CLUSTER_COUNTS) -> DataF
 def _merge_sites(sites: Points) -> DataFrame:
     """The merges that join different, weighted points into one cluster."""
     clusters = Points(sites.rows.selectExpr("*", "0D AS height", "point AS anchor"), sites.count)
-    tile_rows = min(TILE_ROWS, max(sites.count // 2, 2 * MICRO_CLUSTERS))
-    absorbed = []
+    rows_each, absorbed = region_rows(sites), []
     while not absorbed or clusters.count > 1:
-        outcome = materialize(_merge_step(clusters, tile_rows, seed=len(absorbed)))
+        outcome = materialize(_merge_step(clusters, rows_each, seed=len(absorbed)))
         absorbed.append(outcome.where("left_id != id"))
         survivors = outcome.where("left_id = id").drop("left_id")
         clusters = Points(survivors, survivors.count())
@@ -170,40 +170,40 @@ def _merge_sites(sites: Points) -> DataFrame:
     return merges.select("id", "left_id", "height", "weight").toDF(*MERGE_COLUMNS)
 
 
-def _merge_step(clusters: Points, tile_rows: int, seed: int) -> DataFrame:
-    tiled = Tiled.by_location(clusters, "anchor", seed, tile_rows)
-    tiled = Tiled(tiled.rows.drop("anchor"), tiled.tiles)
-    if tiled.tiles == 1:
-        return tiled.map(lambda tile: _merge_tile(tile, (), np.inf), _OUTCOME)
+def _merge_step(clusters: Points, rows_each: int, seed: int) -> DataFrame:
+    regions = Regions.by_location(clusters, "anchor", seed, rows_each)
+    regions = Regions(regions.rows.drop("anchor"), regions.count)
+    if regions.count == 1:
+        return regions.map(lambda region: _merge_region(region, (), np.inf), _OUTCOME)
 
-    tiled = tiled.stored()
-    boxes = tiled.boxes(_outlook, lightest="bigint", horizon="double")
-    # A lone cluster has no typical cost of its own, and borrows the nearest horizon of any tile.
+    regions = regions.stored()
+    boxes = regions.boxes(_outlook, lightest="bigint", horizon="double")
+    # A lone cluster has no typical cost of its own, and borrows the nearest horizon of any region.
     boxes["horizon"] = np.where(
         np.isfinite(boxes["horizon"]), boxes["horizon"], boxes["horizon"].min()
     )
-    horizons = dict(zip(boxes["tile"].tolist(), boxes["horizon"].tolist()))
+    horizons = dict(zip(boxes["region"].tolist(), boxes["horizon"].tolist()))
 
-    def travel(tile: Block) -> Iterator[Block]:
-        near = _within_horizon(gap_to_boxes(tile, boxes), boxes, tile["weight"].min())
-        hosts = take(boxes, near & (boxes["tile"] != tile["tile"][0]))
-        return visits(tile, hosts, partial(_within_horizon, weight=tile["weight"][:, None]))
+    def travel(region: Block) -> Iterator[Block]:
+        near = _within_horizon(gap_to_boxes(region, boxes), boxes, region["weight"].min())
+        hosts = take(boxes, near & (boxes["region"] != region["region"][0]))
+        return visits(region, hosts, partial(_within_horizon, weight=region["weight"][:, None]))
 
-    def merge(tile: Block, visitors: Iterator[Block]) -> Iterator[Block]:
-        return _merge_tile(tile, visitors, horizons[tile["tile"][0]])
+    def merge(region: Block, visitors: Iterator[Block]) -> Iterator[Block]:
+        return _merge_region(region, visitors, horizons[region["region"][0]])
 
-    return tiled.host(tiled.map(travel, tiled.layout), merge, _OUTCOME)
+    return regions.host(regions.map(travel, regions.layout), merge, _OUTCOME)
 
 
-def _outlook(tile: Block) -> Iterator[Block]:
-    """A tile's box and its horizon: the merge cost up to which outside clusters must visit it.
+def _outlook(region: Block) -> Iterator[Block]:
+    """A region's box and its horizon: the merge cost up to which outside clusters must visit it.
 
     No horizon is below the cheapest merge of all, so that one is always found.
     """
-    size = len(tile["id"])
+    size = len(region["id"])
     probes = np.arange(0, size, max(1, size // HORIZON_PROBES))
-    costs, _ = _cheapest_partners(take(tile, probes), tile, probes)
-    yield one_row(**box_of(tile), lightest=tile["weight"].min(), horizon=HORIZON * np.median(costs))
+    costs, _ = _cheapest_partners(take(region, probes), region, Tiles.of(region["point"]))
+    yield one_row(**box_of(region), lightest=region["weight"].min(), horizon=HORIZON * np.median(costs))
 
 
 def _within_horizon(gaps: np.ndarray, hosts: Block, weight: np.ndarray) -> np.ndarray:
@@ -216,52 +216,70 @@ def _size_factor(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def _cheapest_partners(
-    clusters: Block, others: Block, itself: np.ndarray | None = None
+    clusters: Block, others: Block, tiles: Tiles, ceiling: np.ndarray | float = np.inf
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each cluster's least merge cost and that partner's index, the lowest id on ties.
+    """Each cluster's least merge cost among the tiled ``others``, and that partner's index.
 
-    ``itself`` gives the clusters' own indexes where they are among the ``others``.
+    Ties go to the lowest id. A cost above the ``ceiling`` need not be the least.
     """
     size = len(clusters["id"])
-    if itself is not None and len(others["id"]) == 1:
-        return np.full(size, np.inf), itself
-    own_share, other_share = 0.5 / clusters["weight"][:, None], 0.5 / others["weight"]
+    cost, partner = np.full(size, np.inf), np.full(size, tiles.members[0])
+    least_factor = _size_factor(clusters["weight"], others["weight"][tiles.members].min())
+    reach = ceiling / least_factor
+    clusters, others = ({name: side[name] for name in _CLUSTER} for side in (clusters, others))
+    for rows, members in tiles.meetings(clusters["point"], reach):
+        costs, index = _cheapest_in_tile(take(clusters, rows), take(others, members))
+        is_lower = others["id"][members[index]] < others["id"][partner[rows]]
+        better = (costs < cost[rows]) | ((costs == cost[rows]) & is_lower)
+        cost[rows[better]], partner[rows[better]] = costs[better], members[index[better]]
+        reach[rows] = np.minimum(reach[rows], costs / least_factor[rows])
+    return cost, partner
+
+
+def _cheapest_in_tile(clusters: Block, tile: Block) -> tuple[np.ndarray, np.ndarray]:
+    """The same within one tile, by measuring every pair. No cluster is its own partner."""
+    by_id = tile["id"].argsort()
+    itself = by_id.take(np.searchsorted(tile["id"][by_id], clusters["id"]), mode="clip")
+    is_member = (tile["id"][itself] == clusters["id"]) & (len(by_id) > 1)
+    own_share, other_share = 0.5 / clusters["weight"][:, None], 0.5 / tile["weight"]
     contenders = []
-    for rows, costs, error in screen(clusters["point"], others["point"]):
+    for rows, costs, error in screen(clusters["point"], tile["point"]):
         costs /= own_share[rows] + other_share
-        if itself is not None:
-            costs[np.arange(len(costs)), itself[rows]] = np.inf
+        costs[is_member[rows], itself[rows][is_member[rows]]] = np.inf
         tied = costs <= costs.min(axis=1, keepdims=True) + 2 * error / own_share[rows]
         contenders.append(np.flatnonzero(tied) + rows.start * len(other_share))
     own, other = np.divmod(np.concatenate(contenders), len(other_share))
-    exact = _size_factor(clusters["weight"][own], others["weight"][other]) * squared_distance(
-        clusters["point"][own], others["point"][other]
+    exact = _size_factor(clusters["weight"][own], tile["weight"][other]) * squared_distance(
+        clusters["point"][own], tile["point"][other]
     )
-    best = np.lexsort((others["id"][other], exact, own))[np.searchsorted(own, np.arange(size))]
+    exact[clusters["id"][own] == tile["id"][other]] = np.inf
+    firsts = np.searchsorted(own, np.arange(len(itself)))
+    best = np.lexsort((tile["id"][other], exact, own))[firsts]
     return exact[best], other[best]
 
 
-def _outside_partners(tile: Block, visitors: Iterable[Block], horizon: float) -> Block:
+def _outside_partners(region: Block, visitors: Iterable[Block], horizon: float) -> Block:
     """Per member: the ``cost`` below which it has no outside partner, and the ``id`` at that cost.
 
-    The ``anchor`` lies halfway to that partner, so a mutual pair shares a tile in the next step.
+    The ``anchor`` lies halfway to that partner, so a mutual pair shares a region in the next step.
     """
-    size = len(tile["id"])
-    cost, partner, anchor = np.full(size, horizon), np.full(size, _LAST_ID), tile["point"].copy()
-    for block in visitors:
-        costs, index = _cheapest_partners(tile, block)
+    size = len(region["id"])
+    cost, partner, anchor = np.full(size, horizon), np.full(size, _LAST_ID), region["point"].copy()
+    for block in gathered(visitors, size):
+        costs, index = _cheapest_partners(region, block, Tiles.of(block["point"]), cost)
         better = (costs < cost) | ((costs == cost) & (block["id"][index] < partner))
         cost[better], partner[better] = costs[better], block["id"][index[better]]
-        anchor[better] = (tile["point"][better] + block["point"][index[better]]) / 2
+        anchor[better] = (region["point"][better] + block["point"][index[better]]) / 2
     return {"cost": cost, "id": partner, "anchor": anchor}
 
 
-def _merge_tile(tile: Block, visitors: Iterable[Block], horizon: float) -> Iterator[Block]:
+def _merge_region(region: Block, visitors: Iterable[Block], horizon: float) -> Iterator[Block]:
     """Merge mutually cheapest members for as long as no outside cluster could be cheaper."""
-    outside = _outside_partners(tile, visitors, horizon)
-    ids, weight, point, height = (tile[name] for name in ("id", "weight", "point", "height"))
+    outside = _outside_partners(region, visitors, horizon)
+    ids, weight, point, height = (region[name] for name in ("id", "weight", "point", "height"))
     left_id, alive = ids.copy(), np.arange(len(ids))
-    cost, partner = _cheapest_partners(tile, tile, alive.copy())
+    tiles = Tiles.of(point)
+    cost, partner = _cheapest_partners(region, region, tiles)
     while True:
         wins_tie = (cost == outside["cost"]) & (ids[partner] < outside["id"])
         safe = (cost < outside["cost"]) | wins_tie
@@ -284,7 +302,7 @@ def _merge_tile(tile: Block, visitors: Iterable[Block], horizon: float) -> Itera
         left_id[right] = ids[left]
         alive = alive[left_id[alive] == ids[alive]]
         # A merge never makes a cheaper partner, so only those who lost theirs must look again.
-        stale = np.flatnonzero(np.isin(partner[alive], [left, right]))
-        costs, index = _cheapest_partners(take(tile, alive[stale]), take(tile, alive), stale)
-        cost[alive[stale]], partner[alive[stale]] = costs, alive[index]
-    yield {**tile, "anchor": outside["anchor"], "left_id": left_id}
+        stale = alive[np.isin(partner[alive], [left, right])]
+        tiles = tiles.keeping(point, left_id == ids)
+        cost[stale], partner[stale] = _cheapest_partners(take(region, stale), region, tiles)
+    yield {**region, "anchor": outside["anchor"], "left_id": left_id}

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from patronlens.clustering import components, dbscan, tiles, ward
+from patronlens.clustering import components, dbscan, regions, tiles, ward
 from patronlens.clustering.neighbours import k_distance_curve
 from patronlens.clustering.points import Points
 from patronlens.operators import joins, ranking
@@ -42,8 +42,9 @@ def cloud(request):
 
 @pytest.fixture
 def small_tiles(monkeypatch):
-    monkeypatch.setattr(tiles, "TILE_ROWS", 50)
-    monkeypatch.setattr(ward, "TILE_ROWS", 50)
+    """Many regions, each of several tiles."""
+    monkeypatch.setattr(regions, "REGION_ROWS", 50)
+    monkeypatch.setattr(tiles, "TILE_ROWS", 8)
 
 
 @pytest.fixture
@@ -52,7 +53,7 @@ def no_shortcuts(monkeypatch, many_partitions):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "HOT_KEYS", 2)
     monkeypatch.setattr(ranking, "MAX_ROWS_PER_WINDOW", 0)
-    monkeypatch.setattr(dbscan, "SCOUT_ABOVE_TILES", 1)
+    monkeypatch.setattr(dbscan, "SCOUT_ABOVE_REGIONS", 1)
     monkeypatch.setattr(dbscan, "SCOUTS", 2)
 
 
@@ -81,7 +82,8 @@ def test_ward_tree(spark, cloud, small_tiles):
 
 
 def test_ward_breaks_exact_ties_by_lowest_ids(spark, monkeypatch):
-    monkeypatch.setattr(ward, "TILE_ROWS", 16)
+    monkeypatch.setattr(regions, "REGION_ROWS", 16)
+    monkeypatch.setattr(tiles, "TILE_ROWS", 3)
     points = np.arange(64.0)[:, None]
     assert_same_tree(merge_list(points_of(spark, points)), brute_force.ward(points), range(1, 65))
 
@@ -213,12 +215,30 @@ def test_points_must_be_finite(spark, coordinate):
         Points.of(spark.range(3).selectExpr("id", f"double({coordinate}) AS x"), ["x"])
 
 
-def test_tiles_are_balanced_where_a_third_of_the_points_crowd(spark, monkeypatch):
-    monkeypatch.setattr(tiles, "TILE_ROWS", 200)
+def test_regions_are_balanced_where_a_third_of_the_points_crowd(spark, monkeypatch):
+    monkeypatch.setattr(regions, "REGION_ROWS", 200)
     points = np.random.default_rng(6).normal(size=(6000, 5))
     points[:2000] *= 1e-6
-    sizes = tiles.Tiled.by_location(points_of(spark, points)).rows.groupBy("tile").count()
-    assert max(column(sizes, "count", "tile")) < 3 * 200
+    sizes = regions.Regions.by_location(points_of(spark, points)).rows.groupBy("region").count()
+    assert max(column(sizes, "count", "region")) < 3 * 200
+
+
+def test_tiles_stay_small_and_a_point_meets_few_of_them():
+    points = np.random.default_rng(9).random((100_000, 2))
+    points[:5000] = 0.5
+    tiled = tiles.Tiles.of(points)
+    everywhere = [members for _, members in tiled.meetings(points[:1], np.array([np.inf]))]
+    assert sorted(np.concatenate(everywhere)) == list(range(len(points)))
+    assert max(map(len, everywhere)) <= tiles.TILE_ROWS
+    assert len(list(tiled.meetings(points[-1:], np.array([1e-6])))) <= 4
+
+
+def test_regions_beyond_their_limit_hold_more_tiles(spark, cloud, small_tiles, monkeypatch):
+    monkeypatch.setattr(regions, "MAX_REGIONS", 3)
+    ids, points = cloud
+    found = merge_list(points_of(spark, points, ids))
+    assert_same_tree(found, brute_force.ward(points), ids.tolist())
+    assert_dbscan(spark, points, ids, 0.8, 5)
 
 
 def test_contraction_handles_chains_and_hubs(spark, monkeypatch):
