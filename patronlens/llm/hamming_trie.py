@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronlens.clustering.blocks import Block, concat, map_blocks, take
+from patronlens.clustering.components import find_roots, unite
 from patronlens.operators.joins import lookup_join
 from patronlens.sources.workspace import materialize
 
@@ -116,10 +117,10 @@ def _link_cells(batches: Iterator[Block], blocks: int) -> Iterator[Block]:
             keys = np.unique(rows["key"][rows["turn"] == turn].view(np.uint64))
             root = np.arange(len(keys))
             for pairs in _close_pairs(_Trie.of(keys), blocks):
-                _unite(root, pairs)
+                unite(root, pairs)
             linked = np.flatnonzero(root != np.arange(len(keys)))
             fingerprints = (keys >> turn | keys << (BITS - turn) % BITS).view(np.int64)
-            yield {"a": fingerprints[linked], "b": fingerprints[_find(root, linked)]}
+            yield {"a": fingerprints[linked], "b": fingerprints[find_roots(root, linked)]}
 
 
 def _whole_cells(batches: Iterator[Block]) -> Iterator[Block]:
@@ -179,16 +180,3 @@ def _close_pairs(trie: _Trie, blocks: int) -> Iterator[np.ndarray]:
         if onward.any():
             halves = trie.children[:, upper[onward]].ravel()
             pending.append(np.stack([halves, np.tile(lower[onward], 2)]))
-
-
-def _unite(root: np.ndarray, pairs: np.ndarray) -> None:
-    while pairs.size:
-        pairs = _find(root, pairs)
-        pairs = pairs[:, pairs[0] != pairs[1]]
-        np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
-
-
-def _find(root: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    while ((above := root[root[nodes]]) != root[nodes]).any():
-        root[nodes] = above
-    return above
