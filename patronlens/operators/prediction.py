@@ -4,10 +4,12 @@ Every fifth id is held out of training, and quality is reported on those custome
 model includes its feature preparation, so it scores raw customer records.
 """
 
+import logging
+import sys
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +24,8 @@ from patronlens.sources.workspace import materialize
 
 HOLDOUT_EVERY = 5
 REGULARISATION = 1e-3
-CATEGORY_SLOTS = 128
-# Keeps the forecast finite for a profile far outside anything seen in training.
-MAX_LOG_SPEND = 30
+
+_LOG = logging.getLogger(__name__)
 
 
 def _logged(*columns: str) -> str:
@@ -36,7 +37,7 @@ _INPUTS = (
     "double(recency IS NULL)",
     f"pow({_logged('recency')}, 2)",
     f"{_logged('recency')} * {_logged(*SPEND_COLUMNS)}",
-    "least(greatest(recency, 0), 1000) / 365",
+    "tanh(greatest(recency, 0) / 730)",
     _logged(*SPEND_COLUMNS),
     _logged(*CHANNEL_COLUMNS),
     _logged(*CAMPAIGN_COLUMNS),
@@ -58,17 +59,29 @@ def fit_spend(examples: DataFrame, spend: str) -> PipelineModel:
 
 def predict_spend(model: PipelineModel, customers: DataFrame, name: str) -> DataFrame:
     """Add the typical spend of such a customer, in the units that the model learned from."""
-    spend = F.expr(f"expm1(least(greatest(prediction, 0), {MAX_LOG_SPEND}))")
+    spend = F.least(F.expr("expm1(greatest(prediction, 0))"), F.lit(sys.float_info.max))
     return model.transform(customers).select(*customers.columns, spend.alias(name))
 
 
-def fit_chance(examples: DataFrame, outcome: str, categories: Sequence[str] = ()) -> PipelineModel:
-    """Logistic regression of a boolean ``outcome`` on the profile and any ``categories``."""
+def fit_chance(
+    examples: DataFrame, outcome: str, categories: Sequence[str] = (), **settings: float
+) -> PipelineModel:
+    """Logistic regression of a boolean ``outcome`` on the profile and any ``categories``.
+
+    ``settings`` replace MLlib's defaults, such as ``maxIter``. See :func:`has_converged`.
+    """
     # Newton steps need a handful of passes over the data, where gradient steps would need dozens.
-    learner = GeneralizedLinearRegression(
-        family="binomial", regParam=REGULARISATION, maxIter=8, tol=1e-2
-    )
-    return _fit(examples, f"double({outcome})", learner, categories)
+    learner = GeneralizedLinearRegression(family="binomial", regParam=REGULARISATION, **settings)
+    model = _fit(examples, f"double({outcome})", learner, categories)
+    if not has_converged(model):
+        _LOG.warning("The model of %s did not converge in %d steps.", outcome, learner.getMaxIter())
+    return model
+
+
+def has_converged(model: PipelineModel) -> bool:
+    """Whether a model fresh from :func:`fit_chance` settled before it ran out of steps."""
+    regression = model.stages[-1]
+    return regression.summary.numIterations < regression.getMaxIter()
 
 
 def predict_chance(model: PipelineModel, customers: DataFrame, name: str) -> DataFrame:
@@ -124,20 +137,16 @@ def _fit(
     inputs = [f"_input_{number}" for number in range(len(_INPUTS))]
     selected = ", ".join(f"{text} AS {name}" for text, name in zip(_INPUTS, inputs))
     stages = [SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__")]
-    if categories:
-        names = list(categories)
-        stages.append(
-            FeatureHasher(
-                numFeatures=CATEGORY_SLOTS,
-                inputCols=names,
-                categoricalCols=names,
-                outputCol="_slots",
-            )
-        )
-        inputs.append("_slots")
+    for number, name in enumerate(categories):
+        index, flags = f"_index_{number}", f"_flags_{number}"
+        # A category that was never seen in training gets the last index, which has no flag.
+        indexer = StringIndexer(inputCol=name, outputCol=index, handleInvalid="keep")
+        stages += [indexer, OneHotEncoder(inputCol=index, outputCol=flags)]
+        inputs.append(flags)
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
-    prepared = PipelineModel(stages).transform(examples.where("NOT is_holdout"))
-    training = materialize(prepared.selectExpr("features", f"{label} AS label"))
-    if training.isEmpty():
+    known = examples.where("NOT is_holdout")
+    if known.isEmpty():
         raise ValueError("There are no customers outside the holdout to learn from.")
-    return PipelineModel([*stages, learner.fit(training)])
+    preparation = Pipeline(stages=stages).fit(known)
+    training = materialize(preparation.transform(known).selectExpr("features", f"{label} AS label"))
+    return PipelineModel([*preparation.stages, learner.fit(training)])

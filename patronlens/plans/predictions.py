@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patronlens.operators import activity, prediction
 from patronlens.operators.profiling import numeric_columns
@@ -45,7 +46,7 @@ def churn_model(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return _publish(
         model,
         scored.select("id", "is_holdout", "churned", "churn_probability"),
-        lambda stored: prediction.chance_quality(stored, "churned", "churn_probability"),
+        lambda stored: _chance_quality(model, stored, "churned", "churn_probability"),
         output_folder(spark, output_dir, "churn-model"),
     )
 
@@ -61,7 +62,7 @@ def campaign_response_model(
     return _publish(
         model,
         scored.select("campaign_id", "id", "is_holdout", "accepted", "accept_probability"),
-        lambda stored: prediction.chance_quality(stored, "accepted", "accept_probability"),
+        lambda stored: _chance_quality(model, stored, "accepted", "accept_probability"),
         output_folder(spark, output_dir, "response-model"),
     )
 
@@ -71,6 +72,11 @@ def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction.with_holdout(customers.select(*numeric_columns(customers)))
 
 
+def _chance_quality(model: PipelineModel, scored: DataFrame, outcome: str, chance: str) -> DataFrame:
+    quality = prediction.chance_quality(scored, outcome, chance)
+    return quality.withColumn("has_converged", F.lit(prediction.has_converged(model)))
+
+
 def _publish(
     model: PipelineModel, scored: DataFrame, assess: Callable[[DataFrame], DataFrame], folder: str
 ) -> DataFrame:

@@ -58,7 +58,7 @@ def test_chances(spark, data_dir, tmp_path, job, truth, least_area):
     held = found.where("is_holdout").toPandas()
     area = area_under_roc(held[outcome], held[chance])
     assert area >= least_area and abs(held[chance].mean() - held[outcome].mean()) < 0.03
-    expected = (len(held), area, held[chance].mean(), held[outcome].mean())
+    expected = (len(held), area, held[chance].mean(), held[outcome].mean(), True)
     assert read_table(spark, f"{tmp_path}/quality").first() == pytest.approx(expected)
 
 
@@ -84,6 +84,20 @@ def test_chances_stay_in_range_when_the_outcome_is_constant_or_certain(spark, ou
     assert all(abs(row.risk - row.left) < 0.5 for row in scored.where("NOT is_holdout").collect())
 
 
+def test_a_fit_that_runs_out_of_steps_says_so(spark, caplog):
+    examples = prediction.with_holdout(customers(spark, mntwines=range(30)))
+    model = prediction.fit_chance(examples, "mntwines % 4 = 0 OR mntwines > 20", maxIter=1)
+    assert not prediction.has_converged(model) and "did not converge" in caplog.text
+
+
+def test_each_of_many_categories_gets_its_own_effect(spark):
+    profiles = prediction.with_holdout(customers(spark, recency=[1] * 1500))
+    examples = profiles.selectExpr("*", "id DIV 10 AS offer", "id DIV 10 % 2 = 0 AS taken")
+    model = prediction.fit_chance(examples.where("offer < 140"), "taken", ["offer"])
+    for row in prediction.predict_chance(model, examples, "chance").collect():
+        assert row.chance == pytest.approx(float(row.taken) if row.offer < 140 else 0.5, abs=0.1)
+
+
 def test_nothing_to_learn_from(spark):
     with pytest.raises(ValueError, match="outside the holdout"):
         prediction.fit_spend(prediction.with_holdout(customers(spark, id=[5, 10])), "mntwines")
