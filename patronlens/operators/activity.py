@@ -5,14 +5,14 @@ aggregate with a map-side phase whose key gets coarser (line, receipt, customer)
 the customer table only once they have one row, or a few, per customer.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.functions.expressions import named
+from patronlens.functions.expressions import constant, named
 from patronlens.operators.reports import group_medians
 from patronlens.schema import (
     CAMPAIGN_COLUMNS,
@@ -23,6 +23,7 @@ from patronlens.schema import (
     SPEND_BY_CATEGORY,
     SPEND_COLUMNS,
 )
+from patronlens.sources.tables import collect_summary
 from patronlens.sources.workspace import materialize
 
 VISIT_WINDOW_DAYS = 30
@@ -53,9 +54,31 @@ def monthly_activity(lines: DataFrame) -> DataFrame:
     )
 
 
-def rollup_until(activity: DataFrame, month_start: date) -> DataFrame:
-    """The rollup as it stood at the end of one month, from :func:`monthly_activity`."""
-    return _customer_totals(activity.where(f"month_start <= DATE '{month_start.isoformat()}'"))
+def month_end_rollups(activity: DataFrame, months: Sequence[date]) -> DataFrame:
+    """The rollup as it stood at the end of each of some months of :func:`monthly_activity`.
+
+    A customer's running totals are computed once, and stand until their next active month.
+    """
+    history = "OVER (PARTITION BY id ORDER BY month_start)"
+    running = activity.select(
+        "id",
+        "month_start",
+        *named(
+            day="unix_date(last_day)",
+            until=f"coalesce(lead(month_start) {history}, DATE '9999-12-31')",
+            **_totals(lambda name: f"(sum({name}) {history})"),
+        ),
+    )
+    latest = activity.groupBy("month_start").agg(F.expr("unix_date(max(last_day))"))
+    last_days = dict(collect_summary(latest, "months"))
+    ends = [{"month": month.isoformat(), "last_day": last_days[month]} for month in months]
+    standing = F.filter(
+        constant(ends, "array<struct<month: date, last_day: bigint>>"),
+        lambda end: (end["month"] >= F.col("month_start")) & (end["month"] < F.col("until")),
+    )
+    return running.select("*", F.inline(standing)).selectExpr(
+        "month AS month_start", "id", "last_day - day AS recency", *SPEND_COLUMNS, *CHANNEL_COLUMNS
+    )
 
 
 def revenue_per_customer(lines: DataFrame) -> DataFrame:
@@ -202,12 +225,15 @@ def _receipts(lines: DataFrame, **periods: str) -> DataFrame:
     return receipts.agg(*named(last_day="max(day)", lines="count(*)", **cents, **used))
 
 
+def _totals(summed: Callable[[str], str]) -> dict[str, str]:
+    """SQL text for the spend in whole units and the receipts, given that for a column's sum."""
+    spend = {name: f"({summed(name)} - pmod({summed(name)}, 100)) DIV 100" for name in SPEND_COLUMNS}
+    return spend | {name: summed(name) for name in CHANNEL_COLUMNS}
+
+
 def _customer_totals(parts: DataFrame) -> DataFrame:
-    whole_units = {n: f"(sum({n}) - pmod(sum({n}), 100)) DIV 100" for n in SPEND_COLUMNS}
-    receipts = {name: f"sum({name})" for name in CHANNEL_COLUMNS}
-    totals = materialize(
-        parts.groupBy("id").agg(*named(day="unix_date(max(last_day))", **whole_units, **receipts))
-    )
+    figures = named(day="unix_date(max(last_day))", **_totals(lambda name: f"sum({name})"))
+    totals = materialize(parts.groupBy("id").agg(*figures))
     (latest,) = totals.agg(F.max("day")).first()
     recency = F.lit(latest).cast("bigint") - F.col("day")
     return totals.select("id", recency.alias("recency"), *SPEND_COLUMNS, *CHANNEL_COLUMNS)

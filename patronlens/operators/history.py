@@ -7,12 +7,12 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from patronlens.functions.expressions import named
-from patronlens.operators.activity import monthly_activity, rollup_until
-from patronlens.operators.rfm import score_rfm
+from patronlens.operators.activity import month_end_rollups, monthly_activity
+from patronlens.operators.rfm import score_rfm_by_group
 from patronlens.session import run_together
-from patronlens.sources.store import read_parts, write_part_once
+from patronlens.sources.store import finished_versions, read_parts, write_part_once
 from patronlens.sources.tables import collect_summary
-from patronlens.sources.workspace import materialize
+from patronlens.sources.workspace import materialize, output_folder
 
 _MONTH_END = "month_start date, id bigint, segment string, monetary bigint"
 
@@ -32,17 +32,11 @@ def backfill_segments(lines: DataFrame, path: str) -> DataFrame:
         f"{month.isoformat()}-lines-{so_far}": month
         for month, so_far in zip(counts, accumulate(counts.values()))
     }
-
-    def segments_at(month: date) -> DataFrame:
-        return score_rfm(rollup_until(activity, month), strict=False).selectExpr(
-            f"DATE '{month.isoformat()}' AS month_start", "id", "segment", "monetary"
-        )
-
-    writes = (
-        partial(write_part_once, spark, path, part, partial(segments_at, month))
-        for part, month in parts.items()
-    )
-    run_together(spark, *writes)
+    missing = {
+        part: month for part, month in parts.items() if not finished_versions(spark, f"{path}/{part}")
+    }
+    if missing:
+        _store_months(activity, missing, path)
     # A customer stays in every month after their first, so the row before is the month before.
     before = "lag(segment) OVER (PARTITION BY id ORDER BY month_start)"
     return (
@@ -51,3 +45,18 @@ def backfill_segments(lines: DataFrame, path: str) -> DataFrame:
         .groupBy("month_start", "segment")
         .agg(*named(customers="count(*)", monetary_sum="sum(monetary)", entered="count_if(is_new)"))
     )
+
+
+def _store_months(activity: DataFrame, parts: dict[str, date], path: str) -> None:
+    """Score all the months in the same passes, then publish each from its own staged files."""
+    spark = activity.sparkSession
+    staged = output_folder(spark, None, "month-ends")
+    rollups = materialize(month_end_rollups(activity, list(parts.values())))
+    scored = score_rfm_by_group(rollups, "month_start")
+    scored.select("month_start", "id", "segment", "monetary").write.parquet(staged, partitionBy="month_start")
+    months = spark.read.schema(_MONTH_END).parquet(staged)
+
+    def publish(part: str, month: date) -> None:
+        write_part_once(spark, path, part, lambda: months.where(months.month_start == month))
+
+    run_together(spark, *(partial(publish, *item) for item in parts.items()))
