@@ -54,6 +54,10 @@ class Series:
         return interpolate(self.value_at, self.count, fraction)
 
 
+class _TooManyCells(Exception):
+    """A histogram would be too large to collect."""
+
+
 class _Cell(NamedTuple):
     low: float
     low_tie: int
@@ -143,15 +147,29 @@ def order_statistics(
     """Find the rows at chosen positions of each series, as if the series had been sorted.
 
     Args:
-        rows: ``series`` (a name; there may be up to some thousands), a numeric ``value`` and
+        rows: ``series`` (a name), a numeric ``value`` and
             optionally an integer ``tie`` that orders equal values. They are read once per pass.
         wanted: Gives the positions, from 0, for a series of which the counts are known.
         rank_error: Stop early at a cut up to this fraction of the series beyond its position.
     """
     if "tie" not in rows.columns:
         rows = rows.withColumn("tie", F.expr("0L"))
-    found: defaultdict[str, Series] = defaultdict(Series)
-    searches = []
+    found, shares = defaultdict(Series), [(0, 1)]
+    while shares:
+        share, among = shares.pop()
+        try:
+            some = rows if among == 1 else rows.where(f"pmod(xxhash64(series), {among}) = {share}")
+            found |= _narrow_down(some, wanted, rank_error)
+        except _TooManyCells:
+            # More series than one histogram can hold are searched a half at a time.
+            shares += [(share, 2 * among), (share + among, 2 * among)]
+    return found
+
+
+def _narrow_down(
+    rows: DataFrame, wanted: Callable[[str, Series], Iterable[int]], rank_error: float
+) -> dict[str, Series]:
+    found, searches = {}, []
     for name, cells in _histograms(rows, "series", _FIRST_CELL).items():
         filled = [cell for cell in cells if cell.low is not None]
         count = sum(cell.size for cell in filled)
@@ -160,9 +178,9 @@ def order_statistics(
             searches.append(_Search(name, 0, filled, list(wanted(name, found[name]))))
     while True:
         narrowed = [
-            rest for search in searches for rest in _settle(
-                search, found[search.series], rank_error
-            )
+            rest
+            for search in searches
+            for rest in _settle(search, found[search.series], rank_error)
         ]
         if not narrowed:
             return found
@@ -256,7 +274,7 @@ def _histograms(rows: DataFrame, owner: str, *cell_keys: str) -> dict[str | int,
     counted = rows.groupBy(owner, *map(F.expr, cell_keys)).agg(*bounds)
     cells = counted.selectExpr(owner, *_Cell._fields).limit(MAX_COLLECTED_CELLS + 1).toArrow()
     if len(cells) > MAX_COLLECTED_CELLS:
-        raise ValueError("Too many series for histograms; rank them with ranking.with_position.")
+        raise _TooManyCells
     histograms = defaultdict(list)
     for name, *cell in zip(*cells.to_pydict().values()):
         histograms[name].append(_Cell(*cell))

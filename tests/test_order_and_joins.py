@@ -43,6 +43,13 @@ def test_order_statistics_of_any_doubles(spark, values):
     assert [cuts[position].value for position in range(len(values))] == sorted(values)
 
 
+def test_more_series_than_one_histogram_holds(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "MAX_COLLECTED_CELLS", 40)
+    rows = spark.range(90).selectExpr("string(id % 30) AS series", "double(id) AS value")
+    medians = quantiles.series_quantiles(rows, quantiles.QUARTILES[1:2])
+    assert medians == {str(number): [number + 30] for number in range(30)}
+
+
 def test_neighbouring_huge_integers_stay_apart(spark):
     cuts = cuts_at_every_position(spark, ((2**62 + n, 0) for n in range(40)), "bigint")
     assert [cuts[position].value - 2**62 for position in range(40)] == list(range(40))
