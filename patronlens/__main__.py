@@ -11,7 +11,7 @@ import patronlens
 from patronlens.clustering import dbscan, kmeans
 from patronlens.plans import runs
 from patronlens.plans.catalog import table_jobs
-from patronlens.schema import CUSTOMER
+from patronlens.schema import CUSTOMER, FEATURES, OTHER_FEATURES
 from patronlens.session import build_session
 from patronlens.sources.csv_files import layout_from_header
 from patronlens.sources.store import read_table, write_table
@@ -39,6 +39,12 @@ def build_parser() -> argparse.ArgumentParser:
     clustering.add_argument("--clusters", type=int, default=kmeans.CLUSTERS)
     clustering.add_argument("--eps", type=float, default=dbscan.EPS)
     clustering.add_argument("--min-samples", type=int, default=dbscan.MIN_SAMPLES)
+    clustering.add_argument(
+        "--features", nargs="+", default=FEATURES, choices=(*FEATURES, *OTHER_FEATURES)
+    )
+    clustering.add_argument(
+        "--estimate-silhouette", action="store_true", help="within 0.02, instead of from all pairs"
+    )
     watch = commands.add_parser("watch", parents=[files], help="load CSV files as they land")
     watch.add_argument("--every", help='such as "1 minute"; without it, stop once caught up')
 
@@ -53,7 +59,7 @@ def build_parser() -> argparse.ArgumentParser:
         default=[],
         type=_job_option,
         metavar="NAME=VALUE",
-        help="an option of the job, such as segment=Lost or strict=true",
+        help='an option of the job, such as segment=Lost, k=4 or features=["income","age"]',
     )
     commands.add_parser("show", help="print a stored table").add_argument("path")
     return parser
@@ -71,16 +77,17 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         result = job(spark, options.data_dir, **chosen)
         return write_table(result, f"{options.output_dir}/result") if options.output_dir else result
 
-    layout = layout_from_header(
-        spark, options.input_dir
-    ) if options.layout_from_header else CUSTOMER
+    layout = CUSTOMER
+    if options.layout_from_header:
+        layout = layout_from_header(spark, options.input_dir)
     files = (spark, options.input_dir, options.output_dir, layout)
     if options.command == "watch":
         stream = land_files(*files)
         stream.start(options.every).awaitTermination()
         return stream.result()
     if options.command == "clustering":
-        result = runs.run_clustering(*files, options.clusters, options.eps, options.min_samples)
+        settings = (options.clusters, options.eps, options.min_samples, options.features)
+        result = runs.run_clustering(*files, *settings, not options.estimate_silhouette)
     else:
         result = (runs.run_ingest if options.command == "ingest" else runs.run_rfm_clv)(*files)
     for table in ("customers", "quarantine"):
@@ -99,7 +106,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _job_option(text: str) -> tuple[str, object]:
-    """A name and its value, which is text unless it reads as a JSON number or truth value."""
+    """A name and its value, which is text unless it reads as JSON."""
     name, value = text.split("=", 1)
     try:
         return name, json.loads(value)

@@ -1,6 +1,6 @@
 """A customer table made ready for clustering, and the three algorithms run on it together."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,7 +13,7 @@ from patronlens.clustering.points import Points
 from patronlens.functions.expressions import double, named
 from patronlens.operators.features import FeatureSpace
 from patronlens.operators.sampling import sample_rows
-from patronlens.schema import Z_COLUMNS
+from patronlens.schema import FEATURES
 from patronlens.session import run_together
 
 # The column that holds each algorithm's cluster numbers.
@@ -32,27 +32,37 @@ class Study:
     members: DataFrame
 
     @classmethod
-    def of(cls, customers: DataFrame) -> "Study":
-        """Clean, derive and scale raw customers."""
-        space = FeatureSpace.fit(customers)
+    def of(cls, customers: DataFrame, features: Sequence[str] = FEATURES) -> "Study":
+        """Clean raw customers, and derive and scale the chosen features."""
+        space = FeatureSpace.fit(customers, features)
         return cls(space, space.members(customers))
 
     @classmethod
     def labelled(
-        cls, customers: DataFrame, label: Callable[[DataFrame], DataFrame], **columns: str
+        cls,
+        customers: DataFrame,
+        label: Callable[[DataFrame], DataFrame],
+        features: Sequence[str] = FEATURES,
+        **columns: str,
     ) -> "Study":
         """Only ids and z-scores, with ``columns`` that ``label`` finds on the whole, raw table."""
         space, table = run_together(
-            customers.sparkSession, lambda: FeatureSpace.fit(customers), lambda: label(customers)
+            customers.sparkSession,
+            lambda: FeatureSpace.fit(customers, features),
+            lambda: label(customers),
         )
         # Wrapped in a struct, a null label does not make the record incomplete.
         wrapped = table.select(*customers.columns, F.struct(*named(**columns)).alias("labels"))
-        return cls(space, space.members(wrapped).select("id", *Z_COLUMNS, "labels.*"))
+        return cls(space, space.members(wrapped).select("id", *space.columns, "labels.*"))
 
     @cached_property
     def points(self) -> Points:
         """The members' z-scores, stored once for all algorithms."""
-        return Points.of(self.members)
+        return Points.of(self.members, self.space.columns)
+
+    def with_kmeans(self, fit: Split, name: str = "cluster_no") -> DataFrame:
+        """The members with their cluster in a fit to the points."""
+        return kmeans.with_cluster(self.members, fit, name, self.space.columns)
 
     def cluster_three_ways(
         self,
@@ -61,25 +71,25 @@ class Study:
         min_samples: int = dbscan.MIN_SAMPLES,
         fit_kmeans: Callable[[Points, int], Split] = kmeans.kmeans,
     ) -> DataFrame:
-        """The members with the columns of ``ALGORITHMS``, which run side by side."""
+        """The members with the columns of ``ALGORITHMS``, which run side by side, and ``is_core``."""
         points = self.points
         # Taken before the threads start, so that Ward and DBSCAN share them.
         sites = points.sites
         by_ward, by_dbscan, fit = run_together(
             sites.rows.sparkSession,
             lambda: ward.ward_clusters(points, k),
-            lambda: dbscan.dbscan(points, eps, min_samples).drop("is_core"),
+            lambda: dbscan.dbscan(points, eps, min_samples),
             lambda: fit_kmeans(points, k),
         )
         return (
-            kmeans.with_cluster(self.members, fit, ALGORITHMS["K-Means"])
+            self.with_kmeans(fit, ALGORITHMS["K-Means"])
             .join(by_ward.toDF("id", ALGORITHMS["Hierarchical"]), "id")
-            .join(by_dbscan.toDF("id", ALGORITHMS["DBSCAN"]), "id")
+            .join(by_dbscan.toDF("id", ALGORITHMS["DBSCAN"], "is_core"), "id")
         )
 
     def sample_dendrogram(self, size: int = 50, k: int = kmeans.CLUSTERS) -> DataFrame:
         """The Ward tree of a sample small enough to draw, with the height that cuts it in ``k``."""
-        merges = ward.ward_merges(Points.of(sample_rows(self.members, size)))
+        merges = ward.ward_merges(Points.of(sample_rows(self.members, size), self.space.columns))
         return (
             ward.number_merges(merges, at_most=size)
             .select("merge_no", "left_id", "right_id", "height", "merged_size")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,12 +61,25 @@ class ValueScale:
 
     @classmethod
     def fit(cls, customers: DataFrame, strict: bool = True) -> "ValueScale":
-        """Measure a customer table; if ``strict``, fail where tier edges coincide."""
+        """Measure a customer table. If ``strict``, fail where tiers cannot be told apart."""
+        return cls.fit_with_medians(customers, (), strict)[0]
+
+    @classmethod
+    def fit_with_medians(
+        cls, customers: DataFrame, columns: Sequence[str], strict: bool = True
+    ) -> tuple["ValueScale", dict[str, float | None]]:
+        """The same, and the medians of some numeric columns, which the same passes find."""
         recency = greatest_recency(customers)
-        edges = quantiles(_valued(customers, recency), ["clv"], even_fractions(len(TIERS)))["clv"]
+        fractions = [*even_fractions(len(TIERS)), Fraction(1, 2)]
+        found = quantiles(_valued(customers, recency), ["clv", *columns], fractions)
+        edges = found["clv"][:-1]
         if strict:
             require_distinct_edges(edges, "lifetime value")
-        return cls(recency, edges)
+            if None in edges and not customers.isEmpty():
+                raise ValueError(
+                    "No customer has a lifetime value, because no recency is known or the greatest is 0."
+                )
+        return cls(recency, edges), {name: found[name][-1] for name in columns}
 
     def apply(self, customers: DataFrame, cap_risk: bool = False) -> DataFrame:
         """Add the columns of :func:`with_clv` and the tier, ``clv_segment``; works on streams.

@@ -14,7 +14,13 @@ from patronlens.functions.parsing import to_day
 from patronlens.operators.cleaning import Cleaning, clean
 from patronlens.operators.profiling import STATISTICS, describe
 from patronlens.operators.quantiles import as_series
-from patronlens.schema import CAMPAIGN_COLUMNS, CHANNEL_COLUMNS, FEATURES, SPEND_COLUMNS
+from patronlens.schema import (
+    CAMPAIGN_COLUMNS,
+    CHANNEL_COLUMNS,
+    FEATURES,
+    OTHER_FEATURES,
+    SPEND_COLUMNS,
+)
 from patronlens.sources.tables import small_table
 
 _ENGAGEMENT_PARTS = ("total_purchases", "numwebvisitsmonth")
@@ -54,9 +60,7 @@ def with_age_from_date_text(cleaned: DataFrame) -> DataFrame:
     The day comes first in that text, so this need not be the latest date. Age feeds no model;
     ``cleaning.with_tenure`` gives the age as of the latest date.
     """
-    readable = cleaned.where(to_day("dt_customer").isNotNull())
-    (year,) = readable.agg(F.expr("int(right(max(dt_customer), 4))")).first()
-    return cleaned.withColumn("age", measures.age(year))
+    return cleaned.withColumn("age", measures.age(_base_year(cleaned)))
 
 
 def derive_features(customers: DataFrame) -> DataFrame:
@@ -132,45 +136,72 @@ class FeatureSpace:
     cleaning: Cleaning
     engagement_divisor: float
     scaler: Scaler
+    base_year: int | None = None
 
     @classmethod
-    def fit(cls, customers: DataFrame) -> "FeatureSpace":
+    def fit(cls, customers: DataFrame, features: Sequence[str] = FEATURES) -> "FeatureSpace":
         """Fit the cleaning, and then the engagement scale and the z-scores in a single pass.
 
         That works because engagement can be measured undivided and its moments divided afterwards.
+        The ``features`` are put in their usual order, so the order given changes no result.
         """
+        available = (*FEATURES, *OTHER_FEATURES)
+        if not features or set(features) - set(available):
+            raise ValueError(f"Choose features among {', '.join(available)}; got {features!r}.")
+        features = tuple(name for name in available if name in features)
         cleaning = Cleaning.fit(customers)
-        undivided = with_features(clean(customers, cleaning), 1)
-        rows = as_series(undivided, [*FEATURES, *_ENGAGEMENT_PARTS], keep=["total_spending"])
-        found = _moments(rows.where(f"total_spending != 0 OR series IN {_ENGAGEMENT_PARTS}"))
+        cleaned = clean(customers, cleaning)
+        year = _base_year(cleaned) if "age" in features else None
+        undivided = cls(cleaning, 1, Scaler(features, (), ()), year)
+        flagged = undivided.derive(cleaned).withColumn("_has_point", undivided._is_defined())
+        names = list(dict.fromkeys([*features, *_ENGAGEMENT_PARTS]))
+        found = _moments(as_series(flagged, names, keep=["_has_point"]), "_has_point")
         divisor = sum(found[name].greatest for name in _ENGAGEMENT_PARTS)
         if divisor:
             mean, std, _ = found["engagement_score"]
             found["engagement_score"] = _Moments(mean / divisor, std / abs(divisor))
-        means, deviations, _ = zip(*(found[name] for name in FEATURES))
-        return cls(cleaning, divisor, Scaler(FEATURES, means, deviations))
+        means, deviations, _ = zip(*(found[name] for name in features))
+        return cls(cleaning, divisor, Scaler(features, means, deviations), year)
+
+    @property
+    def columns(self) -> list[str]:
+        """The names of the z-scores, which are a point's coordinates."""
+        return [f"z_{name}" for name in self.scaler.features]
+
+    def derive(self, cleaned: DataFrame) -> DataFrame:
+        """Add the features, in their own units, to cleaned records."""
+        features = with_features(cleaned, self.engagement_divisor)
+        if "age" in self.scaler.features:
+            return features.withColumn("age", measures.age(self.base_year))
+        return features
 
     def members(self, customers: DataFrame) -> DataFrame:
-        """The complete customers who spent anything, with their features and z-scores."""
-        features = with_features(clean(customers, self.cleaning), self.engagement_divisor)
-        with_point = features.where(_has_divisors(self.engagement_divisor))
-        return with_point.withColumns(self.scaler.z_scores())
+        """The complete customers who have all the features, with those and their z-scores."""
+        features = self.derive(clean(customers, self.cleaning))
+        return features.where(self._is_defined()).withColumns(self.scaler.z_scores())
 
     def without_point(self, features: DataFrame) -> DataFrame:
         """The cleaned customers that :meth:`members` leaves out."""
-        return features.where(~_has_divisors(self.engagement_divisor))
+        return features.where(~self._is_defined())
 
     def place(self, records: DataFrame) -> DataFrame:
         """Add features and z-scores to any records, also of a stream, without dropping one.
 
-        The z-scores are null where an amount or a count is missing, or nothing was spent.
+        The z-scores are null where an amount or a count is missing, or a feature is undefined.
         """
-        features = with_features(self.cleaning.apply(records), self.engagement_divisor)
         complete = " AND ".join(f"{name} IS NOT NULL" for name in _FEATURE_INPUTS)
-        has_point = F.expr(complete) & _has_divisors(self.engagement_divisor)
-        flagged = features.withColumn("_has_point", has_point)
+        has_point = F.expr(complete) & self._is_defined()
+        flagged = self.derive(self.cleaning.apply(records)).withColumn("_has_point", has_point)
         return flagged.withColumns(self.scaler.z_scores("_has_point")).drop("_has_point")
 
+    def _is_defined(self) -> Column:
+        """Whether a complete record has all the features: a share needs some spend, for example."""
+        chosen = set(self.scaler.features)
+        lacks_divisor = "engagement_score" in chosen and not self.engagement_divisor
+        if lacks_divisor or ("age" in chosen and self.base_year is None):
+            return F.lit(False)
+        return F.expr("total_spending != 0" if chosen & set(measures.SHARES) else "true")
+
 
 class _Moments(NamedTuple):
     mean: float = 0.0
@@ -178,13 +209,16 @@ class _Moments(NamedTuple):
     greatest: float = 0.0
 
 
-def _moments(rows: DataFrame) -> defaultdict[str, _Moments]:
+def _moments(rows: DataFrame, counted: str = "true") -> defaultdict[str, _Moments]:
+    """Each series' mean and deviation over the ``counted`` rows, and its greatest value over all."""
+    value = f"IF({counted}, value, NULL)"
     # Merging partial sums can leave a constant series a tiny, meaningless deviation.
-    std = "IF(min(value) = max(value), 0D, stddev_pop(value))"
-    found = rows.groupBy("series").agg(*named(mean="avg(value)", std=std, greatest="max(value)"))
-    return defaultdict(_Moments, {name: _Moments(*figures) for name, *figures in found.collect()})
+    std = f"IF(min({value}) < max({value}), stddev_pop({value}), 0D)"
+    figures = named(mean=f"coalesce(avg({value}), 0D)", std=std, greatest="max(value)")
+    found = rows.groupBy("series").agg(*figures).collect()
+    return defaultdict(_Moments, {name: _Moments(*moments) for name, *moments in found})
 
 
-def _has_divisors(engagement: float) -> Column:
-    """Whether a complete record has all features; only a zero divisor can leave one undefined."""
-    return F.expr("total_spending != 0" if engagement else "false")
+def _base_year(cleaned: DataFrame) -> int | None:
+    readable = cleaned.where(to_day("dt_customer").isNotNull())
+    return readable.agg(F.expr("int(right(max(dt_customer), 4))")).first()[0]

@@ -18,7 +18,6 @@ def lookup_join(
     on: Sequence[str],
     how: str = "left",
     at_most: int | None = None,
-    typical_facts: DataFrame | None = None,
     row_weight: int = 1,
 ) -> DataFrame:
     """Add the columns of ``lookup``, which has one row per key; null is a key too.
@@ -29,7 +28,6 @@ def lookup_join(
     Args:
         how: ``left`` or ``inner``.
         at_most: A known upper bound of the lookup's rows. Without one they are counted.
-        typical_facts: Where to find the frequent keys when ``facts`` is a stream.
         row_weight: How many narrow rows the widest lookup row is worth, if it holds arrays.
     """
     broadcast_rows = MAX_BROADCAST_ROWS // max(row_weight, 1)
@@ -39,8 +37,7 @@ def lookup_join(
     if at_most <= broadcast_rows:
         return join_with_nulls(facts, F.broadcast(lookup), on, how)
 
-    hot_keys = min(HOT_KEYS, max(broadcast_rows, 1))
-    hot = F.broadcast(_frequent_keys(facts if typical_facts is None else typical_facts, on, hot_keys))
+    hot = F.broadcast(_frequent_keys(facts, on, min(HOT_KEYS, max(broadcast_rows, 1))))
     hot_lookup = F.broadcast(materialize(join_with_nulls(lookup, hot, on, "left_semi")))
     hot_facts = join_with_nulls(facts, hot, on, "left_semi")
     other_facts = join_with_nulls(facts, hot, on, "left_anti")

@@ -1,57 +1,111 @@
-"""K-Means, Ward and DBSCAN clusters of the customers, on their nine standardised features."""
+"""K-Means, Ward and DBSCAN clusters of the customers, on their standardised features.
+
+Every job takes the ``features`` to use, and ``k``, ``eps`` or ``min_samples`` where they apply. So
+the advice of ``choose_cluster_parameters`` can be followed in all of them.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.clustering import dbscan, kmeans, neighbours, tuning, ward
-from patronlens.clustering.model import SCORE_COLUMNS, ClusterModel
+from patronlens.clustering.dbscan import EPS, MIN_SAMPLES, SWEEP_RADII
+from patronlens.clustering.kmeans import CLUSTER_COUNTS, CLUSTERS
+from patronlens.clustering.model import ClusterModel
 from patronlens.clustering.study import Study
 from patronlens.operators import reports
 from patronlens.operators.ingest import parse_customers
 from patronlens.operators.rfm import score_rfm
 from patronlens.operators.sampling import sample_rows
-from patronlens.schema import Z_COLUMNS
+from patronlens.plans.studies import study_customers
+from patronlens.schema import FEATURES
 from patronlens.session import run_together
 from patronlens.sources.store import write_table
 from patronlens.sources.tables import load
 from patronlens.sources.workspace import materialize, output_folder
 
+Features = Sequence[str]
+
+
+def clustering_study(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features: Features = (*FEATURES, "total_spending", "total_purchases"),
+    k: int = 4,
+    eps: float = 1.4,
+    min_samples: int = 8,
+    exact_silhouette: bool = True,
+) -> DataFrame:
+    """All three clusterings and their reports; as it stands, also by how much customers buy.
 
-def kmeans_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Five K-Means clusters, the best of ten starts; the model is stored as ``model``."""
-    study = _study(spark, data_dir)
-    fit = kmeans.kmeans(study.points)
+    See ``studies.study_customers``, which takes any customer table, for what is stored.
+    """
+    customers = load(spark, data_dir, "customer_profiles")
+    folder = output_folder(spark, output_dir, "study")
+    return study_customers(customers, folder, features, k, eps, min_samples, exact_silhouette)
+
+
+def kmeans_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = CLUSTERS,
+    features: Features = FEATURES,
+) -> DataFrame:
+    """K-Means clusters, the best of ten starts; the model is stored as ``model``."""
+    study = _study(spark, data_dir, features)
+    fit = kmeans.kmeans(study.points, k)
     model = ClusterModel.of(study.space, fit)
     model.save(spark, f"{output_folder(spark, output_dir, 'kmeans')}/model")
-    clustered = kmeans.with_cluster(study.members, fit)
-    measured = kmeans.with_centroid_distance(clustered, model.centroids, "cluster_no")
+    measured = kmeans.with_centroid_distance(
+        study.with_kmeans(fit), model.centroids, "cluster_no", study.space.columns
+    )
     return measured.select("id", "cluster_no", "centroid_distance")
 
 
-def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    ks: Sequence[int] = CLUSTER_COUNTS,
+    features: Features = FEATURES,
+) -> DataFrame:
     """Centroids, inertia and silhouette for 2 to 10 clusters, as evidence for choosing a count."""
-    points = _study(spark, data_dir).points
-    return tuning.kmeans_sweep(points, kmeans.kmeans_for_each(points))
+    study = _study(spark, data_dir, features)
+    fits = kmeans.kmeans_for_each(study.points, ks)
+    return tuning.kmeans_sweep(study.points, fits, study.space.columns)
 
 
-def kmeans_cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_cluster_profiles(
+    spark: SparkSession, data_dir: str, k: int = CLUSTERS, features: Features = FEATURES
+) -> DataFrame:
     """Each K-Means cluster's size and sixteen means in business units."""
-    return reports.cluster_profile(_kmeans_members(spark, data_dir), "cluster_no")
+    return reports.cluster_profile(_kmeans_members(spark, data_dir, k, features), "cluster_no")
 
 
-def cluster_key_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_key_means(
+    spark: SparkSession, data_dir: str, k: int = CLUSTERS, features: Features = FEATURES
+) -> DataFrame:
     """Each K-Means cluster's mean income, spend, recency and accepted campaigns, for bar charts."""
-    return reports.group_means(_kmeans_members(spark, data_dir), "cluster_no", reports.KEY_MEASURES)
+    members = _kmeans_members(spark, data_dir, k, features)
+    return reports.group_means(members, "cluster_no", reports.KEY_MEASURES)
 
 
-def kmeans_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_scatter_points(
+    spark: SparkSession, data_dir: str, k: int = CLUSTERS, features: Features = FEATURES
+) -> DataFrame:
     """Income, spend, recency, K-Means cluster and caption of every customer with a point."""
-    return reports.scatter_points(_kmeans_members(spark, data_dir), "cluster_no")
+    return reports.scatter_points(_kmeans_members(spark, data_dir, k, features), "cluster_no")
 
 
-def kmeans_from_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_from_segments(
+    spark: SparkSession, data_dir: str, features: Features = FEATURES
+) -> DataFrame:
     """Clusters grown from the RFM segments' centres, which keep the segments' familiar names."""
-    study = Study.labelled(load(spark, data_dir, "customer_profiles"), score_rfm, segment="segment")
-    refined = kmeans.kmeans_from_labels(materialize(study.members), "segment", "cluster_name")
+    customers = load(spark, data_dir, "customer_profiles")
+    study = Study.labelled(customers, score_rfm, features, segment="segment")
+    members = materialize(study.members)
+    refined = kmeans.kmeans_from_labels(members, "segment", "cluster_name", study.space.columns)
     return refined.select("id", "segment", "cluster_name", "centroid_distance")
 
 
@@ -60,102 +114,172 @@ def score_export_clusters(
 ) -> DataFrame:
     """The exported customers, placed in the existing clusters; stored as ``scored``.
 
-    Without the ``model_path`` of a saved model, one is first fitted on the customer table.
+    Without the ``model_path`` of a saved model, the usual one is first fitted on the customer table.
     """
     folder = output_folder(spark, output_dir, "export-clusters")
 
     def saved_model() -> ClusterModel:
         if not model_path:
-            study = _study(spark, data_dir)
-            ClusterModel.of(study.space, kmeans.kmeans(study.points)).save(spark, f"{folder}/model")
+            kmeans_clusters(spark, data_dir, folder)
         return ClusterModel.load(spark, model_path or f"{folder}/model")
 
     lines = load(spark, data_dir, "export_lines")
     model, export = run_together(spark, saved_model, lambda: materialize(parse_customers(lines)))
-    return write_table(model.score(export).select("id", *SCORE_COLUMNS), f"{folder}/scored")
+    return write_table(model.score(export).select("id", *model.score_columns), f"{folder}/scored")
 
 
-def ward_linkage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ward_linkage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, features: Features = FEATURES
+) -> DataFrame:
     """The full Ward tree; stored as ``linkage``, which ``ward.cut_tree`` can cut at any count."""
-    merges = ward.ward_merges(_study(spark, data_dir).points)
-    return write_table(
-        ward.number_merges(merges), f"{output_folder(spark, output_dir, 'ward')}/linkage"
-    )
+    merges = ward.number_merges(ward.ward_merges(_study(spark, data_dir, features).points))
+    return write_table(merges, f"{output_folder(spark, output_dir, 'ward')}/linkage")
 
 
-def ward_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Ward tree cut into five clusters."""
-    return ward.ward_clusters(_study(spark, data_dir).points)
+def ward_clusters(
+    spark: SparkSession, data_dir: str, k: int = CLUSTERS, features: Features = FEATURES
+) -> DataFrame:
+    """The Ward tree cut into clusters."""
+    return ward.ward_clusters(_study(spark, data_dir, features).points, k)
 
 
-def ward_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def ward_cluster_sizes(
+    spark: SparkSession, data_dir: str, k: int = CLUSTERS, features: Features = FEATURES
+) -> DataFrame:
+    """The size and share of each Ward cluster."""
+    return reports.cluster_profile(ward_clusters(spark, data_dir, k, features), "cluster_no", ())
+
+
+def ward_scatter_points(
+    spark: SparkSession, data_dir: str, k: int = CLUSTERS, features: Features = FEATURES
+) -> DataFrame:
     """Income, spend, recency, Ward cluster and caption of every customer with a point."""
-    study = _study(spark, data_dir)
-    labelled = reports.join_segments(study.members, ward.ward_clusters(study.points))
+    study = _study(spark, data_dir, features)
+    labelled = reports.join_segments(study.members, ward.ward_clusters(study.points, k))
     return reports.scatter_points(labelled, "cluster_no")
 
 
-def ward_cut_heights(spark: SparkSession, data_dir: str) -> DataFrame:
+def ward_cut_heights(
+    spark: SparkSession,
+    data_dir: str,
+    ks: Sequence[int] = CLUSTER_COUNTS,
+    features: Features = FEATURES,
+) -> DataFrame:
     """Where the Ward tree is cut for 2 to 10 clusters, and the inertia that is left."""
-    return ward.cut_heights(ward.ward_merges(_study(spark, data_dir).points))
+    return ward.cut_heights(ward.ward_merges(_study(spark, data_dir, features).points), ks)
 
 
-def approx_ward_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_ward_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    ks: Sequence[int] = CLUSTER_COUNTS,
+    features: Features = FEATURES,
+) -> DataFrame:
     """Nested Ward-like groupings of 2 to 10 clusters, in a few passes and without a shuffle."""
-    return ward.nested_clusters(_study(spark, data_dir).points)
+    return ward.nested_clusters(_study(spark, data_dir, features).points, ks)
 
 
-def sample_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_customers(
+    spark: SparkSession, data_dir: str, features: Features = FEATURES
+) -> DataFrame:
     """A repeatable uniform sample of 50 points."""
-    return sample_rows(_study(spark, data_dir).members.select("id", *Z_COLUMNS))
+    study = _study(spark, data_dir, features)
+    return sample_rows(study.members.select("id", *study.space.columns))
 
 
-def ward_sample_dendrogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Ward tree of that sample, with the cut line for five clusters."""
-    return _study(spark, data_dir).sample_dendrogram()
+def ward_sample_dendrogram(
+    spark: SparkSession, data_dir: str, k: int = CLUSTERS, features: Features = FEATURES
+) -> DataFrame:
+    """The Ward tree of that sample, with the line that cuts it into clusters."""
+    return _study(spark, data_dir, features).sample_dendrogram(k=k)
 
 
-def dbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dense groups of customers (radius 1.5, five points); the rest are noise, -1."""
-    return dbscan.dbscan(_study(spark, data_dir).points)
+def dbscan_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    eps: float = EPS,
+    min_samples: int = MIN_SAMPLES,
+    features: Features = FEATURES,
+) -> DataFrame:
+    """Dense groups of customers; the rest are noise, -1."""
+    return dbscan.dbscan(_study(spark, data_dir, features).points, eps, min_samples)
 
 
-def approx_dbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_dbscan_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    eps: float = EPS,
+    min_samples: int = MIN_SAMPLES,
+    features: Features = FEATURES,
+) -> DataFrame:
     """The same with 10% slack in the radius, which settles more without a search."""
-    return dbscan.dbscan(_study(spark, data_dir).points, slack=0.1)
+    return dbscan.dbscan(_study(spark, data_dir, features).points, eps, min_samples, slack=0.1)
 
 
-def dbscan_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def dbscan_distribution(
+    spark: SparkSession,
+    data_dir: str,
+    eps: float = EPS,
+    min_samples: int = MIN_SAMPLES,
+    features: Features = FEATURES,
+) -> DataFrame:
     """The size and share of each DBSCAN cluster and of the noise."""
-    return reports.cluster_distribution(dbscan_clusters(spark, data_dir), "cluster_no")
+    clustered = dbscan_clusters(spark, data_dir, eps, min_samples, features)
+    return reports.cluster_distribution(clustered, "cluster_no")
 
 
-def cluster_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_scatter_points(
+    spark: SparkSession,
+    data_dir: str,
+    eps: float = EPS,
+    min_samples: int = MIN_SAMPLES,
+    features: Features = FEATURES,
+) -> DataFrame:
     """Income, spend, recency, DBSCAN label and caption of every customer with a point."""
-    study = _study(spark, data_dir)
-    labelled = reports.join_segments(study.members, dbscan.dbscan(study.points))
+    study = _study(spark, data_dir, features)
+    labelled = reports.join_segments(study.members, dbscan.dbscan(study.points, eps, min_samples))
     return reports.scatter_points(labelled, "cluster_no", with_noise=True)
 
 
-def k_distance_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def k_distance_curve(
+    spark: SparkSession,
+    data_dir: str,
+    min_samples: int = MIN_SAMPLES,
+    features: Features = FEATURES,
+) -> DataFrame:
     """Each customer's distance to their fifth nearest point, as evidence for choosing a radius."""
-    return neighbours.k_distance_curve(_study(spark, data_dir).points)
+    return neighbours.k_distance_curve(_study(spark, data_dir, features).points, min_samples)
 
 
-def dbscan_eps_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How DBSCAN's clusters and noise change over five radii."""
-    return dbscan.sweep_radius(_study(spark, data_dir).points)
-
-
-def choose_cluster_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+def dbscan_eps_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    radii: Sequence[float] = SWEEP_RADII,
+    min_samples: int = MIN_SAMPLES,
+    features: Features = FEATURES,
+) -> DataFrame:
+    """How DBSCAN's clusters and noise change with the radius."""
+    return dbscan.sweep_radius(_study(spark, data_dir, features).points, radii, min_samples)
+
+
+def choose_cluster_parameters(
+    spark: SparkSession,
+    data_dir: str,
+    ks: Sequence[int] = CLUSTER_COUNTS,
+    min_samples: int = MIN_SAMPLES,
+    features: Features = FEATURES,
+    exact_tree: bool = True,
+    outlier_share: float = tuning.OUTLIER_SHARE,
+) -> DataFrame:
     """A recommended cluster count and DBSCAN radius, with the evidence of each method."""
-    return tuning.recommend_parameters(_study(spark, data_dir).points)
+    points = _study(spark, data_dir, features).points
+    return tuning.recommend_parameters(points, ks, min_samples, exact_tree, outlier_share)
 
 
-def _study(spark: SparkSession, data_dir: str) -> Study:
-    return Study.of(load(spark, data_dir, "customer_profiles"))
+def _study(spark: SparkSession, data_dir: str, features: Features) -> Study:
+    return Study.of(load(spark, data_dir, "customer_profiles"), features)
 
 
-def _kmeans_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    study = _study(spark, data_dir)
-    return kmeans.with_cluster(study.members, kmeans.kmeans(study.points))
+def _kmeans_members(spark: SparkSession, data_dir: str, k: int, features: Features) -> DataFrame:
+    study = _study(spark, data_dir, features)
+    return study.with_kmeans(kmeans.kmeans(study.points, k))

@@ -12,9 +12,9 @@ from patronlens.operators.ranking import top_per_group
 from patronlens.operators.sampling import sample_per_group
 from patronlens.operators.segments import segment_and_tier
 from patronlens.session import run_together
-from patronlens.sources.store import write_table
+from patronlens.sources.store import publish
 from patronlens.sources.tables import load
-from patronlens.sources.workspace import output_folder
+from patronlens.sources.workspace import materialize, output_folder
 
 
 def rfm_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,19 +35,25 @@ def rfm_metric_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_members(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, segment: str = "At Risk"
 ) -> DataFrame:
-    """The audience of a campaign for one segment; stored as ``members/<segment>``."""
+    """The audience of a campaign for one segment.
+
+    It replaces the earlier list in ``members/<segment>``, a plain Parquet folder for any tool.
+    """
     members = reports.filter_segment(rfm.score_rfm(_customers(spark, data_dir)), "segment", segment)
-    path = f"{output_folder(spark, output_dir, 'members')}/members/{quote_plus(segment)}"
-    return write_table(members.select("id", "market", *rfm.METRICS, "rfm_score"), path)
+    listed = members.select("id", "market", *rfm.METRICS, "rfm_score")
+    # Dots are escaped too, so that no name can point outside its folder.
+    folder, name = output_folder(spark, output_dir, "members"), quote_plus(segment).replace(".", "%2E")
+    return publish(listed, f"{folder}/members/{name or '%'}", f"{folder}/earlier_members/{name}")
 
 
 def segment_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plot figures of the RFM metrics per segment and of lifetime value per tier."""
-    customers = _customers(spark, data_dir)
+    measures = ("segment", *rfm.METRICS, "clv_segment", "clv")
+    labelled = materialize(segment_and_tier(_customers(spark, data_dir)).select(*measures))
     by_segment, by_tier = run_together(
         spark,
-        lambda: reports.box_stats(rfm.score_rfm(customers), "segment", rfm.METRICS),
-        lambda: reports.box_stats(clv.tier_customers(customers), "clv_segment", ["clv"]),
+        lambda: reports.box_stats(labelled, "segment", rfm.METRICS),
+        lambda: reports.box_stats(labelled, "clv_segment", ["clv"]),
     )
     return by_segment.union(by_tier).withColumnRenamed("segment", "label")
 
@@ -122,10 +128,6 @@ def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tiers_with_income(spark: SparkSession, data_dir: str) -> DataFrame:
-    customers = _customers(spark, data_dir)
-    scale, filled = run_together(
-        spark,
-        lambda: clv.ValueScale.fit(customers),
-        lambda: cleaning.impute_median(cleaning.coerce_numeric(customers)),
-    )
-    return scale.apply(filled)
+    customers = cleaning.coerce_numeric(_customers(spark, data_dir))
+    scale, medians = clv.ValueScale.fit_with_medians(customers, ["income"])
+    return scale.apply(customers.withColumn("income", F.coalesce("income", F.lit(medians["income"]))))

@@ -11,7 +11,7 @@ from patronlens.clustering.model import ClusterModel
 from patronlens.clustering.study import Study
 from patronlens.operators.clv import ValueScale
 from patronlens.operators.rfm import score_rfm
-from patronlens.sources.store import finished_versions, read_table, write_table
+from patronlens.sources.store import finished_versions
 from patronlens.sources.tables import load, load_stream
 from patronlens.sources.workspace import output_folder
 from patronlens.streaming import landing, profiles, totals
@@ -55,13 +55,9 @@ def stream_segment_revenue(
 ) -> DataFrame:
     """Receipts and revenue per day and RFM segment."""
     folder = output_folder(spark, output_dir, "revenue")
-    path = f"{folder}/segments"
-    if not finished_versions(spark, path):
-        write_table(
-            score_rfm(load(spark, data_dir, "customer_profiles")).select("id", "segment"), path
-        )
-    lines, past_lines = (read(spark, data_dir, "purchase_lines") for read in (load_stream, load))
-    return totals.segment_revenue(lines, read_table(spark, path), past_lines, folder).catch_up()
+    customers = load(spark, data_dir, "customer_profiles")
+    lines = load_stream(spark, data_dir, "purchase_lines")
+    return totals.segment_revenue(lines, lambda: score_rfm(customers), folder).catch_up()
 
 
 def stream_clv_scoring(

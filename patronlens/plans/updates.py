@@ -1,8 +1,16 @@
 """Bringing the customer table and its labels up to date from the change feed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from patronlens.clustering.kmeans import CLUSTERS, kmeans
+from patronlens.clustering.lloyd import Split
+from patronlens.clustering.matching import carry_over
+from patronlens.clustering.model import ClusterModel
+from patronlens.clustering.study import Study
 from patronlens.operators import segments
+from patronlens.schema import CUSTOMER, FEATURES
 from patronlens.session import run_together
 from patronlens.sources.customer_table import CustomerTable
 from patronlens.sources.store import write_table
@@ -43,3 +51,31 @@ def resegment_after_updates(
     changes = write_table(segments.label_changes(old, new), f"{folder}/label_changes")
     write_table(segments.apply_label_changes(old, changes), f"{folder}/labels")
     return changes
+
+
+def recluster_after_updates(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = CLUSTERS,
+    features: Sequence[str] = FEATURES,
+) -> DataFrame:
+    """Each customer's K-Means cluster before the updates and after a refit, under the old numbers.
+
+    Cleaning and scaling are fitted afresh. Stores the result as ``cluster_moves``, and the new
+    ``model`` with its centroids under the numbers that were carried over.
+    """
+    folder = output_folder(spark, output_dir, "recluster")
+
+    def fitted(customers: DataFrame) -> tuple[Study, Split]:
+        study = Study.of(customers.select(*CUSTOMER), features)
+        return study, kmeans(study.points, k)
+
+    (old, old_fit), (new, new_fit) = run_together(
+        spark,
+        lambda: fitted(load(spark, data_dir, "customer_profiles")),
+        lambda: fitted(materialize(merge_profile_updates(spark, data_dir, folder))),
+    )
+    numbers, moves = carry_over(old.with_kmeans(old_fit), new.with_kmeans(new_fit), k)
+    ClusterModel.of(new.space, new_fit, numbers[new_fit.numbers]).save(spark, f"{folder}/model")
+    return write_table(moves, f"{folder}/cluster_moves")

@@ -94,6 +94,8 @@ FEATURES = (
     "wine_share",
     "fruit_share",
 )
+# What else may be chosen as a feature.
+OTHER_FEATURES = ("total_spending", "total_purchases", "age")
 Z_COLUMNS = tuple(f"z_{feature}" for feature in FEATURES)
 
 

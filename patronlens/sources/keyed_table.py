@@ -1,13 +1,18 @@
 """A stored table that takes upserts without being rewritten for each of them."""
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from patronlens.clustering.blocks import Block, map_blocks
+from patronlens.operators.joins import lookup_join
 from patronlens.operators.ranking import last_per_key
 from patronlens.schema import Layout, ddl
 from patronlens.sources import store
+from patronlens.sources.workspace import materialize
 
 COMPACT_AFTER = 16
 # The snapshot is rewritten only once the changes have grown to this share of it.
@@ -22,7 +27,8 @@ class KeyedTable:
     result. A deletion is a row too, which keeps an older change from reviving its key.
 
     The folders ``snapshots``, ``digests`` (changes folded together) and ``changes`` share one
-    numbering, and a snapshot or digest covers the changes that are numbered below it.
+    numbering, and a snapshot or digest covers the changes that are numbered below it. Those two are
+    stored by range of the first key column, so that looking up some keys reads only their files.
     """
 
     spark: SparkSession
@@ -47,13 +53,21 @@ class KeyedTable:
                 self._write(last_per_key(self._scan(changes), self.key, self.order), "digests")
         return self._scan([folder])
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current row of every key, or of the keys that the filter ``narrow`` leaves.
-
-        Only keys that have changed since the snapshot are ranked.
-        """
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose first key column, an integer, has a value that ``wanted`` has."""
+        leading = self.key[0]
+        folders = [folder for kind in self._current_folders() for folder in kind]
+        if not folders:
+            return self._scan([])
+        values = materialize(wanted.select(leading).dropna().distinct())
+        files = [path for folder in folders for path in self._files_with(values, folder)]
+        found = lookup_join(self._scan(files), values, [leading], "inner", values.count())
+        return last_per_key(found, self.key, self.order)
+
+    def read(self) -> DataFrame:
+        """The current row of every key. Only keys that have changed since the snapshot are ranked."""
         snapshot_folders, change_folders = self._current_folders()
-        snapshot, changes = narrow(self._scan(snapshot_folders)), narrow(self._scan(change_folders))
+        snapshot, changes = self._scan(snapshot_folders), self._scan(change_folders)
         if not change_folders:
             return snapshot
         if not snapshot_folders:
@@ -66,9 +80,32 @@ class KeyedTable:
     def _write(self, rows: DataFrame, kind: str) -> str:
         paths = (f"{self.path}/{name}" for name in ("snapshots", "digests", "changes"))
         version = store.unused_version(self.spark, *paths)
+        if kind != "changes":
+            rows = rows.repartitionByRange(*self.key)
         store.write_table(rows.select(*self.layout), f"{self.path}/{kind}", version)
         return store.version_folder(f"{self.path}/{kind}", version)
 
+    def _files_with(self, values: DataFrame, folder: str) -> list[str]:
+        """The files of a folder whose range, which is measured once, holds any of the values."""
+        leading, stored = self.key[0], self._scan([folder])
+        if folder.startswith(f"{self.path}/changes/") or len(stored.inputFiles()) <= 1:
+            return [folder]
+        ranges = stored.groupBy("_metadata.file_name").agg(
+            F.min(leading).alias("low"), F.max(leading).alias("high")
+        )
+        version = folder.rpartition("/")[2]
+        store.write_part_once(self.spark, f"{self.path}/ranges", version, lambda: ranges)
+        files = store.read_table(self.spark, f"{self.path}/ranges/{version}").collect()
+        lows, highs = (np.array([file[end] for file in files], np.int64) for end in ("low", "high"))
+
+        def touched(blocks: Iterator[Block]) -> Iterator[Block]:
+            for ordered in (np.sort(block[leading]) for block in blocks):
+                holds_any = ordered.searchsorted(lows) < ordered.searchsorted(highs, "right")
+                yield {"file": np.flatnonzero(holds_any)}
+
+        numbers = map_blocks(values, touched, {"file": "bigint"}).distinct().collect()
+        return [f"{folder}/{files[number].file_name}" for (number,) in numbers]
+
     def _versions(self, kind: str, after: int = 0) -> dict[int, str]:
         path = f"{self.path}/{kind}"
         numbers = store.finished_versions(self.spark, path)

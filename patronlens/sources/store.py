@@ -5,6 +5,7 @@ Spark's ``_SUCCESS`` marker. A write that stops halfway is thus never seen, read
 earlier version meanwhile, and a rerun cannot double anything. One writer per table is assumed.
 """
 
+import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronlens.session import run_together
 
 MARKER = "_SUCCESS"
+_WITH_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _VERSION = "v[0-9]*"
 
 
@@ -60,7 +62,7 @@ def write_table(rows: DataFrame, path: str, version: int | None = None) -> DataF
     """Store ``rows`` as the table's next version and return them as read back from it."""
     spark = rows.sparkSession
     folder = version_folder(path, version or unused_version(spark, path))
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+    rows.write.options(**_WITH_MARKER).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -69,6 +71,29 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(current_folder(spark, path))
 
 
+def publish(rows: DataFrame, folder: str, archive: str) -> DataFrame:
+    """Make ``folder`` a plain Parquet folder of just these rows, for tools that know no versions.
+
+    The rows are written in full before they take its place, and what it held becomes the next
+    version of the table ``archive``.
+    """
+    spark = rows.sparkSession
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    files = hadoop_path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def move(source: str, target: str) -> None:
+        files.mkdirs(hadoop_path(target).getParent())
+        if not files.rename(hadoop_path(source), hadoop_path(target)):
+            raise OSError(f"Could not move {source} to {target}.")
+
+    staged = f"{archive}/staged-{uuid.uuid4().hex}"
+    rows.write.options(**_WITH_MARKER).parquet(staged)
+    if files.exists(hadoop_path(folder)):
+        move(folder, version_folder(archive, unused_version(spark, archive)))
+    move(staged, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def write_tables(
     spark: SparkSession, folder: str, builders: Mapping[str, Callable[[], DataFrame]]
 ) -> dict[str, DataFrame]:

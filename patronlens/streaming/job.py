@@ -1,9 +1,8 @@
-"""What the streaming jobs share: how they are run and resumed, and how they drop copies."""
+"""What the streaming jobs share: how they are run and resumed."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -33,17 +32,17 @@ class StreamJob:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` interval, such as ``"1 minute"``, or else until caught up.
 
-        Unless the session says otherwise, the state gets ``STATE_SETTINGS`` and one partition per
-        core. A stream copies its settings when it starts, so the session is left as it was.
+        The state has as many partitions as ``spark.sql.shuffle.partitions`` names at the first start,
+        for the life of the checkpoint. Unless the session says otherwise it gets ``STATE_SETTINGS``.
+        A stream copies its settings when it starts, so the session is left as it was.
         """
-        conf, cores = self.spark.conf, self.spark.sparkContext.defaultParallelism
-        wanted = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
-        unset = [name for name in wanted if conf.get(name, None) is None]
+        conf = self.spark.conf
+        unset = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer.trigger(**trigger)
         try:
             for name in unset:
-                conf.set(name, wanted[name])
+                conf.set(name, STATE_SETTINGS[name])
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
         finally:
             for name in unset:
@@ -57,18 +56,3 @@ class StreamJob:
         finally:
             query.stop()
         return self.result()
-
-
-def first_sightings(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Pass each row of a stream once, however late its copies come; equal keys mean equal rows.
-
-    Spark's stream deduplication has no map-side phase, so one row copied millions of times would
-    flood a single task. Copies within each Arrow batch are therefore dropped before the shuffle.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(thin_out, rows.schema.toNullable()).dropDuplicates(list(key))

@@ -7,27 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.clustering.kmeans import with_nearest
-from patronlens.clustering.model import SCORE_COLUMNS, ClusterModel
+from patronlens.clustering.model import ClusterModel
 from patronlens.functions.labels import tier_number
 from patronlens.operators.clv import ValueScale
-from patronlens.operators.joins import lookup_join
 from patronlens.operators.ranking import with_previous
-from patronlens.schema import Z_COLUMNS, ddl
+from patronlens.schema import ddl
 from patronlens.sources import store
 from patronlens.sources.customer_table import CustomerTable
 from patronlens.sources.keyed_table import KeyedTable
 from patronlens.sources.tables import small_table
-from patronlens.streaming.job import StreamJob, first_sightings
+from patronlens.sources.workspace import materialize
+from patronlens.streaming.job import StreamJob
 
 _TIER = {"update_id": "bigint", "id": "bigint", "new_tier": "string", "batch_id": "bigint"}
-_CENTROIDS = {
-    "cluster_no": "int",
-    "updates": "bigint",
-    "weight": "double",
-    "drift": "double",
-    **dict.fromkeys(Z_COLUMNS, "double"),
-    "batch_id": "bigint",
-}
 
 
 def upsert_profiles(updates: DataFrame, customers: DataFrame, folder: str) -> StreamJob:
@@ -47,7 +39,7 @@ def score_values(updates: DataFrame, scale: ValueScale, folder: str) -> StreamJo
 
 def assign_clusters(updates: DataFrame, model: ClusterModel, folder: str) -> StreamJob:
     """Append each changed record's point and cluster, by a model that stays fixed."""
-    return _append_scores(updates, model.score, SCORE_COLUMNS, folder)
+    return _append_scores(updates, model.score, model.score_columns, folder)
 
 
 def log_tier_changes(
@@ -56,7 +48,8 @@ def log_tier_changes(
     """Log the updates that move a customer into another value tier, ``up`` or ``down``.
 
     A late update may fall anywhere in a customer's history, which is therefore a stored table and
-    not state in one task. A batch rewrites the log entry of each arrival and of its successor.
+    not state in one task. A batch reads only the id ranges of its arrivals, and rewrites the log
+    entry of each arrival and of its successor.
     """
     spark = updates.sparkSession
     history = KeyedTable(
@@ -89,8 +82,7 @@ def log_tier_changes(
             .dropna()
             .distinct()
         )
-        ids, at_most = arrivals.select("id").distinct(), arrivals.count()
-        affected = history.read(lambda rows: lookup_join(rows, ids, ["id"], "inner", at_most))
+        affected = materialize(history.rows_for(arrivals))
         steps = affected.withColumn("step", F.struct("new_tier", "batch_id"))
         log.upsert(
             with_previous(steps, ["changed_at", "update_id"], "step", "before", by=["id"])
@@ -118,20 +110,23 @@ def follow_centroids(
     """
     spark, path = updates.sparkSession, f"{folder}/centroids"
     half_life = half_life or max(sum(model.sizes), 1)
+    columns = model.space.columns
+    figures = {"cluster_no": "int", "updates": "bigint", "weight": "double", "drift": "double"}
+    schema = ddl({**figures, **dict.fromkeys(columns, "double"), "batch_id": "bigint"})
 
     def save(centroids: np.ndarray, weights: np.ndarray, seen: np.ndarray, batch_id: int) -> None:
         drift = np.linalg.norm(centroids - model.centroids, axis=1)
         rows = (
-            (number, seen[number], weights[number], drift[number], *centroid, batch_id)
-            for number, centroid in enumerate(centroids)
+            (*cluster, *centroid, batch_id)
+            for *cluster, centroid in zip(model.numbers, seen, weights, drift, centroids)
         )
-        store.write_table(small_table(spark, rows, ddl(_CENTROIDS)).coalesce(1), path)
+        store.write_table(small_table(spark, rows, schema).coalesce(1), path)
 
     def learn(batch: DataFrame, batch_id: int) -> None:
         saved = store.read_table(spark, path).toPandas().sort_values("cluster_no")
-        centroids = saved[list(Z_COLUMNS)].to_numpy(float)
-        scored = with_nearest(batch, centroids, "cluster_no")
-        tallies = scored.groupBy("cluster_no").agg(F.count("*"), *map(F.sum, Z_COLUMNS)).collect()
+        centroids = saved[columns].to_numpy(float)
+        scored = with_nearest(batch, centroids, "cluster_no", columns)
+        tallies = scored.groupBy("cluster_no").agg(F.count("*"), *map(F.sum, columns)).collect()
         # The batch has been read in any case, because its deduplication state must be completed.
         if (saved.batch_id >= batch_id).all():
             return
@@ -145,8 +140,8 @@ def follow_centroids(
 
     if not store.finished_versions(spark, path):
         save(model.centroids, np.array(model.sizes, float), np.zeros(len(model.sizes), int), -1)
-    points = model.space.place(updates.where("NOT is_deleted")).select("update_id", *Z_COLUMNS)
-    writer = first_sightings(points, ["update_id"]).writeStream.foreachBatch(learn)
+    points = model.space.place(updates.where("NOT is_deleted")).select("update_id", *columns)
+    writer = points.dropDuplicates(["update_id"]).writeStream.foreachBatch(learn)
     return StreamJob(spark, writer, folder, lambda: store.read_table(spark, path).drop("batch_id"))
 
 
@@ -156,6 +151,6 @@ def _append_scores(
     """Score first, so that only narrow rows are shuffled; the file sink commits a batch once."""
     spark, path = updates.sparkSession, f"{folder}/scores"
     scored = score(updates.where("NOT is_deleted")).select("update_id", "id", *columns)
-    scores = first_sightings(scored, ["update_id"])
+    scores = scored.dropDuplicates(["update_id"])
     writer = scores.writeStream.format("parquet").option("path", path)
     return StreamJob(spark, writer, folder, lambda: spark.read.schema(scored.schema).parquet(path))

@@ -3,51 +3,88 @@
 A copy may arrive any time after its original and no row may be dropped for lateness, so there is
 no watermark: the ids seen so far stay in the state store, on disk. That state is keyed by line or
 visit, and totals are combined before they are shuffled, so a busy card is spread over all tasks.
-Each batch stores only the totals that it changed.
+Of the totals per customer, each batch stores only those that it changed.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.functions.expressions import named
 from patronlens.operators.joins import lookup_join
+from patronlens.sources import store
 from patronlens.sources.keyed_table import KeyedTable
-from patronlens.streaming.job import StreamJob, first_sightings
+from patronlens.sources.tables import small_table
+from patronlens.sources.workspace import materialize
+from patronlens.streaming.job import StreamJob
 
-_RECEIPT_TOTALS = {"receipts": "count_if(is_receipt)", "amount_cents": "coalesce(sum(cents), 0)"}
+_DAILY = "purchase_date date, segment string, receipts bigint, amount_cents bigint, batch_id bigint"
+_RECEIPT = {"receipt_id": "bigint", "purchase_date": "date", "segment": "string"}
 
 
 def customer_totals(lines: DataFrame, folder: str) -> StreamJob:
-    """Each customer's last purchase date, distinct receipts and spend in cents."""
-    facts = _new_facts(lines.where("customer_id IS NOT NULL"), "customer_id")
-    totals = facts.groupBy("customer_id").agg(
-        *named(last_purchase_on="max(day)", **_RECEIPT_TOTALS)
+    """Each customer's last purchase date, distinct receipts and spend in cents.
+
+    Streams have no distinct count, but deduplicating lines and receipts together makes it a plain one.
+    """
+    facts = lines.where("customer_id IS NOT NULL").selectExpr(
+        "customer_id",
+        "stack(2, false, line_id, date(purchased_at), amount_cents, true, receipt_id, NULL, NULL)"
+        " AS (is_receipt, number, day, cents)",
+    )
+    figures = named(
+        last_purchase_on="max(day)",
+        receipts="count_if(is_receipt)",
+        amount_cents="coalesce(sum(cents), 0)",
     )
-    return _keep_stored(totals, ("customer_id",), folder)
+    new_facts = facts.dropDuplicates(["customer_id", "is_receipt", "number"])
+    return _keep_stored(new_facts.groupBy("customer_id").agg(*figures), ("customer_id",), folder)
 
 
-def segment_revenue(
-    lines: DataFrame, segments: DataFrame, past_lines: DataFrame, folder: str
-) -> StreamJob:
+def segment_revenue(lines: DataFrame, score: Callable[[], DataFrame], folder: str) -> StreamJob:
     """Receipts and revenue per day and segment; ``Unknown`` for lines of no segment.
 
+    A batch is reduced to one row per card and receipt before it looks up its own cards' segments, and
+    it finds its own busy cards. So nothing has to be known of them in advance.
+
     Args:
-        segments: The fixed ``id`` and ``segment`` of the customers.
-        past_lines: Stored lines that show which cards are too busy for a shuffled join.
+        score: Gives the customers' ``id`` and ``segment``. It is called once, on the first start.
     """
-    by_card = segments.selectExpr("id AS customer_id", "segment")
-    joined = lookup_join(
-        lines, by_card, ["customer_id"], at_most=segments.count(), typical_facts=past_lines
-    )
-    labelled = joined.withColumns(
-        {
-            "purchase_date": F.to_date("purchased_at"),
-            "segment": F.expr("coalesce(segment, 'Unknown')"),
-        }
+    spark, path, day = lines.sparkSession, f"{folder}/daily", ("purchase_date", "segment")
+    labels = {"id": "bigint", "segment": "string"}
+    segments = KeyedTable(spark, f"{folder}/segments", labels, ("id",), ("segment",))
+    counted = {**_RECEIPT, "batch_id": "bigint"}
+    receipts = KeyedTable(spark, f"{folder}/receipts", counted, tuple(_RECEIPT), ("batch_id",))
+    if not store.finished_versions(spark, path):
+        segments.start_with(score())
+        store.write_table(small_table(spark, [], _DAILY), path)
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        cents = F.sum("amount_cents").alias("amount_cents")
+        baskets = materialize(batch.groupBy("receipt_id", "purchase_date", "id").agg(cents))
+        so_far = store.read_table(spark, path)
+        # The batch has been read in any case, because its deduplication state must be completed.
+        if not so_far.where(F.col("batch_id") >= batch_id).isEmpty():
+            return
+        labelled = lookup_join(baskets, segments.rows_for(baskets), ["id"])
+        parts = materialize(labelled.fillna({"segment": "Unknown"}).groupBy(*_RECEIPT).agg(cents))
+        earlier = receipts.rows_for(parts).where(F.col("batch_id") < batch_id)
+        this_batch = F.lit(batch_id).cast("bigint").alias("batch_id")
+        new = receipts.upsert(parts.join(earlier, list(_RECEIPT), "left_anti").select("*", this_batch))
+        additions = new.selectExpr(*day, "1L", "0L").union(parts.selectExpr(*day, "0L", "amount_cents"))
+        totals = so_far.drop("batch_id").union(additions).groupBy(*day)
+        store.write_table(totals.agg(F.sum("receipts").alias("receipts"), cents, this_batch), path)
+
+    narrow = lines.selectExpr(
+        "line_id",
+        "receipt_id",
+        "customer_id AS id",
+        "date(purchased_at) AS purchase_date",
+        "coalesce(amount_cents, 0) AS amount_cents",
     )
-    key = ("purchase_date", "segment")
-    totals = _new_facts(labelled, *key).groupBy(*key).agg(*named(**_RECEIPT_TOTALS))
-    return _keep_stored(totals, key, folder)
+    writer = narrow.dropDuplicates(["line_id"]).writeStream.foreachBatch(add_batch)
+    return StreamJob(spark, writer, folder, lambda: store.read_table(spark, path).drop("batch_id"))
 
 
 def monthly_visits(visits: DataFrame, folder: str) -> StreamJob:
@@ -56,23 +93,10 @@ def monthly_visits(visits: DataFrame, folder: str) -> StreamJob:
     signed_in = visits.where("customer_id IS NOT NULL").selectExpr(
         "visit_id", "customer_id", "trunc(date(visited_at), 'MONTH') AS month_start"
     )
-    counts = first_sightings(signed_in, ["visit_id"]).groupBy(*key).agg(*named(visits="count(*)"))
+    counts = signed_in.dropDuplicates(["visit_id"]).groupBy(*key).agg(*named(visits="count(*)"))
     return _keep_stored(counts, key, folder)
 
 
-def _new_facts(lines: DataFrame, *key: str) -> DataFrame:
-    """One row when a line is first seen under ``key``, and one when its receipt is.
-
-    Streams have no distinct count, but one deduplication of both kinds turns it into a plain one.
-    """
-    facts = lines.selectExpr(
-        *key,
-        "stack(2, false, line_id, date(purchased_at), amount_cents, true, receipt_id, NULL, NULL)"
-        " AS (is_receipt, number, day, cents)",
-    )
-    return first_sightings(facts, [*key, "is_receipt", "number"])
-
-
 def _keep_stored(totals: DataFrame, key: tuple[str, ...], folder: str) -> StreamJob:
     layout = {**dict(totals.dtypes), "batch_id": "bigint"}
     table = KeyedTable(totals.sparkSession, f"{folder}/totals", layout, key, ("batch_id",))

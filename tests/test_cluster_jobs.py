@@ -269,12 +269,14 @@ def test_k_distance_curve(spark, data_dir, points):
     assert found.k_distance.values == pytest.approx(np.sort(brute_force.distances(points))[:, 4])
 
 
-def test_choose_cluster_parameters(spark, data_dir, points):
+def test_choose_cluster_parameters(spark, data_dir, points, tree):
     advice = {
         row.method: row for row in clusters.choose_cluster_parameters(spark, data_dir).collect()
     }
     counts = sorted(advice[method].value for method in ("elbow", "silhouette", "dendrogram"))
     assert 2 <= advice["consensus"].value == counts[1] <= 10
+    gaps = {k: tree[1 - k][2] - tree[-k][2] for k in range(2, 11)}
+    assert advice["dendrogram"][2:4] == pytest.approx(max(gaps.items(), key=lambda gap: gap[1]))
     _, core = brute_force.dbscan(points, advice["k_distance"].value, 5)
     assert 0.5 < advice["k_distance"].evidence == pytest.approx(np.mean(core), abs=0.001)
 

@@ -1,12 +1,24 @@
 """The whole jobs and the command line, from CSV files to stored reports."""
 
+from contextlib import contextmanager
+from pathlib import Path
+
 import pyarrow.csv
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from patronlens.__main__ import main
+from patronlens.clustering import quality
 from patronlens.clustering.study import Study
 from patronlens.operators import rfm
-from patronlens.plans import preparation_sql, profiles_sql, scoring_sql, segments_sql
+from patronlens.plans import (
+    preparation_sql,
+    profiles_sql,
+    purchases,
+    purchases_sql,
+    scoring_sql,
+    segments_sql,
+)
 from patronlens.schema import Z_COLUMNS
 from patronlens.sources.csv_files import read_customers_csv
 from patronlens.sources.store import read_table
@@ -31,7 +43,26 @@ def as_loaded(sql, small_dir):
     return run_sql(f"WITH customer_profiles AS ({loaded}) FROM ({sql})", small_dir)
 
 
-def test_rule_based_run(spark, small_dir, files):
+@contextmanager
+def stopped_while_writing(table):
+    """The job inside dies in one write, and leaves a made-up broken file in its place."""
+    parquet = DataFrameWriter.parquet
+
+    def write(writer, path, **options):
+        if Path(path).parent.name == table:
+            Path(path).mkdir(parents=True)
+            Path(path, "part-0.parquet").write_text("cut short")
+            raise InterruptedError
+        parquet(writer, path, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DataFrameWriter, "parquet", write)
+        yield
+
+
+def test_rule_based_run_after_a_stop(spark, small_dir, files):
+    with stopped_while_writing("crosstab"):
+        main(["rfm-clv", *files])
     main(["rfm-clv", *files])
     expected = {
         "input_columns": profiles_sql.PROFILE_COLUMNS,
@@ -49,10 +80,12 @@ def test_rule_based_run(spark, small_dir, files):
         assert_same_rows(read_table(spark, f"{files[1]}/{name}"), as_loaded(sql, small_dir))
 
 
-def test_clustering_run(spark, small_dir, files):
+def test_clustering_run_after_a_stop(spark, small_dir, files):
     def stored(name):
         return read_table(spark, f"{files[1]}/{name}")
 
+    with stopped_while_writing("model"):
+        main(["clustering", *files])
     main(["clustering", *files, "--clusters", "4", "--eps", "1.3"])
     expected = {
         "input_columns": profiles_sql.PROFILE_COLUMNS,
@@ -82,9 +115,29 @@ def test_clustering_run(spark, small_dir, files):
         assert column(report, "customers", "cluster_no") == sizes
     silhouette = brute_force.silhouette_scores(points, members.kmeans_cluster).mean()
     assert stored("comparison").where(own).first().silhouette == pytest.approx(silhouette)
+    assert stored("comparison").first().silhouette_is_exact
     assert stored("sample_dendrogram").count() == 49
 
 
+def test_the_silhouette_is_estimated_only_on_request(spark, files, monkeypatch):
+    monkeypatch.delattr(quality, "silhouettes")
+    main(["clustering", *files, "--estimate-silhouette", "--features", "recency", "income"])
+    scores = read_table(spark, f"{files[1]}/comparison").where("algorithm = 'K-Means'").first()
+    members = read_table(spark, f"{files[1]}/points").toPandas()
+    points = members[["z_income", "z_recency"]].to_numpy()
+    exact = brute_force.silhouette_scores(points, members.kmeans_cluster).mean()
+    assert (scores.silhouette, scores.silhouette_is_exact) == (pytest.approx(exact, abs=0.02), False)
+
+
+def test_rebuilding_the_customer_table_after_a_stop(spark, small_dir, tmp_path):
+    with stopped_while_writing("customers"):
+        purchases.rebuild_customer_table(spark, small_dir, str(tmp_path))
+    for _ in range(2):
+        purchases.rebuild_customer_table(spark, small_dir, str(tmp_path))
+    expected = run_sql(purchases_sql.REBUILD_CUSTOMER_TABLE, small_dir)
+    assert_same_rows(read_table(spark, f"{tmp_path}/customers"), expected)
+
+
 def test_operators_take_a_csv_with_inferred_types(spark, small_dir, tmp_path):
     path = tmp_path / "customers.csv"
     pyarrow.csv.write_csv(run_sql("SELECT * FROM customer_profiles", small_dir), path)

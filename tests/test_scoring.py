@@ -89,6 +89,14 @@ def test_coinciding_value_edges_fail_tiering_but_merge_in_the_bounds(spark):
     assert clv.ValueScale.fit(worth(spark, [0]), strict=False).bounds(spark).collect() == []
 
 
+@pytest.mark.parametrize("recency", [[0, 0], [None, None]])
+def test_tiering_fails_where_no_customer_has_a_value(spark, recency):
+    table = customers(spark, recency=recency)
+    with pytest.raises(ValueError, match="No customer has a lifetime value"):
+        clv.tier_customers(table)
+    assert clv.tier_customers(table.limit(0)).collect() == []
+
+
 def test_an_empty_tier_is_reported(spark):
     summary = clv.tier_summary(cleaning.prepare(clv.tier_customers(worth(spark, [10, 20]))))
     assert column(summary, "customers", "tier_no") == [1, 1, 0, 1]

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from patronlens.plans import preparation, segments, updates
 from patronlens.plans.preparation_sql import FEATURE_MATRIX
 from patronlens.plans.scoring_sql import tiered, with_rfm
+from patronlens.plans.segments_sql import SEGMENT_MEMBERS
 from patronlens.plans.updates_sql import MERGE_PROFILE_UPDATES
 from patronlens.sources import keyed_table, store, workspace
 from patronlens.sources.customer_table import CustomerTable
@@ -51,6 +52,16 @@ def test_keyed_table_keeps_the_last_row_through_compactions(
     assert len(store.finished_versions(spark, f"{tmp_path}/{folded_into}")) >= 3
 
 
+def test_a_lookup_reads_only_the_ranges_of_its_keys(spark, tmp_path, many_partitions):
+    table = keyed_table.KeyedTable(spark, str(tmp_path), {"id": "bigint", "age": "int"}, ("id",), ("age",))
+    wanted = small_table(spark, [(3,), (7,), (None,), (-1,)], "id bigint")
+    assert table.rows_for(wanted).collect() == []
+    table.start_with(spark.range(1000).selectExpr("id", "1 AS age"))
+    assert len(table.read().inputFiles()) == 4 and len(table.rows_for(wanted).inputFiles()) == 1
+    table.upsert(small_table(spark, [(7, 2), (8, 2)], "id bigint, age int"))
+    assert sorted(table.rows_for(wanted).collect()) == [(3, 1), (7, 2)]
+
+
 def test_a_late_update_neither_overwrites_nor_revives(spark, tmp_path):
     early, late = datetime(2024, 1, 1), datetime(2024, 2, 1)
     table = CustomerTable(spark, str(tmp_path))
@@ -78,10 +89,13 @@ def test_stored_labels_equal_a_full_rescoring_also_after_a_rerun(spark, small_di
 def test_a_member_list_replaces_only_the_earlier_one_of_its_segment(
     spark, data_dir, small_dir, tmp_path
 ):
-    segments.segment_members(spark, data_dir, str(tmp_path))
+    earlier = segments.segment_members(spark, data_dir, str(tmp_path)).toArrow()
     current = segments.segment_members(spark, small_dir, str(tmp_path))
     assert segments.segment_members(spark, small_dir, str(tmp_path), "at risk").collect() == []
-    assert_same_rows(store.read_table(spark, f"{tmp_path}/members/At+Risk"), current)
+    for reader in (spark.read, spark.read.option("recursiveFileLookup", True)):
+        assert_same_rows(reader.parquet(f"{tmp_path}/members/At+Risk"), run_sql(SEGMENT_MEMBERS, small_dir))
+    assert_same_rows(current, run_sql(SEGMENT_MEMBERS, small_dir))
+    assert_same_rows(store.read_table(spark, f"{tmp_path}/earlier_members/At+Risk"), earlier)
 
 
 def test_the_scaler_is_stored_beside_the_points(spark, small_dir, tmp_path):
