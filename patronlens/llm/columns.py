@@ -1,6 +1,7 @@
 """Text and array expressions that run in the JVM, and adding results to a caller's table."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,24 +47,28 @@ def running_sums(values: Column) -> Column:
 
 
 def match_spans(
-    text: Column, pattern: str, keep: Callable[[Column], Column] = lambda match: F.lit(True)
+    text: Column, pattern: str, report: Callable[[Column], Column] = lambda match: match
 ) -> Column:
     """``start`` and exclusive ``end``, in code points, of leftmost non-overlapping matches.
 
-    Matches whose text fails ``keep`` are left out. The pattern must not match an empty string.
+    ``report`` gets a match's text and gives the tail of it that the span is to cover, or null to
+    leave the match out. The pattern must not match an empty string.
     """
 
-    def span(match: Column, end: Column) -> Column:
-        place = F.struct((end - F.length(match)).alias("start"), end.alias("end"))
-        return F.when(keep(match), place)
+    def span(tail: Column, end: Column) -> Column:
+        return F.struct((end - F.length(tail)).alias("start"), end.alias("end"))
 
-    def locate(matches: Column) -> Column:
+    def locate(matches: Column, tails: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        spans = F.filter(F.zip_with(matches, running_sums(strides), span), F.isnotnull)
-        return F.when(F.exists(matches, keep), spans).otherwise(F.array())
-
-    return bind(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
+        spans = F.zip_with(tails, running_sums(strides), span)
+        reported = F.filter(spans, lambda one: one["start"].isNotNull())
+        return F.when(F.exists(tails, F.isnotnull), reported).otherwise(F.array())
+
+    return bind(
+        F.regexp_extract_all(text, F.lit(pattern), 0),
+        lambda matches: bind(F.transform(matches, report), partial(locate, matches)),
+    )
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
