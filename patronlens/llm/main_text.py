@@ -1,6 +1,6 @@
 """The main text of web pages: what fills the slots of the article's part of a host's template."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -10,35 +10,48 @@ from pyspark.sql import functions as F
 
 from patronlens.llm.batches import Columns, map_batches, slices
 from patronlens.llm.columns import or_empty
-from patronlens.llm.markup import CONTAINERS, KIND_BITS, PROSE, TEXT, Block, Element, Page, subtree_sums
+from patronlens.llm.markup import CONTAINERS, KIND_BITS, PROSE, TEXT, Block, Element, Page
 from patronlens.llm.templates import deduce_templates, host_of, read_host_rows, with_host_rows
 
 # The article is sought within an element that has this share of its parent's slot text. Means over
 # a host's pages are surer than the lengths of a single page.
 TEMPLATE_SHARE, PAGE_SHARE = 0.55, 0.75
-# An element that calls itself article or main is believed if it has this share of a page's slot text.
+# This share is enough for an element that calls itself article or main, or that holds the headline
+# and paragraphs.
 DECLARED_SHARE = 0.2
 # Comments and teasers come as repeated records; their text counts so much in finding the article.
 RECORD_WEIGHT = 0.1
+# An element repeats if the pages that have it have more than so many on average.
+REPEATS = 1.2
 MAX_FIXED_PARAGRAPHS = 2
 
 
 class Template(NamedTuple):
-    """A host's fixed texts, the mean slot text of its elements, and those that repeat as records."""
+    """A host's template by token.
+
+    Attributes:
+        fixed: The texts that belong to the template.
+        slot_chars: The mean slot text within each element.
+        repeated: The elements that repeat on a page.
+        records: Those of them whose class has several elements, such as an author and a message.
+    """
 
     fixed: set[int]
     slot_chars: dict[int, float]
+    repeated: set[int]
     records: set[int]
 
     @classmethod
     def of(cls, rows: list[dict]) -> "Template":
         """From a host's rows of ``deduce_templates``."""
         tags = [row for row in rows if row["token"] & KIND_BITS != TEXT]
-        fields = Counter(row["class_id"] for row in tags)
+        class_of = {row["token"]: row["class_id"] for row in tags if row["per_page"] > REPEATS}
+        fields = Counter(class_of.values())
         return cls(
             {row["token"] for row in rows if row["token"] & KIND_BITS == TEXT},
             {row["token"]: row["slot_chars"] for row in tags},
-            {row["token"] for row in tags if row["per_page"] > 1.2 and fields[row["class_id"]] > 1},
+            set(class_of),
+            {token for token, own in class_of.items() if fields[own] > 1},
         )
 
 
@@ -86,10 +99,7 @@ def _main_text(page: Page, template: Template) -> str:
         # The host's pages are copies of one article, which says nothing about a template.
         return _main_text(page, Template.of([]))
 
-    within = {_article(page, slots, template)}
-    for element in page.elements:
-        if element.parent in within:
-            within.add(element)
+    within = page.within(_Layout(page, slots, template).article())
     blocks = [block for block in blocks if block.element in within and not _is_menu_item(block)]
     slots = [block for block in blocks if block.token not in template.fixed]
 
@@ -104,47 +114,81 @@ def _main_text(page: Page, template: Template) -> str:
     return " ".join(block.text for block in (blocks if are_copies else slots))
 
 
-def _article(page: Page, slots: list[Block], template: Template) -> Element:
-    """The innermost element that holds the bulk of the slot text and loses none of its prose."""
-
-    def worth(block: Block) -> float:
-        return block.plain_chars * (RECORD_WEIGHT if block.element.role in template.records else 1)
-
-    elements, region = page.elements, page.elements[0]
-    plain = subtree_sums(elements, ((block.element, block.plain_chars) for block in slots))
-    here = subtree_sums(elements, ((block.element, worth(block)) for block in slots))
+class _Layout:
+    """How a page's slot text is spread over its elements, and where that puts the article."""
 
-    def weight(element: Element) -> float:
-        usual = template.slot_chars.get(element.role, plain[element])
-        return usual * here[element] / plain[element] if plain[element] else usual
-
-    for tag in ("main", "article"):
-        declared = [one for one in elements if one.tag == tag and not one.is_furniture]
-        best = max(declared, key=lambda one: (weight(one), here[one]), default=None)
-        if best and max(weight(best), here[best]) >= DECLARED_SHARE * weight(region):
-            region = best
-    if region.tag == "article":
+    def __init__(self, page: Page, slots: list[Block], template: Template) -> None:
+        self._page, self._template = page, template
+        self._chars = page.sums((block.element, len(block.text)) for block in slots)
+        self._plain = page.sums((block.element, block.plain_chars) for block in slots)
+        self._headlines = page.sums((b.element, 1) for b in slots if b.element.tag == "h1")
+        self._paragraphs = page.sums(
+            (block.element, 1 + 2 * (block.element.role in template.repeated))
+            for block in slots
+            if block.element.tag == "p"
+        )
+        # Repeated parts with a subheading of their own are an article's sections.
+        sections = {element.parent for element in page.elements if element.tag == "h2"}
+        in_records = page.within(
+            element
+            for element in page.elements
+            if element.role in template.records and element.tag == "div" and element not in sections
+        )
+        self._listed = page.sums((b.element, b.plain_chars) for b in slots if b.element in in_records)
+        self._children = defaultdict(list)
+        for element in filter(self._chars.get, page.elements):
+            self._children[element.parent].append(element)
+
+    def article(self) -> list[Element]:
+        """Descend towards the bulk of the slot text, taking along the prose that stands beside it."""
+        region, beside = self._declared(), []
+        while region.tag != "article" and (inner := self._bulk_of(region)):
+            others = [child for child in self._children[region] if child is not inner]
+            beside += [one for one in others if one.tag in PROSE or self._is_title(one, inner)]
+            region = inner
+        *body, last = self._children[region] or [region]
+        is_followed_by_list = 0 < self._listed[last] == self._plain[last]
+        if is_followed_by_list and not region.in_article and not self._loose(region):
+            if sum(self._paragraphs[child] for child in body) > 2:
+                return [*beside, *body]
+        return [*beside, region]
+
+    def _declared(self) -> Element:
+        region = self._page.elements[0]
+        for tag in ("main", "article"):
+            named = [one for one in self._page.elements if one.tag == tag and not one.is_furniture]
+            best = max(named, key=lambda one: (self._weight(one), self._plain[one]), default=None)
+            least = DECLARED_SHARE * self._weight(region)
+            if best and max(self._weight(best), self._plain[best]) >= least:
+                region = best
         return region
 
-    headlines = subtree_sums(elements, ((b.element, 1) for b in slots if b.element.tag == "h1"))
-    children = {element: [] for element in elements}
-    for element in elements[1:]:
-        if plain[element]:
-            children[element.parent].append(element)
-    while children[region]:
-        best = max(children[region], key=weight)
-        others = [child for child in children[region] if child is not best]
-        loose = plain[region] - sum(plain[child] for child in children[region])
-        share = TEMPLATE_SHARE if best.role in template.slot_chars else PAGE_SHARE
-        if (
-            best.tag not in CONTAINERS
-            or weight(best) < share * (loose + sum(map(weight, children[region])))
-            or any(other.tag in PROSE or other.role == best.role for other in others)
-            or headlines[region] > headlines[best] == 0
-        ):
-            break
-        region = best
-    return region
+    def _bulk_of(self, region: Element) -> Element | None:
+        """The one container within the region that holds the article's body, if there is one."""
+        children = self._children[region]
+        roles = Counter(child.role for child in children)
+        total = self._loose(region) + sum(map(self._weight, children))
+        for child in sorted(children, key=self._has_story, reverse=True):
+            usual = TEMPLATE_SHARE if child.role in self._template.slot_chars else PAGE_SHARE
+            least = total * (DECLARED_SHARE if self._has_story(child) else usual)
+            if child.tag in CONTAINERS and roles[child.role] == 1 and self._weight(child) >= least:
+                return child
+        return None
+
+    def _weight(self, element: Element) -> float:
+        """The element's usual slot text, discounted by the share that records have of it here."""
+        plain = self._plain[element]
+        listed = self._listed[element] / plain if plain else 0
+        return self._template.slot_chars.get(element.role, plain) * (1 - listed * (1 - RECORD_WEIGHT))
+
+    def _loose(self, element: Element) -> float:
+        return self._plain[element] - sum(self._plain[child] for child in self._children[element])
+
+    def _has_story(self, element: Element) -> bool:
+        return self._headlines[element] > 0 and self._paragraphs[element] > 2
+
+    def _is_title(self, element: Element, body: Element) -> bool:
+        return self._headlines[element] > self._headlines[body] == 0
 
 
 def _is_menu_item(block: Block) -> bool:

@@ -19,7 +19,8 @@ START, END, TEXT, KIND_BITS = 0, 1, 2, 3
 CONTAINERS = frozenset("article center div main section table tbody td tr".split())
 PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 _FURNITURE = frozenset(
-    "aside button dialog footer form header iframe menu nav noscript object select svg template".split()
+    """aside button dialog footer form header iframe menu nav noscript object select svg
+    template""".split()
 )
 _OTHER_BLOCKS = "address caption dd details dl dt fieldset figcaption figure hgroup li ol summary"
 _BLOCKS = CONTAINERS | PROSE | _FURNITURE | {*_OTHER_BLOCKS.split(), "tfoot", "th", "thead", "ul"}
@@ -36,10 +37,10 @@ _ENDS = {
 }
 # Words in a class, id or role that name page furniture.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related replies share sidebar social sponsor sponsored
-    subscribe widget""".split()
+    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav
+    navbar navigation newsletter notice pagination popup promo related replies share sidebar social
+    sponsor sponsored subscribe widget""".split()
 )
 
 _MARKUP = re.compile(
@@ -53,6 +54,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# A name such as has-sidebar or tag-social describes an element without saying what it is.
+_DESCRIPTION = re.compile(r"\b(?:has|with|without|no|tag|category)[-_A-Z]")
 _SERIAL_NUMBER = re.compile(r"[-_]\d+")
 _HUGE_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
@@ -100,6 +103,23 @@ class Page:
             self._close()
         self._settle_furniture()
 
+    def sums(self, amounts: Iterable[tuple[Element, float]]) -> dict[Element, float]:
+        """For each element, the amounts of itself and of all elements within it."""
+        sums = dict.fromkeys(self.elements, 0)
+        for element, amount in amounts:
+            sums[element] += amount
+        for element in self.elements[:0:-1]:
+            sums[element.parent] += sums[element]
+        return sums
+
+    def within(self, tops: Iterable[Element]) -> set[Element]:
+        """Some elements, and all that lie within them."""
+        found = set(tops)
+        for element in self.elements if found else ():
+            if element.parent in found:
+                found.add(element)
+        return found
+
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _VOID or tag in _IMPLIED or attributes.endswith("/") and tag in _FURNITURE:
             self._pieces.append(" " if tag in ("br", "hr") else "")
@@ -158,9 +178,9 @@ class Page:
 
     def _settle_furniture(self) -> None:
         """Hand the mark down, except from wrappers that hold the headline and most of the text."""
-        chars = subtree_sums(self.elements, ((block.element, block.plain_chars) for block in self.blocks))
-        leads = subtree_sums(self.elements, ((one, 1) for one in self.elements if one.tag == "h1"))
-        mains = subtree_sums(self.elements, ((one, 1) for one in self.elements if one.tag == "main"))
+        chars = self.sums((block.element, block.plain_chars) for block in self.blocks)
+        leads = self.sums((one, 1) for one in self.elements if one.tag == "h1")
+        mains = self.sums((one, 1) for one in self.elements if one.tag == "main")
         for element in self.elements[1:]:
             if element.is_furniture and element.tag in ("form", *CONTAINERS):
                 holds_most = 2 * chars[element] > chars[self.elements[0]]
@@ -168,18 +188,6 @@ class Page:
             element.is_furniture |= element.parent.is_furniture
 
 
-def subtree_sums(
-    elements: list[Element], amounts: Iterable[tuple[Element, float]]
-) -> dict[Element, float]:
-    """For each element of a page, the amounts of itself and of all elements within it."""
-    sums = dict.fromkeys(elements, 0)
-    for element, amount in amounts:
-        sums[element] += amount
-    for element in elements[:0:-1]:
-        sums[element.parent] += sums[element]
-    return sums
-
-
 def _token(content: str, role: int, kind: int) -> int:
     return xxh64_intdigest(content.encode(), role) >> 1 & ~KIND_BITS | kind
 
@@ -188,7 +196,8 @@ def _read_attributes(attributes: str) -> tuple[str, set[str]]:
     """The name that tells an element from its siblings, and the signs that it is furniture."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    hints = {part.lower() for part in _NAME_PART.findall(names)} & _FURNITURE_WORDS
+    telling = " ".join(name for name in names.split() if not _DESCRIPTION.search(name))
+    hints = {part.lower() for part in _NAME_PART.findall(telling)} & _FURNITURE_WORDS
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         hints.add("hidden")
     return _SERIAL_NUMBER.sub("", next(iter(names.split()), "")), hints

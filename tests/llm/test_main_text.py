@@ -28,16 +28,20 @@ UNMARKED = """<div class="k1">{menu}</div><div class="k2"><p>{notice}</p></div>
     <div class="k3"><div class="k4"><h1>{title}</h1>{body}<p>Printed on recycled pixels.</p></div>
     <div class="k5">{replies}</div></div><div class="k6">{advert}</div><div>All rights kept.</div>"""
 TABLED = """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{notice}<br>{advert}</table>"""
+SPLIT = """<div class="page with-sidebar"><div class="a"><h1>{title}</h1></div>
+    <div class="b">{advert}</div><div class="c">{body}</div><div class="d">{replies}</div></div>"""
+FLAT = """<ul><li>{menu}</ul><div><h2>{title}</h2>{body}<div><h3>Replies</h3>{replies}</div></div>"""
+NAMELESS = """<div><div>{menu}</div><div><h1>{title}</h1>{body}</div><div>{remarks}</div></div>"""
 
 
 def page_of(layout, seed):
     draw = random.Random(seed)
     title = prose(draw.random(), 5)
     paragraphs = [prose(draw.random(), draw.randint(30, 90)) for _ in range(draw.randint(2, 6))]
-    replies = (
+    replies = [
         f'<div class="k7"><h4>{prose(draw.random(), 2)}</h4><p>{prose(draw.random(), 70)}</p></div>'
         for _ in range(draw.randint(0, 8))
-    )
+    ]
     filled = layout.format(
         title=title,
         body="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
@@ -45,6 +49,7 @@ def page_of(layout, seed):
         notice=NOTICE,
         advert=prose(draw.random(), 12),
         replies="".join(replies),
+        remarks="".join(replies).replace(' class="k7"', ""),
     )
     return filled, " ".join([title, *paragraphs])
 
@@ -64,6 +69,7 @@ def test_articles_come_back_from_their_templates(spark, monkeypatch, is_large):
     if is_large:
         monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
     layouts = {"marked": (MARKED, 12), "unmarked": (UNMARKED, 60), "tabled": (TABLED, 9)}
+    layouts |= {"split": (SPLIT, 20), "flat": (FLAT, 20), "nameless": (NAMELESS, 20)}
     rows = [
         (f"https://{host}.example/{seed}", *page_of(layout, seed))
         for host, (layout, count) in (layouts | {"single": (MARKED, 1)}).items()
