@@ -18,7 +18,7 @@ from patronlens.functions.expressions import unused_name
 from patronlens.llm.batches import per_text, ranges, split_words
 from patronlens.llm.columns import or_empty
 from patronlens.llm.hamming_trie import MAX_NODE_KEYS, spanning_links
-from patronlens.operators.joins import lookup_join
+from patronlens.operators.joins import MAX_BROADCAST_ROWS, join_with_nulls, lookup_join
 from patronlens.operators.ranking import last_per_key
 from patronlens.sources.workspace import materialize
 
@@ -99,7 +99,8 @@ def drop_near_duplicates(
         F.count("*").alias("_rows"),
     )
     exceptions = materialize(verdicts.where(~F.col(stays) | (F.col("_rows") > 1)).drop("_rows"))
-    marked = lookup_join(documents, exceptions, [key], at_most=exceptions.count())
+    strategy = "broadcast" if exceptions.count() <= MAX_BROADCAST_ROWS else "merge"
+    marked = join_with_nulls(documents, exceptions.hint(strategy), [key], "left")
     kept = marked.where(F.isnull(stays)).drop(stays)
     if exceptions.where(stays).isEmpty():
         return kept
