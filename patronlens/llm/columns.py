@@ -37,7 +37,9 @@ def running_sums(values: Column) -> Column:
 
     def add_earlier(sums: Column, power: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), power)
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(
+            sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0))
+        )
 
     def passes(terms: Column) -> Column:
         last_power = F.log2(F.greatest(F.size(terms) - 1, F.lit(1))).cast("int")
@@ -89,7 +91,8 @@ def with_lookup(
     """Add the fields of ``record(value)``, for the value that ``key`` has in ``lookup``.
 
     The lookup has two columns, a unique key and its value; a missing key gives null. It is
-    broadcast only if small, and hot keys do no harm: see ``lookup_join``, which takes the ``sizes``.
+    broadcast only if small, and hot keys do no harm: see ``lookup_join``, which takes the
+    ``sizes``.
     """
     key_name, value_name = unused_name("_key", rows), unused_name("_value", rows)
     keyed = rows.withColumn(key_name, key)

@@ -17,7 +17,9 @@ def balance(lengths: np.ndarray, windows: int) -> np.ndarray:
     lists only its filled windows, emptiest first.
     """
     joined_to = list(range(len(lengths)))
-    heap = [(-size, item, [size << _ITEM_BITS | item]) for item, size in enumerate(lengths.tolist())]
+    heap = [
+        (-size, item, [size << _ITEM_BITS | item]) for item, size in enumerate(lengths.tolist())
+    ]
     heapq.heapify(heap)
     while len(heap) > 1:
         (_, name, first), (_, _, second) = heapq.heappop(heap), heapq.heappop(heap)
@@ -37,7 +39,7 @@ def balance(lengths: np.ndarray, windows: int) -> np.ndarray:
 
 
 def fit(lengths: np.ndarray, capacity: int, max_windows: int | None = None) -> np.ndarray | None:
-    """Balance over the fewest windows that could hold the lengths, and over more while one overflows.
+    """Balance over the fewest windows that could do, and over more as long as one overflows.
 
     Returns None if that would take more than ``max_windows``. No length may exceed the capacity.
     """

@@ -1,4 +1,4 @@
-"""Public tokenizers for use in tasks. Their files are read on the driver and travel with the job."""
+"""Public tokenizers for use in tasks. Their files are read once and travel with the job."""
 
 import base64
 import json
@@ -95,7 +95,8 @@ class WordEncoder:
         self._tokenizer = tokenizer
         vocabulary = tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends_word[[id_ for token, id_ in vocabulary.items() if token.endswith(_WORD_END)]] = True
+        for token, number in vocabulary.items():
+            self._ends_word[number] = token.endswith(_WORD_END)
         self._forget()
 
     def encode(self, texts: pa.Array) -> Encoded:
@@ -206,5 +207,5 @@ def _is_word_level(definition: dict) -> bool:
         (definition["normalizer"] or {}).get("normalizers") == _WORD_LEVEL_NORMALIZERS
         and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_LEVEL_SPLITS
         and definition["model"].get("end_of_word_suffix") == _WORD_END
-        and all(re.fullmatch(r"<\|\w+\|>", token["content"]) for token in definition["added_tokens"])
+        and all(re.fullmatch(r"<\|\w+\|>", one["content"]) for one in definition["added_tokens"])
     )

@@ -3,8 +3,9 @@
 Pairs of trie nodes are followed downwards together and dropped once their prefixes differ in more
 bits than the budget allows. Cut the 64 bits into distance + 1 blocks. By the cycle lemma, two close
 fingerprints have a block from which on, going round, the first j blocks differ in fewer than j
-bits. So there is one trie per rotation, and its budget starts at 0 and rises by one with each block.
-That loses no pair, and keeps the crowded top of the tries from pairing everything with everything.
+bits. So there is one trie per rotation, and its budget starts at 0 and rises by one with each
+block. That loses no pair, and keeps the crowded top of the tries from pairing everything with
+everything.
 
 Spark follows the pairs of nodes that are too large for a task. Tasks follow the rest in NumPy, and
 return a spanning forest instead of all pairs.
@@ -62,7 +63,8 @@ def _cells(keys: DataFrame, blocks: int, max_node_keys: int) -> DataFrame:
         return F.shiftrightunsigned("key", BITS - depth)
 
     def within(members: DataFrame, nodes: DataFrame) -> DataFrame:
-        return lookup_join(members, nodes.select("turn", "node").distinct(), ["turn", "node"], "inner")
+        place = ["turn", "node"]
+        return lookup_join(members, nodes.select(place).distinct(), place, "inner")
 
     depth = BITS // blocks
     keys = keys.withColumn("node", node(depth))
@@ -98,7 +100,7 @@ def _child_pairs(pairs: DataFrame, keys: DataFrame, budget: int) -> DataFrame:
 
 
 def _share_cells(pairs: DataFrame, depth: int, max_node_keys: int) -> DataFrame:
-    """The cells of each node. Small nodes visit a larger partner together, to copy it less often."""
+    """The cells of each node. Small nodes visit a larger one together, to copy it less often."""
     visits = pairs.selectExpr(
         "turn",
         "if(size_a >= size_b, a, b) AS host",

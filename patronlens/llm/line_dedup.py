@@ -1,4 +1,4 @@
-"""Deleting later repeats of runs of lines by winnowing (Schleimer et al., 2003), in Spark SQL alone.
+"""Deleting repeated runs of lines by winnowing (Schleimer et al., 2003), in Spark SQL alone.
 
 A window is the shortest run from a line on that is worth deleting. Its lowest line hash is its
 fingerprint, so two copies of a window are certain to share one. Every position of a fingerprint is
@@ -62,8 +62,8 @@ def _lines(text: str) -> Column:
     """The hash, number and length of every line that has a word."""
 
     def describe(line: Column, number: Column) -> Column:
-        fields = F.xxhash64(line).alias("hash"), number.alias("number"), F.length(line).alias("chars")
-        return F.when(line.rlike(_WORD_CHARACTER), F.struct(*fields))
+        content = F.xxhash64(line).alias("hash"), F.length(line).alias("chars")
+        return F.when(line.rlike(_WORD_CHARACTER), F.struct(number.alias("number"), *content))
 
     return F.filter(F.transform(F.split(or_empty(text), "\n"), describe), F.isnotnull)
 
@@ -72,7 +72,8 @@ def _winnow(lines: Column, min_lines: int, min_chars: int) -> Column:
     """The lines that are the minimum of a window, the rightmost among equals.
 
     Each comes with the hashes ``before`` and ``after`` it, nearest first, and with the windows
-    that chose it: how far they reach ``back`` and ``ahead``, and the line ``numbers`` from their start.
+    that chose it: how far they reach ``back`` and ``ahead``, and the line ``numbers`` from their
+    start.
     """
 
     def window_from(_: Column, start: Column) -> Column:
@@ -147,7 +148,9 @@ def _later_windows(anchors: DataFrame) -> DataFrame:
     matched = F.expr("back <= agrees_back AND ahead <= agrees_ahead")
 
     # A window that parts from the earliest position may still equal one at another position.
-    extension = F.expr("xxhash64(back, slice(before, 1, back), fingerprint, slice(after, 1, ahead))")
+    extension = F.expr(
+        "xxhash64(back, slice(before, 1, back), fingerprint, slice(after, 1, ahead))"
+    )
     result = ["document", "first_line", "last_line"]
     others = windows.where(~matched).select(*result, extension.alias("extension"))
     among_others = _after_earliest(others, "extension", F.struct("document", "first_line"))

@@ -62,7 +62,7 @@ def extract_main_text(
     url: str = "url",
     html: str = "html",
 ) -> DataFrame:
-    """The ``key``, ``url`` and main ``text`` of every row, by default with its own table's templates.
+    """Every row's ``key``, ``url`` and main ``text``, by default with its table's own templates.
 
     The template tells which text is fixed and which element holds the article. Of the slots in
     there, those that tags or class names mark as menus, adverts, forms or comments are left out.
@@ -134,13 +134,15 @@ class _Layout:
             for element in page.elements
             if element.role in template.records and element.tag == "div" and element not in sections
         )
-        self._listed = page.sums((b.element, b.plain_chars) for b in slots if b.element in in_records)
+        self._listed = page.sums(
+            (b.element, b.plain_chars) for b in slots if b.element in in_records
+        )
         self._children = defaultdict(list)
         for element in filter(self._chars.get, page.elements):
             self._children[element.parent].append(element)
 
     def article(self) -> list[Element]:
-        """Descend towards the bulk of the slot text, taking along the prose that stands beside it."""
+        """Descend towards the bulk of the slot text, taking along the prose beside it."""
         region, beside = self._declared(), []
         while region.tag != "article" and (inner := self._bulk_of(region)):
             others = [child for child in self._children[region] if child is not inner]
@@ -179,7 +181,8 @@ class _Layout:
         """The element's usual slot text, discounted by the share that records have of it here."""
         plain = self._plain[element]
         listed = self._listed[element] / plain if plain else 0
-        return self._template.slot_chars.get(element.role, plain) * (1 - listed * (1 - RECORD_WEIGHT))
+        usual = self._template.slot_chars.get(element.role, plain)
+        return usual * (1 - listed * (1 - RECORD_WEIGHT))
 
     def _loose(self, element: Element) -> float:
         return self._plain[element] - sum(self._plain[child] for child in self._children[element])

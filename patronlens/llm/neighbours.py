@@ -150,7 +150,8 @@ def _index_shard(rows: Block, degree: int, beam: int) -> Block:
 def _search_shard(
     shard: Block, ids: np.ndarray, queries: np.ndarray, k: int, beam: int, skip_own_key: bool
 ) -> Iterator[Block]:
-    vectors, queries = (side.reshape(-1, shard["dimension"]) for side in (shard["vectors"], queries))
+    vectors = shard["vectors"].reshape(-1, shard["dimension"])
+    queries = queries.reshape(-1, shard["dimension"])
     graph = Graph(_single_precision(vectors), shard["layer_sizes"], shard["links"], shard["degree"])
     # The ids of a node tie and are sorted, so later ones cannot be among the best.
     members = np.minimum(np.diff(shard["id_offsets"]), k + 1)

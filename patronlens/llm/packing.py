@@ -1,8 +1,8 @@
 """Packing tokenised documents into training sequences by Karmarkar-Karp differencing.
 
-Documents are dealt by hash into pools of a few megabytes, in one shuffle that also mixes the corpus.
-Each pool is encoded and packed alone. So memory is bounded, and the result depends neither on how
-the input is partitioned nor on which tasks had to run again.
+Documents are dealt by hash into pools of a few megabytes, in one shuffle that also mixes the
+corpus. Each pool is encoded and packed alone. So memory is bounded, and the result depends neither
+on how the input is partitioned nor on which tasks had to run again.
 """
 
 from collections.abc import Iterator
@@ -24,6 +24,8 @@ ID_BYTES = 4
 # Pieces are not halved below this share of a sequence.
 FINEST_CUT = 1 / 16
 _SEQUENCE_BITS = 32
+_PIECE = """start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint,
+    ids binary"""
 
 
 def pack_documents(
@@ -39,12 +41,13 @@ def pack_documents(
     """Put every token of every row, followed by ``end_id``, into exactly one sequence.
 
     A row of the result is a piece of a document: its key, the ``start`` and ``length`` among the
-    ``doc_tokens``, the ``sequence_id`` and gapless ``offset`` there, and the ``ids`` as little-endian
-    unsigned 32-bit numbers. Sequence ids are unique but not consecutive.
+    ``doc_tokens``, the ``sequence_id`` and gapless ``offset`` there, and the ``ids`` as
+    little-endian unsigned 32-bit numbers. Sequence ids are unique but not consecutive.
 
-    Documents stay whole unless they exceed the ``capacity``. Only where differencing would then need
-    more than ``max_padding`` above a pool's fewest possible sequences are long pieces cut further.
-    A null or empty text is ``end_id`` alone. Repeated rows are all packed, as a mix intends.
+    Documents stay whole unless they exceed the ``capacity``. Only where differencing would then
+    need more than ``max_padding`` above a pool's fewest possible sequences are long pieces cut
+    further. A null or empty text is ``end_id`` alone. Repeated rows are all packed, as a mix
+    intends.
     """
     rows = documents.select(F.col(key).alias("key"), or_empty(text).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
@@ -52,7 +55,8 @@ def pack_documents(
     encoder = per_worker(documents.sparkSession, tokenizer_path, ids_by_definition)
 
     def pack_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for pool, lots in groupby(_lots(batches, 2 * pool_bytes), lambda lot: lot["pool"][0].as_py()):
+        bounded = _lots(batches, 2 * pool_bytes)
+        for pool, lots in groupby(bounded, lambda lot: lot["pool"][0].as_py()):
             first_sequence = pool << _SEQUENCE_BITS
             for lot in lots:
                 ids, counts = encoder()(lot["text"])
@@ -63,10 +67,9 @@ def pack_documents(
                 first_sequence = pieces["sequence_id"].max() + 1
                 yield pieces
 
-    numbers = ("start", "length", "doc_tokens", "sequence_id", "offset")
-    fields = [f"key {dict(rows.dtypes)['key']}", *(f"{name} bigint" for name in numbers), "ids binary"]
+    fields = f"key {dict(rows.dtypes)['key']}, {_PIECE}"
     in_order = pooled.repartition("pool").sortWithinPartitions("pool", "key", "text")
-    return map_batches(in_order, pack_pools, ", ".join(fields)).withColumnRenamed("key", key)
+    return map_batches(in_order, pack_pools, fields).withColumnRenamed("key", key)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:

@@ -91,7 +91,9 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def packing_layout(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packing_layout(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
     return packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
@@ -117,7 +119,9 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.withColumn("n_deleted", F.size("deleted_lines").cast("bigint"))
 
 
-def sentence_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def sentence_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's tokens, in all and for each of its sentences."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     vocabulary = vocabulary_path("byte_bpe_50k.tiktoken", tokenizer_dir)

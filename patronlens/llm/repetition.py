@@ -58,10 +58,11 @@ def measure_repetition(
 ) -> DataFrame:
     """Add each whole text's counts, its shares (see ``RepetitionRules.limits``) and the verdict.
 
-    The counts are ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_dup_lines``
-    (lines with a word that equal an earlier line) and ``n_repeat_words``. ``base_failed`` tells
-    whether the base rule fails, and ``kept`` that neither it nor a limit does. A null or empty text
-    has zero for every measure and fails for its length. Repeated rows get equal results.
+    The counts are ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
+    ``n_dup_lines`` (lines with a word that equal an earlier line) and ``n_repeat_words``.
+    ``base_failed`` tells whether the base rule fails, and ``kept`` that neither it nor a limit
+    does. A null or empty text has zero for every measure and fails for its length. Repeated rows
+    get equal results.
     """
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     fields = [f"{name} bigint" for name in counts] + ["base_failed boolean", "kept boolean"]

@@ -54,7 +54,10 @@ def near_duplicate_groups(
 
 
 def link_fingerprints(
-    signed: DataFrame, max_distance: int = 4, key: str = "doc_id", max_node_keys: int = MAX_NODE_KEYS
+    signed: DataFrame,
+    max_distance: int = 4,
+    key: str = "doc_id",
+    max_node_keys: int = MAX_NODE_KEYS,
 ) -> DataFrame:
     """Give each ``key`` and ``fingerprint`` its ``component_id``: the smallest key within reach.
 

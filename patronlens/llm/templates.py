@@ -25,6 +25,9 @@ from patronlens.sources.workspace import materialize
 # A few broken pages must not cost a host its template.
 MIN_AGREEMENT = 0.9
 NOWHERE = -1
+_OUTLINE = "tokens array<bigint>, chars array<int>, is_first array<boolean>"
+_PLACEMENT = """host string, token bigint, follows bigint, parent_class bigint,
+    times bigint, chars bigint"""
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
 
@@ -34,34 +37,51 @@ def host_of(url: str) -> Column:
 
 
 def deduce_templates(
-    pages: DataFrame, min_pages: int = 4, min_share: float = 0.05, url: str = "url", html: str = "html"
+    pages: DataFrame,
+    min_pages: int = 4,
+    min_share: float = 0.05,
+    url: str = "url",
+    html: str = "html",
 ) -> DataFrame:
     """One row for each start tag and each fixed text of each host's template.
 
-    A class is frequent if it is on ``min_pages`` different pages and on ``min_share`` of its host's,
-    which also bounds a template by the length of an average page over ``min_share``. The columns are
-    ``host``, ``token``, its ``class_id``, the ``parent_class`` in whose slot it lies, how often it
-    occurs ``per_page`` that has it, and for tags the mean ``slot_chars`` of plain text within.
+    A class is frequent if it is on ``min_pages`` different pages and on ``min_share`` of its
+    host's, which also bounds a template by the length of an average page over ``min_share``. The
+    columns are ``host``, ``token``, its ``class_id``, the ``parent_class`` in whose slot it lies,
+    how often it occurs ``per_page`` that has it, and for tags the mean ``slot_chars`` of plain text
+    within.
     """
-    named = pages.select(host_of(url).alias("host"), or_empty(html).alias("html")).where("host != ''")
-    layout = "tokens array<bigint>, chars array<int>, is_first array<boolean>"
-    outlined = named.select("host", per_text(_outline, layout, F.col("html")).alias("outline"))
-    outlines = materialize(outlined.select("host", "outline.*").distinct())
+    named = pages.select(host_of(url).alias("host"), or_empty(html).alias("html"))
+    outline = per_text(_outline, _OUTLINE, F.col("html")).alias("outline")
+    outlined = named.where("host != ''").select("host", outline).select("host", "outline.*")
+    outlines = materialize(outlined.distinct())
 
     classes = materialize(_frequent_classes(outlines, min_pages, min_share))
-    candidates = with_host_rows(outlines.drop("is_first"), classes.select("host", "token", "class_id"))
-    seen = "host string, token bigint, follows bigint, parent_class bigint, times bigint, chars bigint"
-    return _valid(classes, map_batches(candidates, _placements, seen))
+    candidates = classes.select("host", "token", "class_id")
+    walked = with_host_rows(outlines.drop("is_first"), candidates)
+    return _valid(classes, map_batches(walked, _placements, _PLACEMENT))
 
 
 def with_host_rows(pages: DataFrame, table: DataFrame) -> DataFrame:
     """Add ``host_rows``: the other columns of the ``table``'s rows for the page's host, as JSON."""
     row = F.struct(*(name for name in table.columns if name != "host"))
-    packed = materialize(table.groupBy("host").agg(F.to_json(F.collect_list(row)).alias("host_rows")))
+    host_rows = F.to_json(F.collect_list(row)).alias("host_rows")
+    packed = materialize(table.groupBy("host").agg(host_rows))
     hosts, longest = packed.agg(F.count("*"), F.max(F.length("host_rows"))).first()
     return lookup_join(pages, packed, ["host"], at_most=hosts, row_weight=(longest or 0) // 64)
 
 
+def read_host_rows[T](
+    batch: pa.RecordBatch, read: Callable[[list[dict]], T]
+) -> Iterator[tuple[str, T]]:
+    """For each page of a batch its host, and what ``read`` makes of that host's rows."""
+    known = {}
+    for host, rows in zip(batch["host"].to_pylist(), batch["host_rows"]):
+        if host not in known:
+            known[host] = read(json.loads(rows.as_py() or "[]"))
+        yield host, known[host]
+
+
 def _outline(pages: pa.Array) -> Columns:
     """The tokens of each page, the plain characters of each, and whether it is new on the page."""
     outlines = {"tokens": [], "chars": [], "is_first": []}
@@ -75,7 +95,7 @@ def _outline(pages: pa.Array) -> Columns:
 
 
 def _frequent_classes(outlines: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """The tokens of frequent classes that hold a tag. Text alone is a shared passage, no template."""
+    """The tokens of frequent classes that hold a tag; text alone is just a shared passage."""
     occurrences = outlines.withColumn("page", F.xxhash64("tokens")).select(
         "host", "page", F.inline(F.arrays_zip(F.col("tokens").alias("token"), "is_first"))
     )
@@ -98,8 +118,8 @@ def _placements(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         times, chars = Counter(), Counter()
         for row, (host, class_of) in enumerate(read_host_rows(batch, _class_by_token)):
             if class_of:
-                outline = (batch[name][row].values.to_numpy().tolist() for name in ("tokens", "chars"))
-                for place, inside in _walk(*outline, class_of):
+                tokens, sizes = (batch[name][row].values.to_numpy() for name in ("tokens", "chars"))
+                for place, inside in _walk(tokens.tolist(), sizes.tolist(), class_of):
                     times[host, *place] += 1
                     chars[host, *place] += inside
         if times:
@@ -107,15 +127,6 @@ def _placements(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             yield places | {"times": list(times.values()), "chars": [chars[key] for key in times]}
 
 
-def read_host_rows[T](batch: pa.RecordBatch, read: Callable[[list[dict]], T]) -> Iterator[tuple[str, T]]:
-    """For each page of a batch its host, and what ``read`` makes of that host's rows."""
-    known = {}
-    for host, rows in zip(batch["host"].to_pylist(), batch["host_rows"]):
-        if host not in known:
-            known[host] = read(json.loads(rows.as_py() or "[]"))
-        yield host, known[host]
-
-
 def _class_by_token(rows: list[dict]) -> dict[int, int]:
     return {row["token"]: row["class_id"] for row in rows}
 
@@ -125,8 +136,9 @@ def _walk(
 ) -> Iterator[tuple[tuple[int, int, int], int]]:
     """Each candidate of a page with the tag of its class that it follows and the class around it.
 
-    The tag that opens a class follows none, however often the class repeats. So a class has one order
-    exactly if each tag always follows the same. Start tags also report their element's slot text.
+    The tag that opens a class follows none, however often the class repeats. So a class has one
+    order exactly if each tag always follows the same. Start tags also report their element's slot
+    text.
     """
     first_tag, last_tag, enclosing, slot_chars = {}, {}, [], 0
     for token, size in zip(tokens, chars):

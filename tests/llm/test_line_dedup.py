@@ -37,17 +37,23 @@ def by_definition(texts, min_lines=3, min_chars=200):
 
 
 def results(table, **options):
-    return [(row.text, row.deleted_lines) for row in in_order(delete_repeated_runs(table, **options))]
+    return [
+        (row.text, row.deleted_lines) for row in in_order(delete_repeated_runs(table, **options))
+    ]
 
 
 @pytest.mark.parametrize("min_lines, is_large", [(1, False), (3, True), (5, False)])
-def test_no_repeated_run_is_missed_among_few_different_lines(spark, monkeypatch, min_lines, is_large):
+def test_no_repeated_run_is_missed_among_few_different_lines(
+    spark, monkeypatch, min_lines, is_large
+):
     if is_large:
         monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
         monkeypatch.setattr(line_dedup, "MAX_BROADCAST_BYTES", 0)
     draw = random.Random(min_lines)
     lines = ["", " \r", *"abcdef", "é" * 12, "😀" * 19, "g" * 30]
-    texts = [*("\n".join(draw.choices(lines, k=draw.randint(1, 25))) for _ in range(80)), *ODD_TEXTS]
+    texts = [
+        *("\n".join(draw.choices(lines, k=draw.randint(1, 25))) for _ in range(80)), *ODD_TEXTS
+    ]
     options = {"min_lines": min_lines, "min_chars": 30}
     assert results(documents(spark, texts), **options) == list(by_definition(texts, **options))
 

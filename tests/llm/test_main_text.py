@@ -16,6 +16,7 @@ from patronlens.operators import joins
 from patronlens.sources.tables import small_table
 from tests.llm.support import in_order, prose, with_clashes
 
+SCRAPS = '<p> </p> <div> </div> <li> <td> </body> <a> <!-- --> < " x'.split()
 NOTICE = "We keep small files on your device. " * 6
 MARKED = """<!doctype html><html><head><title>{title}</title><style>p {{}}</style></head>
     <body class="has-sidebar"><form id="all"><header><h1>The Paper</h1></header><nav>{menu}</nav>
@@ -26,11 +27,13 @@ MARKED = """<!doctype html><html><head><title>{title}</title><style>p {{}}</styl
 # Here no tag or name gives the furniture away; only comparing the pages does.
 UNMARKED = """<div class="k1">{menu}</div><div class="k2"><p>{notice}</p></div>
     <div class="k3"><div class="k4"><h1>{title}</h1>{body}<p>Printed on recycled pixels.</p></div>
-    <div class="k5">{replies}</div></div><div class="k6">{advert}</div><div>All rights kept.</div>"""
+    <div class="k5">{replies}</div></div><div class="k6">{advert}</div>
+    <div>All rights kept.</div>"""
 TABLED = """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{notice}<br>{advert}</table>"""
 SPLIT = """<div class="page with-sidebar"><div class="a"><h1>{title}</h1></div>
     <div class="b">{advert}</div><div class="c">{body}</div><div class="d">{replies}</div></div>"""
-FLAT = """<ul><li>{menu}</ul><div><h2>{title}</h2>{body}<div><h3>Replies</h3>{replies}</div></div>"""
+FLAT = """<ul><li>{menu}</ul>
+    <div><h2>{title}</h2>{body}<div><h3>Replies</h3>{replies}</div></div>"""
 NAMELESS = """<div><div>{menu}</div><div><h1>{title}</h1>{body}</div><div>{remarks}</div></div>"""
 
 
@@ -114,7 +117,8 @@ def test_odd_markup_without_a_host(spark):
         "": "",
         "<nav>only a menu</nav><!-- <p>unfinished": "",
         "bare  text, 1 < 2": "bare text, 1 < 2",
-        "<P title='a>b'>In<B>line</b><br>&lt;b&gt; &amp;amp; &#x1F600;<p>\n next ": "Inline <b> &amp; 😀 next",
+        "<P title='a>b'>In<B>line</b><br>broken<p>\n next ": "Inline broken next",
+        "&lt;b&gt; &amp;amp; &#x1F600;": "<b> &amp; 😀",
         "<p>a</p></div><p hidden>b<p>c<button>Buy</button></p><script>open": "a c",
         "<p>&#" + "9" * 5000 + "; cut <a href=": "� cut",
         "<div>" * 5000 + "deep": "deep",
@@ -124,13 +128,15 @@ def test_odd_markup_without_a_host(spark):
 
 
 def test_null_keys_and_empty_table(spark):
-    keyless = small_table(spark, [(None, "a.example", "<p>x")] * 2, "page_id int, url string, html string")
+    keyless = small_table(
+        spark, [(None, "a.example", "<p>x")] * 2, "page_id int, url string, html string"
+    )
     assert extract_main_text(keyless).collect() == [(None, "a.example", "x")] * 2
     assert extract_main_text(pages(spark, [])).collect() == []
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> </body> <a> <!-- --> < \" x".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_tokens_of_any_markup_are_well_nested(parts):
     open_roles = []
     for token in Page("".join(parts)).tokens:

@@ -41,7 +41,8 @@ def assert_lawful(rows):
         longest[row.source] = max(longest[row.source], row.size)
     targets = targets_by_resharing(sizes)
     for row in rows:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.copies <= (3 if row.size else 0)
     assert all(abs(taken[name] - targets[name]) <= longest[name] / 2 + 1e-6 for name in sizes)
 

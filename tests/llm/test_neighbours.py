@@ -29,7 +29,9 @@ def recall(found, vectors, k=20):
     for query, own in answers(found).items():
         scores = np.cumsum(vectors * vectors[query], axis=1)[:, -1]
         best = [other for other in np.argsort(-scores, kind="stable") if other != query][:k]
-        assert own == sorted({(other, scores[other]) for other, _ in own}, key=lambda p: (-p[1], p[0]))
+        assert own == sorted(
+            {(other, scores[other]) for other, _ in own}, key=lambda p: (-p[1], p[0])
+        )
         hits.append(len({other for other, _ in own} & set(best)) / k)
     assert len(hits) == len(vectors[::20])
     return np.mean(hits)

@@ -27,7 +27,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     table.union(table.where("doc_id = 3")).write.parquet(str(tmp_path / "documents.parquet"))
 
     pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).collect()
-    stored = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:4]]
+    stored = [
+        spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:4]
+    ]
     assert all(stage.dtypes == table.dtypes for stage in stored)
     good, trimmed, distinct, mixed = map(in_order, stored)
     assert [row.doc_id for row in good] == sorted([3, *range(33)])

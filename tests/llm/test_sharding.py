@@ -67,7 +67,9 @@ def test_empty_table_and_bad_weights(spark):
 def test_layout_of_the_sample_corpus(spark, small_dir):
     rows = in_order(shard_layout(spark, small_dir))
     assert_gapless(rows)
-    for row, document in zip(rows, in_order(read_table(spark, small_dir, "documents")), strict=True):
+    for row, document in zip(
+        rows, in_order(read_table(spark, small_dir, "documents")), strict=True
+    ):
         data = document.text.encode()
         assert (row.size, row.text_crc32) == (len(data) + 16, zlib.crc32(data))
         assert 0 <= row.shard < 40 and row.grown_shard in (row.shard, 40)
