@@ -32,7 +32,7 @@ EPS = 1.5
 MIN_SAMPLES = 5
 SWEEP_RADII = (0.75, 1.0, 1.25, 1.5, 1.75)
 
-# With more regions than this, a few scouts per component link the bulk before all points may travel.
+# With more regions than this, a few scouts per component link the bulk before all points travel.
 SCOUT_ABOVE_REGIONS = 32
 SCOUTS = 16
 BOXES_PER_REGION = 4
@@ -170,7 +170,9 @@ def _join_touching(
     """
 
     def measure(rows: np.ndarray, members: np.ndarray) -> None:
-        for close in within(guests[rows], hosts[members], reach) if len(rows) * len(members) else ():
+        if not len(rows) or not len(members):
+            return
+        for close in within(guests[rows], hosts[members], reach):
             row, member = np.nonzero(close)
             unite(root, np.stack([guest_nodes[rows[row]], host_nodes[members[member]]]))
             rows = rows[len(close) :]

@@ -11,9 +11,9 @@ from patronlens.sources.workspace import materialize
 def carry_over(old: DataFrame, new: DataFrame, k: int) -> tuple[np.ndarray, DataFrame]:
     """Renumber the ``new`` clusters so that as many customers as possible keep their number.
 
-    Both sides have ``id`` and a ``cluster_no`` below ``k``. Returns the number for each new cluster,
-    and each customer's ``status``, ``old_cluster``, ``new_cluster`` and whether they have moved.
-    Only the k x k table of overlaps is collected.
+    Both sides have ``id`` and a ``cluster_no`` below ``k``. Returns the number for each new
+    cluster, and each customer's ``status``, ``old_cluster``, ``new_cluster`` and whether they have
+    moved. Only the k x k table of overlaps is collected.
     """
     both = materialize(
         old.selectExpr("id", "cluster_no AS old_cluster").join(

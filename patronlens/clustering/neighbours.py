@@ -1,7 +1,8 @@
 """Exact nearest neighbours.
 
 The k-th neighbour within a point's own tile bounds how far its true neighbours can be, so the
-point visits only the regions and tiles inside that bound. The denser the data, the tighter the bound.
+point visits only the regions and tiles inside that bound. The denser the data, the tighter the
+bound.
 """
 
 from collections.abc import Iterator
@@ -30,7 +31,7 @@ class Neighbourhoods(NamedTuple):
     """The outcome of a search.
 
     Attributes:
-        sites: The sites, each with its ``region`` and its ``k_distance``, null if too few were found.
+        sites: The sites, each with its ``region`` and ``k_distance``, null if too few were found.
         regions: The number of regions.
         nearest: ``id``, ``neighbour`` and ``distance``; at most k rows for each searched site.
     """
@@ -97,7 +98,7 @@ def k_distance_curve(points: Points, k: int = 5) -> DataFrame:
 
 
 def _bound(region: Block, k: int, enough: float) -> np.ndarray:
-    """A distance within which each site has k points in its tile. In a dense one a glance will do."""
+    """A distance within which each site has k points in its tile; a glance often shows it."""
     points, bound = region["point"], np.full(len(region["id"]), np.inf)
     for rows, members in Tiles.of(points, region["id"].argsort()).homes(points):
         for known in (members[:FIRST_GLANCE], members):
@@ -111,13 +112,14 @@ def _bound(region: Block, k: int, enough: float) -> np.ndarray:
 def _nearest(
     seekers: Block, region: Block, tiles: Tiles, k: int, reach: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each seeker's ``k`` nearest members and their distances, exact within the squared ``reach``."""
+    """Each seeker's ``k`` nearest members and distances, exact within the squared ``reach``."""
     shape = len(seekers["id"]), k
     best, distances = np.zeros(shape, np.int64), np.full(shape, np.inf)
     for rows, members in tiles.meetings(seekers["point"], reach):
         found, apart = nearest(seekers["point"][rows], region["point"][members], k)
         found, apart = np.hstack([best[rows], members[found]]), np.hstack([distances[rows], apart])
         order = apart.argsort(axis=1)[:, :k]
-        best[rows], distances[rows] = (np.take_along_axis(side, order, 1) for side in (found, apart))
+        best[rows] = np.take_along_axis(found, order, 1)
+        distances[rows] = np.take_along_axis(apart, order, 1)
         reach[rows] = np.minimum(reach[rows], distances[rows, -1] ** 2)
     return best, distances

@@ -1,8 +1,9 @@
 """Spatial partitioning: range partitioning by sampled boundaries, in several dimensions.
 
-Points are shuffled into regions of about equal population, so dense areas get small regions and none
-is hot. Work is done within a region first, where the task splits it into ``tiles``. Only the points
-that may matter elsewhere are then copied, as visitors, to the regions whose boxes they come near.
+Points are shuffled into regions of about equal population, so dense areas get small regions and
+none is hot. Work is done within a region first, where the task splits it into ``tiles``. Only the
+points that may matter elsewhere are then copied, as visitors, to the regions whose boxes they come
+near.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -33,7 +34,7 @@ BOX: Layout = {"region": "bigint", "low": "array<double>", "high": "array<double
 
 @dataclass(frozen=True)
 class Regions:
-    """Rows with a ``region`` number below ``count``; a region's rows lie together in one partition."""
+    """Rows with a ``region`` number below ``count``; a region's rows share one partition."""
 
     rows: DataFrame
     count: int
@@ -82,7 +83,8 @@ class Regions:
 
     def with_column(self, name: str, kind: str, work: Callable[[Block], np.ndarray]) -> "Regions":
         """The regions, stored, with a column that ``work`` computes from each whole region."""
-        rows = self.map(lambda region: [{**region, name: work(region)}], {**self.layout, name: kind})
+        layout = {**self.layout, name: kind}
+        rows = self.map(lambda region: [{**region, name: work(region)}], layout)
         return replace(self, rows=rows).stored()
 
     def boxes(self, work: Callable[[Block], Iterable[Block]], **extra: str) -> Block:

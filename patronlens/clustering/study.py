@@ -71,7 +71,7 @@ class Study:
         min_samples: int = dbscan.MIN_SAMPLES,
         fit_kmeans: Callable[[Points, int], Split] = kmeans.kmeans,
     ) -> DataFrame:
-        """The members with the columns of ``ALGORITHMS``, which run side by side, and ``is_core``."""
+        """The members with ``is_core`` and the columns of ``ALGORITHMS``, run side by side."""
         points = self.points
         # Taken before the threads start, so that Ward and DBSCAN share them.
         sites = points.sites

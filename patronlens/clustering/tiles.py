@@ -40,7 +40,7 @@ class Tiles:
         return cls._around(members, halves, cut or cls.cut)
 
     def keeping(self, points: np.ndarray, alive: np.ndarray) -> "Tiles | None":
-        """The tiles of the members that are ``alive``, which may have moved. Thin tiles are joined."""
+        """The tiles of the ``alive`` members, which may have moved. Thin tiles are joined."""
         members = self.members[alive[self.members]]
         if len(members) <= TILE_ROWS:
             return self.of(points, members) if len(members) else None
@@ -60,7 +60,7 @@ class Tiles:
             yield from half.homes(queries, rows[side])
 
     def meetings(self, queries: np.ndarray, reach: np.ndarray) -> Iterator[Meeting]:
-        """Each query with its home tile, and then with every other one within its squared ``reach``.
+        """Each query with its home tile, then with every other within its squared ``reach``.
 
         The caller may lower the reach, in place, as it finds what it is looking for.
         """
@@ -81,7 +81,9 @@ class Tiles:
                 yield rows, part.members
 
     @classmethod
-    def _around(cls, members: np.ndarray, halves: tuple["Tiles", ...], cut: tuple[int, float]) -> "Tiles":
+    def _around(
+        cls, members: np.ndarray, halves: tuple["Tiles", ...], cut: tuple[int, float]
+    ) -> "Tiles":
         first, second = halves
         box = np.minimum(first.low, second.low), np.maximum(first.high, second.high)
         return cls(members, *box, halves, cut)
@@ -90,7 +92,7 @@ class Tiles:
 def best_split(part: np.ndarray, least: float) -> tuple[int, float] | None:
     """The cut whose sides are furthest apart, preferring the empty gaps of count features.
 
-    Where it can, it leaves at ``least`` so many points on either side. None if all points are equal.
+    If it can, it leaves at ``least`` so many points on either side. None if all points are equal.
     """
     ordered, size = np.sort(part, axis=0), len(part)
     left = np.arange(1, size)[:, None]

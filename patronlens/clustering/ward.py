@@ -1,10 +1,10 @@
 """The exact Ward tree (Ward, 1963), built in parallel.
 
 A cluster is just its size and centroid, and two clusters that are each other's cheapest partner
-may merge at once without changing the tree (Murtagh, 1983). In each step the clusters are dealt into
-regions. Every region learns the cheapest outside partner of its members, and then goes on merging
-pairs, with no further shuffle, as long as no outside cluster can come between them. The survivors
-are dealt anew until one region holds them all.
+may merge at once without changing the tree (Murtagh, 1983). In each step the clusters are dealt
+into regions. Every region learns the cheapest outside partner of its members, and then goes on
+merging pairs, with no further shuffle, as long as no outside cluster can come between them. The
+survivors are dealt anew until one region holds them all.
 """
 
 import logging
@@ -203,7 +203,8 @@ def _outlook(region: Block) -> Iterator[Block]:
     size = len(region["id"])
     probes = np.arange(0, size, max(1, size // HORIZON_PROBES))
     costs, _ = _cheapest_partners(take(region, probes), region, Tiles.of(region["point"]))
-    yield one_row(**box_of(region), lightest=region["weight"].min(), horizon=HORIZON * np.median(costs))
+    horizon = HORIZON * np.median(costs)
+    yield one_row(**box_of(region), lightest=region["weight"].min(), horizon=horizon)
 
 
 def _within_horizon(gaps: np.ndarray, hosts: Block, weight: np.ndarray) -> np.ndarray:

@@ -227,7 +227,9 @@ def _receipts(lines: DataFrame, **periods: str) -> DataFrame:
 
 def _totals(summed: Callable[[str], str]) -> dict[str, str]:
     """SQL text for the spend in whole units and the receipts, given that for a column's sum."""
-    spend = {name: f"({summed(name)} - pmod({summed(name)}, 100)) DIV 100" for name in SPEND_COLUMNS}
+    spend = {
+        name: f"({summed(name)} - pmod({summed(name)}, 100)) DIV 100" for name in SPEND_COLUMNS
+    }
     return spend | {name: summed(name) for name in CHANNEL_COLUMNS}
 
 

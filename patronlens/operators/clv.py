@@ -77,7 +77,7 @@ class ValueScale:
             require_distinct_edges(edges, "lifetime value")
             if None in edges and not customers.isEmpty():
                 raise ValueError(
-                    "No customer has a lifetime value, because no recency is known or the greatest is 0."
+                    "No customer has a lifetime value: no recency is known, or the greatest is 0."
                 )
         return cls(recency, edges), {name: found[name][-1] for name in columns}
 

@@ -210,7 +210,7 @@ class _Moments(NamedTuple):
 
 
 def _moments(rows: DataFrame, counted: str = "true") -> defaultdict[str, _Moments]:
-    """Each series' mean and deviation over the ``counted`` rows, and its greatest value over all."""
+    """Each series' mean and deviation over the ``counted`` rows, and its maximum over all."""
     value = f"IF({counted}, value, NULL)"
     # Merging partial sums can leave a constant series a tiny, meaningless deviation.
     std = f"IF(min({value}) < max({value}), stddev_pop({value}), 0D)"

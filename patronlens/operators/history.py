@@ -33,7 +33,9 @@ def backfill_segments(lines: DataFrame, path: str) -> DataFrame:
         for month, so_far in zip(counts, accumulate(counts.values()))
     }
     missing = {
-        part: month for part, month in parts.items() if not finished_versions(spark, f"{path}/{part}")
+        part: month
+        for part, month in parts.items()
+        if not finished_versions(spark, f"{path}/{part}")
     }
     if missing:
         _store_months(activity, missing, path)
@@ -53,7 +55,8 @@ def _store_months(activity: DataFrame, parts: dict[str, date], path: str) -> Non
     staged = output_folder(spark, None, "month-ends")
     rollups = materialize(month_end_rollups(activity, list(parts.values())))
     scored = score_rfm_by_group(rollups, "month_start")
-    scored.select("month_start", "id", "segment", "monetary").write.parquet(staged, partitionBy="month_start")
+    labels = scored.select("month_start", "id", "segment", "monetary")
+    labels.write.partitionBy("month_start").parquet(staged)
     months = spark.read.schema(_MONTH_END).parquet(staged)
 
     def publish(part: str, month: date) -> None:

@@ -114,7 +114,8 @@ def score_export_clusters(
 ) -> DataFrame:
     """The exported customers, placed in the existing clusters; stored as ``scored``.
 
-    Without the ``model_path`` of a saved model, the usual one is first fitted on the customer table.
+    Without the ``model_path`` of a saved model, the usual one is first fitted on the customer
+    table.
     """
     folder = output_folder(spark, output_dir, "export-clusters")
 

@@ -72,7 +72,9 @@ def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction.with_holdout(customers.select(*numeric_columns(customers)))
 
 
-def _chance_quality(model: PipelineModel, scored: DataFrame, outcome: str, chance: str) -> DataFrame:
+def _chance_quality(
+    model: PipelineModel, scored: DataFrame, outcome: str, chance: str
+) -> DataFrame:
     quality = prediction.chance_quality(scored, outcome, chance)
     return quality.withColumn("has_converged", F.lit(prediction.has_converged(model)))
 

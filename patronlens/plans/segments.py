@@ -42,8 +42,9 @@ def segment_members(
     members = reports.filter_segment(rfm.score_rfm(_customers(spark, data_dir)), "segment", segment)
     listed = members.select("id", "market", *rfm.METRICS, "rfm_score")
     # Dots are escaped too, so that no name can point outside its folder.
-    folder, name = output_folder(spark, output_dir, "members"), quote_plus(segment).replace(".", "%2E")
-    return publish(listed, f"{folder}/members/{name or '%'}", f"{folder}/earlier_members/{name}")
+    name = quote_plus(segment).replace(".", "%2E") or "%"
+    folder = output_folder(spark, output_dir, "members")
+    return publish(listed, f"{folder}/members/{name}", f"{folder}/earlier_members/{name}")
 
 
 def segment_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,4 +131,5 @@ def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def _tiers_with_income(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = cleaning.coerce_numeric(_customers(spark, data_dir))
     scale, medians = clv.ValueScale.fit_with_medians(customers, ["income"])
-    return scale.apply(customers.withColumn("income", F.coalesce("income", F.lit(medians["income"]))))
+    filled = F.coalesce("income", F.lit(medians["income"]))
+    return scale.apply(customers.withColumn("income", filled))

@@ -65,7 +65,7 @@ class KeyedTable:
         return last_per_key(found, self.key, self.order)
 
     def read(self) -> DataFrame:
-        """The current row of every key. Only keys that have changed since the snapshot are ranked."""
+        """The current row of every key. Only keys changed since the snapshot are ranked."""
         snapshot_folders, change_folders = self._current_folders()
         snapshot, changes = self._scan(snapshot_folders), self._scan(change_folders)
         if not change_folders:

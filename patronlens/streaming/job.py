@@ -32,9 +32,10 @@ class StreamJob:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` interval, such as ``"1 minute"``, or else until caught up.
 
-        The state has as many partitions as ``spark.sql.shuffle.partitions`` names at the first start,
-        for the life of the checkpoint. Unless the session says otherwise it gets ``STATE_SETTINGS``.
-        A stream copies its settings when it starts, so the session is left as it was.
+        The state has as many partitions as ``spark.sql.shuffle.partitions`` names at the first
+        start, for the life of the checkpoint. Unless the session says otherwise it gets
+        ``STATE_SETTINGS``. A stream copies its settings when it starts, so the session is left as
+        it was.
         """
         conf = self.spark.conf
         unset = [name for name in STATE_SETTINGS if conf.get(name, None) is None]

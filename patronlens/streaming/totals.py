@@ -26,7 +26,8 @@ _RECEIPT = {"receipt_id": "bigint", "purchase_date": "date", "segment": "string"
 def customer_totals(lines: DataFrame, folder: str) -> StreamJob:
     """Each customer's last purchase date, distinct receipts and spend in cents.
 
-    Streams have no distinct count, but deduplicating lines and receipts together makes it a plain one.
+    Streams have no distinct count, but deduplicating lines and receipts together makes it a plain
+    one.
     """
     facts = lines.where("customer_id IS NOT NULL").selectExpr(
         "customer_id",
@@ -45,8 +46,8 @@ def customer_totals(lines: DataFrame, folder: str) -> StreamJob:
 def segment_revenue(lines: DataFrame, score: Callable[[], DataFrame], folder: str) -> StreamJob:
     """Receipts and revenue per day and segment; ``Unknown`` for lines of no segment.
 
-    A batch is reduced to one row per card and receipt before it looks up its own cards' segments, and
-    it finds its own busy cards. So nothing has to be known of them in advance.
+    A batch is reduced to one row per card and receipt before it looks up its own cards' segments,
+    and it finds its own busy cards. So nothing has to be known of them in advance.
 
     Args:
         score: Gives the customers' ``id`` and ``segment``. It is called once, on the first start.
@@ -71,9 +72,13 @@ def segment_revenue(lines: DataFrame, score: Callable[[], DataFrame], folder: st
         parts = materialize(labelled.fillna({"segment": "Unknown"}).groupBy(*_RECEIPT).agg(cents))
         earlier = receipts.rows_for(parts).where(F.col("batch_id") < batch_id)
         this_batch = F.lit(batch_id).cast("bigint").alias("batch_id")
-        new = receipts.upsert(parts.join(earlier, list(_RECEIPT), "left_anti").select("*", this_batch))
-        additions = new.selectExpr(*day, "1L", "0L").union(parts.selectExpr(*day, "0L", "amount_cents"))
-        totals = so_far.drop("batch_id").union(additions).groupBy(*day)
+        new = parts.join(earlier, list(_RECEIPT), "left_anti").select("*", this_batch)
+        totals = (
+            so_far.drop("batch_id")
+            .union(receipts.upsert(new).selectExpr(*day, "1L AS receipts", "0L AS amount_cents"))
+            .union(parts.selectExpr(*day, "0L AS receipts", "amount_cents"))
+            .groupBy(*day)
+        )
         store.write_table(totals.agg(F.sum("receipts").alias("receipts"), cents, this_batch), path)
 
     narrow = lines.selectExpr(

@@ -98,7 +98,9 @@ def test_estimate_counts_the_error_of_too_few_peers(spark, monkeypatch):
     monkeypatch.setattr(silhouette, "PEERS_PER_LABEL", 4)
     positions = np.random.default_rng(5).exponential(size=4000)
     labels = (positions > 0.7).astype(int).tolist()
-    estimate = silhouette.estimate_silhouettes(on_a_line(spark, positions, cut=labels), ["cut"], ["x"])
+    estimate = silhouette.estimate_silhouettes(
+        on_a_line(spark, positions, cut=labels), ["cut"], ["x"]
+    )
     exact = brute_force.silhouette_scores(positions[:, None], labels).mean()
     assert estimate.first().silhouette == pytest.approx(exact, abs=0.02)
 
@@ -107,8 +109,12 @@ def test_davies_bouldin_over_many_blocks_of_labels(spark, monkeypatch):
     monkeypatch.setattr(quality, "GROUPS_PER_BLOCK", 40)
     positions = np.random.default_rng(6).normal(size=600)
     labellings = {"many": [int(x * 30) for x in positions], "two": [int(x > 0) for x in positions]}
-    found = quality.davies_bouldin(on_a_line(spark, positions, **labellings), list(labellings), ["x"])
-    expected = {n: brute_force.davies_bouldin(positions[:, None], own) for n, own in labellings.items()}
+    found = quality.davies_bouldin(
+        on_a_line(spark, positions, **labellings), list(labellings), ["x"]
+    )
+    expected = {
+        n: brute_force.davies_bouldin(positions[:, None], own) for n, own in labellings.items()
+    }
     assert dict(found.select("labelling", "davies_bouldin").collect()) == pytest.approx(expected)
 
 

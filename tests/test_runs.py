@@ -126,7 +126,7 @@ def test_the_silhouette_is_estimated_only_on_request(spark, files, monkeypatch):
     members = read_table(spark, f"{files[1]}/points").toPandas()
     points = members[["z_income", "z_recency"]].to_numpy()
     exact = brute_force.silhouette_scores(points, members.kmeans_cluster).mean()
-    assert (scores.silhouette, scores.silhouette_is_exact) == (pytest.approx(exact, abs=0.02), False)
+    assert scores.silhouette == pytest.approx(exact, abs=0.02) and not scores.silhouette_is_exact
 
 
 def test_rebuilding_the_customer_table_after_a_stop(spark, small_dir, tmp_path):

@@ -53,7 +53,9 @@ def test_keyed_table_keeps_the_last_row_through_compactions(
 
 
 def test_a_lookup_reads_only_the_ranges_of_its_keys(spark, tmp_path, many_partitions):
-    table = keyed_table.KeyedTable(spark, str(tmp_path), {"id": "bigint", "age": "int"}, ("id",), ("age",))
+    table = keyed_table.KeyedTable(
+        spark, str(tmp_path), {"id": "bigint", "age": "int"}, ("id",), ("age",)
+    )
     wanted = small_table(spark, [(3,), (7,), (None,), (-1,)], "id bigint")
     assert table.rows_for(wanted).collect() == []
     table.start_with(spark.range(1000).selectExpr("id", "1 AS age"))
@@ -93,7 +95,9 @@ def test_a_member_list_replaces_only_the_earlier_one_of_its_segment(
     current = segments.segment_members(spark, small_dir, str(tmp_path))
     assert segments.segment_members(spark, small_dir, str(tmp_path), "at risk").collect() == []
     for reader in (spark.read, spark.read.option("recursiveFileLookup", True)):
-        assert_same_rows(reader.parquet(f"{tmp_path}/members/At+Risk"), run_sql(SEGMENT_MEMBERS, small_dir))
+        assert_same_rows(
+            reader.parquet(f"{tmp_path}/members/At+Risk"), run_sql(SEGMENT_MEMBERS, small_dir)
+        )
     assert_same_rows(current, run_sql(SEGMENT_MEMBERS, small_dir))
     assert_same_rows(store.read_table(spark, f"{tmp_path}/earlier_members/At+Risk"), earlier)
 

@@ -107,7 +107,9 @@ def test_a_refit_keeps_as_many_numbers_as_it_can(spark, small_dir, tmp_path):
     kept = found[found.status == "kept"]
     assert kept.index.equals(old.index.intersection(new.index))
     assert found.index[found.status == "added"].equals(new.index.difference(old.index))
-    moved = (np.take(order, new[kept.index]) != kept.old_cluster for order in permutations(range(5)))
+    moved = (
+        np.take(order, new[kept.index]) != kept.old_cluster for order in permutations(range(5))
+    )
     assert found.has_moved.sum() == min(map(sum, moved))
 
 
