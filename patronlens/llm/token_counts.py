@@ -1,8 +1,8 @@
 """Token counts per field or section, attributed through the tokens' character offsets.
 
-Encoding the parts of a text one by one gives other tokens than a model will see. So each document is
-encoded once, whole, and its token spans are interval-joined to its sections. Both lists are sorted
-and lie in one row, so the join is a binary search inside the task and nothing is shuffled.
+Encoding the parts of a text one by one gives other tokens than a model will see. So each document
+is encoded once, whole, and its token spans are interval-joined to its sections. Both lists are
+sorted and lie in one row, so the join is a binary search inside the task and nothing is shuffled.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.functions.expressions import unused_name
+from patronlens.functions.expressions import computed_once, unused_name
 from patronlens.llm.batches import Columns, per_text, ranges
 from patronlens.llm.columns import match_spans, or_empty, with_fields
 from patronlens.llm.encoders import SpanEncoder, per_worker, spans_by_definition, spans_by_ranks
@@ -21,22 +21,26 @@ from patronlens.llm.encoders import SpanEncoder, per_worker, spans_by_definition
 # Who gets a token that crosses a boundary: the section with most of its characters (the earlier
 # among equals), or the first or the last section that it touches.
 BoundaryRule = Literal["most", "first", "last"]
+_COUNTS = """n_tokens bigint, section_tokens array<int>, crossing_tokens bigint,
+    unassigned_tokens bigint"""
 
 
 def sentences(text: str = "text") -> Column:
-    """Sections that cover the text, each up to a ``.``, ``!``, ``?`` or line end and the space after."""
+    """Sections that cover the text: each sentence or line, with the white space after it."""
     return match_spans(or_empty(text), r"[^.!?\n]++[.!?\s]*+|[.!?\s]++")
 
 
 def join_fields(rows: DataFrame, fields: Sequence[str], separator: str = "\n") -> DataFrame:
-    """Add ``text``, the fields joined in order, and ``sections``, where each lies. Null is empty."""
+    """Add ``text``, the joined fields, and ``sections``, where each lies. Null is empty."""
     values = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in fields]
     sections, start = [], F.lit(0)
     for value in values:
         end = start + F.length(value)
         sections.append(F.struct(start.alias("start"), end.alias("end")))
         start = end + len(separator)
-    return rows.withColumns({"text": F.concat_ws(separator, *values), "sections": F.array(sections)})
+    return rows.withColumns(
+        {"text": F.concat_ws(separator, *values), "sections": F.array(sections)}
+    )
 
 
 def count_tokens(
@@ -48,10 +52,10 @@ def count_tokens(
 ) -> DataFrame:
     """Add ``n_tokens``, and how they divide into ``section_tokens`` and ``unassigned_tokens``.
 
-    ``sections`` is an array of ``start`` and exclusive ``end`` in code points, in any order, and the
-    counts come in that order. Characters in several sections belong to the one that starts first.
-    ``crossing_tokens`` touch a section without lying inside it, and go by the ``rule``; tokens that
-    touch none are unassigned. So every token is counted exactly once.
+    ``sections`` is an array of ``start`` and exclusive ``end`` in code points, in any order, and
+    the counts come in that order. Characters in several sections belong to the one that starts
+    first. ``crossing_tokens`` touch a section without lying inside it, and go by the ``rule``;
+    tokens that touch none are unassigned. So every token is counted exactly once.
 
     The ``vocabulary`` is the path of a ``tiktoken`` ranks file or a ``tokenizers`` JSON file. Names
     of special tokens are ordinary text. A null or empty text has no tokens, null sections are none,
@@ -67,12 +71,13 @@ def count_tokens(
         return F.array(*(F.when(known, section[side]).otherwise(0) for side in ("start", "end")))
 
     flat = unused_name("_bounds", documents)
-    bounded = documents.withColumn(
-        flat, F.coalesce(F.flatten(F.transform(sections, bounds)), F.array())
+    # Spark cannot plan a Python call whose argument holds nested lambdas, so they are kept apart.
+    bounded = computed_once(
+        documents, **{flat: F.coalesce(F.flatten(F.transform(sections, bounds)), F.array())}
     )
     record = per_text(
         lambda texts, spans: _count(texts, spans, encoder(), rule),
-        "n_tokens bigint, section_tokens array<int>, crossing_tokens bigint, unassigned_tokens bigint",
+        _COUNTS,
         or_empty(text),
         F.col(flat),
     )
@@ -122,7 +127,8 @@ def _interval_join(tokens: np.ndarray, sections: np.ndarray, rule: str) -> np.nd
     section = np.repeat(np.tile(np.arange(len(order)), 2), edges)
     first_char = np.maximum(tokens[0][token], starts[section])
     shared = np.minimum(tokens[1][token], ends[section]) - first_char
-    claims = np.lexsort((section, {"most": -shared, "first": section, "last": -section}[rule], token))
+    precedence = {"most": -shared, "first": section, "last": -section}[rule]
+    claims = np.lexsort((section, precedence, token))
     winners = section[claims[np.diff(token[claims], prepend=-1) != 0]]
     counts = np.stack([inside_to - inside_from, np.bincount(winners, minlength=len(order))])
     return counts[:, np.argsort(order)]
