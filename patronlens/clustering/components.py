@@ -38,8 +38,7 @@ def connected_components(edges: DataFrame, depth: int = 0) -> Components:
     edges = materialize(edges.where("a != b"))
     size = edges.count()
     if size <= MAX_EDGES_PER_TASK:
-        layout = {"node": "bigint", "component": "bigint"}
-        return Components(map_blocks(edges.coalesce(1), _union_find, layout), 2 * size)
+        return Components(local_components(edges.coalesce(1)), 2 * size)
 
     ends = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, neighbour)")
     leader = named(component=f"min_by(neighbour, xxhash64({depth}, neighbour))")
@@ -52,6 +51,11 @@ def connected_components(edges: DataFrame, depth: int = 0) -> Components:
     return Components(Components(lowest, size).rename(grouped, "component"), 2 * size)
 
 
+def local_components(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``component`` among the edges of its own, bounded, partition."""
+    return map_blocks(edges, _union_find, {"node": "bigint", "component": "bigint"})
+
+
 def unite(root: np.ndarray, pairs: np.ndarray) -> None:
     """In a forest given by each node's parent, join the trees of every column of ``pairs``."""
     while pairs.size:

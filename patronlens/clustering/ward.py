@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from patronlens.clustering.blocks import Block, gathered, map_blocks, one_row, take
-from patronlens.clustering.components import connected_components
+from patronlens.clustering.components import Components, connected_components, local_components
 from patronlens.clustering.distances import screen, squared_distance
 from patronlens.clustering.kmeans import CLUSTER_COUNTS, CLUSTERS
 from patronlens.clustering.lloyd import Run, Split, assign, refine
@@ -64,7 +64,8 @@ def ward_merges(points: Points) -> DataFrame:
         .where("id != left_id")
         .selectExpr("id AS right_id", "left_id", "0D AS height", "merged_size")
     )
-    return materialize(among_copies.union(_merge_sites(points.sites)).hint("rebalance", "right_id"))
+    merges = reduce(DataFrame.union, [among_copies, *_merge_sites(points.sites)])
+    return materialize(merges.hint("rebalance", "right_id"))
 
 
 def number_merges(merges: DataFrame, at_most: int | None = None) -> DataFrame:
@@ -77,9 +78,7 @@ def cut_tree(members: DataFrame, merges: DataFrame, k: int = CLUSTERS) -> DataFr
     founders = [merge.right_id for merge in highest_merges(merges, k - 1)]
     kept = merges.where(~F.col("right_id").isin(founders))
     branches = connected_components(kept.selectExpr("left_id AS a", "right_id AS b"))
-    rooted = branches.rename(members.withColumn("_root", F.col("id")), "_root")
-    number = " + ".join(["0", *(f"int(_root >= {founder})" for founder in founders)])
-    return rooted.withColumn("cluster_no", F.expr(number)).drop("_root")
+    return _number_branches(members, branches, founders)
 
 
 def ward_clusters(points: Points, k: int = CLUSTERS) -> DataFrame:
@@ -88,7 +87,19 @@ def ward_clusters(points: Points, k: int = CLUSTERS) -> DataFrame:
     if sites.count < k:
         return cut_tree(points.rows.select("id"), ward_merges(points), k)
     # The cut does not reach the merges of equal points, so those need not be listed.
-    return points.from_sites(cut_tree(sites.rows, _merge_sites(sites), k), ["cluster_no"])
+    steps = _merge_sites(sites)
+    founders = [merge.right_id for merge in highest_merges(reduce(DataFrame.union, steps), k - 1)]
+    # A region's merges lie in one partition, and lead to clusters that later steps have placed.
+    branches = None
+    for merges in reversed(steps):
+        kept = merges.where(~F.col("right_id").isin(founders))
+        links = local_components(kept.selectExpr("left_id AS a", "right_id AS b"))
+        placed = links.where("node != component")
+        if branches:
+            placed = branches.rename(placed, "component").select("node", "component")
+            placed = placed.union(branches.rows)
+        branches = Components(materialize(placed), sites.count)
+    return points.from_sites(_number_branches(sites.rows, branches, founders), ["cluster_no"])
 
 
 def highest_merges(merges: DataFrame, count: int) -> list[Row]:
@@ -129,7 +140,7 @@ def micro_tree(points: Points, seed: int = SEED) -> tuple[Split, DataFrame]:
     rows = small_table(
         points.rows.sparkSession, filled, "id bigint, weight bigint, point array<double>"
     )
-    return fit, _merge_sites(Points(rows, len(filled)))
+    return fit, reduce(DataFrame.union, _merge_sites(Points(rows, len(filled))))
 
 
 def nested_clusters(points: Points, ks: Sequence[int] = CLUSTER_COUNTS) -> DataFrame:
@@ -156,8 +167,14 @@ def nested_clusters(points: Points, ks: Sequence[int] = CLUSTER_COUNTS) -> DataF
     return map_blocks(points.spread, label, {"id": "bigint", **dict.fromkeys(numbers, "int")})
 
 
-def _merge_sites(sites: Points) -> DataFrame:
-    """The merges that join different, weighted points into one cluster."""
+def _number_branches(members: DataFrame, branches: Components, founders: list[int]) -> DataFrame:
+    rooted = branches.rename(members.withColumn("_root", F.col("id")), "_root")
+    number = " + ".join(["0", *(f"int(_root >= {founder})" for founder in founders)])
+    return rooted.withColumn("cluster_no", F.expr(number)).drop("_root")
+
+
+def _merge_sites(sites: Points) -> list[DataFrame]:
+    """The merges that join different, weighted points into one cluster, step by step."""
     clusters = Points(sites.rows.selectExpr("*", "0D AS height", "point AS anchor"), sites.count)
     rows_each, absorbed = region_rows(sites), []
     while not absorbed or clusters.count > 1:
@@ -166,8 +183,8 @@ def _merge_sites(sites: Points) -> DataFrame:
         survivors = outcome.where("left_id = id").drop("left_id")
         clusters = Points(survivors, survivors.count())
         _LOG.info("Ward step %d leaves %d clusters", len(absorbed), clusters.count)
-    merges = reduce(DataFrame.union, absorbed)
-    return merges.select("id", "left_id", "height", "weight").toDF(*MERGE_COLUMNS)
+    columns = ("id", "left_id", "height", "weight")
+    return [step.select(*columns).toDF(*MERGE_COLUMNS) for step in absorbed]
 
 
 def _merge_step(clusters: Points, rows_each: int, seed: int) -> DataFrame:
