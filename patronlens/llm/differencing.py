@@ -1,6 +1,7 @@
 """Dealing lengths into near-equal windows by multiway differencing (Karmarkar and Karp, 1982)."""
 
 import heapq
+from math import ceil
 
 import numpy as np
 
@@ -38,16 +39,15 @@ def balance(lengths: np.ndarray, windows: int) -> np.ndarray:
     return np.unique(root, return_inverse=True)[1]
 
 
-def fit(lengths: np.ndarray, capacity: int, max_windows: int | None = None) -> np.ndarray | None:
+def fit(lengths: np.ndarray, capacity: int, max_windows: int) -> np.ndarray:
     """Balance over the fewest windows that could do, and over more as long as one overflows.
 
-    Returns None if that would take more than ``max_windows``. No length may exceed the capacity.
+    Windows can still overflow only if that takes more than ``max_windows``.
     """
-    windows = -(-int(lengths.sum()) // capacity)
-    while max_windows is None or windows <= max_windows:
+    windows = ceil(lengths.sum() / capacity)
+    while True:
         dealt = balance(lengths, windows)
-        excess = int(np.maximum(np.bincount(dealt, lengths) - capacity, 0).sum())
-        if not excess:
+        excess = np.maximum(np.bincount(dealt, lengths) - capacity, 0).sum()
+        if not excess or windows >= max_windows:
             return dealt
-        windows += -(-excess // capacity)
-    return None
+        windows = min(windows + ceil(excess / capacity), max_windows)

@@ -5,9 +5,12 @@ corpus. Each pool is encoded and packed alone. So memory is bounded, and the res
 on how the input is partitioned nor on which tasks had to run again.
 """
 
-from collections.abc import Iterator
-from itertools import count, groupby, pairwise
+import heapq
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +24,18 @@ from patronlens.llm.differencing import fit
 from patronlens.llm.encoders import ids_by_definition, per_worker
 
 ID_BYTES = 4
-# Pieces are not halved below this share of a sequence.
-FINEST_CUT = 1 / 16
 _SEQUENCE_BITS = 32
 _PIECE = """start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint,
     ids binary"""
 
 
+class _Piece(NamedTuple):
+    sequence: int
+    row: int
+    start: int
+    length: int
+
+
 def pack_documents(
     documents: DataFrame,
     tokenizer_path: str,
@@ -44,10 +52,12 @@ def pack_documents(
     ``doc_tokens``, the ``sequence_id`` and gapless ``offset`` there, and the ``ids`` as
     little-endian unsigned 32-bit numbers. Sequence ids are unique but not consecutive.
 
-    Documents stay whole unless they exceed the ``capacity``. Only where differencing would then
-    need more than ``max_padding`` above a pool's fewest possible sequences are long pieces cut
-    further. A null or empty text is ``end_id`` alone. Repeated rows are all packed, as a mix
-    intends.
+    Documents stay whole unless they exceed the ``capacity``. While a sequence overflows, a pool
+    gets more of them, up to the share ``max_padding`` above the fewest possible. What overflows
+    even then is cut off and fills the emptiest ones; ask for a large share to have nothing cut that
+    way.
+
+    A null or empty text is ``end_id`` alone. Repeated rows are all packed, as a mix intends.
     """
     rows = documents.select(F.col(key).alias("key"), or_empty(text).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
@@ -107,20 +117,17 @@ def _lots(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Reco
 
 def _pack(ids: np.ndarray, counts: np.ndarray, capacity: int, max_padding: float) -> Columns:
     """Cut documents of ``counts`` tokens into pieces and place those, sequence by sequence."""
-    allowed = int(ceil(counts.sum() / capacity) * (1 + max_padding))
-    for halvings in count():
-        longest = capacity >> halvings
-        row, start, length = _cut(counts, capacity, longest)
-        full = length == capacity
-        is_finest = longest // 2 < max(capacity * FINEST_CUT, 1)
-        dealt = fit(length[~full], capacity, None if is_finest else allowed - full.sum())
-        if dealt is not None:
-            break
+    parts = -(-counts // capacity)
+    row, start = np.repeat(np.arange(len(counts)), parts), ranges(0 * parts, parts) * capacity
+    length = np.minimum(counts[row] - start, capacity)
 
+    full = length == capacity
+    allowed = int(ceil(counts.sum() / capacity) * (1 + max_padding))
     sequence = np.cumsum(full) - 1
-    sequence[~full] = full.sum() + dealt
-    order = np.argsort(sequence, kind="stable")
-    row, start, length, sequence = row[order], start[order], length[order], sequence[order]
+    sequence[~full] = full.sum() + fit(length[~full], capacity, allowed - full.sum())
+    balanced = map(_Piece._make, np.column_stack([sequence, row, start, length]).tolist())
+    sequence, row, start, length = np.array(sorted(_shed_overflow(balanced, capacity))).T.copy()
+
     bounds = np.append(0, np.cumsum(length))
     packed = ids[ranges((np.cumsum(counts) - counts)[row] + start, length)].astype("<u4")
     buffers = [None, pa.py_buffer(bounds * ID_BYTES), pa.py_buffer(packed)]
@@ -135,11 +142,22 @@ def _pack(ids: np.ndarray, counts: np.ndarray, capacity: int, max_padding: float
     }
 
 
-def _cut(counts: np.ndarray, capacity: int, longest: int) -> tuple[np.ndarray, ...]:
-    """Row, start and length of pieces: full sequences first, and the rest up to ``longest``."""
-    full, rest = np.divmod(counts, capacity)
-    pieces = full - (-rest // longest)
-    row, number = np.repeat(np.arange(len(counts)), pieces), ranges(np.zeros_like(pieces), pieces)
-    start = np.minimum(number, full[row]) * capacity + np.maximum(number - full[row], 0) * longest
-    room = np.where(number < full[row], capacity, longest)
-    return row, start, np.minimum(room, counts[row] - start)
+def _shed_overflow(pieces: Iterable[_Piece], capacity: int) -> Iterator[_Piece]:
+    """Cut the excess off each overfull sequence's longest piece, and move it to the emptiest."""
+    loads, spilled = Counter(), []
+    for piece in sorted(pieces, key=lambda piece: piece.length):
+        kept = min(piece.length, capacity - loads[piece.sequence])
+        loads[piece.sequence] += kept
+        if kept:
+            yield piece._replace(length=kept)
+        if kept < piece.length:
+            spilled.append((piece.length - kept, piece.row, piece.start + kept))
+
+    emptiest_first = sorted((load, sequence) for sequence, load in loads.items())
+    for length, row, start in sorted(spilled, reverse=True):
+        while length:
+            load, sequence = emptiest_first[0]
+            moved = min(length, capacity - load)
+            heapq.heapreplace(emptiest_first, (load + moved, sequence))
+            yield _Piece(sequence, row, start, moved)
+            start, length = start + moved, length - moved
