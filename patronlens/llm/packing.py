@@ -24,6 +24,8 @@ from patronlens.llm.differencing import fit
 from patronlens.llm.encoders import ids_by_definition, per_worker
 
 ID_BYTES = 4
+# Pools are equally large, so dealing them round gives tasks of an equal and known size.
+POOLS_PER_TASK, MAX_TASKS = 4, 200_000
 _SEQUENCE_BITS = 32
 _PIECE = """start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint,
     ids binary"""
@@ -61,7 +63,8 @@ def pack_documents(
     """
     rows = documents.select(F.col(key).alias("key"), or_empty(text).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
-    pooled = rows.withColumn("pool", F.pmod(F.xxhash64("key", "text"), ceil(size / pool_bytes)))
+    pools = ceil(size / pool_bytes)
+    pooled = rows.withColumn("pool", F.pmod(F.xxhash64("key", "text"), pools))
     encoder = per_worker(documents.sparkSession, tokenizer_path, ids_by_definition)
 
     def pack_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -76,9 +79,13 @@ def pack_documents(
                 pieces["sequence_id"] += first_sequence
                 first_sequence = pieces["sequence_id"].max() + 1
                 yield pieces
+                pa.default_memory_pool().release_unused()
 
     fields = f"key {dict(rows.dtypes)['key']}, {_PIECE}"
-    in_order = pooled.repartition("pool").sortWithinPartitions("pool", "key", "text")
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(pools, cores), min(ceil(pools / POOLS_PER_TASK), MAX_TASKS))
+    dealt = pooled.repartitionById(tasks, (F.col("pool") % tasks).cast("int"))
+    in_order = dealt.sortWithinPartitions("pool", "key", "text")
     return map_batches(in_order, pack_pools, fields).withColumnRenamed("key", key)
 
 
