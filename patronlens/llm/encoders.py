@@ -6,7 +6,7 @@ import os
 import re
 import string
 from collections.abc import Callable, Iterable
-from itertools import batched, chain
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -16,10 +16,8 @@ import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from patronlens.llm.batches import ranges, split_words
-
 MAX_VOCABULARY_BYTES = 64 << 20
-MAX_REMEMBERED_BYTES = 64 << 20
+MAX_REMEMBERED_BYTES = 48 << 20
 WORDS_AT_ONCE = 128
 
 # How byte-level BPE splits text. Long runs of white space are taken in strides, which gives the
@@ -44,6 +42,7 @@ _WORD_LEVEL_SPLITS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
+_IDS = pa.list_(pa.uint32())
 _WORD_END = "</w>"
 # The Latin-1 letters, on whose class and case all versions of Unicode agree.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
@@ -72,11 +71,7 @@ def per_worker[T](spark: SparkSession, path: str, make: Callable[[str], T]) -> C
     return encoder
 
 
-# The ids of several texts in order, and how many of them each text has.
-Encoded = tuple[np.ndarray, np.ndarray]
-
-
-def ids_by_definition(definition: str) -> Callable[[pa.Array], Encoded]:
+def ids_by_definition(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     """Token ids by a ``tokenizers`` JSON definition, with no special tokens added."""
     tokenizer = _whole_text_tokenizer(definition)
     if _is_word_level(json.loads(definition)):
@@ -99,16 +94,13 @@ class WordEncoder:
             self._ends_word[number] = token.endswith(_WORD_END)
         self._forget()
 
-    def encode(self, texts: pa.Array) -> Encoded:
-        """The ids of whole texts."""
-        words, owner = split_words(texts.cast(pa.string()))
-        coded = words.dictionary_encode()
-        ids, lengths = self._encode_words(coded.dictionary)
-        word = coded.indices.to_numpy()
-        counts = np.bincount(owner, lengths[word], len(texts)).astype(np.int64)
-        return ids[ranges((np.cumsum(lengths) - lengths)[word], lengths[word])], counts
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each whole text."""
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        coded = words.values.dictionary_encode()
+        return _joined(self._encode_words(coded.dictionary).take(coded.indices), words.offsets)
 
-    def _encode_words(self, words: pa.Array) -> Encoded:
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """A word of letters and trailing punctuation is looked up as those two parts."""
         stems = pc.ascii_rtrim(words, string.punctuation)
         is_plain = pc.match_substring_regex(stems, _ONLY_LETTERS)
@@ -116,39 +108,34 @@ class WordEncoder:
         tails = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), "")
         parts = pa.concat_arrays([heads, tails]).dictionary_encode()
         entry = self._entries(parts.dictionary)[parts.indices.to_numpy()].reshape(2, -1).T.ravel()
-        lengths = self._offsets[entry + 1] - self._offsets[entry]
-        return self._ids[ranges(self._offsets[entry], lengths)], lengths[::2] + lengths[1::2]
+        return _joined(self._ids.take(entry), np.arange(0, len(entry) + 1, 2))
 
     def _entries(self, parts: pa.Array) -> np.ndarray:
         """Where each of some different parts is remembered, after learning the new ones."""
-        if self._parts.nbytes + self._ids.nbytes + self._offsets.nbytes > MAX_REMEMBERED_BYTES:
+        if self._parts.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
             self._forget()
         wanted_as = pc.index_in(self._parts, parts).fill_null(-1).to_numpy()
         entry = np.full(len(parts), -1)
         entry[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+
         new = np.flatnonzero(entry < 0)
         is_stem = np.array(pc.match_substring_regex(parts.take(new), _ONLY_LETTERS))
-        for own, encode in ((new[is_stem], self._encode_stems), (new[~is_stem], self._encode_rest)):
-            ids, lengths = encode(parts.take(own).to_numpy(zero_copy_only=False).tolist())
-            entry[own] = len(self._parts) + np.arange(len(own))
-            self._parts, self._ids, self._offsets = (
-                pa.concat_arrays([self._parts, parts.take(own)]),
-                np.concatenate([self._ids, ids]),
-                np.concatenate([self._offsets, self._offsets[-1] + np.cumsum(lengths)]),
-            )
+        entry[np.append(new[is_stem], new[~is_stem])] = len(self._parts) + np.arange(len(new))
+        stems, rest = parts.take(new[is_stem]), parts.take(new[~is_stem])
+        of_rest = _encode_each(self._tokenizer, rest.to_pylist(), WORDS_AT_ONCE)
+        self._ids = pa.concat_arrays([self._ids, self._encode_stems(stems), of_rest])
+        self._parts = pa.concat_arrays([self._parts, stems, rest])
         return entry
 
-    def _encode_stems(self, stems: list[str]) -> Encoded:
+    def _encode_stems(self, stems: pa.Array) -> pa.ListArray:
         """Many stems are encoded as one text, and told apart by the tokens that end a word."""
-        ids, _ = _encode_each(self._tokenizer, map(" ".join, batched(stems, WORDS_AT_ONCE)), 1)
-        return ids, np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
-
-    def _encode_rest(self, parts: list[str]) -> Encoded:
-        return _encode_each(self._tokenizer, parts, WORDS_AT_ONCE)
+        texts = map(" ".join, batched(stems.to_numpy(zero_copy_only=False), WORDS_AT_ONCE))
+        ids = _encode_each(self._tokenizer, texts, at_once=1).values
+        ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
+        return pa.ListArray.from_arrays(np.append(0, ends), ids)
 
     def _forget(self) -> None:
-        self._parts = pa.array([], pa.string())
-        self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self._parts, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
 
 
 # Gives the starts and exclusive ends, in code points, of the tokens of a whole text.
@@ -193,13 +180,17 @@ def _whole_text_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _encode_each(tokenizer: Tokenizer, texts: Iterable[str], at_once: int) -> Encoded:
-    parts, lengths = [np.zeros(0, np.uint32)], []
+def _encode_each(tokenizer: Tokenizer, texts: Iterable[str], at_once: int) -> pa.ListArray:
+    parts = [pa.array([], _IDS)]
     for batch in batched(texts, at_once):
         encoded = tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-        parts.append(np.fromiter(chain.from_iterable(one.ids for one in encoded), np.uint32))
-        lengths += map(len, encoded)
-    return np.concatenate(parts), np.array(lengths, np.int64)
+        parts.append(pa.array([one.ids for one in encoded], _IDS))
+    return pa.concat_arrays(parts)
+
+
+def _joined(lists: pa.ListArray, bounds: pa.Array | np.ndarray) -> pa.ListArray:
+    """One list for each run of neighbouring lists between two ``bounds``."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
 
 
 def _is_word_level(definition: dict) -> bool:

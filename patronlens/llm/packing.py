@@ -24,7 +24,7 @@ from patronlens.llm.differencing import fit
 from patronlens.llm.encoders import ids_by_definition, per_worker
 
 ID_BYTES = 4
-# Pools are equally large, so dealing them round gives tasks of an equal and known size.
+# Pools are equally large, so dealing them out in turn gives tasks of an equal and known size.
 POOLS_PER_TASK, MAX_TASKS = 4, 200_000
 _SEQUENCE_BITS = 32
 _PIECE = """start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint,
@@ -72,14 +72,14 @@ def pack_documents(
         for pool, lots in groupby(bounded, lambda lot: lot["pool"][0].as_py()):
             first_sequence = pool << _SEQUENCE_BITS
             for lot in lots:
-                ids, counts = encoder()(lot["text"])
-                ids = np.insert(ids, np.cumsum(counts), end_id)
+                encoded = encoder()(lot["text"])
+                counts = encoded.value_lengths().to_numpy().astype(np.int64)
+                ids = np.insert(encoded.values.to_numpy(), np.cumsum(counts), end_id)
                 pieces = _pack(ids, counts + 1, capacity, max_padding)
                 pieces["key"] = lot["key"].take(pieces["row"])
                 pieces["sequence_id"] += first_sequence
                 first_sequence = pieces["sequence_id"].max() + 1
                 yield pieces
-                pa.default_memory_pool().release_unused()
 
     fields = f"key {dict(rows.dtypes)['key']}, {_PIECE}"
     cores = documents.sparkSession.sparkContext.defaultParallelism
@@ -136,7 +136,8 @@ def _pack(ids: np.ndarray, counts: np.ndarray, capacity: int, max_padding: float
     sequence, row, start, length = np.array(sorted(_shed_overflow(balanced, capacity))).T.copy()
 
     bounds = np.append(0, np.cumsum(length))
-    packed = ids[ranges((np.cumsum(counts) - counts)[row] + start, length)].astype("<u4")
+    firsts = (np.cumsum(counts) - counts)[row] + start
+    packed = np.concatenate([ids[at : at + size] for at, size in zip(firsts, length)], dtype="<u4")
     buffers = [None, pa.py_buffer(bounds * ID_BYTES), pa.py_buffer(packed)]
     return {
         "row": row,
