@@ -2,9 +2,9 @@
 
 Pairs of trie nodes are followed downwards together and dropped once their prefixes differ in more
 bits than the budget allows. Cut the 64 bits into distance + 1 blocks. By the cycle lemma, two close
-fingerprints have a block from which on, going round, the first j blocks differ in fewer than j
-bits. So there is one trie per rotation, and its budget starts at 0 and rises by one with each
-block. That loses no pair, and keeps the crowded top of the tries from pairing everything with
+fingerprints have a block from which on, wrapping at the end, the first j blocks differ in fewer
+than j bits. So there is one trie per rotation, and its budget starts at 0 and rises by one with
+each block. That loses no pair, and keeps the crowded top of the tries from pairing everything with
 everything.
 
 Spark follows the pairs of nodes that are too large for a task. Tasks follow the rest in NumPy, and

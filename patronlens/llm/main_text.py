@@ -24,6 +24,7 @@ RECORD_WEIGHT = 0.1
 # An element repeats if the pages that have it have more than so many on average.
 REPEATS = 1.2
 MAX_FIXED_PARAGRAPHS = 2
+STORY_PARAGRAPHS = 3
 
 
 class Template(NamedTuple):
@@ -66,7 +67,7 @@ def extract_main_text(
 
     The template tells which text is fixed and which element holds the article. Of the slots in
     there, those that tags or class names mark as menus, adverts, forms or comments are left out.
-    References are decoded, white space is squeezed, and blocks are joined by one space.
+    Entities are decoded, white space is squeezed, and blocks are joined by one space.
 
     A page without host or template is judged by its own lengths. Null or empty HTML gives an empty
     text. Repeated pages are all returned, but count once towards a template.
@@ -122,8 +123,9 @@ class _Layout:
         self._chars = page.sums((block.element, len(block.text)) for block in slots)
         self._plain = page.sums((block.element, block.plain_chars) for block in slots)
         self._headlines = page.sums((b.element, 1) for b in slots if b.element.tag == "h1")
+        # One paragraph is enough where the template shows that there usually are several.
         self._paragraphs = page.sums(
-            (block.element, 1 + 2 * (block.element.role in template.repeated))
+            (block.element, STORY_PARAGRAPHS if block.element.role in template.repeated else 1)
             for block in slots
             if block.element.tag == "p"
         )
@@ -149,10 +151,10 @@ class _Layout:
             beside += [one for one in others if one.tag in PROSE or self._is_title(one, inner)]
             region = inner
         *body, last = self._children[region] or [region]
-        is_followed_by_list = 0 < self._listed[last] == self._plain[last]
-        if is_followed_by_list and not region.in_article and not self._loose(region):
-            if sum(self._paragraphs[child] for child in body) > 2:
-                return [*beside, *body]
+        ends_in_records = 0 < self._listed[last] == self._plain[last] and not region.in_article
+        has_body = sum(self._paragraphs[child] for child in body) >= STORY_PARAGRAPHS
+        if ends_in_records and has_body and not self._loose(region):
+            return [*beside, *body]
         return [*beside, region]
 
     def _declared(self) -> Element:
@@ -188,7 +190,7 @@ class _Layout:
         return self._plain[element] - sum(self._plain[child] for child in self._children[element])
 
     def _has_story(self, element: Element) -> bool:
-        return self._headlines[element] > 0 and self._paragraphs[element] > 2
+        return self._headlines[element] > 0 and self._paragraphs[element] >= STORY_PARAGRAPHS
 
     def _is_title(self, element: Element, body: Element) -> bool:
         return self._headlines[element] > self._headlines[body] == 0

@@ -31,8 +31,8 @@ class Recipe:
     """What a mix is to look like.
 
     Attributes:
-        weights: The weight of each source by name, 0 for the unnamed; or weights that are dealt
-            round and round to the sources in code point order, null last.
+        weights: The weight of each source by name, 0 for the unnamed; or a cycle of weights
+            that is dealt to the sources in code point order, null last.
         share: The size of the mix, as a multiple of the size of all documents.
         max_copies: How often a document may occur. A source that would need more stops there,
             and its excess is shared among the others by weight.

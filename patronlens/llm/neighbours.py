@@ -44,6 +44,9 @@ def build_index(
     A row takes no part if its key is null or its vector is null, zero, or holds a null or a number
     that is not finite. Shorter vectors count as filled up with zeros. Repeated rows count once.
     Equal vectors share a node, so that any number of copies cannot clog a graph.
+
+    A node gets ``degree`` links, chosen among the ``beam`` nearest that its insertion finds. More
+    of either gives better recall and a slower build.
     """
     usable = _usable(rows, key, vector)
     count, dimension = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
@@ -58,7 +61,8 @@ def build_index(
         for shard, parts in runs(batches, "shard"):
             yield one_row(shard=shard, **_index_shard(concat(parts), degree, beam))
 
-    return map_blocks(dealt.repartition("shard").sortWithinPartitions("shard"), index_shards, INDEX)
+    in_shards = dealt.repartition("shard").sortWithinPartitions("shard")
+    return materialize(map_blocks(in_shards, index_shards, INDEX))
 
 
 def search_index(
@@ -79,7 +83,7 @@ def search_index(
     true neighbours. With ``skip_own_key``, a query does not find the row of its own key.
     """
     ship_task_code()
-    index, asked = materialize(index), materialize(_usable(queries, key, vector).distinct())
+    asked = materialize(_usable(queries, key, vector).distinct())
     last_shard, dimension = index.agg(F.max("shard"), F.max("dimension")).first()
     last_block, last_group = asked.count() // block_rows, (last_shard or 0) // shards_per_task
     visitors = asked.selectExpr(
