@@ -27,6 +27,7 @@ CLUSTER_COUNTS = range(2, 11)
 STARTS = 10
 # A run has converged when at most this share of the points would still change cluster.
 TOLERANCE = 0.004
+OVERSHOOT = 0.8
 SEEDING_SAMPLE = 2048
 
 
@@ -46,7 +47,8 @@ def fit_starts(points: Points, ks: Iterable[int], starts: int, seed: int) -> dic
     """For each cluster count, the split at which each of its starts ends."""
     ks, sample = list(ks), points.coreset(SEEDING_SAMPLE, seed)
     runs = [run for k in ks for run in _runs(points.top_up(sample, k), k, starts, seed)]
-    return dict(zip(ks, map(list, batched(refine(points, runs, TOLERANCE), starts))))
+    splits = refine(points, runs, TOLERANCE, overshoot=OVERSHOOT)
+    return dict(zip(ks, map(list, batched(splits, starts))))
 
 
 def kmeans_from_labels(

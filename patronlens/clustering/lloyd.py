@@ -76,10 +76,15 @@ class Run(NamedTuple):
 
 
 class Step(NamedTuple):
-    """The ``centres`` to assign points to, and the ``earlier`` ones, to count who has moved."""
+    """The ``centres`` to assign points to, and the ``earlier`` ones, to count who has moved.
+
+    Where the centres are not the ``means`` of the earlier clusters, moves are counted towards
+    those.
+    """
 
     centres: np.ndarray
     earlier: np.ndarray | None = None
+    means: np.ndarray | None = None
 
 
 def assign(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -109,19 +114,24 @@ def take_steps(points: Points | Block, steps: Sequence[Step]) -> list[tuple[Spli
 
 
 def refine(
-    points: Points, runs: Sequence[Run], tolerance: float = 0.0, max_passes: int = MAX_PASSES
+    points: Points,
+    runs: Sequence[Run],
+    tolerance: float = 0.0,
+    max_passes: int = MAX_PASSES,
+    overshoot: float = 0.0,
 ) -> list[Split]:
     """Iterate all runs side by side, each to its end, and return the split of each.
 
     A run ends when no more than the fraction ``tolerance`` of the points has another centroid
-    nearer than its own.
+    nearer than its own. After their first step, centres go beyond their means by the share
+    ``overshoot`` of the way. Below 1 that still lowers the inertia, and saves passes.
     """
     splits = [split for split, _ in take_steps(points, [Step(run.start) for run in runs])]
     active = list(range(len(runs)))
-    for _ in range(max_passes - 1):
+    for number in range(max_passes - 1):
         if not active:
             break
-        steps = [Step(_next_centres(splits[i], runs[i].spares), splits[i].anchors) for i in active]
+        steps = [_next_step(splits[i], runs[i].spares, overshoot if number else 0) for i in active]
         for index, (split, moved) in zip(list(active), take_steps(points, steps)):
             restarted = runs[index].spares is not None and not splits[index].sizes.all()
             if moved <= tolerance * split.sizes.sum() and not restarted:
@@ -190,10 +200,11 @@ def _tally(blocks: Iterable[Block], steps: Sequence[Step]) -> Block:
         points = block["point"]
         terms = np.array([*points.T, np.square(points).sum(axis=1), np.ones(len(points))])
         terms *= block.get("weight", 1)
-        for own, (centres, earlier) in zip(slots, steps):
+        for own, (centres, earlier, means) in zip(slots, steps):
             labels = assign(points, centres)
+            after = labels if means is None else assign(points, means)
             before = -1 if earlier is None else assign(points, earlier)
-            tally["moved"][own.start] += np.count_nonzero(labels != before)
+            tally["moved"][own.start] += np.count_nonzero(after != before)
             tally["sums"][own] += _sums_by_label(terms, labels, len(centres))
             np.minimum.at(tally["first_id"][own], labels, block["id"])
     return tally
@@ -215,9 +226,11 @@ def _splits(tallies: Block, steps: Sequence[Step]) -> list[tuple[Split, int]]:
     ]
 
 
-def _next_centres(split: Split, spares: np.ndarray | None) -> np.ndarray:
+def _next_step(split: Split, spares: np.ndarray | None, overshoot: float) -> Step:
     centres, in_use = split.centroids.copy(), split.sizes > 0
+    if overshoot and in_use.all():
+        return Step(centres + overshoot * (centres - split.anchors), split.anchors, centres)
     for empty in () if spares is None else np.flatnonzero(~in_use):
         remoteness = squared_distance(spares[:, None], centres[in_use]).min(axis=1)
         centres[empty], in_use[empty] = spares[remoteness.argmax()], True
-    return centres
+    return Step(centres, split.anchors)
