@@ -7,13 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import patronlens
 
+# Both the JVM and Python hold several copies of a batch, outside the memory that Spark manages.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 SLICE_BYTES = 1 << 20
 # What a row costs besides its text, so that a slice of tiny texts stays small too.
 ROW_BYTES = 256
@@ -30,7 +32,7 @@ def slices(texts: pa.Array) -> Iterator[slice]:
 
 def per_text(work: Callable[..., Columns], fields: str, text: Column, *others: Column) -> Column:
     """A struct of ``fields``, whose columns ``work(texts, *others)`` computes slice by slice."""
-    layout = _layout(fields)
+    layout = _prepare(SparkSession.active(), fields)
 
     def on_batch(*columns: pa.Array) -> pa.Array:
         results = (work(*(column[rows] for column in columns)) for rows in slices(columns[0]))
@@ -44,11 +46,13 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], fields: str
 ) -> DataFrame:
     """Run ``work`` on the batches of each partition; it yields columns for the ``fields``."""
-    layout = _layout(fields)
+    layout = _prepare(rows.sparkSession, fields)
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for result in work(batch for batch in batches if batch.num_rows):
             yield _batch(result, layout)
+        # The worker lives on, and would keep what this task has freed.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(on_partition, fields)
 
@@ -71,7 +75,10 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
-def _layout(fields: str) -> pa.Schema:
+def _prepare(spark: SparkSession, fields: str) -> pa.Schema:
+    """Ask for small batches unless the session has its own limit, and give the result's schema."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     ship_task_code()
     return to_arrow_schema(StructType.fromDDL(fields))
 
