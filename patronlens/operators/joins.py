@@ -10,6 +10,8 @@ from patronlens.sources.workspace import materialize
 
 MAX_BROADCAST_ROWS = 500_000
 HOT_KEYS = 10_000
+# So many facts of one key are no burden to a task.
+HARMLESS_FACTS = 10_000
 
 
 def lookup_join(
@@ -19,6 +21,7 @@ def lookup_join(
     how: str = "left",
     at_most: int | None = None,
     row_weight: int = 1,
+    frequency: str | None = None,
 ) -> DataFrame:
     """Add the columns of ``lookup``, which has one row per key; null is a key too.
 
@@ -29,6 +32,8 @@ def lookup_join(
         how: ``left`` or ``inner``.
         at_most: A known upper bound of the lookup's rows. Without one they are counted.
         row_weight: How many narrow rows the widest lookup row is worth, if it holds arrays.
+        frequency: A column of the lookup that counts each key's facts, if the keys that it lacks
+            are rare. The facts then need no search for frequent keys, and no split if none is.
     """
     broadcast_rows = MAX_BROADCAST_ROWS // max(row_weight, 1)
     if at_most is None or at_most > broadcast_rows:
@@ -37,13 +42,30 @@ def lookup_join(
     if at_most <= broadcast_rows:
         return join_with_nulls(facts, F.broadcast(lookup), on, how)
 
-    hot = F.broadcast(_frequent_keys(facts, on, min(HOT_KEYS, max(broadcast_rows, 1))))
-    hot_lookup = F.broadcast(materialize(join_with_nulls(lookup, hot, on, "left_semi")))
-    hot_facts = join_with_nulls(facts, hot, on, "left_semi")
+    hot_keys = min(HOT_KEYS, max(broadcast_rows, 1))
+    # Stored, so that both halves of the join split the facts on the very same keys.
+    if frequency:
+        frequent = lookup.where(F.col(frequency) > HARMLESS_FACTS)
+        hot_lookup = materialize(frequent.orderBy(F.desc(frequency)).limit(hot_keys))
+        if hot_lookup.isEmpty():
+            return join_with_nulls(facts, lookup.hint("merge"), on, how)
+        hot = F.broadcast(hot_lookup.select(*on))
+        of_hot = join_with_nulls(facts, F.broadcast(hot_lookup), on, "inner")
+    else:
+        hot = F.broadcast(materialize(_frequent_keys(facts, on, hot_keys)))
+        hot_lookup = materialize(join_with_nulls(lookup, hot, on, "left_semi"))
+        hot_facts = join_with_nulls(facts, hot, on, "left_semi")
+        of_hot = join_with_nulls(hot_facts, F.broadcast(hot_lookup), on, how)
     other_facts = join_with_nulls(facts, hot, on, "left_anti")
-    return join_with_nulls(hot_facts, hot_lookup, on, how).unionByName(
-        join_with_nulls(other_facts, lookup.hint("merge"), on, how)
-    )
+    return of_hot.unionByName(join_with_nulls(other_facts, lookup.hint("merge"), on, how))
+
+
+def even_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], at_most: int, how: str = "left"
+) -> DataFrame:
+    """As ``lookup_join`` for facts that have no frequent key, which need to be read only once."""
+    strategy = "broadcast" if at_most <= MAX_BROADCAST_ROWS else "merge"
+    return join_with_nulls(facts, lookup.hint(strategy), on, how)
 
 
 def join_with_nulls(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -56,5 +78,4 @@ def join_with_nulls(left: DataFrame, right: DataFrame, on: Sequence[str], how: s
 
 def _frequent_keys(facts: DataFrame, on: Sequence[str], count: int) -> DataFrame:
     counts = facts.groupBy(*on).agg(F.expr("count(*) AS _rows"))
-    # Stored, so that both halves of the join split the facts on the very same keys.
-    return materialize(counts.orderBy(F.desc("_rows")).limit(count).select(*on))
+    return counts.orderBy(F.desc("_rows")).limit(count).select(*on)

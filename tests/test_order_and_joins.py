@@ -135,6 +135,31 @@ def test_lookup_join(spark, skewed, skewed_rows, monkeypatch, broadcast_limit, h
     ]
 
 
+@pytest.mark.parametrize("has_hot_keys", [False, True])
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_known_frequencies_save_the_search(skewed, skewed_rows, monkeypatch, how, has_hot_keys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
+    monkeypatch.setattr(joins, "HARMLESS_FACTS", 1 if has_hot_keys else len(skewed_rows))
+    monkeypatch.delattr(joins, "_frequent_keys")
+    lookup = skewed.groupBy("name").count().where("NOT name <=> 'g3'")
+    known = Counter(row[1] for row in skewed_rows if row[1] != "g3")
+    joined = joins.lookup_join(skewed, lookup, ["name"], how, frequency="count")
+    assert ("LeftAnti" in joined._jdf.queryExecution().optimizedPlan().toString()) == has_hot_keys
+    assert sorted(joined.collect()) == [
+        (*row, known.get(row[1])) for row in skewed_rows if how == "left" or row[1] in known
+    ]
+
+
+@pytest.mark.parametrize("limit, strategy", [(2, "SortMergeJoin"), (3, "BroadcastHashJoin")])
+def test_an_even_join_broadcasts_only_within_the_limit(spark, monkeypatch, limit, strategy):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
+    facts = small_table(spark, [(None,), (1,), (2,)], "id int")
+    lookup = small_table(spark, [(None, "a"), (2, "b"), (3, "c")], "id int, name string")
+    joined = joins.even_join(facts, lookup, ["id"], at_most=3)
+    assert dict(joined.collect()) == {None: "a", 1: None, 2: "b"}
+    assert strategy in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_samples_ignore_row_order_and_favour_no_ids(spark):
     table = spark.range(6_000_000_000, 6_000_010_000)
     sample = column(sampling.sample_rows(table, 1000), "id")
