@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 last return the columns that they were given, extra ones included. An empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,8 @@ from patronlens.llm.line_dedup import delete_repeated_runs
 from patronlens.llm.mixing import mix_sources
 from patronlens.llm.repetition import drop_repetitive
 from patronlens.llm.simhash import drop_near_duplicates
+from patronlens.session import build_session
+from patronlens.sources import store
 from patronlens.sources.workspace import output_folder
 
 
@@ -57,16 +62,43 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, out_dir: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply the stages to ``<sf_dir>/documents.parquet`` and return the packed pieces.
 
-    Every stage's result is written as Parquet under its name, and read again by the next. The
-    folder is ``out_dir``, which must not hold them yet, or else a new one in the shared space.
+    Every stage's result is stored as Parquet under its name, and read again by the next. The folder
+    is ``out_dir``, or else a new one in the shared space; a rerun adds a version to each table.
+
+    With ``resume``, the last run into ``out_dir`` goes on behind the stages that it finished. Those
+    are not checked against the documents, which must therefore be the same.
     """
     folder = output_folder(spark, out_dir, "corpus")
-    docs = queries.read_table(spark, sf_dir, "documents")
+    paths = {name: f"{folder}/{name}" for name, _ in STAGES}
+    docs, version = queries.read_table(spark, sf_dir, "documents"), 0
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        # The tables share one series of versions, so one below its input's version is out of date.
+        stored = max(store.finished_versions(spark, paths[name]), default=0)
+        if resume and stored > version:
+            docs, version = store.read_table(spark, paths[name]), stored
+        else:
+            version = store.unused_version(spark, *paths.values())
+            docs = store.write_table(stage(spark, docs, sf_dir), paths[name], version)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="folder for the table of each stage")
+    parser.add_argument("--resume", action="store_true", help="keep a stopped run's stages")
+    options = parser.parse_args(arguments)
+    spark = build_session("corpus pipeline")
+    run(spark, options.data_dir, options.output_dir, options.resume)
+    for name, _ in STAGES:
+        print(f"{name}: {store.read_table(spark, f'{options.output_dir}/{name}').count():,} rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from patronlens.llm import queries
+from patronlens.sources.store import read_table
 from tests.llm.support import (
     ODD_TEXTS,
     assert_clashes_survive,
@@ -27,9 +28,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     table.union(table.where("doc_id = 3")).write.parquet(str(tmp_path / "documents.parquet"))
 
     pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).collect()
-    stored = [
-        spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:4]
-    ]
+    stored = [read_table(spark, f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:4]]
     assert all(stage.dtypes == table.dtypes for stage in stored)
     good, trimmed, distinct, mixed = map(in_order, stored)
     assert [row.doc_id for row in good] == sorted([3, *range(33)])
@@ -43,6 +42,31 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert_clashes_survive(mixed)
 
 
+def test_a_stopped_run_resumes_without_older_or_half_written_stages(spark, tmp_path, monkeypatch):
+    started = []
+
+    def attempt(mark, failing=None, resume=False):
+        def stage(name):
+            def apply(spark, docs, data_dir):
+                started.append(name)
+                suffix = F.raise_error("stopped") if name == failing else F.lit(f" {name}{mark}")
+                return docs.withColumn("text", F.concat("text", suffix))
+
+            return name, apply
+
+        started.clear()
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [stage(name) for name in "abc"])
+        result = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"), resume)
+        return [row.text for row in result.collect()]
+
+    documents(spark, ["text"]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert attempt(1, resume=True) == ["text a1 b1 c1"]
+    with pytest.raises(Exception, match="stopped"):
+        attempt(2, failing="b")
+    assert attempt(3, resume=True) == ["text a2 b3 c3"] and started == ["b", "c"]
+    assert attempt(4, resume=True) == ["text a2 b3 c3"] and started == []
+
+
 def test_a_corpus_of_which_nothing_is_kept(spark, tmp_path):
     documents(spark, ODD_TEXTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
