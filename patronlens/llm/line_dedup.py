@@ -125,8 +125,7 @@ def _winnow(lines: Column, min_lines: int, min_chars: int) -> Column:
 
 def _later_windows(anchors: DataFrame) -> DataFrame:
     """The ``document``, ``first_line`` and ``last_line`` of every window with an earlier copy."""
-    shared = anchors.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    positions = materialize(lookup_join(anchors, shared, ["fingerprint"], "inner"))
+    positions = materialize(_repeated(anchors, "fingerprint"))
     place = F.struct("document", "line", "before", "after")
 
     def agreeing(side: str) -> Column:
@@ -159,9 +158,13 @@ def _later_windows(anchors: DataFrame) -> DataFrame:
 
 def _after_earliest(rows: DataFrame, by: str, place: Column) -> DataFrame:
     """All rows but the first of each ``by`` value, with that one's place as ``earliest``."""
-    firsts = rows.groupBy(by).agg(F.min(place).alias("earliest"), F.count("*").alias("rows"))
-    joined = lookup_join(rows, firsts.where("rows > 1").drop("rows"), [by], "inner")
-    return joined.where(place > F.col("earliest"))
+    return _repeated(rows, by, F.min(place).alias("earliest")).where(place > F.col("earliest"))
+
+
+def _repeated(rows: DataFrame, by: str, *aggregates: Column) -> DataFrame:
+    """The rows that share their ``by`` value with another, and ``aggregates`` of their group."""
+    groups = rows.groupBy(by).agg(F.count("*").alias("rows"), *aggregates).where("rows > 1")
+    return lookup_join(rows, groups, [by], "inner", frequency="rows").drop("rows")
 
 
 def _without(text: Column, numbers: Column) -> Column:

@@ -48,6 +48,7 @@ def test_no_repeated_run_is_missed_among_few_different_lines(
 ):
     if is_large:
         monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
+        monkeypatch.setattr(joins, "HARMLESS_FACTS", 2)
         monkeypatch.setattr(line_dedup, "MAX_BROADCAST_BYTES", 0)
     draw = random.Random(min_lines)
     lines = ["", " \r", *"abcdef", "é" * 12, "😀" * 19, "g" * 30]
