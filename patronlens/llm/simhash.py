@@ -18,7 +18,7 @@ from patronlens.functions.expressions import unused_name
 from patronlens.llm.batches import per_text, ranges, split_words
 from patronlens.llm.columns import or_empty
 from patronlens.llm.hamming_trie import MAX_NODE_KEYS, spanning_links
-from patronlens.operators.joins import MAX_BROADCAST_ROWS, join_with_nulls, lookup_join
+from patronlens.operators.joins import even_join, lookup_join
 from patronlens.operators.ranking import last_per_key
 from patronlens.sources.workspace import materialize
 
@@ -69,16 +69,20 @@ def link_fingerprints(
         signed.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias("rows"))
     )
     links = spanning_links(distinct.select("fingerprint"), max_distance, max_node_keys)
-    roots = connected_components(links).rows.selectExpr("node AS fingerprint", "component")
+    components = connected_components(links)
+    roots = components.rows.selectExpr("node AS fingerprint", "component")
     # A document that is alone in its component, as most are, needs no further join.
     grouped = materialize(
-        lookup_join(distinct, roots, ["fingerprint"])
+        even_join(distinct, roots, ["fingerprint"], components.at_most)
         .where("rows > 1 OR component IS NOT NULL")
-        .selectExpr("fingerprint", "first", "coalesce(component, fingerprint) AS component")
+        .withColumn("component", F.coalesce("component", "fingerprint"))
     )
-    names = grouped.groupBy("component").agg(F.min("first").alias("name"))
-    named = lookup_join(grouped, names, ["component"]).select("fingerprint", "name")
-    return lookup_join(signed, named, ["fingerprint"]).select(
+    names = grouped.groupBy("component").agg(
+        F.min("first").alias("name"), F.count("*").alias("members")
+    )
+    named = lookup_join(grouped, names, ["component"], frequency="members")
+    named = named.select("fingerprint", "name", "rows")
+    return lookup_join(signed, named, ["fingerprint"], frequency="rows").select(
         F.col("key").alias(key), "fingerprint", F.coalesce("name", "key").alias("component_id")
     )
 
@@ -96,14 +100,14 @@ def drop_near_duplicates(
     one of them: that with the greatest text.
     """
     groups = near_duplicate_groups(documents, shingle_words, max_distance, key, text)
-    stays = unused_name("_stays", documents)
+    stays, rows = unused_name("_stays", documents), unused_name("_rows", documents)
     verdicts = groups.groupBy(key).agg(
         F.bool_or(F.col(key).eqNullSafe(F.col("component_id"))).alias(stays),
-        F.count("*").alias("_rows"),
+        F.count("*").alias(rows),
     )
-    exceptions = materialize(verdicts.where(~F.col(stays) | (F.col("_rows") > 1)).drop("_rows"))
-    strategy = "broadcast" if exceptions.count() <= MAX_BROADCAST_ROWS else "merge"
-    marked = join_with_nulls(documents, exceptions.hint(strategy), [key], "left")
+    exceptions = materialize(verdicts.where(~F.col(stays) | (F.col(rows) > 1)))
+    count = exceptions.count()
+    marked = lookup_join(documents, exceptions, [key], at_most=count, frequency=rows).drop(rows)
     kept = marked.where(F.isnull(stays)).drop(stays)
     if exceptions.where(stays).isEmpty():
         return kept

@@ -10,6 +10,7 @@ import xxhash
 from patronlens.llm import hamming_trie
 from patronlens.llm.queries import read_table, simhash_groups
 from patronlens.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
+from patronlens.operators import joins
 from patronlens.sources.tables import small_table
 from tests.llm.support import (
     ODD_TEXTS,
@@ -84,7 +85,11 @@ def test_odd_and_long_texts_match_the_definition(spark):
     assert rows[-1].component_id == rows[-2].doc_id
 
 
-def test_one_document_of_each_group_stays(spark):
+@pytest.mark.parametrize("is_large, harmless_facts", [(False, 1), (True, 1), (True, 100)])
+def test_one_document_of_each_group_stays(spark, monkeypatch, is_large, harmless_facts):
+    monkeypatch.setattr(joins, "HARMLESS_FACTS", harmless_facts)
+    if is_large:
+        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
     first, second, third = (prose(seed, 3000) for seed in range(3))
     texts = [first, first, f"{first} tail", second, second.upper(), third, None, ""]
     table = with_clashes(documents(spark, texts, [4, 4, 9, 7, 2, None, 11, 12], [None] * 8))
