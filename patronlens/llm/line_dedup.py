@@ -43,7 +43,8 @@ def delete_repeated_runs(
     document = F.struct(F.col(key).alias("key"), F.xxhash64(or_empty(text)).alias("text_hash"))
     hashed = materialize(documents.select(document.alias("document"), _lines(text).alias("lines")))
     anchors = hashed.select("document", F.inline(_winnow(F.col("lines"), min_lines, min_chars)))
-    numbers = F.flatten(F.collect_list(F.sequence("first_line", "last_line")))
+    # A set stays as small as one document's windows, however often its row is repeated.
+    numbers = F.flatten(F.collect_set(F.sequence("first_line", "last_line")))
     doomed = materialize(
         _later_windows(anchors)
         .groupBy("document")

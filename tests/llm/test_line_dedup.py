@@ -76,6 +76,11 @@ def test_null_keys_repeated_rows_and_extra_columns(spark):
     assert_clashes_survive(rows)
 
 
+def test_all_copies_of_a_frequent_row_get_one_result(spark, many_partitions):
+    table = documents(spark, ["a\nb\nc\nd", *["own\na\nb\nc\nd"] * 2000], [0, *[1] * 2000])
+    assert results(table) == [("a\nb\nc\nd", []), *[("own", [1, 2, 3, 4])] * 2000]
+
+
 def test_empty_table(spark):
     assert results(documents(spark, [])) == []
 
