@@ -39,19 +39,20 @@ def build_index(
     key: str = "vec_id",
     vector: str = "embedding",
 ) -> DataFrame:
-    """Index every usable vector, in shards of about ``shard_rows`` dealt by a hash of the key.
+    """Index every usable vector, in shards of about ``shard_rows`` dealt by a hash of the row.
 
     A row takes no part if its key is null or its vector is null, zero, or holds a null or a number
     that is not finite. Shorter vectors count as filled up with zeros. Repeated rows count once.
-    Equal vectors share a node, so that any number of copies cannot clog a graph.
+    Equal vectors share a node, so that any number of copies cannot clog a graph. Different vectors
+    under one key are all indexed, and spread over the shards like any others.
 
     A node gets ``degree`` links, chosen among the ``beam`` nearest that its insertion finds. More
     of either gives better recall and a slower build.
     """
     usable = _usable(rows, key, vector)
     count, dimension = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
-    dealt = usable.select(
-        F.pmod(F.xxhash64("id"), F.lit(ceil(count / shard_rows) or 1)).alias("shard"),
+    dealt = usable.distinct().select(
+        F.pmod(F.xxhash64("id", "vector"), F.lit(ceil(count / shard_rows) or 1)).alias("shard"),
         "id",
         F.expr(_resized(dimension or 0)),
         F.floor(-F.log(float(degree), uniform(F.col("vector")))).alias("level"),
@@ -80,14 +81,15 @@ def search_index(
 
     The score is the inner product of the original vectors, summed from the left in double
     precision. Ranks start at 1 and ties go to the smaller key. A wider ``beam`` finds more of the
-    true neighbours. With ``skip_own_key``, a query does not find the row of its own key.
+    true neighbours. With ``skip_own_key``, a query does not find the row of its own key. Queries
+    that share a key get one list, of the best that any of them found.
     """
     ship_task_code()
     asked = materialize(_usable(queries, key, vector).distinct())
     last_shard, dimension = index.agg(F.max("shard"), F.max("dimension")).first()
     last_block, last_group = asked.count() // block_rows, (last_shard or 0) // shards_per_task
     visitors = asked.selectExpr(
-        f"pmod(xxhash64(id), {last_block + 1}L) AS block",
+        f"pmod(xxhash64(id, vector), {last_block + 1}L) AS block",
         f"explode(sequence(0L, {last_group}L)) AS shard_group",
         "id",
         _resized(dimension or 0),

@@ -49,6 +49,14 @@ def test_recall_over_stored_shards_with_uneven_norms_and_a_hot_vector(spark, tmp
     assert recall(found, vectors) >= 0.97
 
 
+def test_a_frequent_key_or_row_does_not_swell_a_shard(spark):
+    vectors = np.random.default_rng(2).normal(size=(900, 4)).tolist()
+    rows = [(max(key, 299), vector) for key, vector in enumerate(vectors)]
+    index = build_index(embeddings(spark, rows + rows[-1:] * 450), shard_rows=150)
+    indexed, largest = index.selectExpr("sum(size(ids))", "max(size(ids))").first()
+    assert indexed == 900 and largest <= 150
+
+
 def test_layers_are_flat_prefixes_without_repeated_links():
     draw = np.random.default_rng(1)
     levels = np.sort(draw.geometric(0.75, 600) - 1)[::-1]
