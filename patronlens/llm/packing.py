@@ -22,6 +22,7 @@ from patronlens.llm.batches import ROW_BYTES, Columns, map_batches, ranges
 from patronlens.llm.columns import or_empty
 from patronlens.llm.differencing import fit
 from patronlens.llm.encoders import ids_by_definition, per_worker
+from patronlens.operators.joins import lookup_join
 
 ID_BYTES = 4
 # Pools are equally large, so dealing them out in turn gives tasks of an equal and known size.
@@ -59,12 +60,10 @@ def pack_documents(
     even then is cut off and fills the emptiest ones; ask for a large share to have nothing cut that
     way.
 
-    A null or empty text is ``end_id`` alone. Repeated rows are all packed, as a mix intends.
+    A null or empty text is ``end_id`` alone. Repeated rows are all packed, as a mix intends. The
+    copies of a row are spread over all pools if they are too many for one task.
     """
     rows = documents.select(F.col(key).alias("key"), or_empty(text).alias("text"))
-    size = rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
-    pools = ceil(size / pool_bytes)
-    pooled = rows.withColumn("pool", F.pmod(F.xxhash64("key", "text"), pools))
     encoder = per_worker(documents.sparkSession, tokenizer_path, ids_by_definition)
 
     def pack_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -82,10 +81,7 @@ def pack_documents(
                 yield pieces
 
     fields = f"key {dict(rows.dtypes)['key']}, {_PIECE}"
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(pools, cores), min(ceil(pools / POOLS_PER_TASK), MAX_TASKS))
-    dealt = pooled.repartitionById(tasks, (F.col("pool") % tasks).cast("int"))
-    in_order = dealt.sortWithinPartitions("pool", "key", "text")
+    in_order = _in_pools(rows, pool_bytes).sortWithinPartitions("pool", "key", "text")
     return map_batches(in_order, pack_pools, fields).withColumnRenamed("key", key)
 
 
@@ -102,6 +98,43 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) ->
     return pieces.groupBy("sequence_id").agg(tokens.alias("tokens"), padded.alias("ids"))
 
 
+def _in_pools(rows: DataFrame, pool_bytes: int) -> DataFrame:
+    """Give every row its ``pool``, and every task a few whole pools."""
+    hashed = rows.withColumn("hash", F.xxhash64("key", "text"))
+    groups = hashed.groupBy("hash").agg(
+        F.count("*").alias("copies"), F.sum(F.octet_length("text") + ROW_BYTES).alias("bytes")
+    )
+    is_crowd = F.expr(f"copies > 1 AND bytes > {POOLS_PER_TASK * pool_bytes}")
+    size, crowds = groups.agg(F.sum("bytes"), F.count_if(is_crowd)).first()
+    pools = ceil((size or 1) / pool_bytes)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(pools, cores), min(ceil(pools / POOLS_PER_TASK), MAX_TASKS))
+    if crowds:
+        hashed = _scattered(hashed, groups.where(is_crowd).drop("bytes"), tasks)
+    pooled = hashed.select("key", "text", F.pmod("hash", pools).alias("pool"))
+    return pooled.repartitionById(tasks, (F.col("pool") % tasks).cast("int"))
+
+
+def _scattered(hashed: DataFrame, crowds: DataFrame, tasks: int) -> DataFrame:
+    """The same rows, with a hash of its own for each copy in one of the ``crowds``.
+
+    Equal rows cannot be told apart in a repeatable way, so they are counted and made anew with
+    numbers. That is done in stretches, lest one task should have to make them all.
+    """
+    marked = lookup_join(hashed, crowds, ["hash"], frequency="copies")
+    numbered = (
+        marked.where("copies IS NOT NULL")
+        .groupBy(*hashed.columns)
+        .count()
+        .withColumn("stretch", F.ceil(F.sqrt("count")))
+        .withColumn("first", F.expr("explode(sequence(0L, count - 1, stretch))"))
+        .repartition(tasks, "hash", "first")
+        .withColumn("copy", F.expr("explode(sequence(first, least(first + stretch, count) - 1))"))
+        .select("key", "text", F.xxhash64("hash", "copy").alias("hash"))
+    )
+    return marked.where("copies IS NULL").drop("copies").unionByName(numbered)
+
+
 def _lots(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """The pools of a sorted partition. One that chance or repeats made too large comes in parts."""
 
