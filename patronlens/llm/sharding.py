@@ -48,7 +48,8 @@ def assign_shards(
 
     Slots follow a hash of the ``identity`` columns, which shuffles a shard in a repeatable way.
     Repeated rows get neighbouring slots. Each range of that hash is numbered alone and then shifted
-    by the ranges before it, so no task holds a whole shard or all rows of a frequent key.
+    by the ranges before it, so no task holds a whole shard or all rows of a frequent key. Rows of
+    equal ``identity`` do share a task, so name more columns where many ids are equal or missing.
     """
     shard_count = len(_weights(shards))
     bits = max((SLICES // shard_count).bit_length() - 1, 1)
