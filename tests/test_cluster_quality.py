@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from patronlens.clustering import quality, silhouette
+from patronlens.clustering import distances, quality, silhouette
 from patronlens.sources.tables import small_table
 from tests import brute_force
 from tests.support import column
@@ -70,6 +70,18 @@ def test_silhouette_over_many_blocks_with_nulls_and_singletons(spark, monkeypatc
             assert row[2:] == pytest.approx((len(own), own.mean(), expected.mean()), abs=1e-9)
 
 
+def test_distances_come_in_small_squares_and_close_pairs_keep_their_digits():
+    random = np.random.default_rng(6)
+    members = random.normal(scale=50, size=(700, 3))
+    queries = np.vstack([members[:300] + random.normal(scale=1e-6, size=(300, 3)), members[-9:]])
+    found = np.full((len(queries), len(members)), np.nan)
+    for rows, columns, square in distances.measure(queries, members):
+        assert max(square.shape) <= distances.SQUARE_ROWS
+        found[rows, columns] = square
+    expected = np.linalg.norm(queries[:, None] - members, axis=2)
+    np.testing.assert_allclose(found, expected, rtol=1e-9, atol=0)
+
+
 def test_estimate_enlarges_a_sample_that_is_too_noisy(spark, monkeypatch):
     monkeypatch.setattr(silhouette, "FIRST_SAMPLE", 20)
     random = np.random.default_rng(2)
