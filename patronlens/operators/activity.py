@@ -1,18 +1,20 @@
 """Customer measures from the activity logs: receipt lines, web visits and campaign offers.
 
 The logs hold copies, and one card can own a large part of them. Every step is therefore an
-aggregate with a map-side phase whose key gets coarser (line, receipt, customer), and logs meet
-the customer table only once they have one row, or a few, per customer.
+aggregate whose key gets coarser (line, receipt, customer), and a card's rows are added up within
+each task before they meet. Logs meet the customer table only once they have one row, or a few, per
+customer.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.functions.expressions import constant, named
+from patronlens.operators.partitioning import PART, deal, deals_evenly, task_count
 from patronlens.operators.reports import group_medians
 from patronlens.schema import (
     CAMPAIGN_COLUMNS,
@@ -27,31 +29,29 @@ from patronlens.sources.tables import collect_summary
 from patronlens.sources.workspace import materialize
 
 VISIT_WINDOW_DAYS = 30
+_RECEIPT = ("id", "receipt_id")
 _MONTH = "trunc(date(purchased_at), 'MONTH')"
 
 
 def rollup_purchases(lines: DataFrame) -> DataFrame:
     """Per customer: recency, whole spend per category and distinct receipts per channel."""
-    return _customer_totals(_receipts(lines))
+    tasks = task_count(lines)
+    return _customer_totals(_subtotals(_receipts(lines, tasks), tasks))
 
 
 def monthly_activity(lines: DataFrame) -> DataFrame:
     """What each month adds to a customer's totals, from which any month's end can be rolled up."""
     earlier = (
-        "PARTITION BY id, receipt_id ORDER BY month_start"
+        f"PARTITION BY {PART}, id, receipt_id ORDER BY month_start"
         " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     )
     # A receipt whose lines fall in several months counts in the first of them.
     first_use = {
         name: F.expr(f"IF(max({name}) OVER ({earlier}) = 1, 0, {name})") for name in CHANNEL_COLUMNS
     }
-    sums = {name: f"sum({name})" for name in ("lines", *SPEND_COLUMNS, *CHANNEL_COLUMNS)}
-    return (
-        _receipts(lines, month_start="trunc(day, 'MONTH')")
-        .withColumns(first_use)
-        .groupBy("id", "month_start")
-        .agg(*named(last_day="max(last_day)", **sums))
-    )
+    tasks = task_count(lines)
+    receipts = _receipts(lines, tasks, month_start="trunc(day, 'MONTH')").withColumns(first_use)
+    return _subtotals(receipts, tasks, "month_start").groupBy("id", "month_start").agg(*_added_up())
 
 
 def month_end_rollups(activity: DataFrame, months: Sequence[date]) -> DataFrame:
@@ -60,7 +60,9 @@ def month_end_rollups(activity: DataFrame, months: Sequence[date]) -> DataFrame:
     A customer's running totals are computed once, and stand until their next active month.
     """
     history = "OVER (PARTITION BY id ORDER BY month_start)"
-    running = activity.select(
+    active, customers = activity.agg(F.count("*"), F.approx_count_distinct("id")).first()
+    tasks = task_count(activity, max(active, customers * len(months)))
+    running = activity.repartition(tasks, "id").select(
         "id",
         "month_start",
         *named(
@@ -204,8 +206,12 @@ def _code(column: str, names: Mapping[str, str]) -> str:
     return f"tinyint(array_position({known}, {name}))"
 
 
-def _receipts(lines: DataFrame, **periods: str) -> DataFrame:
-    """Per customer and receipt: cents per category, and 1 for each channel that it used."""
+def _receipts(lines: DataFrame, tasks: int, **periods: str) -> DataFrame:
+    """Per customer and receipt: cents per category, and 1 for each channel that it used.
+
+    One shuffle by receipt also brings the copies of a line together. If a receipt is too large for
+    a task, the lines are first dealt by their own id and added up there.
+    """
     cents = {
         name: f"sum(IF(category = {code}, cents, 0))" for code, name in enumerate(SPEND_COLUMNS, 1)
     }
@@ -221,8 +227,28 @@ def _receipts(lines: DataFrame, **periods: str) -> DataFrame:
         f"{_code('category', SPEND_BY_CATEGORY)} AS category",
         "coalesce(amount_cents, 0) AS cents",
     )
-    receipts = coded.distinct().groupBy("id", "receipt_id", *named(**periods))
-    return receipts.agg(*named(last_day="max(day)", lines="count(*)", **cents, **used))
+    figures = named(last_day="max(day)", lines="count(*)", **cents, **used)
+
+    def dealt_by(*keys: str) -> DataFrame:
+        distinct = deal(coded, tasks, *keys).distinct()
+        return distinct.groupBy(PART, *_RECEIPT, *named(**periods)).agg(*figures)
+
+    if deals_evenly(coded, tasks, *_RECEIPT):
+        return dealt_by(*_RECEIPT)
+    pieces = deal(dealt_by("line_id"), tasks, *_RECEIPT)
+    return pieces.groupBy(PART, *_RECEIPT, *periods).agg(*_added_up(channels="max"))
+
+
+def _subtotals(receipts: DataFrame, tasks: int, *periods: str) -> DataFrame:
+    """What each task's receipts add up to for a customer, gathered by customer."""
+    return receipts.groupBy(PART, "id", *periods).agg(*_added_up()).repartition(tasks, "id")
+
+
+def _added_up(channels: str = "sum") -> list[Column]:
+    """The aggregates that combine rows of :func:`_receipts`, given that of the ``channels``."""
+    sums = {name: f"sum({name})" for name in ("lines", *SPEND_COLUMNS)}
+    used = {name: f"{channels}({name})" for name in CHANNEL_COLUMNS}
+    return named(last_day="max(last_day)", **sums, **used)
 
 
 def _totals(summed: Callable[[str], str]) -> dict[str, str]:

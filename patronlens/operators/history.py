@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from patronlens.functions.expressions import named
 from patronlens.operators.activity import month_end_rollups, monthly_activity
+from patronlens.operators.partitioning import task_count
 from patronlens.operators.rfm import score_rfm_by_group
 from patronlens.session import run_together
 from patronlens.sources.store import finished_versions, read_parts, write_part_once
@@ -25,8 +26,7 @@ def backfill_segments(lines: DataFrame, path: str) -> DataFrame:
     a rerun keeps the finished months and redoes only those that are missing or got late lines.
     """
     spark = lines.sparkSession
-    # With a customer's months in one partition, the totals are complete before each shuffle.
-    activity = materialize(monthly_activity(lines).repartition("id"))
+    activity = materialize(monthly_activity(lines))
     counts = dict(sorted(collect_summary(activity.groupBy("month_start").sum("lines"), "months")))
     parts = {
         f"{month.isoformat()}-lines-{so_far}": month
@@ -41,8 +41,9 @@ def backfill_segments(lines: DataFrame, path: str) -> DataFrame:
         _store_months(activity, missing, path)
     # A customer stays in every month after their first, so the row before is the month before.
     before = "lag(segment) OVER (PARTITION BY id ORDER BY month_start)"
+    members = read_parts(spark, path, _MONTH_END, lambda part: part in parts)
     return (
-        read_parts(spark, path, _MONTH_END, lambda part: part in parts)
+        members.repartition(task_count(members), "id")
         .selectExpr("*", f"NOT segment <=> {before} AS is_new")
         .groupBy("month_start", "segment")
         .agg(*named(customers="count(*)", monetary_sum="sum(monetary)", entered="count_if(is_new)"))
