@@ -110,6 +110,36 @@ def test_ward_cut_without_shortcuts(spark, no_shortcuts, monkeypatch):
     assert column(ward.ward_clusters(stored, 7), "cluster_no") == brute_force.cut(expected, 7)
 
 
+@pytest.mark.parametrize("ceiling", [np.inf, 6.0])
+def test_cheapest_partners_of_all_sizes_with_ties(small_tiles, ceiling):
+    random = np.random.default_rng(10)
+    ids, weight = np.arange(400), random.choice([1, 1, 2, 6, 40, 10**6], 400)
+    point = random.integers(12, size=(400, 3)).astype(float)
+    clusters = {"id": ids, "weight": weight, "point": point}
+    costs = 2.0 * weight * weight[:, None] / (weight + weight[:, None])
+    costs *= np.square(point[:, None] - point).sum(axis=2)
+    np.fill_diagonal(costs, np.inf)
+    cost, partner = ward._cheapest_partners(clusters, clusters, ward._tiers(clusters), ceiling)
+    in_reach = costs.min(axis=1) <= ceiling
+    assert cost.tolist() == np.where(in_reach, costs.min(axis=1), np.inf).tolist()
+    assert partner[in_reach].tolist() == costs.argmin(axis=1)[in_reach].tolist()
+
+
+def test_a_few_light_clusters_do_not_widen_the_search_among_heavy_ones(small_tiles, monkeypatch):
+    ids, pairs, screen = np.arange(2000), [], ward.screen
+    point = np.random.default_rng(11).random((2000, 2))
+    clusters = {"id": ids, "weight": np.where(ids < 3, 1, 10**4), "point": point}
+    point[:3] += 10
+
+    def counted(queries, members, *terms):
+        pairs.append(len(queries) * len(members))
+        return screen(queries, members, *terms)
+
+    monkeypatch.setattr(ward, "screen", counted)
+    next(ward._outlook({**clusters, "region": np.zeros_like(ids)}))
+    assert sum(pairs) < 50 * ward.HORIZON_PROBES
+
+
 def test_ward_by_hand(spark):
     points = points_of(spark, [0, 2, 10, 14])
     merges = ward.ward_merges(points)
