@@ -94,7 +94,9 @@ def recent_visits(visits: DataFrame, days: int = VISIT_WINDOW_DAYS) -> DataFrame
     (last_day,) = visits.agg(F.expr("string(date(max(visited_at)))")).first()
     start = F.date_sub(F.lit(last_day).cast("date"), days - 1).cast("timestamp_ntz")
     recent = _customer_rows(visits.where(F.col("visited_at") >= start), "visit_id")
-    return recent.distinct().groupBy("id").agg(*named(numwebvisitsmonth="count(*)"))
+    tasks = task_count(recent)
+    counts = deal(recent, tasks, "visit_id").distinct().groupBy(PART, "id").count()
+    return counts.repartition(tasks, "id").groupBy("id").agg(*named(numwebvisitsmonth="sum(count)"))
 
 
 def campaign_responses(offers: DataFrame) -> DataFrame:
@@ -123,6 +125,7 @@ def rebuild_customers(
     """The customer table with its demographics kept and its behaviour taken from the logs."""
     return (
         customers.select(*DEMOGRAPHICS)
+        .repartition(task_count(customers), "id")
         .join(rollup_purchases(lines), "id", "left")
         .join(recent_visits(visits), "id", "left")
         .join(campaign_flags(offers, campaigns), "id", "left")
