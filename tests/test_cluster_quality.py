@@ -45,6 +45,19 @@ def test_a_labelling_without_labels(spark):
     assert quality.davies_bouldin(table, ["none"], ["x"]).collect() == []
 
 
+def test_cells_of_two_blocks_start_before_those_of_one(spark, monkeypatch):
+    monkeypatch.setattr(silhouette, "BLOCK_ROWS", 25)
+    cells, host = [], silhouette.Regions.host
+
+    def recorded(regions, guests, *rest):
+        cells.extend({row.region for row in side.collect()} for side in (regions.rows, guests))
+        return host(regions, guests, *rest)
+
+    monkeypatch.setattr(silhouette.Regions, "host", recorded)
+    silhouette.silhouettes(on_a_line(spark, range(100), halves=[0, 1] * 50), ["halves"], ["x"])
+    assert cells == [set(range(10)), set(range(6))]
+
+
 def test_silhouette_over_many_blocks_with_nulls_and_singletons(spark, monkeypatch, many_partitions):
     monkeypatch.setattr(silhouette, "BLOCK_ROWS", 300)
     monkeypatch.setattr(silhouette, "STRIP_ROWS", 64)
