@@ -140,6 +140,33 @@ def test_a_few_light_clusters_do_not_widen_the_search_among_heavy_ones(small_til
     assert sum(pairs) < 50 * ward.HORIZON_PROBES
 
 
+@pytest.mark.parametrize("scale", [1e-30, 1e-9, 1, 1e11, 1e30])
+def test_cheapest_partners_tell_near_ties_apart_at_any_scale(scale):
+    random = np.random.default_rng(12)
+    ids, weight = np.arange(1500), random.choice([1, 2, 3, 50], 1500)
+    point = (random.integers(14, size=(1500, 3)) + random.normal(0, 1e-11, (1500, 3))) * scale
+    clusters = {"id": ids, "weight": weight, "point": point}
+    costs = 2.0 * weight * weight[:, None] / (weight + weight[:, None])
+    costs *= np.square(point[:, None] - point).sum(axis=2)
+    np.fill_diagonal(costs, np.inf)
+    cost, partner = ward._cheapest_partners(clusters, clusters, ward._tiers(clusters))
+    assert cost.tolist() == costs.min(axis=1).tolist()
+    assert partner.tolist() == costs.argmin(axis=1).tolist()
+
+
+def test_a_clear_partner_takes_one_pass_over_its_tile(monkeypatch):
+    point, pairs, screen = np.random.default_rng(13).random((500, 5)), [], ward.screen
+    clusters = {"id": np.arange(500), "weight": np.ones(500, int), "point": point}
+
+    def counted(queries, members, *terms):
+        pairs.append(len(queries) * len(members))
+        return screen(queries, members, *terms)
+
+    monkeypatch.setattr(ward, "screen", counted)
+    ward._cheapest_partners(clusters, clusters, ward._tiers(clusters))
+    assert 500**2 <= sum(pairs) < 1.05 * 500**2
+
+
 def test_ward_by_hand(spark):
     points = points_of(spark, [0, 2, 10, 14])
     merges = ward.ward_merges(points)
