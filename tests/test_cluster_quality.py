@@ -83,6 +83,17 @@ def test_silhouette_over_many_blocks_with_nulls_and_singletons(spark, monkeypatc
             assert row[2:] == pytest.approx((len(own), own.mean(), expected.mean()), abs=1e-9)
 
 
+def test_groups_with_the_same_members_share_their_distance_sums():
+    labels = {"a": ["x", "x", "y"], "b": ["q", "q", "p"], "c": [None, None, "z"]}
+    block = {name: np.array(own, object) for name, own in labels.items()}
+    block |= {"id": np.arange(3), "point": np.array([[0.0], [1], [5]]), "weight": np.ones(3)}
+    (strip,) = silhouette._strips(block, list(labels))
+    (found,) = silhouette._distance_sums([(strip, strip)], both_ways=True)
+    assert strip.weights.shape == (2, 3)
+    sums = dict(zip(found["label"], found["sums"].sum(axis=1)))
+    assert sums == pytest.approx({"x": 11, "q": 11, "y": 9, "p": 9, "z": 9})
+
+
 def test_distances_come_in_small_squares_and_close_pairs_keep_their_digits():
     random = np.random.default_rng(6)
     members = random.normal(scale=50, size=(700, 3))
