@@ -106,6 +106,16 @@ def test_distances_come_in_small_squares_and_close_pairs_keep_their_digits():
     np.testing.assert_allclose(found, expected, rtol=1e-9, atol=0)
 
 
+def test_strips_are_sorted_and_close_pairs_across_their_squares_keep_their_digits():
+    along = np.repeat(np.arange(300.0), 2)[1:] + np.arange(599) * 1e-7
+    block = {"id": np.arange(599), "weight": np.ones(599), "all": np.full(599, "x", object)}
+    block["point"] = np.random.default_rng(7).permutation(along)[:, None]
+    (strip,) = silhouette._strips(block, ["all"])
+    expected = np.abs(along[:, None] - along)
+    for rows, columns, square in distances.measure(strip.points, strip.points):
+        np.testing.assert_allclose(square, expected[rows, columns], rtol=1e-9, atol=0)
+
+
 def test_estimate_enlarges_a_sample_that_is_too_noisy(spark, monkeypatch):
     monkeypatch.setattr(silhouette, "FIRST_SAMPLE", 20)
     random = np.random.default_rng(2)
