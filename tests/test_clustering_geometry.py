@@ -110,6 +110,22 @@ def test_ward_cut_without_shortcuts(spark, no_shortcuts, monkeypatch):
     assert column(ward.ward_clusters(stored, 7), "cluster_no") == brute_force.cut(expected, 7)
 
 
+def test_ward_cut_reads_the_branches_of_a_step_once(spark, small_tiles, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    edges, union_find = spark.sparkContext.accumulator(0), components._union_find
+
+    def counted(blocks):
+        parts = list(blocks)
+        edges.add(sum(len(part["a"]) for part in parts))
+        return union_find(parts)
+
+    monkeypatch.setattr(components, "_union_find", counted)
+    points = np.random.default_rng(15).random((120, 2))
+    labels = column(ward.ward_clusters(points_of(spark, points), 3), "cluster_no")
+    assert labels == brute_force.cut(brute_force.ward(points), 3)
+    assert edges.value == 120 - 3
+
+
 @pytest.mark.parametrize("ceiling", [np.inf, 6.0])
 def test_cheapest_partners_of_all_sizes_with_ties(small_tiles, ceiling):
     random = np.random.default_rng(10)
