@@ -102,6 +102,13 @@ def test_ward_always_takes_a_cheapest_merge_among_near_ties(spark, small_tiles):
     assert list(groups) == [1]
 
 
+def test_numbering_members_looks_for_no_frequent_ids(spark, no_shortcuts, monkeypatch):
+    monkeypatch.setattr(joins, "_frequent_keys", lambda *_: pytest.fail("Ids were counted."))
+    links = small_table(spark, [(1, 0), (3, 2), (4, 0)], "node bigint, component bigint")
+    numbered = ward._number_branches(spark.range(5), components.Components(links, 3), [2])
+    assert column(numbered, "cluster_no") == [0, 0, 1, 1, 0]
+
+
 def test_ward_cut_without_shortcuts(spark, no_shortcuts, monkeypatch):
     monkeypatch.setattr(components, "MAX_EDGES_PER_TASK", 150)
     points = blobs_with_copies(np.random.default_rng(2))
