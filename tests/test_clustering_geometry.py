@@ -303,6 +303,12 @@ def test_regions_are_balanced_where_a_third_of_the_points_crowd(spark, monkeypat
     assert max(column(sizes, "count", "region")) < 3 * 200
 
 
+def test_the_fullest_regions_come_first():
+    sample = np.random.default_rng(16).exponential(size=(2000, 3))
+    sizes = np.bincount(regions._locate(regions._boundaries(sample, 12), sample)).tolist()
+    assert sizes == sorted(sizes, reverse=True) and min(sizes) > 0
+
+
 def test_tiles_stay_small_and_a_point_meets_few_of_them():
     points = np.random.default_rng(9).random((100_000, 2))
     points[:5000] = 0.5
