@@ -215,6 +215,14 @@ def test_ward_with_too_few_different_points(spark, points, labels):
     assert column(ward.ward_clusters(points_of(spark, points)), "cluster_no") == labels
 
 
+def test_a_region_is_merged_in_the_order_of_its_tiles(small_tiles):
+    point = np.random.default_rng(14).permutation(200)[:, None] * 1.0
+    region = {"id": np.arange(200), "weight": np.ones(200, int), "height": np.zeros(200)}
+    (unmerged,) = ward._merge_region({**region, "point": point}, (), horizon=0.5)
+    assert unmerged["point"].tolist() == point[unmerged["id"]].tolist()
+    assert np.abs(unmerged["point"][:, 0] - np.arange(200)).max() < tiles.TILE_ROWS
+
+
 def test_nested_clusters_keep_equal_points_together(spark):
     nested = ward.nested_clusters(points_of(spark, [5, 5, 0, 0, 1, 5]), ks=[2, 3, 4])
     assert column(nested, "cluster_2") == [0, 0, 1, 1, 1, 0]
