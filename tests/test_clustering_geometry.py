@@ -250,6 +250,23 @@ def test_dbscan_counts_a_distance_of_exactly_the_radius(spark, small_tiles):
     assert_dbscan(spark, points, None, 1.0, 4)
 
 
+def test_connected_points_stop_looking_for_each_other(monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_ROWS", 64)
+    region = {"id": np.arange(4000), "point": np.random.default_rng(18).random((4000, 3))}
+    region["point"][2000:] += 10
+    met, meetings = [], tiles.Tiles.meetings
+
+    def counted(*arguments):
+        for rows, members in meetings(*arguments):
+            met.append(len(rows))
+            yield rows, members
+
+    monkeypatch.setattr(tiles.Tiles, "meetings", counted)
+    names = dbscan._components_at_home(region, 1.0, 1.0)
+    assert brute_force.numbered_by_first_member(names) == [0] * 2000 + [1] * 2000
+    assert sum(met) < 3 * 4000
+
+
 def test_border_point_joins_the_lower_cluster_and_links_nothing(spark):
     points = points_of(spark, [0, 0.25, 0.5, 1, 2, 3, 3.5, 3.75, 4, 10])
     labelled = dbscan.dbscan(points, eps=1, min_samples=4)
@@ -327,6 +344,26 @@ def test_tiles_stay_small_and_a_point_meets_few_of_them():
     assert len(list(tiled.meetings(points[-1:], np.array([1e-6])))) <= 4
 
 
+def test_finding_the_tiles_in_reach_reads_few_coordinates(monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_ROWS", 32)
+    points, read, gap = np.random.default_rng(17).random((4000, 9)), [], tiles.squared_gap_to_box
+    tiled, reach = tiles.Tiles.of(points), np.full(len(points), 1e-3)
+
+    def counted(axes, low, high):
+        read.append(axes.size)
+        return gap(axes, low, high)
+
+    monkeypatch.setattr(tiles, "squared_gap_to_box", counted)
+    met = [(row, tile[0]) for rows, tile in tiled.meetings(points, reach) for row in rows]
+    in_reach = [
+        (row, tile[0])
+        for _, tile in tiled.homes(points)
+        for row in np.flatnonzero(gap(points.T, points[tile].min(0), points[tile].max(0)) <= reach)
+    ]
+    assert sorted(met) == sorted(in_reach)
+    assert sum(read) < 5 * points.size
+
+
 def test_regions_beyond_their_limit_hold_more_tiles(spark, cloud, small_tiles, monkeypatch):
     monkeypatch.setattr(regions, "MAX_REGIONS", 3)
     ids, points = cloud
